@@ -1,0 +1,180 @@
+"""Cutting space into cells, and the exact neighbour search within one cell. Runs inside tasks."""
+
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+
+from quotewatch.detectors.arrays import place_in_run
+
+# Distances are compared at this many decimals, so that ties do not depend on rounding noise.
+DECIMALS = 6
+
+# Rows searched at a time. With many features little can be pruned and larger matrix products pay.
+BLOCK_ROWS = 96
+WIDE_BLOCK_ROWS = 384
+WIDE_FEATURES = 12
+
+
+def widened(distance):
+    """Return a bound (array or column) safely above every distance that rounds to at most ``distance``."""
+    return distance * (1 + 1e-12) + 1.1 * 10.0**-DECIMALS
+
+
+class KdTree(NamedTuple):
+    """Axis-parallel cuts, as arrays over the nodes; node 0 is the root.
+
+    Attributes:
+        axis: The feature that a node cuts, or -1 in a leaf.
+        cut: Values up to this one go to the first child, the others to the second.
+        low: Where the node's region begins along its axis.
+        high: Where it ends.
+        child: The first child, with the second next to it; in a leaf, the leaf's number.
+    """
+
+    axis: np.ndarray
+    cut: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
+    child: np.ndarray
+
+    def locate(self, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Return each point's leaf and its distance from that leaf's border."""
+        node, clearance = np.zeros(len(points), np.int64), np.full(len(points), np.inf)
+        while len(moving := np.flatnonzero(self.axis[node] >= 0)):
+            at = node[moving]
+            offset = points[moving, self.axis[at]] - self.cut[at]
+            clearance[moving] = np.minimum(clearance[moving], np.abs(offset))
+            node[moving] = self.child[at] + (offset > 0)
+        return self.child[node], clearance
+
+    def leaves_within(self, points: np.ndarray, horizons: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Return (point, leaf, gap), ordered by point, for the leaves nearer to a point than its horizon."""
+        point, node, gap = np.arange(len(points)), np.zeros(len(points), np.int64), np.zeros(len(points))
+        reached = []
+        while len(point):
+            leaf = self.axis[node] < 0
+            reached.append((point[leaf], self.child[node[leaf]], gap[leaf]))
+            point, node, gap = point[~leaf], node[~leaf], gap[~leaf]
+            value = points[point, self.axis[node]]
+            offset, outside = value - self.cut[node], value - np.clip(value, self.low[node], self.high[node])
+            far_gap = np.sqrt(gap**2 + (offset**2 - outside**2))
+            crosses = far_gap < horizons[point]
+            near, far = self.child[node] + (offset > 0), self.child[node] + (offset <= 0)
+            point, node, gap = np.r_[point, point[crosses]], np.r_[near, far[crosses]], np.r_[gap, far_gap[crosses]]
+        point, leaf, gap = map(np.concatenate, zip(*reached))
+        order = np.argsort(point, kind="stable")
+        return point[order], leaf[order], gap[order]
+
+
+def cut_into_leaves(points: np.ndarray, most: int, fewest: int = 1) -> tuple[KdTree, list[np.ndarray]]:
+    """Halve ``points`` until no leaf has over ``most``, or equal points forbid it. Also returns each leaf's points."""
+    pending, nodes, leaves = [(np.arange(len(points)), {})], [], []
+    for members, bounds in pending:
+        found = _median_cut(points[members], fewest) if len(members) > most else None
+        if found is None:
+            nodes.append((-1, 0.0, 0.0, 0.0, len(leaves)))
+            leaves.append(members)
+            continue
+        axis, cut = found
+        low, high = bounds.get(axis, (-np.inf, np.inf))
+        nodes.append((axis, cut, low, high, len(pending)))
+        first = points[members, axis] <= cut
+        pending += [(members[first], {**bounds, axis: (low, cut)}), (members[~first], {**bounds, axis: (cut, high)})]
+    return KdTree(*map(np.array, zip(*nodes))), leaves
+
+
+def _median_cut(points: np.ndarray, fewest: int) -> tuple[int, float] | None:
+    """Find the gap nearest the median of the most varied feature that leaves ``fewest`` points on either side."""
+    for axis in np.argsort(-points.var(axis=0)):
+        values = np.sort(points[:, axis])[fewest - 1 : len(points) - fewest + 1]
+        steps = np.flatnonzero(values[:-1] < values[1:])
+        if len(steps):
+            step = steps[np.argmin(np.abs(2 * steps + 2 - len(values)))]
+            middle = (values[step] + values[step + 1]) / 2
+            return axis, middle if middle < values[step + 1] else values[step]
+    return None
+
+
+def nearest(
+    reference: np.ndarray, queries: np.ndarray, k: int, limits: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
+    """Return, nearest first, the positions and rounded distances of each query's ``k`` nearest reference points.
+
+    Ties go to the earlier position. With ``limits``, points beyond a query's limit may be left out, and
+    places that stay empty have an infinite distance.
+    """
+    k = min(k, len(reference))
+    block_rows = BLOCK_ROWS if reference.shape[1] < WIDE_FEATURES else WIDE_BLOCK_ROWS
+    eligible = _first_copies(reference, k)
+    leaves = [eligible[leaf] for leaf in cut_into_leaves(reference[eligible], block_rows)[1]]
+    sizes = np.array([len(leaf) for leaf in leaves])
+    in_leaf_order, starts = reference[np.concatenate(leaves)], np.cumsum(sizes) - sizes
+    lows, highs = np.minimum.reduceat(in_leaf_order, starts), np.maximum.reduceat(in_leaf_order, starts)
+
+    _, distinct, copy_of = np.unique(_labels(queries), return_index=True, return_inverse=True)
+    queries, bounds = queries[distinct], np.zeros(len(distinct))
+    if limits is not None:
+        np.maximum.at(bounds, copy_of, widened(limits))
+    positions, distances = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.inf)
+
+    for block in cut_into_leaves(queries, block_rows)[1]:
+        if limits is None:
+            centre = queries[block].mean(axis=0)
+            closest = np.argsort(_box_gaps(centre, centre, lows, highs))
+            closest = closest[: np.searchsorted(np.cumsum(sizes[closest]), 2 * max(k, block_rows)) + 1]
+            bounds[block] = _shortlist(reference[np.concatenate([leaves[i] for i in closest])], queries[block], k)[1]
+        # Isolated queries go separately, so that their many candidates are not tried on the others.
+        isolated = bounds[block] > 3 * np.sort(bounds[block])[len(block) // 2]
+        for part in filter(len, (block[~isolated], block[isolated])):
+            some = queries[part]
+            near = np.flatnonzero(_box_gaps(some.min(axis=0), some.max(axis=0), lows, highs) <= bounds[part].max())
+            near = near[(_box_gaps(some[:, None], some[:, None], lows[near], highs[near]) <= bounds[part, None]).any(0)]
+            if len(near):
+                candidates = np.sort(np.concatenate([leaves[i] for i in near]))
+                found, distances[part] = _ranked(reference[candidates], some, k)
+                positions[part] = candidates[found]
+    return positions[copy_of], distances[copy_of]
+
+
+def _labels(points: np.ndarray) -> np.ndarray:
+    """Give equal points the same small number."""
+    as_bytes = pa.Array.from_buffers(pa.binary(points[0].nbytes), len(points), [None, pa.py_buffer(points.tobytes())])
+    return as_bytes.dictionary_encode().indices.to_numpy()
+
+
+def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
+    """Return the positions of each point's first ``k`` copies; later ones lose every tie."""
+    labels = _labels(points)
+    order = np.argsort(labels, kind="stable")
+    return order[place_in_run(labels[order]) < k]
+
+
+def _box_gaps(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
+    apart = np.maximum(np.maximum(lows - high, low - highs), 0)
+    return np.sqrt(np.einsum("...i,...i", apart, apart))
+
+
+def _shortlist(candidates: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    """Mark who may be among each query's ``k`` nearest, and bound their distance, allowing for all rounding."""
+    centre = queries.mean(axis=0)
+    queries, candidates = queries - centre, candidates - centre
+    own = np.einsum("ij,ij->i", queries, queries)
+    rest = (-2 * queries) @ candidates.T
+    rest += np.einsum("ij,ij->i", candidates, candidates)
+    last = min(k, len(candidates)) - 1
+    kth = np.abs(own + np.partition(rest, last, axis=1)[:, last])
+    noise = 1e-14 * (queries.shape[1] + 4) * (own + kth)
+    bounds = widened(np.sqrt(kth + noise))
+    return rest <= (bounds**2 + noise - own)[:, None], bounds
+
+
+def _ranked(candidates: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+    query, candidate = np.divmod(np.flatnonzero(_shortlist(candidates, queries, k)[0]), len(candidates))
+    squared = sum((ours[query] - theirs[candidate]) ** 2 for ours, theirs in zip(queries.T, candidates.T))
+    place = place_in_run(query)
+    shape = (len(queries), max(k, place.max() + 1))
+    positions, distances = np.zeros(shape, np.int64), np.full(shape, np.inf)
+    positions[query, place], distances[query, place] = candidate, np.round(np.sqrt(squared), DECIMALS)
+    best = np.arange(len(queries))[:, None], np.argsort(distances, axis=1, kind="stable")[:, :k]
+    return positions[best], distances[best]

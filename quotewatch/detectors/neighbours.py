@@ -1,0 +1,196 @@
+"""Nearest neighbours of every row, without comparing all pairs.
+
+Each row is first searched in its own cell, which bounds how far its true neighbours can be. Most rows
+are then done, because that bound does not reach the cell's border. The others visit just the cells
+within the bound, and the answers are merged. The result is exact. An approximate search visits only
+the cells within a fraction of the bound, which is measured on probe rows to give the wanted recall.
+
+Distances are Euclidean and rounded to six decimals; ties go to the smaller key.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from quotewatch.detectors.arrays import feature_matrix, list_column, with_columns
+from quotewatch.detectors.cells import CROWDED_CELL_ROWS, Cells
+from quotewatch.detectors.kdtree import nearest, widened
+from quotewatch.detectors.points import Points, feature_rows
+from quotewatch.detectors.settings import Settings
+from quotewatch.operators.skew import SLICE_ROWS, attach, cogroup_in_slices, sized
+from quotewatch.session import checkpoint, checkpoint_measured
+
+# An isolated row's first bound may span a great many cells. It then looks this many times farther each
+# round, tightening its bound as it goes, until visiting all remaining cells is within the budget.
+HORIZON_GROWTH = 4
+MAX_ROUNDS = 6
+VISIT_BUDGET = 2_000_000
+
+# The most answers for one row that are gathered at once.
+MERGE_WIDTH = 2048
+
+PROBE_ROWS = 300
+
+LISTS_SCHEMA = "neighbours array<bigint>, distances array<double>"
+
+
+def nearest_neighbours(
+    table: DataFrame, key: Sequence[str], features: Sequence[str], settings: Settings = Settings()
+) -> DataFrame:
+    """Return one row per usable row and ``rank``: both rows' keys (``neighbour_<name>``) and their ``distance``."""
+    points = Points.of(feature_rows(table, key, features, settings.seed), key)
+    keys = points.frame.select("row_id", *[F.col("source")[name].alias(name) for name in key])
+    pairs = _lists_of_others(points, settings).join(sized(keys, points.n_rows), "row_id")
+    pairs = pairs.select(*key, "distances", F.posexplode("neighbours").alias("place", "row_id")).select(
+        *key, (F.col("place") + 1).alias("rank"), "row_id", F.get("distances", "place").alias("distance")
+    )
+    their_keys = [f"neighbour_{name}" for name in key]
+    pairs = attach(pairs, keys.toDF("row_id", *their_keys), ["row_id"], points.n_rows)
+    return pairs.select(*key, "rank", *their_keys, "distance")
+
+
+def neighbour_lists(table: DataFrame, key: str, features: Sequence[str], settings: Settings = Settings()) -> DataFrame:
+    """Return per usable row its ``neighbour_ids``, nearest first, and the ``radius`` to the last. ``key`` is an integer."""
+    table = table.withColumn(key, F.col(key).cast("bigint"))
+    lists = _lists_of_others(Points.of(feature_rows(table, [key], features, settings.seed), [key]), settings)
+    return lists.select(F.col("row_id").alias(key), F.col("neighbours").alias("neighbour_ids"), radius().alias("radius"))
+
+
+def radius() -> Column:
+    """Return the distance to the last row of a list."""
+    return F.element_at("distances", -1)
+
+
+def own_place() -> Column:
+    """Return which place, from 0, to skip in a fitted row's list to leave only other rows.
+
+    That is its own, or the last if equal rows with smaller keys have pushed it off the list.
+    """
+    return F.coalesce(F.nullifzero(F.array_position("neighbours", F.col("row_id"))), F.size("neighbours")) - 1
+
+
+def search_fitted(cells: Cells, points: Points, k: int, recall: float = 1.0) -> DataFrame:
+    """Return ``row_id``, ``neighbours`` and ``distances`` for the fitted rows, each being a candidate for itself."""
+    if cells.whole:
+        return _search(cells, cells.members, points.n_rows, k, recall, min(points.n_rows, CROWDED_CELL_ROWS))
+    return search_new(cells, points.frame, points.n_rows, k, recall)
+
+
+def search_new(cells: Cells, rows: DataFrame, n_rows: int, k: int, recall: float = 1.0) -> DataFrame:
+    """Return ``row_id``, ``neighbours`` and ``distances``: each row's ``k`` nearest fitted rows of its series."""
+    return _search(cells, cells.place(rows), n_rows, k, recall, n_rows)
+
+
+def _lists_of_others(points: Points, settings: Settings) -> DataFrame:
+    k = settings.neighbours + 1
+    lists = search_fitted(Cells.build(points, k), points, k, settings.recall)
+    # Every distance up to the skipped place is 0, so skipping the first distance comes to the same.
+    return lists.select(
+        "row_id",
+        F.slice(F.array_remove("neighbours", F.col("row_id")), 1, F.size("neighbours") - 1).alias("neighbours"),
+        F.slice("distances", 2, k).alias("distances"),
+    )
+
+
+def _search(cells: Cells, placed: DataFrame, n_rows: int, k: int, recall: float, largest: int) -> DataFrame:
+    def search_home(queries: pa.Table, members: pa.Table) -> pa.Table:
+        lists, radii = _nearest_members(queries, members, k)
+        step = np.full(len(radii), HORIZON_GROWTH * np.median(radii) if len(radii) else 0.0)
+        return with_columns(queries, features=queries["features"].cast(pa.list_(pa.float64())), step=step, **lists)
+
+    schema = f"{placed.schema.toNullable().toDDL()}, step double, {LISTS_SCHEMA}"
+    work = max(n_rows, cells.n_rows)
+    at_home = cogroup_in_slices(placed, cells.members, "cell", search_home, schema, n_rows=work, largest=largest)
+    bound = widened(radius())
+    found, counts = _checkpoint_open_rows(at_home.withColumn("covered", F.lit(0.0)), bound)
+    if recall < 1 and counts["open"]:
+        bound *= _share_of_bound(cells, found, k, recall)
+
+    finished = []
+    for rounds_left in reversed(range(MAX_ROUNDS)):
+        if not counts["open"]:
+            break
+        finished.append(found.where(~_is_open(bound)))
+        at_once = counts["far"] * cells.n_cells <= max(VISIT_BUDGET, 2 * n_rows)
+        horizon = bound if at_once else F.least(bound, F.greatest("step", bound / HORIZON_GROWTH**rounds_left))
+        pending = found.where(_is_open(bound)).withColumn("horizon", horizon)
+        merged = _merged(pending, _visit(cells, pending, counts["open"], k), k, cells.n_cells)
+        merged = merged.withColumns({"covered": F.col("horizon"), "step": F.col("horizon") * HORIZON_GROWTH})
+        found, counts = _checkpoint_open_rows(merged.drop("horizon"), bound)
+    return reduce(DataFrame.union, [part.select("row_id", "neighbours", "distances") for part in [*finished, found]])
+
+
+def _is_open(bound: Column) -> Column:
+    """Return whether a closer row may lie in a cell that was not searched yet."""
+    return bound > F.greatest("clearance", "covered")
+
+
+def _checkpoint_open_rows(found: DataFrame, bound: Column) -> tuple[DataFrame, dict]:
+    is_open = _is_open(bound)
+    return checkpoint_measured(found, open=F.count_if(is_open), far=F.count_if(is_open & (bound > F.col("step"))))
+
+
+def _visit(cells: Cells, pending: DataFrame, n_pending: int, k: int) -> DataFrame:
+    """Return, per row and other cell between ``covered`` and ``horizon``, the members no farther than its radius."""
+    visitors = pending.select(
+        "series", "row_id", "features", F.col("cell").alias("home"), radius().alias("limit"), "covered", "horizon"
+    )
+    visits = cells.within_horizon(visitors).where("cell != home and gap >= covered")
+    visits = visits.select("cell", "row_id", "features", "limit", (F.col("gap") / F.col("horizon")).alias("share"))
+    members = cells.members.select("cell", "row_id", "features")
+    few_cells_visited = n_pending < cells.n_cells
+    if n_pending > SLICE_ROWS or few_cells_visited:
+        visits = checkpoint(visits)
+    if few_cells_visited:
+        members = members.join(sized(visits.select("cell").distinct(), cells.n_cells), "cell", "left_semi")
+
+    def answer(queries: pa.Table, own_members: pa.Table) -> pa.Table:
+        lists, radii = _nearest_members(queries, own_members, k, queries["limit"].to_numpy())
+        return with_columns(queries.select(["row_id", "cell", "share"]), **lists).filter(radii >= 0)
+
+    schema = f"row_id bigint, cell bigint, share double, {LISTS_SCHEMA}"
+    work = max(n_pending, cells.n_rows)
+    return cogroup_in_slices(visits, members, "cell", answer, schema, n_rows=work, largest=n_pending)
+
+
+def _nearest_members(
+    queries: pa.Table, members: pa.Table, k: int, limits: np.ndarray | None = None
+) -> tuple[dict[str, pa.Array], np.ndarray]:
+    """Return the queries' lists within one cell, and their radii (-1 for an empty list)."""
+    ids, distances = np.zeros((queries.num_rows, 0), np.int64), np.zeros((queries.num_rows, 0))
+    if queries.num_rows and members.num_rows:
+        members = members.select(["row_id", "features"]).sort_by("row_id")
+        positions, distances = nearest(feature_matrix(members), feature_matrix(queries), k, limits)
+        ids = members["row_id"].to_numpy()[positions]
+    kept = np.isfinite(distances) if limits is None else distances <= limits[:, None]
+    lengths = kept.sum(axis=1)
+    lists = {"neighbours": list_column(ids[kept], lengths), "distances": list_column(distances[kept], lengths)}
+    return lists, distances.max(axis=1, initial=-1, where=kept)
+
+
+def _merged(pending: DataFrame, answers: DataFrame, k: int, n_cells: int) -> DataFrame:
+    """Fold the answers into the pending rows' lists."""
+    pairs = F.arrays_zip("distances", "neighbours")
+    closest = F.slice(F.sort_array(F.flatten(F.collect_list("offered"))), 1, k).alias("offered")
+    offers = answers.select("row_id", "cell", pairs.alias("offered"))
+    if n_cells > MERGE_WIDTH:
+        offers = offers.groupBy("row_id", F.pmod(F.xxhash64("cell"), F.lit(MERGE_WIDTH))).agg(closest)
+    offers = offers.groupBy("row_id").agg(closest)
+    best = F.slice(F.sort_array(F.concat("offered", pairs)), 1, k)
+    merged = pending.join(offers.hint("merge"), "row_id", "left").withColumn("best", F.when(F.isnotnull("offered"), best))
+    improved = {name: F.coalesce(F.col("best")[name], name) for name in ("neighbours", "distances")}
+    return merged.withColumns(improved).drop("offered", "best")
+
+
+def _share_of_bound(cells: Cells, found: DataFrame, k: int, recall: float) -> float:
+    """Search a few probe rows exactly, and return the share of their bounds that holds ``recall`` of their neighbours."""
+    probes = checkpoint(found.orderBy(F.xxhash64("row_id")).limit(PROBE_ROWS)).withColumn("horizon", widened(radius()))
+    answers = _visit(cells, probes, PROBE_ROWS, k).select("row_id", "share", "distances")
+    hits = answers.union(probes.select("row_id", F.lit(0.0), "distances")).withColumn("distances", F.explode("distances"))
+    rank = F.row_number().over(Window.partitionBy("row_id").orderBy("distances", "share"))
+    true_neighbours = hits.withColumn("rank", rank).where(F.col("rank") <= k)
+    return true_neighbours.agg(F.percentile("share", recall)).first()[0] * (1 + 1e-9)
