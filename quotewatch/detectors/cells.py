@@ -30,6 +30,7 @@ CUTS_PER_CELL = 400
 SAMPLE_PER_CUT = 128
 MAX_LEVELS = 10
 
+MEMBER_SCHEMA = "series bigint, cell bigint, row_id bigint, features array<double>, clearance double"
 CUTS_SCHEMA = (
     "cell bigint, axis array<bigint>, cut array<double>, low array<double>, high array<double>,"
     " child array<bigint>, cells array<bigint>"

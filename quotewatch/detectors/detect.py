@@ -26,11 +26,14 @@ from quotewatch.detectors.svm import SvmModel
 from quotewatch.operators.features import numeric_features
 from quotewatch.operators.quantiles import order_statistic
 from quotewatch.operators.skew import attach
-from quotewatch.session import checkpoint, checkpoint_measured, run_together, task_count
+from quotewatch.session import checkpoint, checkpoint_measured, run_together, spread, task_count
 
 # The local outlier factor comes first: it reads its rows more than once, the others map over them.
 MODELS: dict[str, type[Model]] = {"lof": LofModel, "isolation_forest": ForestModel, "ocsvm": SvmModel}
 
+# From this many rows on, scoring takes longer than dealing the rows out to idle cores.
+SPREAD_ROWS = 20_000
+
 
 @dataclass(frozen=True)
 class FittedDetector:
@@ -81,8 +84,8 @@ def fit(
     points = Points.of(feature_rows(table, key, features, settings.seed), key, by)
     models, _, cutoffs = _fit_across_tasks(points, settings, carried=[])
     if by:
-        cutoffs = points.series.join(cutoffs, "series")
-    return FittedDetector(features, list(by), settings, models, checkpoint(cutoffs), points.n_series)
+        cutoffs = checkpoint(points.series.join(cutoffs, "series"))
+    return FittedDetector(features, list(by), settings, models, cutoffs, points.n_series)
 
 
 def detect(
@@ -94,7 +97,7 @@ def detect(
 ) -> DataFrame:
     """Fit on a table and score the same rows.
 
-    Rows with a feature that is not finite, and series with fewer than two other rows, are left out.
+    Rows with a feature that is not finite, and series with fewer than two remaining rows, are left out.
 
     Args:
         table: The rows.
@@ -182,6 +185,7 @@ def _fit_across_tasks(
     if points.n_rows:
         fits = [partial(MODELS[method].fit, points, settings) for method in methods]
         models = dict(zip(methods, run_together(scored.sparkSession, fits)))
+        scored = _ready_for_scoring(scored, points.n_rows)
         for model in models.values():
             scored = model.score_fitted(scored, points.n_rows)
         scored = checkpoint(scored.drop("row_id", "features"))
@@ -189,7 +193,11 @@ def _fit_across_tasks(
         names = {*_raw_columns(settings), *(MODELS[method].cutoff_basis for method in methods)}
         models = {}
         scored = scored.withColumns({name: F.lit(None).cast("double") for name in names if not name.endswith("cutoff")})
-    return models, scored, _cutoffs(scored, methods, settings.contamination, points.largest)
+    return models, scored, checkpoint(_cutoffs(scored, methods, settings.contamination, points.largest))
+
+
+def _ready_for_scoring(rows: DataFrame, n_rows: int) -> DataFrame:
+    return spread(rows) if n_rows > SPREAD_ROWS else rows
 
 
 def _cutoffs(scored: DataFrame, methods: list[str], contamination: float, largest: int) -> DataFrame:

@@ -10,10 +10,8 @@ from quotewatch.detectors.arrays import place_in_run
 # Distances are compared at this many decimals, so that ties do not depend on rounding noise.
 DECIMALS = 6
 
-# Rows searched at a time. With many features little can be pruned and larger matrix products pay.
-BLOCK_ROWS = 96
-WIDE_BLOCK_ROWS = 384
-WIDE_FEATURES = 12
+# Nearby queries are searched together, up to this many, against the same candidates.
+BLOCK_ROWS = 256
 
 
 def widened(distance):
@@ -105,38 +103,57 @@ def nearest(
     places that stay empty have an infinite distance.
     """
     k = min(k, len(reference))
-    block_rows = BLOCK_ROWS if reference.shape[1] < WIDE_FEATURES else WIDE_BLOCK_ROWS
-    eligible = _first_copies(reference, k)
-    leaves = [eligible[leaf] for leaf in cut_into_leaves(reference[eligible], block_rows)[1]]
-    sizes = np.array([len(leaf) for leaf in leaves])
-    in_leaf_order, starts = reference[np.concatenate(leaves)], np.cumsum(sizes) - sizes
-    lows, highs = np.minimum.reduceat(in_leaf_order, starts), np.maximum.reduceat(in_leaf_order, starts)
-
+    boxes = _Boxes(reference, _first_copies(reference, k))
     _, distinct, copy_of = np.unique(_labels(queries), return_index=True, return_inverse=True)
     queries, bounds = queries[distinct], np.zeros(len(distinct))
     if limits is not None:
         np.maximum.at(bounds, copy_of, widened(limits))
     positions, distances = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.inf)
 
-    for block in cut_into_leaves(queries, block_rows)[1]:
+    for block in cut_into_leaves(queries, BLOCK_ROWS)[1]:
         if limits is None:
-            centre = queries[block].mean(axis=0)
-            closest = np.argsort(_box_gaps(centre, centre, lows, highs))
-            closest = closest[: np.searchsorted(np.cumsum(sizes[closest]), 2 * max(k, block_rows)) + 1]
-            bounds[block] = _shortlist(reference[np.concatenate([leaves[i] for i in closest])], queries[block], k)[1]
+            seeds = boxes.around(_middle(queries[block]), max(4 * k, BLOCK_ROWS))
+            bounds[block] = _rough_distances(reference[seeds], queries[block], k)[2]
         # Isolated queries go separately, so that their many candidates are not tried on the others.
-        isolated = bounds[block] > 3 * np.sort(bounds[block])[len(block) // 2]
+        isolated = bounds[block] > 2 * _middle(bounds[block])
         for part in filter(len, (block[~isolated], block[isolated])):
-            some = queries[part]
-            near = np.flatnonzero(_box_gaps(some.min(axis=0), some.max(axis=0), lows, highs) <= bounds[part].max())
-            near = near[(_box_gaps(some[:, None], some[:, None], lows[near], highs[near]) <= bounds[part, None]).any(0)]
-            if len(near):
-                candidates = np.sort(np.concatenate([leaves[i] for i in near]))
-                found, distances[part] = _ranked(reference[candidates], some, k)
+            if len(candidates := boxes.within(queries[part], bounds[part])):
+                found, distances[part] = _ranked(reference[candidates], queries[part], k)
                 positions[part] = candidates[found]
     return positions[copy_of], distances[copy_of]
 
 
+class _Boxes:
+    """Some of a cell's points in small groups, with the bounding box of each."""
+
+    def __init__(self, points: np.ndarray, eligible: np.ndarray):
+        self.points = points
+        self.members = [eligible[leaf] for leaf in cut_into_leaves(points[eligible], BLOCK_ROWS)[1]]
+        self.sizes = np.array([len(members) for members in self.members])
+        in_order, starts = points[np.concatenate(self.members)], np.cumsum(self.sizes) - self.sizes
+        self.lows, self.highs = np.minimum.reduceat(in_order, starts), np.maximum.reduceat(in_order, starts)
+        self.centres = np.add.reduceat(in_order, starts) / self.sizes[:, None]
+
+    def around(self, centre: np.ndarray, n_points: int) -> np.ndarray:
+        """Return at least ``n_points`` positions, if there are as many, from the boxes closest to ``centre``."""
+        closest = np.argsort(((self.centres - centre) ** 2).sum(axis=1))
+        return self._members_of(closest[: np.searchsorted(np.cumsum(self.sizes[closest]), n_points) + 2])
+
+    def within(self, queries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """Return ascending positions that include every point within some query's bound."""
+        low, high = (queries - bounds[:, None]).min(axis=0), (queries + bounds[:, None]).max(axis=0)
+        near = self._members_of(np.flatnonzero(((self.lows <= high) & (self.highs >= low)).all(axis=1)))
+        values = self.points.take(near, axis=0)
+        return np.sort(near[((values <= high) & (values >= low)).all(axis=1)])
+
+    def _members_of(self, boxes: np.ndarray) -> np.ndarray:
+        return np.concatenate([self.members[box] for box in boxes]) if len(boxes) else boxes
+
+
+def _middle(values: np.ndarray) -> np.ndarray:
+    return np.sort(values, axis=0)[len(values) // 2]
+
+
 def _labels(points: np.ndarray) -> np.ndarray:
     """Give equal points the same small number."""
     as_bytes = pa.Array.from_buffers(pa.binary(points[0].nbytes), len(points), [None, pa.py_buffer(points.tobytes())])
@@ -150,27 +167,30 @@ def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
     return order[place_in_run(labels[order]) < k]
 
 
-def _box_gaps(low: np.ndarray, high: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-    apart = np.maximum(np.maximum(lows - high, low - highs), 0)
-    return np.sqrt(np.einsum("...i,...i", apart, apart))
+def _rough_distances(candidates: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Return rough squared distances, the largest that can belong to one of the ``k`` nearest, and a true bound.
 
-
-def _shortlist(candidates: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    """Mark who may be among each query's ``k`` nearest, and bound their distance, allowing for all rounding."""
-    centre = queries.mean(axis=0)
+    One matrix product gives the distances. The k-th smallest of the minima of some groups of candidates
+    is at least the k-th smallest of all, hardly larger, and far cheaper to find.
+    """
+    centre = _middle(queries)
     queries, candidates = queries - centre, candidates - centre
-    own = np.einsum("ij,ij->i", queries, queries)
-    rest = (-2 * queries) @ candidates.T
-    rest += np.einsum("ij,ij->i", candidates, candidates)
-    last = min(k, len(candidates)) - 1
-    kth = np.abs(own + np.partition(rest, last, axis=1)[:, last])
+    own, theirs = np.einsum("ij,ij->i", queries, queries), np.einsum("ij,ij->i", candidates, candidates)
+    left = np.column_stack([-2 * queries, own, np.ones(len(queries))])
+    squared = left @ np.column_stack([candidates, np.ones(len(candidates)), theirs]).T
+    groups = len(candidates) // max(1, len(candidates) // (3 * k))
+    minima = squared[:, : len(candidates) // groups * groups].reshape(len(queries), -1, groups).min(axis=1)
+    last = min(k, groups) - 1
+    kth = np.abs(np.partition(minima, last, axis=1)[:, last])
     noise = 1e-14 * (queries.shape[1] + 4) * (own + kth)
     bounds = widened(np.sqrt(kth + noise))
-    return rest <= (bounds**2 + noise - own)[:, None], bounds
+    return squared, bounds**2 + noise, bounds
 
 
 def _ranked(candidates: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-    query, candidate = np.divmod(np.flatnonzero(_shortlist(candidates, queries, k)[0]), len(candidates))
+    """Shortlist by rough distances, then order the shortlist by exact ones and by position."""
+    rough, largest, _ = _rough_distances(candidates, queries, k)
+    query, candidate = np.divmod(np.flatnonzero(rough <= largest[:, None]), len(candidates))
     squared = sum((ours[query] - theirs[candidate]) ** 2 for ours, theirs in zip(queries.T, candidates.T))
     place = place_in_run(query)
     shape = (len(queries), max(k, place.max() + 1))

@@ -7,26 +7,32 @@ neighbours' mean density over its own.
 One search for k + 1 rows, the row itself included, serves both ways of scoring: without the row it
 gives the classic factor, and without the last entry the score that the row would get as a new one.
 A series of n <= k rows has lists of n, which makes k = n - 1 without further ado.
+
+Across tasks, radii and then densities have to reach every list that names their row. Nearby rows share
+most of their neighbours, so each value is joined once per block of lists rather than once per entry.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotewatch.detectors.arrays import feature_matrix
 from quotewatch.detectors.base import Model
 from quotewatch.detectors.cells import Cells
 from quotewatch.detectors.kdtree import nearest
-from quotewatch.detectors.neighbours import own_place, radius, search_fitted, search_new
+from quotewatch.detectors.neighbours import radius, search_fitted, search_new
 from quotewatch.detectors.points import Points, feature_rows
 from quotewatch.detectors.settings import Settings
 from quotewatch.operators.quantiles import order_statistic
-from quotewatch.operators.skew import attach, sized
-from quotewatch.session import checkpoint, run_together
+from quotewatch.operators.skew import attach, cogroup, sized
+from quotewatch.session import checkpoint, run_together, task_count
 
 # Added to the mean reach, so that a heap of equal rows has a finite density.
 SMALLEST_REACH = 1e-10
@@ -35,6 +41,64 @@ SMALLEST_REACH = 1e-10
 CUTOFF_MARGIN = 1.000000001
 
 
+class Lists(NamedTuple):
+    """Neighbour lists within a task, one matrix row each. Arguments named ``their_*`` have the same shape."""
+
+    row_ids: np.ndarray
+    neighbours: np.ndarray
+    distances: np.ndarray
+
+    def counted(self, as_new: bool) -> np.ndarray:
+        """Mark k entries: all but the row's own, or all but the last if it is new or equal rows pushed it off."""
+        counted = as_new | (self.neighbours != self.row_ids[:, None])
+        counted[counted.all(axis=1), -1] = False
+        return counted
+
+    def densities(self, their_radii: np.ndarray, as_new: bool = False) -> np.ndarray:
+        return 1 / (SMALLEST_REACH + np.maximum(self.distances, their_radii).mean(axis=1, where=self.counted(as_new)))
+
+    def scores(self, their_radii: np.ndarray, their_densities: np.ndarray, as_new: bool) -> np.ndarray:
+        return their_densities.mean(axis=1, where=self.counted(as_new)) / self.densities(their_radii, as_new)
+
+
+class ListBlocks:
+    """The lists of a search among ``n_fitted`` rows, and which of those rows each block of lists names."""
+
+    def __init__(self, lists: DataFrame, n_lists: int, n_fitted: int):
+        self._lists, self._n_fitted = lists, n_fitted
+        self._tasks = task_count(lists.sparkSession, n_lists)
+        self._named = checkpoint(lists.select("block", F.explode("neighbours").alias("row_id")).distinct())
+
+    def densities(self) -> DataFrame:
+        """Return the ``radius`` and ``density`` of every row, these being the lists of the fitted rows."""
+
+        def compute(lists: Lists, theirs: dict[str, np.ndarray]) -> list[np.ndarray]:
+            return [lists.distances[:, -1], lists.densities(theirs["radius"])]
+
+        return checkpoint(self._apply(self._lists.select("row_id", radius().alias("radius")), compute, ["radius", "density"]))
+
+    def scores(self, densities: DataFrame, as_new: bool) -> DataFrame:
+        """Return every row's ``lof_score``, its classic ``lof_factor`` and the ``lof_radius`` that it was judged in."""
+
+        def compute(lists: Lists, theirs: dict[str, np.ndarray]) -> list[np.ndarray]:
+            scores = [lists.scores(theirs["radius"], theirs["density"], mode) for mode in (as_new, False)]
+            return [*scores, lists.distances[:, -1 - as_new]]
+
+        return self._apply(densities, compute, ["lof_score", "lof_factor", "lof_radius"])
+
+    def _apply(self, values: DataFrame, compute: Callable, results: list[str]) -> DataFrame:
+        def on_block(block: pa.Table, known: pa.Table) -> pa.Table:
+            lists = Lists(block["row_id"].to_numpy(), feature_matrix(block, "neighbours"), feature_matrix(block, "distances"))
+            places = pc.index_in(lists.neighbours.ravel(), known["row_id"]).to_numpy().reshape(lists.neighbours.shape)
+            theirs = {name: known[name].to_numpy()[places] for name in looked_up}
+            return pa.table([lists.row_ids, *compute(lists, theirs)], ["row_id", *results])
+
+        looked_up = values.drop("row_id").columns
+        known = self._named.join(sized(values, self._n_fitted), "row_id")
+        schema = ", ".join(["row_id bigint", *[f"{name} double" for name in results]])
+        return cogroup(self._lists, known, ["block"], on_block, schema, self._tasks)
+
+
 @dataclass(frozen=True)
 class LofModel(Model):
     """The fitted rows themselves: where they lie, and each one's radius and density."""
@@ -49,35 +113,31 @@ class LofModel(Model):
 
     @staticmethod
     def score_short_series(features: np.ndarray, draws: np.ndarray, settings: Settings) -> dict[str, np.ndarray]:
-        neighbours, distances = nearest(features, features, settings.neighbours + 1)
-        others = neighbours != np.arange(len(features))[:, None]
-        others[others.all(axis=1), -1] = False
-        reach = np.maximum(distances, distances[neighbours, -1])
-        density = 1 / (SMALLEST_REACH + reach.mean(axis=1, where=others))
-        factor = density[neighbours].mean(axis=1, where=others) / density
-        as_new = density[neighbours[:, :-1]].mean(axis=1) * (SMALLEST_REACH + reach[:, :-1].mean(axis=1))
-        cutoff = np.quantile(factor, 1 - settings.contamination)
-        return {"lof_score": as_new if settings.novelty else factor, "lof_cutoff": cutoff, "lof_radius": distances[:, -1]}
+        lists = Lists(np.arange(len(features)), *nearest(features, features, settings.neighbours + 1))
+        their_radii = lists.distances[lists.neighbours, -1]
+        theirs = their_radii, lists.densities(their_radii)[lists.neighbours]
+        factors = lists.scores(*theirs, as_new=False)
+        return {
+            "lof_score": lists.scores(*theirs, as_new=True) if settings.novelty else factors,
+            "lof_cutoff": np.quantile(factors, 1 - settings.contamination),
+            "lof_radius": lists.distances[:, -1 - settings.novelty],
+        }
 
     @classmethod
     def fit(cls, points: Points, settings: Settings) -> Self:
         cells = Cells.build(points, settings.neighbours + 1)
         lists = search_fitted(cells, points, settings.neighbours + 1, settings.recall)
-        densities, factors = _densities_and_factors(lists, points.n_rows)
-        score = "as_new" if settings.novelty else "factor"
-        scores = factors.selectExpr("row_id", "factor as lof_factor", f"{score} as lof_score", "radius as lof_radius")
-        return cls(cells, densities, settings, scores)
+        blocks = ListBlocks(lists, points.n_rows, points.n_rows)
+        densities = blocks.densities()
+        return cls(cells, densities, settings, blocks.scores(densities, as_new=settings.novelty))
 
     def score_fitted(self, rows: DataFrame, n_rows: int) -> DataFrame:
         return rows.join(sized(self.fitted_scores, n_rows), "row_id")
 
     def score_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
         lists = search_new(self.cells, rows, n_rows, self.settings.neighbours + 1, self.settings.recall)
-        theirs = self.densities.withColumnRenamed("row_id", "neighbour")
-        edges = attach(_edges(lists).where("is_nearest"), theirs, ["neighbour"], self.cells.n_rows)
-        score = F.avg("density") * (SMALLEST_REACH + F.avg(F.greatest("distance", "radius")))
-        scores = edges.groupBy("row_id").agg(score.alias("lof_score"), F.max("distance").alias("lof_radius"))
-        return rows.join(sized(scores, n_rows), "row_id")
+        scores = ListBlocks(lists, n_rows, self.cells.n_rows).scores(self.densities, as_new=True)
+        return rows.join(sized(scores.drop("lof_factor"), n_rows), "row_id")
 
     def to_tables(self, features: list[str]) -> dict[str, DataFrame]:
         return {"densities": self.densities, **self.cells.to_tables()}
@@ -91,45 +151,6 @@ class LofModel(Model):
         return score, cutoff, score > CUTOFF_MARGIN * cutoff
 
 
-def _edges(lists: DataFrame) -> DataFrame:
-    """Return one row per list entry, marked as one of the k other rows and as one of the k nearest rows."""
-    lists = lists.withColumns({"own_place": own_place(), "last_place": F.size("neighbours") - 1})
-    return lists.select("*", F.posexplode("neighbours").alias("place", "neighbour")).selectExpr(
-        "row_id",
-        "neighbour",
-        "distances[place] as distance",
-        "place != own_place as is_other",
-        "place != last_place as is_nearest",
-    )
-
-
-def _densities_and_factors(lists: DataFrame, n_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Return the fitted rows' ``radius`` and ``density``, and their classic ``factor`` and score ``as_new``."""
-    edges, radii = _edges(lists), lists.select(F.col("row_id").alias("neighbour"), radius().alias("their_radius"))
-    is_other, is_nearest, reach = F.col("is_other"), F.col("is_nearest"), F.greatest("distance", "their_radius")
-    own = checkpoint(
-        attach(edges, radii, ["neighbour"], n_rows)
-        .groupBy("row_id")
-        .agg(
-            F.max("distance").alias("radius"),
-            (1 / (SMALLEST_REACH + F.avg(F.when(is_other, reach)))).alias("density"),
-            (1 / (SMALLEST_REACH + F.avg(F.when(is_nearest, reach)))).alias("density_as_new"),
-        )
-    )
-    around = (
-        attach(edges, own.selectExpr("row_id as neighbour", "density"), ["neighbour"], n_rows)
-        .groupBy("row_id")
-        .agg(
-            F.avg(F.when(is_other, F.col("density"))).alias("around"),
-            F.avg(F.when(is_nearest, F.col("density"))).alias("around_as_new"),
-        )
-    )
-    factors = around.join(own.hint("merge"), "row_id").selectExpr(
-        "row_id", "radius", "around / density as factor", "around_as_new / density_as_new as as_new"
-    )
-    return own.select("row_id", "radius", "density"), factors
-
-
 def sweep_parameters(
     table: DataFrame,
     key: Sequence[str],
@@ -149,8 +170,9 @@ def sweep_parameters(
 
     def factors_for(k: int) -> DataFrame:
         shorter = lists.withColumns({name: F.slice(name, 1, k + 1) for name in ("neighbours", "distances")})
-        _, factors = _densities_and_factors(shorter, points.n_rows)
-        return checkpoint(factors.select(F.lit(k).alias("n_neighbours"), "row_id", "factor"))
+        blocks = ListBlocks(shorter, points.n_rows, points.n_rows)
+        factors = blocks.scores(blocks.densities(), as_new=False)
+        return checkpoint(factors.select(F.lit(k).alias("n_neighbours"), "row_id", F.col("lof_factor").alias("factor")))
 
     def cutoff_position(n_rows: Column) -> Column:
         return (100 - F.col("contamination_pct")) * (n_rows - 1) / 100

@@ -57,14 +57,12 @@ class ModelTable:
                     yield from function(broadcast.value.get(keys[positions[0]]), some_rows).cast(arrow_schema).to_batches()
 
         def on_slice(some_rows: pa.Table, model: pa.Table) -> pa.Table:
-            if not some_rows.num_rows:
-                return arrow_schema.empty_table()
-            return function(row_fields(model, 0) if model.num_rows else None, some_rows).cast(arrow_schema)
+            return function(row_fields(model, 0) if model.num_rows else None, some_rows)
 
         if broadcast is not None:
             return rows.mapInArrow(on_partition, schema)
         rows, size = checkpoint_measured(rows)
-        return cogroup_in_slices(rows, self.frame, key, on_slice, schema, n_rows=size["rows"])
+        return cogroup_in_slices(rows, self.frame, key, on_slice, schema, size["rows"])
 
     def extend(self, rows: DataFrame, function: ModelFunction, added: str = "") -> DataFrame:
         """Like ``apply``, for a function that returns its rows with the columns ``added`` at the end."""

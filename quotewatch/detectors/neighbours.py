@@ -5,7 +5,9 @@ are then done, because that bound does not reach the cell's border. The others v
 within the bound, and the answers are merged. The result is exact. An approximate search visits only
 the cells within a fraction of the bound, which is measured on probe rows to give the wanted recall.
 
-Distances are Euclidean and rounded to six decimals; ties go to the smaller key.
+Distances are Euclidean and rounded to six decimals; ties go to the smaller key. A search returns lists:
+per ``row_id`` the ``neighbours`` and their ``distances``, nearest first, and the ``block`` of nearby rows,
+bounded in size, that it was searched with.
 """
 
 from collections.abc import Sequence
@@ -17,12 +19,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewatch.detectors.arrays import feature_matrix, list_column, with_columns
-from quotewatch.detectors.cells import CROWDED_CELL_ROWS, Cells
+from quotewatch.detectors.cells import MEMBER_SCHEMA, Cells
 from quotewatch.detectors.kdtree import nearest, widened
 from quotewatch.detectors.points import Points, feature_rows
 from quotewatch.detectors.settings import Settings
 from quotewatch.operators.skew import SLICE_ROWS, attach, cogroup_in_slices, sized
-from quotewatch.session import checkpoint, checkpoint_measured
+from quotewatch.session import checkpoint, checkpoint_measured, task_count
 
 # An isolated row's first bound may span a great many cells. It then looks this many times farther each
 # round, tightening its bound as it goes, until visiting all remaining cells is within the budget.
@@ -36,6 +38,7 @@ MERGE_WIDTH = 2048
 PROBE_ROWS = 300
 
 LISTS_SCHEMA = "neighbours array<bigint>, distances array<double>"
+HOME_SCHEMA = f"{MEMBER_SCHEMA}, block bigint, step double, {LISTS_SCHEMA}"
 
 
 def nearest_neighbours(
@@ -65,24 +68,26 @@ def radius() -> Column:
     return F.element_at("distances", -1)
 
 
-def own_place() -> Column:
-    """Return which place, from 0, to skip in a fitted row's list to leave only other rows.
-
-    That is its own, or the last if equal rows with smaller keys have pushed it off the list.
-    """
-    return F.coalesce(F.nullifzero(F.array_position("neighbours", F.col("row_id"))), F.size("neighbours")) - 1
+def search_fitted(cells: Cells, points: Points, k: int, recall: float = 1.0) -> DataFrame:
+    """Return the fitted rows' lists of ``k``, each row being a candidate for its own."""
+    if not cells.whole:
+        return search_new(cells, points.frame, points.n_rows, k, recall)
 
+    def search_cell(members: pa.Table) -> pa.Table:
+        return _search_home(members, members, k)
 
-def search_fitted(cells: Cells, points: Points, k: int, recall: float = 1.0) -> DataFrame:
-    """Return ``row_id``, ``neighbours`` and ``distances`` for the fitted rows, each being a candidate for itself."""
-    if cells.whole:
-        return _search(cells, cells.members, points.n_rows, k, recall, min(points.n_rows, CROWDED_CELL_ROWS))
-    return search_new(cells, points.frame, points.n_rows, k, recall)
+    by_cell = cells.members.repartition(task_count(points.frame.sparkSession, points.n_rows), "cell").groupBy("cell")
+    return _search_beyond(cells, by_cell.applyInArrow(search_cell, HOME_SCHEMA), k, recall)
 
 
 def search_new(cells: Cells, rows: DataFrame, n_rows: int, k: int, recall: float = 1.0) -> DataFrame:
-    """Return ``row_id``, ``neighbours`` and ``distances``: each row's ``k`` nearest fitted rows of its series."""
-    return _search(cells, cells.place(rows), n_rows, k, recall, n_rows)
+    """Return, for at most ``n_rows`` rows, the lists of the ``k`` nearest fitted rows of their series."""
+
+    def search_cell(queries: pa.Table, members: pa.Table) -> pa.Table:
+        return _search_home(queries, members, k)
+
+    at_home = cogroup_in_slices(cells.place(rows), cells.members, "cell", search_cell, HOME_SCHEMA, n_rows, cells.n_rows)
+    return _search_beyond(cells, at_home, k, recall)
 
 
 def _lists_of_others(points: Points, settings: Settings) -> DataFrame:
@@ -96,15 +101,15 @@ def _lists_of_others(points: Points, settings: Settings) -> DataFrame:
     )
 
 
-def _search(cells: Cells, placed: DataFrame, n_rows: int, k: int, recall: float, largest: int) -> DataFrame:
-    def search_home(queries: pa.Table, members: pa.Table) -> pa.Table:
-        lists, radii = _nearest_members(queries, members, k)
-        step = np.full(len(radii), HORIZON_GROWTH * np.median(radii) if len(radii) else 0.0)
-        return with_columns(queries, features=queries["features"].cast(pa.list_(pa.float64())), step=step, **lists)
+def _search_home(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
+    """Add the lists within the queries' own cell, and the ``step`` that a typical one needs to look beyond it."""
+    lists, radii = _nearest_members(queries, members, k)
+    block, step = queries["row_id"][0].as_py(), HORIZON_GROWTH * np.median(radii)
+    return with_columns(queries, block=np.full(len(radii), block), step=np.full(len(radii), step), **lists)
+
 
-    schema = f"{placed.schema.toNullable().toDDL()}, step double, {LISTS_SCHEMA}"
-    work = max(n_rows, cells.n_rows)
-    at_home = cogroup_in_slices(placed, cells.members, "cell", search_home, schema, n_rows=work, largest=largest)
+def _search_beyond(cells: Cells, at_home: DataFrame, k: int, recall: float) -> DataFrame:
+    """Improve the lists by visits to other cells until, for every row, all within its bound are ``covered``."""
     bound = widened(radius())
     found, counts = _checkpoint_open_rows(at_home.withColumn("covered", F.lit(0.0)), bound)
     if recall < 1 and counts["open"]:
@@ -121,7 +126,7 @@ def _search(cells: Cells, placed: DataFrame, n_rows: int, k: int, recall: float,
         merged = _merged(pending, _visit(cells, pending, counts["open"], k), k, cells.n_cells)
         merged = merged.withColumns({"covered": F.col("horizon"), "step": F.col("horizon") * HORIZON_GROWTH})
         found, counts = _checkpoint_open_rows(merged.drop("horizon"), bound)
-    return reduce(DataFrame.union, [part.select("row_id", "neighbours", "distances") for part in [*finished, found]])
+    return reduce(DataFrame.unionByName, finished, found).select("block", "row_id", "neighbours", "distances")
 
 
 def _is_open(bound: Column) -> Column:
@@ -153,19 +158,16 @@ def _visit(cells: Cells, pending: DataFrame, n_pending: int, k: int) -> DataFram
         return with_columns(queries.select(["row_id", "cell", "share"]), **lists).filter(radii >= 0)
 
     schema = f"row_id bigint, cell bigint, share double, {LISTS_SCHEMA}"
-    work = max(n_pending, cells.n_rows)
-    return cogroup_in_slices(visits, members, "cell", answer, schema, n_rows=work, largest=n_pending)
+    return cogroup_in_slices(visits, members, "cell", answer, schema, n_pending, cells.n_rows)
 
 
 def _nearest_members(
     queries: pa.Table, members: pa.Table, k: int, limits: np.ndarray | None = None
 ) -> tuple[dict[str, pa.Array], np.ndarray]:
     """Return the queries' lists within one cell, and their radii (-1 for an empty list)."""
-    ids, distances = np.zeros((queries.num_rows, 0), np.int64), np.zeros((queries.num_rows, 0))
-    if queries.num_rows and members.num_rows:
-        members = members.select(["row_id", "features"]).sort_by("row_id")
-        positions, distances = nearest(feature_matrix(members), feature_matrix(queries), k, limits)
-        ids = members["row_id"].to_numpy()[positions]
+    members = members.select(["row_id", "features"]).sort_by("row_id")
+    positions, distances = nearest(feature_matrix(members), feature_matrix(queries), k, limits)
+    ids = members["row_id"].to_numpy()[positions]
     kept = np.isfinite(distances) if limits is None else distances <= limits[:, None]
     lengths = kept.sum(axis=1)
     lists = {"neighbours": list_column(ids[kept], lengths), "distances": list_column(distances[kept], lengths)}

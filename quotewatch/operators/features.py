@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from quotewatch.functions.names import column
-from quotewatch.functions.parsing import finite_or_null, is_finite
+from quotewatch.functions.evaluation import where_computed
+from quotewatch.functions.names import column, quoted
+from quotewatch.functions.parsing import finite_or_null
 
 NULL_POLICIES = ("drop", "mean", "zero")
 
@@ -38,14 +39,12 @@ def numeric_features(table: DataFrame, exclude: Sequence[str] = ()) -> list[str]
 
 def missing_count(features: Sequence[str]) -> Column:
     """Count a row's features that are null, NaN or infinite."""
-    return sum(F.when(is_finite(column(name)), 0).otherwise(1) for name in features)
+    return F.expr(" + ".join(f"if(abs(double({quoted(name)})) < double('Infinity'), 0, 1)" for name in features))
 
 
 def usable_rows(table: DataFrame, features: Sequence[str]) -> DataFrame:
     """Keep the rows whose features are all finite."""
-    for name in features:
-        table = table.where(is_finite(column(name)))
-    return table
+    return where_computed(table, missing_count(features) == 0)
 
 
 def profile_features(table: DataFrame, features: Sequence[str] | None = None) -> DataFrame:

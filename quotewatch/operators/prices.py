@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotewatch.functions.evaluation import where_computed
 from quotewatch.functions.parsing import is_finite, read_date, read_number
 from quotewatch.functions.periods import GRAINS, period_start
 
@@ -22,7 +23,7 @@ def typed_prices(delivered: DataFrame) -> DataFrame:
 
 def dated_finite_prices(prices: DataFrame) -> DataFrame:
     """Keep the typed rows that have a date and a finite price."""
-    return prices.where(F.isnotnull("quote_date") & is_finite(F.col("price")))
+    return where_computed(prices, F.isnotnull("quote_date") & is_finite(F.col("price")))
 
 
 def monthly_prices(prices: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -1,8 +1,8 @@
 """Exact and approximate quantiles of groups of any size.
 
 Spark's ``percentile`` gathers a group's values in one task. Here a large group is first narrowed,
-by mergeable sketches, to a bracket that must hold the wanted rank. Only the distinct values inside
-the bracket are ever sorted together, and the answer is exact whatever the sketches returned.
+by mergeable sketches, to a bracket that must hold the wanted rank. Only the few values strictly
+inside the bracket are gathered and sorted; the others are just counted, so ties cost nothing.
 """
 
 import math
@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from quotewatch.operators.skew import attach
 from quotewatch.session import checkpoint, checkpoint_measured
 
-# The most distinct values of one group that are sorted in one task.
-SORTED_VALUES = 50_000
+# The most values of one group that are gathered in one task.
+SORTED_VALUES = 100_000
 
 # A pass cuts a bracket at this many even ranks and keeps at most five of the pieces.
 PIECES = 1000
@@ -49,47 +49,55 @@ def order_statistic(
     """
     values = rows.select(*by, F.col(value).cast("double").alias("value"))
     if largest is None or largest > SORTED_VALUES:
-        values = _clamped_to_brackets(values, position, by)
-
-    group = Window.partitionBy(*by) if by else Window.partitionBy(F.isnull("value"))
-    ranked = (
-        values.groupBy(*by, "value")
-        .count()
-        .withColumns({"n_values": F.sum("count").over(group), "up_to": F.sum("count").over(group.orderBy("value"))})
+        values = _with_brackets(values, position, by)
+    else:
+        values = values.withColumns(_open_bracket())
+    gathered = values.groupBy(*by, "low", "high").agg(
+        F.count("*").alias("n_values"), _count_below(), F.sort_array(F.collect_list(_inside())).alias("inside")
     )
+
+    def value_at(rank: Column) -> Column:
+        place = rank - F.col("below")
+        return F.when(place < 0, F.col("low")).otherwise(F.coalesce(F.get("inside", place.try_cast("int")), "high"))
+
     wanted = position(F.col("n_values"))
-    ends = ranked.groupBy(*by, "n_values").agg(
-        F.min(F.when(F.col("up_to") > F.floor(wanted), F.col("value"))).alias("lower"),
-        F.min(F.when(F.col("up_to") > F.ceil(wanted), F.col("value"))).alias("upper"),
-    )
-    between = F.col("lower") + (wanted - F.floor(wanted)) * (F.col("upper") - F.col("lower"))
-    return ends.select(*by, "n_values", between.alias(value))
+    lower, upper = value_at(F.floor(wanted)), value_at(F.ceil(wanted))
+    return gathered.select(*by, "n_values", (lower + (wanted - F.floor(wanted)) * (upper - lower)).alias(value))
+
+
+def _open_bracket() -> dict[str, Column]:
+    return {"low": F.lit(-math.inf), "high": F.lit(math.inf)}
 
 
-def _clamped_to_brackets(values: DataFrame, position: Callable[[Column], Column], by: Sequence[str]) -> DataFrame:
-    """Move the values of large groups onto the ends of a narrow bracket, which leaves the wanted ranks as they are."""
+def _inside() -> Column:
+    return F.expr("if(value > low and value < high, value, null)")
+
+
+def _count_below() -> Column:
+    return F.expr("count_if(value <= low) as below")
+
+
+def _with_brackets(values: DataFrame, position: Callable[[Column], Column], by: Sequence[str]) -> DataFrame:
+    """Add each group's ``low`` and ``high``, which enclose the wanted values and have few others between them."""
     sizes = values.groupBy(*by).count().where(F.col("count") > SORTED_VALUES)
     brackets, size = checkpoint_measured(sizes, largest=F.max("count"))
     if not size["rows"]:
-        return values
-    brackets = brackets.select(
-        *by, position(F.col("count")).alias("position"), F.lit(-math.inf).alias("low"), F.lit(math.inf).alias("high")
-    )
-    inside = size["largest"]
-    while inside > SORTED_VALUES:
+        return values.withColumns(_open_bracket())
+    brackets = brackets.select(*by, position(F.col("count")).alias("position")).withColumns(_open_bracket())
+    most_inside = size["largest"]
+    while most_inside > SORTED_VALUES:
         brackets = checkpoint(_narrowed(attach(values, brackets, by, size["rows"]), by))
-        inside //= NARROWING
-    bracketed = attach(values, brackets, by, size["rows"], "left")
-    return bracketed.select(*by, F.least(F.greatest("value", "low"), "high").alias("value"))
+        most_inside //= NARROWING
+    bracketed = attach(values, brackets.drop("position"), by, size["rows"], "left")
+    return bracketed.withColumns({end: F.coalesce(end, unbounded) for end, unbounded in _open_bracket().items()})
 
 
 def _narrowed(bracketed: DataFrame, by: Sequence[str]) -> DataFrame:
-    inside = F.when((F.col("value") > F.col("low")) & (F.col("value") < F.col("high")), F.col("value"))
     fractions = F.expr("array(" + ", ".join(f"{piece / PIECES}D" for piece in range(PIECES + 1)) + ")")
     sketched = bracketed.groupBy(*by, "position", "low", "high").agg(
-        F.count_if(F.col("value") <= F.col("low")).alias("below"),
-        F.greatest(F.count(inside), F.lit(1)).alias("inside"),
-        F.percentile_approx(inside, fractions, SKETCH_ACCURACY).alias("cuts"),
+        _count_below(),
+        F.greatest(F.count(_inside()), F.lit(1)).alias("inside"),
+        F.percentile_approx(_inside(), fractions, SKETCH_ACCURACY).alias("cuts"),
     )
     # Two ranks and one piece to spare on either side cover interpolation and the sketch's error.
     rank, pieces_per_rank = F.col("position") - F.col("below"), PIECES / F.col("inside")

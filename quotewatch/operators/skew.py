@@ -5,6 +5,8 @@ from collections.abc import Callable, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from quotewatch.session import checkpoint, checkpoint_measured, task_count
 
@@ -56,9 +58,8 @@ def cogroup_in_slices(
     key: str,
     function: Callable[[pa.Table, pa.Table], pa.Table],
     schema: str,
-    *,
     n_rows: int,
-    largest: int | None = None,
+    n_shared: int = 0,
 ) -> DataFrame:
     """Call ``function(some_rows, shared_rows)`` per key, cutting a key with many ``rows`` into slices.
 
@@ -68,13 +69,13 @@ def cogroup_in_slices(
         rows: Checkpointed rows with a ``row_id``, by which they are spread over slices.
         shared: What every row of a key needs, such as a model.
         key: The column, in both, to group by.
-        function: Returns a table of ``schema``. Either argument may be empty.
+        function: Returns a table of ``schema``. It is not called for keys without ``rows``.
         schema: The result's columns.
-        n_rows: The amount of work in rows, which sets the number of tasks.
-        largest: An upper bound on the rows of one key, if a better one than ``n_rows`` is known.
+        n_rows: An upper bound on the ``rows`` of one key, and roughly on those of all.
+        n_shared: The number of ``shared`` rows, if it matters for the number of tasks.
     """
-    keys = [key]
-    if (n_rows if largest is None else largest) > SLICE_ROWS:
+    keys, result_schema = [key], to_arrow_schema(StructType.fromDDL(schema))
+    if n_rows > SLICE_ROWS:
         counts = rows.groupBy(key).agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
         sliced, size = checkpoint_measured(counts.where("slices > 1"))
         if size["rows"]:
@@ -86,9 +87,11 @@ def cogroup_in_slices(
             keys = [key, "slice"]
 
     def on_slice(some_rows: pa.Table, shared_rows: pa.Table) -> pa.Table:
-        return function(some_rows.drop_columns(keys[1:]), shared_rows.drop_columns(keys[1:]))
+        if not some_rows.num_rows:
+            return result_schema.empty_table()
+        return function(some_rows.drop_columns(keys[1:]), shared_rows.drop_columns(keys[1:])).cast(result_schema)
 
-    return cogroup(rows, shared, keys, on_slice, schema, task_count(rows.sparkSession, n_rows))
+    return cogroup(rows, shared, keys, on_slice, schema, task_count(rows.sparkSession, max(n_rows, n_shared)))
 
 
 def cogroup(

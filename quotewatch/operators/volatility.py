@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewatch.functions.evaluation import where_computed
 from quotewatch.functions.parsing import is_finite, read_date, read_number
 from quotewatch.functions.periods import is_weekday, period_start, weekdays_between
 
@@ -47,7 +48,7 @@ def month_coverage(bars: DataFrame) -> DataFrame:
     """
     day_bit = F.expr("shiftleft(1L, day(date))")
     months = (
-        bars.where(has_usable_close())
+        where_computed(bars, has_usable_close())
         .groupBy("index_id", "month")
         .agg(
             F.count("*").alias("n_rows"),

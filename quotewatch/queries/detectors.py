@@ -30,7 +30,7 @@ from quotewatch.queries.inputs import (
     scaled_gas_months,
     usable_gas_months,
 )
-from quotewatch.session import checkpoint
+from quotewatch.session import checkpoint, spread
 from quotewatch.sources.warehouse import Warehouse
 
 FOREST = Settings(methods=("isolation_forest",))
@@ -78,7 +78,7 @@ def forest_keyless_table(spark: SparkSession, data_dir: str, dataset: str = "lin
     """Run the default detector on any dataset without a key: number its rows and use all numeric columns."""
     table = spark.read.parquet(f"{data_dir}/{dataset}.parquet")
     table = table.select(*numeric_features(table))
-    scored = checkpoint(detect_table(table))
+    scored = detect_table(spread(table))
     report_counts(dataset, table, scored)
     return scored.select("row_no", *table.columns, *results_of("forest", "score", "anomaly"))
 

@@ -6,48 +6,53 @@ from quotewatch.operators.downloads import infer_schemas, revisions
 from quotewatch.operators.prices import PRICE_FIGURES
 from quotewatch.plans import downloads
 from quotewatch.queries.inputs import AS_OF_YEAR
+from quotewatch.session import spread
 from quotewatch.sources.feeds import DOWNLOADS
 from quotewatch.sources.warehouse import Warehouse
 
 
+def _files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(DOWNLOADS.read(spark, data_dir))
+
+
 def download_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every download its verdict and line counts, and save the refused ones."""
-    verdicts = downloads.screen_downloads(Warehouse.scratch(spark), DOWNLOADS.read(spark, data_dir))
+    verdicts = downloads.screen_downloads(Warehouse.scratch(spark), _files(spark, data_dir))
     return verdicts.select("file_id", "feed", "status", "n_lines", "n_malformed")
 
 
 def csv_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save good and broken lines apart, and return the broken ones with their place and reason."""
-    return downloads.quarantine_lines(Warehouse.scratch(spark), DOWNLOADS.read(spark, data_dir))
+    return downloads.quarantine_lines(Warehouse.scratch(spark), _files(spark, data_dir))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each accepted file's column names and types from all of its values."""
-    return infer_schemas(DOWNLOADS.read(spark, data_dir))
+    return infer_schemas(_files(spark, data_dir))
 
 
 def series_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return the dates and values of all price and volatility files, whatever their headers' layout."""
-    return downloads.ingest_series(Warehouse.scratch(spark), DOWNLOADS.read(spark, data_dir))
+    return downloads.ingest_series(Warehouse.scratch(spark), _files(spark, data_dir))
 
 
 def listings_csv_optional_columns(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:
     """Save and return the enriched lines of all listings files, with nulls for the columns that a file lacks."""
-    return downloads.ingest_listings(Warehouse.scratch(spark), DOWNLOADS.read(spark, data_dir), as_of_year)
+    return downloads.ingest_listings(Warehouse.scratch(spark), _files(spark, data_dir), as_of_year)
 
 
 def latest_download_monthly_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return monthly gas and gold prices from each series' newest good download."""
-    months = downloads.load_latest_prices(Warehouse.scratch(spark), DOWNLOADS.read(spark, data_dir))
+    months = downloads.load_latest_prices(Warehouse.scratch(spark), _files(spark, data_dir))
     return months.select("feed", "series_id", "year", "month", "file_id", *PRICE_FIGURES)
 
 
 def overwrite_schema_guard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay each series' downloads as overwrites, refusing those that would change its columns."""
-    actions = downloads.overwrite_guarded(Warehouse.scratch(spark), DOWNLOADS.read(spark, data_dir))
+    actions = downloads.overwrite_guarded(Warehouse.scratch(spark), _files(spark, data_dir))
     return actions.select("file_id", "feed", "series_id", "action", "added_columns", "missing_columns", "saved_rows")
 
 
 def download_revision_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the dates that each good download added, removed or revised since its series' previous one."""
-    return revisions(DOWNLOADS.read(spark, data_dir))
+    return revisions(_files(spark, data_dir))

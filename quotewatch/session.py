@@ -25,6 +25,10 @@ SESSION_DEFAULTS = {
 MIN_TASK_ROWS = 500
 MAX_TASK_ROWS = 250_000
 
+# Groups differ in cost, so each core gets a few tasks in turn once these can have this many rows.
+WAVE_TASK_ROWS = 8_000
+MAX_WAVES = 3
+
 
 def build_session(
     app_name: str = "quotewatch", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -76,8 +80,15 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
 
     Adaptive execution sizes tasks by bytes, which leaves cores idle when rows are small but costly.
     """
-    busy_cores = min(spark.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS)
-    return max(1, busy_cores, math.ceil(n_rows / MAX_TASK_ROWS))
+    cores = spark.sparkContext.defaultParallelism
+    waves = min(MAX_WAVES, n_rows // (cores * WAVE_TASK_ROWS))
+    return max(1, min(cores, n_rows // MIN_TASK_ROWS), waves * cores, math.ceil(n_rows / MAX_TASK_ROWS))
+
+
+def spread(frame: DataFrame) -> DataFrame:
+    """Deal a scan or checkpoint out to all cores if it is too small to occupy half of them; others stay put."""
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() < cores else frame
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
