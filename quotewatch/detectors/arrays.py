@@ -6,9 +6,14 @@ import numpy as np
 import pyarrow as pa
 
 
+def flat_values(rows: pa.Table, name: str) -> np.ndarray:
+    """Return the entries of a column of lists, one list after the other."""
+    return rows[name].combine_chunks().flatten().to_numpy()
+
+
 def feature_matrix(rows: pa.Table, name: str = "features") -> np.ndarray:
     """Return a column of equally long lists of a non-empty table as a matrix with one row each."""
-    return rows[name].combine_chunks().flatten().to_numpy().reshape(rows.num_rows, -1)
+    return flat_values(rows, name).reshape(rows.num_rows, -1)
 
 
 def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
@@ -35,10 +40,16 @@ def row_fields(rows: pa.Table, index: int) -> dict[str, Any]:
     """Return one row with its lists as flat arrays; the reverse of ``as_row``."""
     cells = {name: rows[name][index] for name in rows.column_names}
     return {
-        name: cell.values.to_numpy() if isinstance(cell, pa.ListScalar) else cell.as_py() for name, cell in cells.items()
+        name: cell.values.to_numpy() if isinstance(cell, pa.ListScalar) else cell.as_py()
+        for name, cell in cells.items()
     }
 
 
+def row_blocks(n_rows: int, block_rows: int) -> list[slice]:
+    """Cut ``n_rows`` positions into consecutive blocks, to bound the size of intermediate matrices."""
+    return [slice(start, start + block_rows) for start in range(0, n_rows, block_rows)]
+
+
 def positions_by_label(labels: np.ndarray) -> list[np.ndarray]:
     """Return, for each distinct label in ascending order, the positions that carry it."""
     order = np.argsort(labels, kind="stable")

@@ -13,15 +13,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import DoubleType, StructField, StructType
 
 from quotewatch.detectors.arrays import feature_matrix
 from quotewatch.detectors.base import Model
 from quotewatch.detectors.forest import ForestModel
+from quotewatch.detectors.groups import columns_of, map_groups
 from quotewatch.detectors.lof import LofModel
 from quotewatch.detectors.points import FEWEST_ROWS, Points, feature_rows, series_key, with_row_ids
-from quotewatch.detectors.settings import PREFIXES, Settings
+from quotewatch.detectors.settings import DEFAULT_SETTINGS, PREFIXES, Settings
 from quotewatch.detectors.svm import SvmModel
 from quotewatch.operators.features import numeric_features
 from quotewatch.operators.quantiles import order_statistic
@@ -32,7 +31,7 @@ from quotewatch.session import checkpoint, checkpoint_measured, run_together, sp
 MODELS: dict[str, type[Model]] = {"lof": LofModel, "isolation_forest": ForestModel, "ocsvm": SvmModel}
 
 # From this many rows on, scoring takes longer than dealing the rows out to idle cores.
-SPREAD_ROWS = 20_000
+SPREAD_ROWS = 50_000
 
 
 @dataclass(frozen=True)
@@ -55,9 +54,9 @@ class FittedDetector:
     cutoffs: DataFrame
     n_series: int
 
-    def score(self, table: DataFrame, key: Sequence[str]) -> DataFrame:
+    def score(self, table: DataFrame) -> DataFrame:
         """Score the usable rows of ``table``. Rows of a series without a model are kept, with null results."""
-        rows, n_rows = with_row_ids(feature_rows(table, key, self.features, self.settings.seed), key)
+        rows, n_rows = with_row_ids(feature_rows(table, (), self.features, self.settings.seed))
         if self.by:
             rows = attach(rows.select("*", series_key(self.by)), self.cutoffs, ["series_key"], self.n_series, "left")
         else:
@@ -77,14 +76,13 @@ def fit(
     key: Sequence[str],
     features: Sequence[str] | None = None,
     by: Sequence[str] = (),
-    settings: Settings = Settings(),
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> FittedDetector:
     """Fit models and cutoffs for scoring other rows later. The arguments are those of ``detect``."""
     features = list(features or numeric_features(table, exclude=by))
     points = Points.of(feature_rows(table, key, features, settings.seed), key, by)
     models, _, cutoffs = _fit_across_tasks(points, settings, carried=[])
-    if by:
-        cutoffs = checkpoint(points.series.join(cutoffs, "series"))
+    cutoffs = checkpoint(points.series.join(cutoffs, "series") if by else cutoffs)
     return FittedDetector(features, list(by), settings, models, cutoffs, points.n_series)
 
 
@@ -93,7 +91,7 @@ def detect(
     key: Sequence[str],
     features: Sequence[str] | None = None,
     by: Sequence[str] = (),
-    settings: Settings = Settings(),
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> DataFrame:
     """Fit on a table and score the same rows.
 
@@ -152,22 +150,19 @@ def _labelled(scored: DataFrame, settings: Settings) -> DataFrame:
 def _score_short_series(rows: DataFrame, key: Sequence[str], n_rows: int, settings: Settings) -> DataFrame:
     """Fit and score series of checked length with a single shuffle, one series at a time in each task."""
     scorers, names = [MODELS[method].score_short_series for method in settings.methods], _raw_columns(settings)
-    schema = StructType([rows.schema["source"], *[StructField(name, DoubleType()) for name in names]]).toNullable()
-    arrow_schema = to_arrow_schema(schema)
+    schema = ", ".join([columns_of(rows.select("source")), *[f"{name} double" for name in names]])
     key_order = [(pc.field("source", name), "ascending") for name in key]
 
-    def score_series(series: pa.Table) -> pa.Table:
+    def score_series(series: pa.Table) -> pa.Table | None:
         if series.num_rows < FEWEST_ROWS:
-            return arrow_schema.empty_table()
+            return None
         series = series.sort_by(key_order, null_placement="at_start")
         features, draws, results = feature_matrix(series), series["draw"].to_numpy(), {}
         for scorer in scorers:
             results.update(scorer(features, draws, settings))
-        columns = {name: np.full(len(draws), results[name]) for name in names}
-        return pa.table({"source": series["source"], **columns}).cast(arrow_schema)
+        return pa.table({"source": series["source"], **{name: np.full(len(draws), results[name]) for name in names}})
 
-    by_series = rows.repartition(task_count(rows.sparkSession, n_rows), "series_key").groupBy("series_key")
-    return by_series.applyInArrow(score_series, schema)
+    return map_groups(rows, "series_key", score_series, schema, task_count(rows.sparkSession, n_rows))
 
 
 def _score_long_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], settings: Settings) -> DataFrame:
@@ -185,7 +180,8 @@ def _fit_across_tasks(
     if points.n_rows:
         fits = [partial(MODELS[method].fit, points, settings) for method in methods]
         models = dict(zip(methods, run_together(scored.sparkSession, fits)))
-        scored = _ready_for_scoring(scored, points.n_rows)
+        if points.n_rows > SPREAD_ROWS and methods != ["lof"]:
+            scored = spread(scored, "row_id")
         for model in models.values():
             scored = model.score_fitted(scored, points.n_rows)
         scored = checkpoint(scored.drop("row_id", "features"))
@@ -193,11 +189,7 @@ def _fit_across_tasks(
         names = {*_raw_columns(settings), *(MODELS[method].cutoff_basis for method in methods)}
         models = {}
         scored = scored.withColumns({name: F.lit(None).cast("double") for name in names if not name.endswith("cutoff")})
-    return models, scored, checkpoint(_cutoffs(scored, methods, settings.contamination, points.largest))
-
-
-def _ready_for_scoring(rows: DataFrame, n_rows: int) -> DataFrame:
-    return spread(rows) if n_rows > SPREAD_ROWS else rows
+    return models, scored, _cutoffs(scored, methods, settings.contamination, points.largest)
 
 
 def _cutoffs(scored: DataFrame, methods: list[str], contamination: float, largest: int) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quotewatch.detectors.arrays import as_row, feature_matrix, with_columns
 from quotewatch.detectors.base import Model
+from quotewatch.detectors.groups import map_groups
 from quotewatch.detectors.model_table import ModelTable
 from quotewatch.detectors.points import Points
 from quotewatch.detectors.settings import Settings
@@ -22,6 +23,7 @@ EULER_CONSTANT = 0.5772156649
 # Rows are walked down all trees in blocks of about this many (row, tree) pairs, which fit the processor's cache.
 BLOCK_PAIRS = 1 << 14
 
+NODE_SCHEMA = "tree int, node int, feature string, split_value double, n_rows int"
 FOREST_SCHEMA = (
     "series bigint, tree array<bigint>, node array<bigint>, feature array<bigint>, split_value array<double>,"
     " n_rows array<bigint>"
@@ -62,7 +64,7 @@ def grow_forest(features: np.ndarray, draws: np.ndarray, settings: Settings) ->
     decks = [random.permutation(len(pool))[:dealt] for _ in range(0, n_trees * tree_rows, dealt)]
     values = np.ascontiguousarray(pool[np.concatenate(decks)[: n_trees * tree_rows]].T)
 
-    size = 2 * n_trees << depth
+    size = (2 * n_trees) << depth
     feature, split_value, n_rows = np.full(size, -1), np.zeros(size), np.zeros(size, np.int64)
     n_rows[n_trees : 2 * n_trees] = tree_rows
     place = np.repeat(np.arange(n_trees), tree_rows)
@@ -78,7 +80,7 @@ def grow_forest(features: np.ndarray, draws: np.ndarray, settings: Settings) ->
     used = np.flatnonzero(n_rows)
     level = np.log2(used // n_trees).astype(np.int64)
     root = used >> level
-    return Nodes(root - n_trees, used - (root - 1 << level), feature[used], split_value[used], n_rows[used])
+    return Nodes(root - n_trees, used - ((root - 1) << level), feature[used], split_value[used], n_rows[used])
 
 
 def _even_draws(random: np.random.Generator, n_trees: int, level: int) -> np.ndarray:
@@ -109,12 +111,12 @@ def forest_scores(nodes: Nodes, features: np.ndarray) -> np.ndarray:
     """Return ``2 ** -(mean path length / expected path length)`` for each row, between 0 and 1."""
     n_trees, level = nodes.tree.max() + 1, np.log2(nodes.node).astype(np.int64)
     depth, inner = level.max(), nodes.feature >= 0
-    place = (n_trees + nodes.tree - 1 << level) + nodes.node
+    place = ((n_trees + nodes.tree - 1) << level) + nodes.node
     # Leaves send every row to the left, so all rows end on the last level, where the path lengths are kept.
-    size = 2 * n_trees << depth
+    size = (2 * n_trees) << depth
     feature, split, path_length = np.zeros(size, np.int64), np.full(size, np.inf), np.zeros(size)
     feature[place[inner]], split[place[inner]] = nodes.feature[inner], nodes.split_value[inner]
-    path_length[(place << depth - level)[~inner]] = level[~inner] + average_path_length(nodes.n_rows[~inner])
+    path_length[(place << (depth - level))[~inner]] = level[~inner] + average_path_length(nodes.n_rows[~inner])
 
     mean_paths = []
     for block in np.array_split(features, 1 + len(features) * n_trees // BLOCK_PAIRS):
@@ -153,8 +155,8 @@ class ForestModel(Model):
             nodes = grow_forest(feature_matrix(pool), pool["draw"].to_numpy(), settings)
             return as_row(series=pool["series"][0].as_py(), **nodes._asdict())
 
-        pools = points.lowest_draws(settings.trees * settings.tree_rows).repartition(points.series_tasks, "series")
-        return cls(pools.groupBy("series").applyInArrow(grow, FOREST_SCHEMA))
+        pools = points.lowest_draws(settings.trees * settings.tree_rows)
+        return cls(map_groups(pools, "series", grow, FOREST_SCHEMA, points.series_tasks))
 
     def score_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
         return self._forests.extend(rows, _add_scores, "forest_score double")

@@ -55,6 +55,7 @@ def solve_dual(
         margins += weights[item] * kernel_row(item)
         diagonal[item] = kernel_row(item)[item]
 
+    least_curvature = tolerance * 1e-6 + 1e-300
     for step in range(1, 10_000 + 200 * len(caps)):
         gains = np.where(weights < caps, margins, np.inf).argmin()
         support = weights.nonzero()[0]
@@ -63,7 +64,7 @@ def solve_dual(
             return weights, margins
         gaining_row = kernel_row(gains)
         diagonal[gains] = gaining_row[gains]
-        curvature = np.maximum(diagonal[gains] + diagonal[support] - 2 * gaining_row[support], tolerance * 1e-6 + 1e-300)
+        curvature = np.maximum(diagonal[gains] + diagonal[support] - 2 * gaining_row[support], least_curvature)
         best = (excess * excess / curvature).argmax()
         loses, room = support[best], caps[gains] - weights[gains]
         moved = min(excess[best] / curvature[best], weights[loses], room)

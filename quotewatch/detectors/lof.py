@@ -12,9 +12,8 @@ Across tasks, radii and then densities have to reach every list that names their
 most of their neighbours, so each value is joined once per block of lists rather than once per entry.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
 from typing import NamedTuple, Self
 
 import numpy as np
@@ -25,14 +24,14 @@ from pyspark.sql import functions as F
 
 from quotewatch.detectors.arrays import feature_matrix
 from quotewatch.detectors.base import Model
-from quotewatch.detectors.cells import Cells
-from quotewatch.detectors.kdtree import nearest
-from quotewatch.detectors.neighbours import radius, search_fitted, search_new
-from quotewatch.detectors.points import Points, feature_rows
+from quotewatch.detectors.groups import cogroup
+from quotewatch.detectors.neighbours.cells import Cells
+from quotewatch.detectors.neighbours.search import Search, radius
+from quotewatch.detectors.neighbours.within_cell import nearest
+from quotewatch.detectors.points import Points
 from quotewatch.detectors.settings import Settings
-from quotewatch.operators.quantiles import order_statistic
-from quotewatch.operators.skew import attach, cogroup, sized
-from quotewatch.session import checkpoint, run_together, task_count
+from quotewatch.operators.skew import sized
+from quotewatch.session import checkpoint, task_count
 
 # Added to the mean reach, so that a heap of equal rows has a finite density.
 SMALLEST_REACH = 1e-10
@@ -48,6 +47,10 @@ class Lists(NamedTuple):
     neighbours: np.ndarray
     distances: np.ndarray
 
+    @classmethod
+    def of(cls, block: pa.Table) -> Self:
+        return cls(block["row_id"].to_numpy(), feature_matrix(block, "neighbours"), feature_matrix(block, "distances"))
+
     def counted(self, as_new: bool) -> np.ndarray:
         """Mark k entries: all but the row's own, or all but the last if it is new or equal rows pushed it off."""
         counted = as_new | (self.neighbours != self.row_ids[:, None])
@@ -75,7 +78,8 @@ class ListBlocks:
         def compute(lists: Lists, theirs: dict[str, np.ndarray]) -> list[np.ndarray]:
             return [lists.distances[:, -1], lists.densities(theirs["radius"])]
 
-        return checkpoint(self._apply(self._lists.select("row_id", radius().alias("radius")), compute, ["radius", "density"]))
+        radii = self._lists.select("row_id", radius().alias("radius"))
+        return checkpoint(self._apply(radii, compute, ["radius", "density"]))
 
     def scores(self, densities: DataFrame, as_new: bool) -> DataFrame:
         """Return every row's ``lof_score``, its classic ``lof_factor`` and the ``lof_radius`` that it was judged in."""
@@ -87,8 +91,10 @@ class ListBlocks:
         return self._apply(densities, compute, ["lof_score", "lof_factor", "lof_radius"])
 
     def _apply(self, values: DataFrame, compute: Callable, results: list[str]) -> DataFrame:
+        """Call ``compute(lists, theirs)`` per block, ``theirs`` holding each column of ``values`` for every entry."""
+
         def on_block(block: pa.Table, known: pa.Table) -> pa.Table:
-            lists = Lists(block["row_id"].to_numpy(), feature_matrix(block, "neighbours"), feature_matrix(block, "distances"))
+            lists = Lists.of(block)
             places = pc.index_in(lists.neighbours.ravel(), known["row_id"]).to_numpy().reshape(lists.neighbours.shape)
             theirs = {name: known[name].to_numpy()[places] for name in looked_up}
             return pa.table([lists.row_ids, *compute(lists, theirs)], ["row_id", *results])
@@ -103,9 +109,8 @@ class ListBlocks:
 class LofModel(Model):
     """The fitted rows themselves: where they lie, and each one's radius and density."""
 
-    cells: Cells
+    search: Search
     densities: DataFrame
-    settings: Settings
     fitted_scores: DataFrame | None = None
 
     cutoff_basis = "lof_factor"
@@ -125,69 +130,27 @@ class LofModel(Model):
 
     @classmethod
     def fit(cls, points: Points, settings: Settings) -> Self:
-        cells = Cells.build(points, settings.neighbours + 1)
-        lists = search_fitted(cells, points, settings.neighbours + 1, settings.recall)
-        blocks = ListBlocks(lists, points.n_rows, points.n_rows)
+        search = Search.among(points, settings.neighbours + 1, settings.recall)
+        blocks = ListBlocks(search.for_fitted(points), points.n_rows, points.n_rows)
         densities = blocks.densities()
-        return cls(cells, densities, settings, blocks.scores(densities, as_new=settings.novelty))
+        return cls(search, densities, blocks.scores(densities, as_new=settings.novelty))
 
     def score_fitted(self, rows: DataFrame, n_rows: int) -> DataFrame:
         return rows.join(sized(self.fitted_scores, n_rows), "row_id")
 
     def score_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        lists = search_new(self.cells, rows, n_rows, self.settings.neighbours + 1, self.settings.recall)
-        scores = ListBlocks(lists, n_rows, self.cells.n_rows).scores(self.densities, as_new=True)
+        blocks = ListBlocks(self.search.for_new(rows, n_rows), n_rows, self.search.cells.n_rows)
+        scores = blocks.scores(self.densities, as_new=True)
         return rows.join(sized(scores.drop("lof_factor"), n_rows), "row_id")
 
     def to_tables(self, features: list[str]) -> dict[str, DataFrame]:
-        return {"densities": self.densities, **self.cells.to_tables()}
+        return {"densities": self.densities, **self.search.cells.to_tables()}
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame], features: list[str], settings: Settings) -> Self:
-        return cls(Cells.from_tables(tables, tables["densities"].count()), tables["densities"], settings)
+        cells = Cells.from_tables(tables, tables["densities"].count())
+        return cls(Search(cells, settings.neighbours + 1, settings.recall), tables["densities"])
 
     @staticmethod
     def verdict(score: Column, cutoff: Column) -> tuple[Column, Column, Column]:
         return score, cutoff, score > CUTOFF_MARGIN * cutoff
-
-
-def sweep_parameters(
-    table: DataFrame,
-    key: Sequence[str],
-    features: Sequence[str],
-    neighbours: Sequence[int] = (10, 20, 40),
-    percentages: Sequence[int] = (1, 5, 10),
-    baseline: tuple[int, int] = (20, 5),
-) -> DataFrame:
-    """Count the rows that the classic factor flags for each number of neighbours and contamination percentage.
-
-    ``n_shared`` counts those also flagged under ``baseline``. One search for the most neighbours serves all.
-    """
-    if baseline[0] not in neighbours or baseline[1] not in percentages:
-        raise ValueError(f"The baseline {baseline} must be one of the combinations tried.")
-    points = Points.of(feature_rows(table, key, features, Settings.seed), key)
-    lists = search_fitted(Cells.build(points, max(neighbours) + 1), points, max(neighbours) + 1)
-
-    def factors_for(k: int) -> DataFrame:
-        shorter = lists.withColumns({name: F.slice(name, 1, k + 1) for name in ("neighbours", "distances")})
-        blocks = ListBlocks(shorter, points.n_rows, points.n_rows)
-        factors = blocks.scores(blocks.densities(), as_new=False)
-        return checkpoint(factors.select(F.lit(k).alias("n_neighbours"), "row_id", F.col("lof_factor").alias("factor")))
-
-    def cutoff_position(n_rows: Column) -> Column:
-        return (100 - F.col("contamination_pct")) * (n_rows - 1) / 100
-
-    choice = ["n_neighbours", "contamination_pct"]
-    trials = reduce(DataFrame.union, run_together(table.sparkSession, [partial(factors_for, k) for k in neighbours]))
-    trials = trials.withColumn("contamination_pct", F.explode(F.lit(list(percentages))))
-    cutoffs = order_statistic(trials, "factor", cutoff_position, choice, points.n_rows)
-    cutoffs = checkpoint(cutoffs.select(*choice, F.col("factor").alias("cutoff")))
-    flagged = attach(trials, cutoffs, choice, len(neighbours) * len(percentages))
-    flagged = flagged.where(LofModel.verdict(F.col("factor"), F.col("cutoff"))[2])
-    usual = flagged.where((F.col("n_neighbours") == baseline[0]) & (F.col("contamination_pct") == baseline[1]))
-    counts = (
-        flagged.join(sized(usual.select("row_id", F.lit(True).alias("usual")), points.n_rows), "row_id", "left")
-        .groupBy(*choice)
-        .agg(F.count("*").alias("n_flagged"), F.count("usual").alias("n_shared"))
-    )
-    return cutoffs.join(counts, choice, "left").fillna(0, ["n_flagged", "n_shared"])

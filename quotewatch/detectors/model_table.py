@@ -6,15 +6,18 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from quotewatch.detectors.arrays import positions_by_label, row_fields
-from quotewatch.operators.skew import cogroup_in_slices
+from quotewatch.detectors.groups import cogroup_in_slices, columns_of, map_chunks
 from quotewatch.session import checkpoint_measured
 
-# Models are broadcast while all of them together are no larger than this.
-BROADCAST_BYTES = 64 << 20
+# Models are broadcast while there are at most so many, and all of them together are no larger than this.
+BROADCAST_MODELS = 1000
+BROADCAST_MODEL_BYTES = 64 << 20
+
+# Unshuffled rows mix all keys, so a task gathers this many bytes of them per model before it sorts them out.
+CHUNK_BYTES_PER_MODEL = 32 << 10
 
 ModelFunction = Callable[[dict[str, Any] | None, pa.Table], pa.Table]
 
@@ -31,8 +34,8 @@ class ModelTable:
         self.key = key
         self.frame, measured = checkpoint_measured(frame, **{name: F.sum(F.size(name)) for name in arrays})
         self.lengths: dict[str, int] = {name: measured[name] or 0 for name in arrays}
-        self._broadcast = None
-        if 8 * sum(self.lengths.values()) + 1024 * measured["rows"] <= BROADCAST_BYTES:
+        self._n_models, self._broadcast = measured["rows"], None
+        if self._n_models <= BROADCAST_MODELS and 8 * sum(self.lengths.values()) <= BROADCAST_MODEL_BYTES:
             models = self.frame.toArrow()
             by_key = {models[key][row].as_py(): row_fields(models, row) for row in range(models.num_rows)}
             self._broadcast = frame.sparkSession.sparkContext.broadcast(by_key)
@@ -47,35 +50,22 @@ class ModelTable:
             chunk_bytes: Gather batches up to this size first, for a function that summarises its rows.
         """
         key, broadcast = self.key, self._broadcast
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-        def on_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for chunk in _chunks(batches, chunk_bytes):
+        def on_partition(chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            for chunk in chunks:
                 keys = chunk[key].to_numpy()
                 for positions in positions_by_label(keys):
                     some_rows = chunk if len(positions) == len(keys) else chunk.take(positions)
-                    yield from function(broadcast.value.get(keys[positions[0]]), some_rows).cast(arrow_schema).to_batches()
+                    yield function(broadcast.value.get(keys[positions[0]]), some_rows)
 
         def on_slice(some_rows: pa.Table, model: pa.Table) -> pa.Table:
             return function(row_fields(model, 0) if model.num_rows else None, some_rows)
 
         if broadcast is not None:
-            return rows.mapInArrow(on_partition, schema)
+            return map_chunks(rows, on_partition, schema, max(chunk_bytes, self._n_models * CHUNK_BYTES_PER_MODEL))
         rows, size = checkpoint_measured(rows)
         return cogroup_in_slices(rows, self.frame, key, on_slice, schema, size["rows"])
 
-    def extend(self, rows: DataFrame, function: ModelFunction, added: str = "") -> DataFrame:
+    def extend(self, rows: DataFrame, function: ModelFunction, *added: str) -> DataFrame:
         """Like ``apply``, for a function that returns its rows with the columns ``added`` at the end."""
-        return self.apply(rows, function, ", ".join(filter(None, [rows.schema.toNullable().toDDL(), added])))
-
-
-def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:
-    held, size = [], 0
-    for batch in filter(len, batches):
-        held.append(batch)
-        size += batch.nbytes
-        if size >= chunk_bytes:
-            yield pa.Table.from_batches(held)
-            held, size = [], 0
-    if held:
-        yield pa.Table.from_batches(held)
+        return self.apply(rows, function, ", ".join([columns_of(rows), *added]))

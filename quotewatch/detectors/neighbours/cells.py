@@ -1,8 +1,8 @@
 """Dividing each series' feature space into cells of bounded size, and routing rows to them.
 
-A series starts as one cell. A crowded cell is cut along the medians of a sample into up to a few hundred
-smaller ones, and this repeats while any cell is crowded, so the number of levels grows with the logarithm
-of the data. A cell is numbered by the ``row_id`` of one of its rows, which makes numbers unique.
+A series starts as one cell. A crowded cell is cut, going by a sample, into up to a few hundred smaller
+ones, and this repeats while any cell is crowded, so the number of levels grows with the logarithm of the
+data. A cell is numbered by the ``row_id`` of one of its rows, which makes numbers unique.
 """
 
 from dataclasses import dataclass
@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewatch.detectors.arrays import as_row, feature_matrix, list_column, with_columns
-from quotewatch.detectors.kdtree import KdTree, cut_into_leaves
+from quotewatch.detectors.groups import map_groups
 from quotewatch.detectors.model_table import ModelTable
+from quotewatch.detectors.neighbours.centres import Centres, gather_around_centres
+from quotewatch.detectors.neighbours.kdtree import KdTree, cut_into_leaves
 from quotewatch.detectors.points import Points
 from quotewatch.operators.sampling import draw, draw_fraction
 from quotewatch.operators.skew import attach
-from quotewatch.session import checkpoint, checkpoint_measured
+from quotewatch.session import checkpoint, checkpoint_measured, task_count
 
 # Cells aim at a size in this range that keeps all cores busy. One that ends up crowded is cut again.
 SMALL_CELL_ROWS = 1_000
@@ -30,10 +32,16 @@ CUTS_PER_CELL = 400
 SAMPLE_PER_CUT = 128
 MAX_LEVELS = 10
 
+# If a level shrinks the largest cell by less than this factor, that cell may be a heap of equal rows.
+LEAST_SHRINKING = 50
+
+# With more features than this, cells are formed around centres instead of being cut along axes.
+NARROW_FEATURES = 12
+
 MEMBER_SCHEMA = "series bigint, cell bigint, row_id bigint, features array<double>, clearance double"
 CUTS_SCHEMA = (
     "cell bigint, axis array<bigint>, cut array<double>, low array<double>, high array<double>,"
-    " child array<bigint>, cells array<bigint>"
+    " child array<bigint>, centres array<double>, cells array<bigint>"
 )
 
 
@@ -43,9 +51,10 @@ class Cells:
 
     Attributes:
         members: ``series``, ``cell``, ``row_id``, ``features`` and the distance ``clearance`` to the cell's border.
-        levels: For each round of cutting, the tree of cuts of every cell that was cut in it.
+        levels: For each level of cutting, the cuts of every cell that was divided on it.
         n_rows: The number of fitted rows.
-        whole: Whether all fitted rows are members. If not, copies that cannot be anyone's neighbour were left out.
+        whole: Whether all fitted rows are members. If not, some are further copies of a member: they are
+            searched and scored like any row, but lose every tie and so are nobody's neighbour.
     """
 
     members: DataFrame
@@ -58,17 +67,19 @@ class Cells:
         """Divide ``points`` for searches of ``k`` neighbours; every cell of a divided series has at least ``k``."""
         cores = points.frame.sparkSession.sparkContext.defaultParallelism
         target = max(min(points.n_rows // (3 * cores), LARGE_CELL_ROWS), SMALL_CELL_ROWS, 4 * k)
-        rows = _in_root_cells(points.frame, F.col("series_rows").alias("cell_rows"))
+        rows = _in_root_cells(points.frame, "series_rows as cell_rows")
         levels, whole, largest, limit = [], True, points.largest, 2 * target
         while largest > limit and len(levels) < MAX_LEVELS:
-            levels.append(_cut(rows.where(F.col("cell_rows") > limit), len(levels), target, k))
+            tasks = task_count(rows.sparkSession, points.n_rows // SAMPLE_PER_CUT) if levels else points.series_tasks
+            levels.append(_cut(rows.where(f"cell_rows > {limit}"), len(levels), target, k, tasks))
             rows = checkpoint(levels[-1].extend(rows.drop("cell_rows"), _descend))
-            limit = max(limit, CROWDED_CELL_ROWS)
+            before, limit = largest, max(limit, CROWDED_CELL_ROWS)
             if largest > limit:
                 rows, largest = _with_cell_rows(rows, limit)
-            if largest > limit and whole:
-                rows, largest = _with_cell_rows(checkpoint(_without_spare_copies(rows, k)), limit)
-                whole = False
+            if whole and largest > max(limit, before // LEAST_SHRINKING):
+                rows, whole = _without_spare_copies(rows, k, most_copies=limit // 2)
+                if not whole:
+                    rows, largest = _with_cell_rows(checkpoint(rows.drop("cell_rows")), limit)
         return cls(rows.drop("cell_rows"), levels, points.n_rows, whole)
 
     @property
@@ -81,15 +92,15 @@ class Cells:
         rows = _in_root_cells(rows)
         for level in self.levels:
             rows = level.extend(rows, _descend)
-        return checkpoint(rows) if self.levels else rows
+        return rows
 
     def within_horizon(self, rows: DataFrame) -> DataFrame:
         """Repeat each row for every ``cell`` of its series whose ``gap`` from it is less than its ``horizon``."""
         kept = rows.columns
-        rows = rows.withColumns({"cell": F.col("series"), "gap": F.lit(0.0)})
+        rows = rows.selectExpr("*", "series as cell", "0D as gap")
         for level in self.levels:
-            rows = level.extend(rows, _fan_out, "cells array<bigint>, gaps array<double>")
-            rows = rows.select(*kept, F.inline(F.arrays_zip("cells", "gaps")).alias("cell", "gap"))
+            rows = level.extend(rows, _fan_out, "cells array<bigint>", "gaps array<double>")
+            rows = rows.selectExpr(*kept, "inline(arrays_zip(cells, gaps)) as (cell, gap)")
         return rows
 
     def to_tables(self) -> dict[str, DataFrame]:
@@ -101,59 +112,70 @@ class Cells:
         return cls(tables["members"], levels, n_rows, whole=False)
 
 
-def _in_root_cells(rows: DataFrame, *extra) -> DataFrame:
-    return rows.select("series", F.col("series").alias("cell"), "row_id", "features", F.lit(np.inf).alias("clearance"), *extra)
+def _in_root_cells(rows: DataFrame, *extra: str) -> DataFrame:
+    return rows.selectExpr("series", "series as cell", "row_id", "features", "double('Infinity') as clearance", *extra)
 
 
-def _cut(crowded: DataFrame, level: int, target: int, k: int) -> ModelTable:
-    """Return each crowded cell's tree of cuts, grown on a sample of bounded size."""
+def _cut(crowded: DataFrame, level: int, target: int, k: int, tasks: int) -> ModelTable:
+    """Return each crowded cell's cuts, found on a sample of bounded size."""
     per_leaf = max(SAMPLE_PER_CUT, 4 * k)
     rate = per_leaf * F.least(F.lit(1 / target), CUTS_PER_CELL / F.col("cell_rows"))
 
-    def grow(sample: pa.Table) -> pa.Table:
+    def find_cuts(sample: pa.Table) -> pa.Table:
         sample = sample.sort_by("row_id")
-        tree, leaves = cut_into_leaves(feature_matrix(sample), per_leaf, fewest=k)
+        points = feature_matrix(sample)
+        divide = cut_into_leaves if points.shape[1] <= NARROW_FEATURES else gather_around_centres
+        divider, leaves = divide(points, per_leaf, fewest=k)
+        fields = dict.fromkeys(KdTree._fields + Centres._fields, np.zeros(0)) | divider._asdict()
         cells = sample["row_id"].to_numpy()[[leaf[0] for leaf in leaves]]
-        return as_row(cell=sample["cell"][0].as_py(), **tree._asdict(), cells=cells)
+        return as_row(cell=sample["cell"][0].as_py(), **fields, cells=cells)
 
     samples = crowded.where(draw_fraction(draw(["row_id"], seed=level)) <= rate).select("cell", "row_id", "features")
-    return ModelTable(samples.groupBy("cell").applyInArrow(grow, CUTS_SCHEMA), "cell")
+    return ModelTable(map_groups(samples, "cell", find_cuts, CUTS_SCHEMA, tasks), "cell")
 
 
 def _with_cell_rows(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:
     """Add ``cell_rows`` to the rows of cells larger than ``limit``, and return the largest such size."""
-    sizes = rows.groupBy("cell").agg(F.count("*").alias("cell_rows")).where(F.col("cell_rows") > limit)
+    sizes = rows.groupBy("cell").agg(F.count("*").alias("cell_rows")).where(f"cell_rows > {limit}")
     sizes, found = checkpoint_measured(sizes, largest=F.max("cell_rows"))
     if not found["rows"]:
         return rows, 0
     return attach(rows, sizes, ["cell"], found["rows"], "left"), found["largest"]
 
 
-def _without_spare_copies(rows: DataFrame, k: int) -> DataFrame:
-    """Keep the first ``k`` of equal rows in crowded cells: no cut separates them, and later ones lose every tie.
+def _without_spare_copies(rows: DataFrame, k: int, most_copies: int) -> tuple[DataFrame, bool]:
+    """If any point has over ``most_copies``, which no cut can separate, keep the first ``k`` of such points.
 
-    Spark applies the limit before the shuffle too, so a large group of copies never meets in one task.
+    Also returns whether all rows were kept. Spark applies the limit before the shuffle too, so a heap
+    of copies never meets in one task.
     """
-    copies = Window.partitionBy("cell", "features").orderBy("row_id")
-    crowded = rows.where("cell_rows is not null").withColumn("copy", F.row_number().over(copies))
-    return crowded.where(F.col("copy") <= k).drop("copy").unionByName(rows.where("cell_rows is null")).drop("cell_rows")
+    rows = rows.withColumn("point", F.xxhash64("cell", "features"))
+    counts = rows.where("cell_rows is not null").groupBy("point").agg(F.count("*").alias("copies"))
+    heaps, found = checkpoint_measured(counts.where(f"copies > {most_copies}"))
+    if not found["rows"]:
+        return rows.drop("point"), True
+    rows = attach(rows, heaps, ["point"], found["rows"], "left").drop("point")
+    copy = F.row_number().over(Window.partitionBy("cell", "features").orderBy("row_id"))
+    first_copies = rows.where("copies is not null").withColumn("copy", copy).where(f"copy <= {k}").drop("copy")
+    return first_copies.unionByName(rows.where("copies is null")).drop("copies"), False
 
 
-def _tree(cuts: dict[str, Any]) -> KdTree:
-    return KdTree(*(cuts[name] for name in KdTree._fields))
+def _divider(cuts: dict[str, Any]) -> KdTree | Centres:
+    kind = Centres if len(cuts["centres"]) else KdTree
+    return kind(*(cuts[name] for name in kind._fields))
 
 
 def _descend(cuts: dict[str, Any] | None, rows: pa.Table) -> pa.Table:
     if cuts is None:
         return rows
-    leaf, clearance = _tree(cuts).locate(feature_matrix(rows))
+    leaf, clearance = _divider(cuts).locate(feature_matrix(rows))
     return with_columns(rows, cell=cuts["cells"][leaf], clearance=np.minimum(clearance, rows["clearance"].to_numpy()))
 
 
 def _fan_out(cuts: dict[str, Any] | None, rows: pa.Table) -> pa.Table:
     row, cells, gaps = np.arange(rows.num_rows), rows["cell"].to_numpy(), rows["gap"].to_numpy()
     if cuts is not None:
-        row, leaf, inner_gaps = _tree(cuts).leaves_within(feature_matrix(rows), rows["horizon"].to_numpy())
+        row, leaf, inner_gaps = _divider(cuts).leaves_within(feature_matrix(rows), rows["horizon"].to_numpy())
         cells, gaps = cuts["cells"][leaf], np.maximum(gaps[row], inner_gaps)
-    lengths = np.bincount(row)
+    lengths = np.bincount(row, minlength=rows.num_rows)
     return with_columns(rows, cells=list_column(cells, lengths), gaps=list_column(gaps, lengths))

@@ -7,11 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from quotewatch.functions.names import column, quoted
+from quotewatch.functions.names import quoted
 from quotewatch.operators.features import usable_rows
 from quotewatch.operators.sampling import draw, draw_fraction
 from quotewatch.operators.skew import attach
-from quotewatch.session import checkpoint_measured, task_count
+from quotewatch.session import checkpoint, checkpoint_measured, task_count
 
 # Larger magnitudes are taken as this one, so that squared distances and their sums stay finite.
 LARGEST_FEATURE = 1e100
@@ -35,15 +35,14 @@ def series_key(by: Sequence[str]) -> Column:
     return F.struct(*[F.col("source")[name].alias(name) for name in by]).alias("series_key")
 
 
-def with_row_ids(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, int]:
-    """Checkpoint and count ``feature_rows``, adding a unique ``row_id`` that sorts as the key does, nulls first."""
-    parts = [F.col("source")[name] for name in key]
+def with_row_ids(rows: DataFrame, key: Sequence[str] = ()) -> tuple[DataFrame, int]:
+    """Checkpoint and count ``feature_rows``, adding a unique ``row_id`` that sorts as ``key`` does, nulls first."""
+    parts, row_id = [F.col("source")[name] for name in key], F.monotonically_increasing_id()
     if len(key) == 1 and isinstance(rows.schema["source"].dataType[key[0]].dataType, IntegralType):
-        rows = rows.withColumn("row_id", F.coalesce(parts[0].cast("bigint"), F.lit(-(2**63))))
-    else:
-        in_key_order = rows.repartitionByRange(*parts).sortWithinPartitions(*parts)
-        rows = in_key_order.withColumn("row_id", F.monotonically_increasing_id())
-    rows, size = checkpoint_measured(rows)
+        row_id = F.coalesce(parts[0].cast("bigint"), F.lit(-(2**63)))
+    elif key:
+        rows = rows.repartitionByRange(*parts).sortWithinPartitions(*parts)
+    rows, size = checkpoint_measured(rows.withColumn("row_id", row_id))
     return rows, size["rows"]
 
 
@@ -70,14 +69,14 @@ class Points:
         """Number ``feature_rows`` and their series, leaving out series that are too short for a model."""
         rows, n_rows = with_row_ids(rows, key)
         if not by:
-            frame = rows.withColumns({"series": F.lit(0).cast("bigint"), "series_rows": F.lit(n_rows).cast("bigint")})
+            frame = rows.selectExpr("*", "0L as series", f"{n_rows}L as series_rows")
             return cls(frame, None, n_rows, 1, n_rows) if n_rows >= FEWEST_ROWS else cls(frame.limit(0), None, 0, 0, 0)
         rows = rows.select("*", series_key(by))
         lengths = rows.groupBy("series_key").agg(F.min("row_id").alias("series"), F.count("*").alias("series_rows"))
         lengths, size = checkpoint_measured(
             lengths.where(F.col("series_rows") >= FEWEST_ROWS), total=F.sum("series_rows"), largest=F.max("series_rows")
         )
-        frame = attach(rows, lengths, ["series_key"], size["rows"]).drop("series_key")
+        frame = checkpoint(attach(rows, lengths, ["series_key"], size["rows"]).drop("series_key"))
         return cls(frame, lengths.drop("series_rows"), size["total"] or 0, size["rows"], size["largest"] or 0)
 
     @property

@@ -14,6 +14,9 @@ from quotewatch.session import checkpoint
 
 SCATTER_BINS = 40
 
+# A period has drifted if its number of flagged rows is more than this many standard deviations off.
+DRIFT_DEVIATIONS = 3
+
 
 def methods_of(scored: DataFrame) -> list[str]:
     """Return the methods that have labelled these rows."""
@@ -53,6 +56,7 @@ def detection_counts(table: DataFrame, scored: DataFrame, by: Sequence[str] = ()
     """Count per group and method the rows of ``table``, those scored, those left out and the anomalies."""
     methods = methods_of(scored)
     labels = scored.select(*by, *map(label_of, methods))
+    flagged = [F.count_if(label_of(method) == 1) for method in methods]
     counts = (
         table.select(*by, F.lit(True).alias("offered"))
         .unionByName(labels, allowMissingColumns=True)
@@ -60,7 +64,7 @@ def detection_counts(table: DataFrame, scored: DataFrame, by: Sequence[str] = ()
         .agg(
             F.count("offered").alias("n_rows"),
             F.count(label_of(methods[0])).alias("n_scored"),
-            F.create_map(*[part for m in methods for part in (F.lit(m), F.count_if(label_of(m) == 1))]).alias("flagged"),
+            F.map_from_arrays(F.lit(methods), F.array(*flagged)).alias("flagged"),
         )
     )
     left_out = (F.col("n_rows") - F.col("n_scored")).alias("n_left_out")
@@ -80,12 +84,12 @@ def method_agreement(scored: DataFrame) -> DataFrame:
     cases = {"n_both": (1, 1), "n_only_a": (1, 0), "n_only_b": (0, 1), "n_neither": (0, 0)}
     pairs = [
         F.struct(
-            F.lit(first).alias("method_a"),
-            F.lit(second).alias("method_b"),
+            F.lit(one).alias("method_a"),
+            F.lit(other).alias("method_b"),
             F.count("*").alias("n_scored"),
-            *[F.count_if((label_of(first) == a) & (label_of(second) == b)).alias(name) for name, (a, b) in cases.items()],
+            *[F.count_if((label_of(one) == a) & (label_of(other) == b)).alias(name) for name, (a, b) in cases.items()],
         )
-        for first, second in combinations(methods_of(scored), 2)
+        for one, other in combinations(methods_of(scored), 2)
     ]
     table = scored.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
     return table.withColumn("overlap", F.try_divide("n_both", F.col("n_scored") - F.col("n_neither")))
@@ -99,7 +103,9 @@ def strangest_rows(scored: DataFrame, key: Sequence[str], columns: Sequence[str]
     scored = checkpoint(scores_and_labels(scored, [*key, *columns]))
     order = [F.format_string("%.8e", "score").cast("double").desc(), *key]
     tops = [
-        scored.select(F.lit(method).alias("method"), *key, *columns, score_of(method).alias("score")).orderBy(*order).limit(n_rows)
+        scored.select(F.lit(method).alias("method"), *key, *columns, score_of(method).alias("score"))
+        .orderBy(*order)
+        .limit(n_rows)
         for method in methods_of(scored)
     ]
     rank = F.row_number().over(Window.partitionBy("method").orderBy(*order)).alias("rank")
@@ -112,6 +118,42 @@ def join_back(source: DataFrame, scored: DataFrame, key: Sequence[str], method:
     return attach_measured(source, results, key, "left")
 
 
+def episodes(scored: DataFrame, series: Sequence[str], month: Column, method: str) -> DataFrame:
+    """Join each series' flagged months into runs of consecutive ones, so that one event makes one alert.
+
+    ``scored`` has one row per series and ``month``, a date, so the calendar bounds what the window sees.
+    """
+    flagged = scored.where((label_of(method) == 1) & month.isNotNull())
+    flagged = flagged.select(*series, month.alias("month"), score_of(method).alias("score"))
+    place = F.row_number().over(Window.partitionBy(*series).orderBy("month"))
+    return (
+        flagged.withColumn("episode", F.add_months("month", -place))
+        .groupBy(*series, "episode")
+        .agg(
+            F.min("month").alias("first_month"),
+            F.max("month").alias("last_month"),
+            F.count("*").alias("n_months"),
+            F.max("score").alias("peak_score"),
+        )
+        .drop("episode")
+    )
+
+
+def drift(scored: DataFrame, period: Sequence[str], contamination: float) -> DataFrame:
+    """Compare, per method and period, the share of later rows that a model flags with the share it was fitted for.
+
+    ``deviations`` measures the difference in binomial standard deviations. A model that has ``drifted``
+    no longer describes the rows it scores, and should be fitted again.
+    """
+    labels = by_method(scored, period).where("anomaly is not null")
+    counts = labels.groupBy("method", *period).agg(F.count("*").alias("n_scored"), F.sum("anomaly").alias("n_flagged"))
+    share = F.col("n_flagged") / F.col("n_scored")
+    deviations = (share - contamination) / F.sqrt(contamination * (1 - contamination) / F.col("n_scored"))
+    return counts.withColumns(
+        {"flagged_share": share, "deviations": deviations, "drifted": F.abs(deviations) > DRIFT_DEVIATIONS}
+    )
+
+
 def scatter_bins(scored: DataFrame, features: Sequence[str], n_bins: int = SCATTER_BINS) -> DataFrame:
     """Count all rows and each method's anomalies on an even grid over the first two ``features``.
 
@@ -131,5 +173,6 @@ def scatter_bins(scored: DataFrame, features: Sequence[str], n_bins: int = SCATT
         edges.append((low + F.col(f"{axis}_bin") * (high - low) / n_bins).alias(f"{axis}_low"))
     flagged = {f"n_{PREFIXES[method]}": F.sum(label_of(method)) for method in methods}
     counts = {"n_rows": F.count("*"), **flagged}
-    cells = plotted.select("*", *bins).groupBy("x_bin", "y_bin").agg(*[count.alias(name) for name, count in counts.items()])
+    grid = plotted.select("*", *bins).groupBy("x_bin", "y_bin")
+    cells = grid.agg(*[count.alias(name) for name, count in counts.items()])
     return cells.select("x_bin", "y_bin", *edges, *counts)

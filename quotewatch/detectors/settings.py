@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+from quotewatch.operators.contamination import CONTAMINATION
 from quotewatch.operators.sampling import SEED
 
 # Each method's name, and the prefix of its result columns.
@@ -31,7 +32,7 @@ class Settings:
     """
 
     methods: tuple[str, ...] = METHODS
-    contamination: float = 0.05
+    contamination: float = CONTAMINATION
     seed: int = SEED
     trees: int = 100
     tree_rows: int = 256
@@ -49,3 +50,10 @@ class Settings:
         if self.trees < 1 or self.tree_rows < 2 or self.neighbours < 1:
             raise ValueError("At least one tree, two rows per tree and one neighbour are needed.")
         object.__setattr__(self, "methods", methods)
+
+
+DEFAULT_SETTINGS = Settings()
+FOREST = Settings(methods=("isolation_forest",))
+NOVELTY_LOF = Settings(methods=("lof",))
+CLASSIC_LOF = Settings(methods=("lof",), novelty=False)
+SVM = Settings(methods=("ocsvm",))

@@ -13,6 +13,8 @@ Short series are solved exactly. A long one is solved in three steps, in time li
    and the buckets are finest along the boundary, the only place where the optimal weights differ.
 """
 
+from collections.abc import Iterator
+from functools import partial
 from typing import Any, Self
 
 import numpy as np
@@ -22,18 +24,21 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewatch.detectors.arrays import as_row, feature_matrix, list_column, row_fields, with_columns
+from quotewatch.detectors.arrays import as_row, feature_matrix, list_column, row_blocks, row_fields, with_columns
 from quotewatch.detectors.base import Model
+from quotewatch.detectors.groups import cogroup
 from quotewatch.detectors.kernel import choose_landmarks, gaussian_kernel, solve_dual, solve_exactly
 from quotewatch.detectors.model_table import ModelTable
 from quotewatch.detectors.points import Points
 from quotewatch.detectors.settings import Settings
 from quotewatch.operators.features import SMALLEST_VARIANCE, kernel_widths
-from quotewatch.operators.skew import cogroup
 
 # The solver stops at this violation of the optimality conditions, relative to the kernel's range.
 ACCURACY = 1e-7
 
+# A row whose margin differs from the boundary's by no more than rounding noise lies on the boundary.
+MARGIN_NOISE = 1e-14
+
 PILOT_ROWS = 4000
 LANDMARKS = 256
 LANDMARK_ACCURACY = 1e-6
@@ -57,8 +62,9 @@ def _flagged_rows(n_rows, nu: float):
     return nu * n_rows * (1 + 1e-15)
 
 
-def _fit_pilot(sample: pa.Table, gamma: float, nu: float) -> pa.Table:
+def _fit_pilot(sample: pa.Table, kernel_width: pa.Table, nu: float) -> pa.Table:
     """Solve on the sample. If that is the whole series the machine is final, and has no band edges."""
+    gamma = kernel_width["gamma"][0].as_py()
     points = feature_matrix(sample.sort_by([("draw", "ascending"), ("row_id", "ascending")]).slice(0, PILOT_ROWS))
     weights, _ = solve_exactly(points, gamma, nu, ACCURACY)
     if len(points) == sample["series_rows"][0].as_py():
@@ -79,12 +85,12 @@ def _fit_pilot(sample: pa.Table, gamma: float, nu: float) -> pa.Table:
     )
 
 
-def _similarity_blocks(machine: dict[str, Any], rows: pa.Table):
+def _similarity_blocks(machine: dict[str, Any], rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, block by block, the rows' kernel values with the landmarks and their margins."""
     features = feature_matrix(rows)
     landmarks = machine["landmarks"].reshape(-1, features.shape[1])
-    for start in range(0, len(features), BLOCK_ROWS):
-        similarity = gaussian_kernel(features[start : start + BLOCK_ROWS], landmarks, machine["gamma"])
+    for block in row_blocks(len(features), BLOCK_ROWS):
+        similarity = gaussian_kernel(features[block], landmarks, machine["gamma"])
         yield similarity, np.einsum("ij,j->i", similarity, machine["coefficients"])
 
 
@@ -144,14 +150,9 @@ class SvmModel(Model):
 
     @classmethod
     def fit(cls, points: Points, settings: Settings) -> Self:
-        nu, tasks = settings.contamination, points.series_tasks
-
-        def fit_pilot(sample: pa.Table, width: pa.Table) -> pa.Table:
-            return _fit_pilot(sample, width["gamma"][0].as_py(), nu)
-
-        def fit_buckets(buckets: pa.Table, pilot_row: pa.Table) -> pa.Table:
-            return _fit_buckets(buckets, pilot_row, nu)
-
+        fit_pilot = partial(_fit_pilot, nu=settings.contamination)
+        fit_buckets = partial(_fit_buckets, nu=settings.contamination)
+        tasks = points.series_tasks
         widths = kernel_widths(points.frame, F.col("features"), "series")
         pilot = cls(cogroup(points.lowest_draws(PILOT_ROWS), widths, ["series"], fit_pilot, MACHINE_SCHEMA, tasks))
         if points.largest <= PILOT_ROWS:
@@ -181,4 +182,5 @@ class SvmModel(Model):
 
     @staticmethod
     def verdict(score: Column, cutoff: Column) -> tuple[Column, Column, Column]:
-        return score - cutoff, F.when(cutoff.isNotNull(), 0.0), score > cutoff
+        shortfall = F.when(F.abs(score - cutoff) <= MARGIN_NOISE, 0.0).otherwise(score - cutoff)
+        return shortfall, F.when(cutoff.isNotNull(), 0.0), shortfall > 0

@@ -1,7 +1,8 @@
 """Tolerant typing of text fields: what cannot be read becomes null and never fails a job.
 
 Each reader checks the spelling before it casts, because Spark's casts accept more than the feeds
-mean (``1.5d`` as a number, ``12345`` as a year).
+mean (``1.5d`` as a number, ``12345`` as a year). Matching a pattern costs more than the cast, so it is
+skipped for the usual text, on which cast and pattern cannot disagree.
 """
 
 import math
@@ -20,12 +21,13 @@ WHOLE_NUMBER_PATTERN = r"\A\s*+([+-]?\d++)(?:\.\d*+)?\s*+\z"
 
 def read_date(text: Column) -> Column:
     """Read ``yyyy-M-d`` (a trailing time is ignored), or ``yyyy-M`` or ``yyyy`` as their first day."""
-    return F.when(text.rlike(DATE_PATTERN), text.try_cast("date"))
+    usual = _begins_and_ends_with_digit(text) & (F.substring(text, 5, 1) == "-")
+    return F.when(usual | text.rlike(DATE_PATTERN), text.try_cast("date"))
 
 
 def read_number(text: Column) -> Column:
     """Read a decimal with optional sign and exponent, or ``NaN``, ``Inf`` or ``Infinity`` in any case."""
-    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast("double"))
+    return F.when(_begins_and_ends_with_digit(text) | text.rlike(NUMBER_PATTERN), text.try_cast("double"))
 
 
 def read_whole_number(text: Column) -> Column:
@@ -59,3 +61,9 @@ def ascii_upper(text: Column) -> Column:
 def ascii_lower(text: Column) -> Column:
     """Lower-case ASCII letters only, so that no other letter folds into one of them."""
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
+def _begins_and_ends_with_digit(text: Column) -> Column:
+    """Rule out padding, signs, type suffixes and, by refusing a leading zero, hexadecimals and the year 0."""
+    begins = F.contains(F.lit("123456789"), F.substring(text, 1, 1))
+    return begins & F.contains(F.lit(string.digits), F.substring(text, -1, 1))

@@ -103,10 +103,10 @@ def standardise(table: DataFrame, scaling: DataFrame, prefix: str = "") -> DataF
     returns. Taking it as an argument lets later rows be put on the scale of earlier ones.
     """
     scores = {}
-    for row in scaling.select("position", "feature", "mean_value", "std_value").collect():
-        varies = row.std_value is not None and SMALLEST_DEVIATION <= row.std_value < float("inf")
-        scores[row.position, row.feature] = (column(row.feature) - row.mean_value) / row.std_value if varies else F.lit(0.0)
-    return table.withColumns({prefix + name: scores[position, name] for position, name in sorted(scores)})
+    for _, name, mean, deviation in sorted(scaling.select("position", "feature", "mean_value", "std_value").collect()):
+        varies = deviation is not None and SMALLEST_DEVIATION <= deviation < float("inf")
+        scores[prefix + name] = (column(name) - mean) / deviation if varies else F.lit(0.0)
+    return table.withColumns(scores)
 
 
 def kernel_widths(rows: DataFrame, vector: Column, by: str, overall: bool = False) -> DataFrame:

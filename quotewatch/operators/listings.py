@@ -28,23 +28,24 @@ def typed_listings(delivered: DataFrame) -> DataFrame:
     )
 
 
-def enrich_listings(listings: DataFrame, as_of_year: int | None = None) -> DataFrame:
+def enrich_listings(listings: DataFrame, as_of_year: int | None = None, unknown_label: str = "Small Cap") -> DataFrame:
     """Add the size in billions, its category and whether the listing is recent as of a year, by default this one."""
     year = F.year(F.current_date()) if as_of_year is None else F.lit(as_of_year)
     billions = F.col("market_cap") / 1e9
     return listings.withColumns(
         {
             "market_cap_billions": billions,
-            "market_cap_category": size_category(billions),
+            "market_cap_category": size_category(billions, unknown_label),
             "is_recent_ipo": F.coalesce(F.col("ipo_year").between(year - RECENT_IPO_YEARS, year), F.lit(False)),
         }
     )
 
 
-def size_category(billions: Column) -> Column:
-    """Name a size. NaN sorts above every number and so is large; a missing size is small."""
+def size_category(billions: Column, unknown_label: str = "Small Cap") -> Column:
+    """Name a size. NaN sorts above every number and so is large; a missing size gets ``unknown_label``."""
     return (
-        F.when(billions >= LARGE_CAP_BILLIONS, "Large Cap")
+        F.when(billions.isNull(), unknown_label)
+        .when(billions >= LARGE_CAP_BILLIONS, "Large Cap")
         .when(billions >= MID_CAP_BILLIONS, "Mid Cap")
         .otherwise("Small Cap")
     )

@@ -1,18 +1,17 @@
-"""Exact and approximate quantiles of groups of any size.
+"""Exact quantiles of groups of any size.
 
 Spark's ``percentile`` gathers a group's values in one task. Here a large group is first narrowed,
 by mergeable sketches, to a bracket that must hold the wanted rank. Only the few values strictly
 inside the bracket are gathered and sorted; the others are just counted, so ties cost nothing.
 """
 
-import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotewatch.operators.skew import attach
-from quotewatch.session import checkpoint, checkpoint_measured
+from quotewatch.session import checkpoint_measured
 
 # The most values of one group that are gathered in one task.
 SORTED_VALUES = 100_000
@@ -24,10 +23,16 @@ NARROWING = PIECES // 6
 # Sketched ranks are off by at most 1/SKETCH_ACCURACY of the values, a quarter of a piece.
 SKETCH_ACCURACY = 4 * PIECES
 
+OPEN_BRACKET = {"low": "double('-Infinity')", "high": "double('Infinity')"}
+INSIDE = "if(value > low and value < high, value, null)"
+COUNTS = ("count(1) as n_values", "count_if(value <= low) as n_below")
 
-def exact_quantile(rows: DataFrame, value: str, fraction: float, by: Sequence[str] = ()) -> DataFrame:
+
+def exact_quantile(
+    rows: DataFrame, value: str, fraction: float, by: Sequence[str] = (), largest: int | None = None
+) -> DataFrame:
     """Return per group ``n_values`` and, under the name ``value``, its linearly interpolated quantile."""
-    return order_statistic(rows, value, lambda n: fraction * (n - 1), by)
+    return order_statistic(rows, value, lambda n: fraction * (n - 1), by, largest)
 
 
 def order_statistic(
@@ -41,111 +46,48 @@ def order_statistic(
 
     Args:
         rows: Read several times, so best checkpointed.
-        value: A column of finite doubles.
+        value: A column of finite numbers.
         position: Maps a group's size to the wanted position, counted from 0, and may refer to ``by``.
             A fractional position is interpolated.
         by: The grouping columns, which must not be null.
-        largest: An upper bound on the size of a group, if known; a small one saves a pass.
+        largest: An upper bound on the size of a group. If it is not given, a pass is spent on counting.
     """
     values = rows.select(*by, F.col(value).cast("double").alias("value"))
-    if largest is None or largest > SORTED_VALUES:
-        values = _with_brackets(values, position, by)
-    else:
-        values = values.withColumns(_open_bracket())
-    gathered = values.groupBy(*by, "low", "high").agg(
-        F.count("*").alias("n_values"), _count_below(), F.sort_array(F.collect_list(_inside())).alias("inside")
-    )
+    if largest is None:
+        largest = values.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    bracketed = values.withColumns({end: F.expr(unbounded) for end, unbounded in OPEN_BRACKET.items()})
+    while largest > SORTED_VALUES:
+        brackets, size = checkpoint_measured(_narrowed_brackets(bracketed, position, by))
+        bracketed = attach(values, brackets, by, size["rows"], "left").withColumns(
+            {end: F.expr(f"coalesce({end}, {unbounded})") for end, unbounded in OPEN_BRACKET.items()}
+        )
+        largest //= NARROWING
 
     def value_at(rank: Column) -> Column:
-        place = rank - F.col("below")
+        place = rank - F.col("n_below")
         return F.when(place < 0, F.col("low")).otherwise(F.coalesce(F.get("inside", place.try_cast("int")), "high"))
 
+    in_order = F.expr(f"sort_array(collect_list({INSIDE})) as inside")
+    gathered = bracketed.groupBy(*by, "low", "high").agg(*map(F.expr, COUNTS), in_order)
     wanted = position(F.col("n_values"))
     lower, upper = value_at(F.floor(wanted)), value_at(F.ceil(wanted))
     return gathered.select(*by, "n_values", (lower + (wanted - F.floor(wanted)) * (upper - lower)).alias(value))
 
 
-def _open_bracket() -> dict[str, Column]:
-    return {"low": F.lit(-math.inf), "high": F.lit(math.inf)}
-
-
-def _inside() -> Column:
-    return F.expr("if(value > low and value < high, value, null)")
-
-
-def _count_below() -> Column:
-    return F.expr("count_if(value <= low) as below")
-
-
-def _with_brackets(values: DataFrame, position: Callable[[Column], Column], by: Sequence[str]) -> DataFrame:
-    """Add each group's ``low`` and ``high``, which enclose the wanted values and have few others between them."""
-    sizes = values.groupBy(*by).count().where(F.col("count") > SORTED_VALUES)
-    brackets, size = checkpoint_measured(sizes, largest=F.max("count"))
-    if not size["rows"]:
-        return values.withColumns(_open_bracket())
-    brackets = brackets.select(*by, position(F.col("count")).alias("position")).withColumns(_open_bracket())
-    most_inside = size["largest"]
-    while most_inside > SORTED_VALUES:
-        brackets = checkpoint(_narrowed(attach(values, brackets, by, size["rows"]), by))
-        most_inside //= NARROWING
-    bracketed = attach(values, brackets.drop("position"), by, size["rows"], "left")
-    return bracketed.withColumns({end: F.coalesce(end, unbounded) for end, unbounded in _open_bracket().items()})
-
-
-def _narrowed(bracketed: DataFrame, by: Sequence[str]) -> DataFrame:
-    fractions = F.expr("array(" + ", ".join(f"{piece / PIECES}D" for piece in range(PIECES + 1)) + ")")
-    sketched = bracketed.groupBy(*by, "position", "low", "high").agg(
-        _count_below(),
-        F.greatest(F.count(_inside()), F.lit(1)).alias("inside"),
-        F.percentile_approx(_inside(), fractions, SKETCH_ACCURACY).alias("cuts"),
+def _narrowed_brackets(bracketed: DataFrame, position: Callable[[Column], Column], by: Sequence[str]) -> DataFrame:
+    """Return for each large group a ``low`` and ``high`` that enclose its wanted values more tightly."""
+    fractions = ",".join(str(piece / PIECES) for piece in range(PIECES + 1))
+    sketched = bracketed.groupBy(*by, "low", "high").agg(
+        *map(F.expr, COUNTS),
+        F.expr(f"greatest(count({INSIDE}), 1) as n_inside"),
+        F.expr(f"percentile_approx({INSIDE}, split('{fractions}', ',')::array<double>, {SKETCH_ACCURACY}) as cuts"),
     )
     # Two ranks and one piece to spare on either side cover interpolation and the sketch's error.
-    rank, pieces_per_rank = F.col("position") - F.col("below"), PIECES / F.col("inside")
+    rank, pieces_per_rank = position(F.col("n_values")) - F.col("n_below"), PIECES / F.col("n_inside")
     first = F.least(F.floor((rank - 2) * pieces_per_rank) - 1, F.lit(PIECES))
     last = F.greatest(F.ceil((rank + 2) * pieces_per_rank) + 1, F.lit(0))
-    return sketched.select(
+    return sketched.where(f"n_values > {SORTED_VALUES}").select(
         *by,
-        "position",
         F.coalesce(F.get("cuts", first.try_cast("int")), "low").alias("low"),
         F.coalesce(F.get("cuts", last.try_cast("int")), "high").alias("high"),
     )
-
-
-def label_by_contamination(rows: DataFrame, score: str, contamination: float = 0.05) -> DataFrame:
-    """Add the exact ``cutoff`` below the highest ``contamination`` share of scores, and the 0/1 label ``anomaly``.
-
-    Only scores strictly above the cutoff are flagged, so equal scores get equal labels.
-    """
-    rows = checkpoint(rows)
-    cutoff = exact_quantile(rows, score, 1 - contamination).select(F.col(score).alias("cutoff"))
-    return attach(rows, cutoff, [], 1).withColumn("anomaly", (F.col(score) > F.col("cutoff")).cast("int"))
-
-
-def approximate_cutoffs(rows: DataFrame, score: str, by: str, contamination: float = 0.05) -> DataFrame:
-    """Estimate the contamination cutoff of each group and, with a null ``by``, of all rows together.
-
-    Each ``cutoff`` is one of the scores, within 1/SKETCH_ACCURACY of the wanted rank. ``n_scores`` and
-    ``n_flagged``, the number of scores above it, are exact.
-    """
-    rows = checkpoint(rows.select(by, score))
-    sketch = F.percentile_approx(score, 1 - contamination, SKETCH_ACCURACY)
-    cutoffs, found = checkpoint_measured(
-        rows.rollup(by).agg(sketch.alias("cutoff")), overall=F.max(F.when(F.isnull(by), F.col("cutoff")))
-    )
-    overall = F.lit(found["overall"]).cast("double")
-    counted = (
-        attach(rows, cutoffs, [by], found["rows"])
-        .rollup(by)
-        .agg(
-            F.count("*").alias("n_scores"),
-            F.max("cutoff").alias("own_cutoff"),
-            F.count_if(F.col(score) > F.col("cutoff")).alias("above_own"),
-            F.count_if(F.col(score) > overall).alias("above_overall"),
-        )
-    )
-    return counted.select(
-        by,
-        "n_scores",
-        F.when(F.isnull(by), overall).otherwise(F.col("own_cutoff")).alias("cutoff"),
-        F.when(F.isnull(by), F.col("above_overall")).otherwise(F.col("above_own")).alias("n_flagged"),
-    )

@@ -47,6 +47,7 @@ def number_rows(rows: DataFrame, name: str = "row_no") -> DataFrame:
     placed = placed.withColumn("part", F.shiftright("place", PLACE_BITS))
     # This window sees one row per partition, not the rows themselves.
     running = Window.partitionBy(F.isnull("count")).orderBy("part")
-    starts = placed.groupBy("part").count().select("part", (F.sum("count").over(running) - F.col("count")).alias("start"))
+    start = F.sum("count").over(running) - F.col("count")
+    starts = placed.groupBy("part").count().select("part", start.alias("start"))
     number = F.col("start") + F.col("place").bitwiseAND(2**PLACE_BITS - 1)
     return attach_measured(placed, starts, ["part"]).select(number.alias(name), "row.*")

@@ -1,49 +1,55 @@
-"""Joins and cogroups that stay balanced when one key holds a large share of all rows."""
+"""Joins that broadcast only what was measured to be small, and stay balanced when one key holds most rows."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql import types as T
 
-from quotewatch.session import checkpoint, checkpoint_measured, task_count
+from quotewatch.session import checkpoint_measured
 
-# A lookup of a few fixed-width columns is broadcast up to this many rows.
-BROADCAST_ROWS = 500_000
+# A table is copied to every executor only if it is within both of these limits.
+BROADCAST_ROWS = 1_000_000
+BROADCAST_BYTES = 64 << 20
 
-# Beyond that, only this many of the most frequent keys are, so no other key has over 1/HOT_KEYS of the rows.
-HOT_KEYS = 50_000
+# A key with more rows than this is salted, so that no task of a join gets much more of it.
+HOT_KEY_ROWS = 1_000_000
 
-# The most rows of one key that a cogrouped function receives at a time.
-SLICE_ROWS = 100_000
+FIXED_WIDTH_TYPES = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
+
+def fits_broadcast(side: DataFrame, n_rows: int) -> bool:
+    """Return whether a table of at most ``n_rows`` rows may be broadcast. Text and lists in it are measured."""
+    if n_rows > BROADCAST_ROWS:
+        return False
+    if (width := _fixed_width(side.schema)) is not None:
+        return n_rows * width <= BROADCAST_BYTES
+    n_bytes = side.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0]
+    return (n_bytes or 0) <= BROADCAST_BYTES
 
 
 def sized(side: DataFrame, n_rows: int) -> DataFrame:
-    """Mark a narrow join side for broadcast if its counted rows are few, and for a sort-merge join if not."""
-    return F.broadcast(side) if n_rows <= BROADCAST_ROWS else side.hint("merge")
+    """Mark a join side of at most ``n_rows`` rows for broadcast if it fits, and for a sort-merge join if not."""
+    return F.broadcast(side) if fits_broadcast(side, n_rows) else side.hint("merge")
 
 
 def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_rows: int, how: str = "inner") -> DataFrame:
     """Add the columns of ``lookup``, which has one row per key, to ``rows``, whose keys may be skewed.
 
     Args:
-        rows: The large side. It is read more than once if ``lookup`` cannot be broadcast.
-        lookup: A narrow table with unique keys. With no key it is a single row, added as constants.
+        rows: The large side. It is read twice if ``lookup`` cannot be broadcast.
+        lookup: A table with unique keys. With no key it is a single row, added as constants.
         on: The key columns.
         lookup_rows: The number of rows in ``lookup``, or an upper bound.
         how: ``inner`` or ``left``.
     """
-    on = list(on)
     if not on:
         only = lookup.first() or dict.fromkeys(lookup.columns)
         return rows.withColumns({field.name: F.lit(only[field.name]).cast(field.dataType) for field in lookup.schema})
-    if lookup_rows <= BROADCAST_ROWS:
-        return rows.join(F.broadcast(lookup), on, how)
-    hot = F.broadcast(checkpoint(rows.groupBy(*on).count().orderBy(F.desc("count")).limit(HOT_KEYS).select(*on)))
-    hot_rows = rows.join(hot, on, "left_semi").join(F.broadcast(lookup.join(hot, on, "left_semi")), on, how)
-    return rows.join(hot, on, "left_anti").join(lookup.hint("merge"), on, how).unionByName(hot_rows)
+    if fits_broadcast(lookup, lookup_rows):
+        return rows.join(F.broadcast(lookup), list(on), how)
+    rows, lookup = salt_hot_keys(rows, lookup, on, HOT_KEY_ROWS, dealt_by=F.spark_partition_id())
+    return rows.join(lookup.hint("merge"), [*on, "salt"], how).drop("salt")
 
 
 def attach_measured(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -52,57 +58,34 @@ def attach_measured(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how:
     return attach(rows, lookup, on, size["rows"], how)
 
 
-def cogroup_in_slices(
-    rows: DataFrame,
-    shared: DataFrame,
-    key: str,
-    function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    n_rows: int,
-    n_shared: int = 0,
-) -> DataFrame:
-    """Call ``function(some_rows, shared_rows)`` per key, cutting a key with many ``rows`` into slices.
+def salt_hot_keys(
+    rows: DataFrame, shared: DataFrame, on: Sequence[str], most_rows: int, dealt_by: Column
+) -> tuple[DataFrame, DataFrame]:
+    """Add a ``salt`` that cuts each key's ``rows`` into parts of about ``most_rows``, copying ``shared`` for each.
 
-    Every slice gets its own copy of the key's ``shared`` rows, which the caller has to keep few.
-
-    Args:
-        rows: Checkpointed rows with a ``row_id``, by which they are spread over slices.
-        shared: What every row of a key needs, such as a model.
-        key: The column, in both, to group by.
-        function: Returns a table of ``schema``. It is not called for keys without ``rows``.
-        schema: The result's columns.
-        n_rows: An upper bound on the ``rows`` of one key, and roughly on those of all.
-        n_shared: The number of ``shared`` rows, if it matters for the number of tasks.
+    Keys with fewer rows get the salt 0 on both sides. Hot keys are known by a hash, which has a fixed
+    width and treats null like any other value. ``dealt_by`` must not change when a task is retried.
     """
-    keys, result_schema = [key], to_arrow_schema(StructType.fromDDL(schema))
-    if n_rows > SLICE_ROWS:
-        counts = rows.groupBy(key).agg(F.ceil(F.count("*") / SLICE_ROWS).alias("slices"))
-        sliced, size = checkpoint_measured(counts.where("slices > 1"))
-        if size["rows"]:
-            slices = F.coalesce("slices", F.lit(1))
-            rows = attach(rows, sliced, keys, size["rows"], "left")
-            rows = rows.withColumn("slice", F.pmod(F.xxhash64("row_id"), slices)).drop("slices")
-            shared = attach(shared, sliced, keys, size["rows"], "left")
-            shared = shared.withColumn("slice", F.explode(F.sequence(F.lit(0), slices - 1))).drop("slices")
-            keys = [key, "slice"]
-
-    def on_slice(some_rows: pa.Table, shared_rows: pa.Table) -> pa.Table:
-        if not some_rows.num_rows:
-            return result_schema.empty_table()
-        return function(some_rows.drop_columns(keys[1:]), shared_rows.drop_columns(keys[1:])).cast(result_schema)
-
-    return cogroup(rows, shared, keys, on_slice, schema, task_count(rows.sparkSession, max(n_rows, n_shared)))
-
-
-def cogroup(
-    left: DataFrame,
-    right: DataFrame,
-    keys: Sequence[str],
-    function: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-    tasks: int,
-) -> DataFrame:
-    """Call ``function`` with both sides' rows of each key, for keys that are known to have few."""
-    # Both sides often stem from one table; renaming gives their columns separate identities.
-    ours, theirs = (side.toDF(*side.columns).repartition(tasks, *keys).groupBy(*keys) for side in (left, right))
-    return ours.cogroup(theirs).applyInArrow(function, schema)
+    key_hash = F.xxhash64(*on).alias("key_hash")
+    counts = rows.groupBy(key_hash).agg(F.ceil(F.count("*") / most_rows).alias("salts"))
+    hot_keys, size = checkpoint_measured(counts.where("salts > 1"))
+    if not size["rows"]:
+        return rows.withColumn("salt", F.lit(0)), shared.withColumn("salt", F.lit(0))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.select("*", key_hash).join(sized(hot_keys, size["rows"]), "key_hash", "left")
+        return counted.withColumn("salt", salt).drop("key_hash", "salts")
+
+    salts = F.coalesce("salts", F.lit(1))
+    one_salt, every_salt = F.pmod(F.xxhash64(dealt_by), salts), F.explode(F.sequence(F.lit(0), salts - 1))
+    return salted(rows, one_salt), salted(shared, every_salt)
+
+
+def _fixed_width(kind: T.DataType) -> int | None:
+    """Return the most bytes that a value of this type takes in a row, or None if there is no limit."""
+    if isinstance(kind, T.StructType):
+        widths = [_fixed_width(field.dataType) for field in kind]
+        return None if None in widths else 16 + sum(widths)
+    if isinstance(kind, T.DecimalType):
+        return 24
+    return 8 if isinstance(kind, FIXED_WIDTH_TYPES) else None

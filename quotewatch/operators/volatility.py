@@ -67,8 +67,9 @@ def month_coverage(bars: DataFrame) -> DataFrame:
         }
     )
     calendar = months.withColumn("covered", F.explode(F.sequence("month", "gap_end", F.expr("interval 1 month"))))
+    has_rows = F.col("covered") == F.col("month")
     n_rows, n_days, n_weekdays = (
-        F.when(F.col("covered") == F.col("month"), F.col(name)).otherwise(0) for name in ("n_rows", "n_days", "n_weekdays")
+        F.when(has_rows, F.col(name)).otherwise(0) for name in ("n_rows", "n_days", "n_weekdays")
     )
     expected = weekdays_between(F.greatest("covered", "first_date"), F.least(F.last_day("covered"), "last_date"))
     return calendar.select(

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewatch.detectors.reports import by_method, flagged_rows, label_of, methods_of, score_of
-from quotewatch.plans.deliveries import rows_of_delivery
 from quotewatch.sources.warehouse import Warehouse
 
 
@@ -20,7 +19,9 @@ def export_labelled_rows(warehouse: Warehouse, table: str, scored: DataFrame, co
     return warehouse.read(table).where("anomaly = 1").drop("anomaly")
 
 
-def merge_run(warehouse: Warehouse, table: str, scored: DataFrame, key: Sequence[str], method: str, run: str) -> DataFrame:
+def merge_run(
+    warehouse: Warehouse, table: str, scored: DataFrame, key: Sequence[str], method: str, run: str
+) -> DataFrame:
     """Merge one detection run into the table of alerts and return that table; a repeated run changes nothing.
 
     An alert's ``status`` is ``new``, ``kept`` or ``cleared`` against the run before, with both runs' scores.
@@ -29,11 +30,11 @@ def merge_run(warehouse: Warehouse, table: str, scored: DataFrame, key: Sequence
     scores_table, earlier_runs = f"{table}_scores", warehouse.deliveries(table)
     if run in earlier_runs:
         return warehouse.read(table)
-    scores = scored.select(F.struct(*key).alias("key"), score_of(method).alias("score"), label_of(method).alias("anomaly"))
+    scores = scored.select(F.struct(*key), score_of(method), label_of(method)).toDF("key", "score", "anomaly")
     warehouse.append(scores_table, scores, run)
 
-    new = rows_of_delivery(warehouse, scores_table, run)
-    old = rows_of_delivery(warehouse, scores_table, earlier_runs[-1]) if earlier_runs else new.limit(0)
+    new = warehouse.read_delivery(scores_table, run)
+    old = warehouse.read_delivery(scores_table, earlier_runs[-1]) if earlier_runs else new.limit(0)
     both = old.toDF("key", "old_score", "was").join(new.toDF("key", "new_score", "is_now"), "key", "full")
     was, is_now = F.col("was") == 1, F.col("is_now") == 1
     status = F.when(was & is_now, "kept").when(is_now, "new").otherwise("cleared").alias("status")

@@ -1,29 +1,16 @@
-"""The four scheduled detections, and the general detector for any named table."""
+"""The four scheduled detections, each of which scores a feed's derived table with all three methods."""
 
 import logging
-from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from quotewatch.detectors.detect import detect, fit
+from quotewatch.detectors.detect import detect
 from quotewatch.detectors.reports import detection_counts, scores_and_labels
-from quotewatch.detectors.settings import Settings
-from quotewatch.operators.features import (
-    apply_null_policy,
-    null_policy_effects,
-    numeric_features,
-    profile_features,
-    standardise,
-    usable_rows,
-)
-from quotewatch.operators.sampling import number_rows, sample_rows
-from quotewatch.operators.skew import sized
+from quotewatch.detectors.settings import DEFAULT_SETTINGS, Settings
+from quotewatch.operators.features import numeric_features
 from quotewatch.plans.loads import GAS_LOAD, GOLD_LOAD, VOLATILITY_LOAD, listings_load
 from quotewatch.plans.runs import job_run
-from quotewatch.session import checkpoint
-from quotewatch.sources import catalog
 from quotewatch.sources.warehouse import TableVersion, Warehouse
 
 log = logging.getLogger(__name__)
@@ -59,12 +46,14 @@ class Detection:
         rows = table.select(*dict.fromkeys([*self.key, *self.carried, *numeric_features(table)]))
         return rows.distinct() if self.has_copies else rows
 
-    def score(self, table: DataFrame, settings: Settings = Settings()) -> DataFrame:
+    def score(self, table: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
         """Return the usable candidates with each method's score and label, without saving anything."""
         rows, settings = self.candidates(table), replace(settings, short_series_rows=CALENDAR_MONTHS)
         return scores_and_labels(detect(rows, self.key, numeric_features(table), self.by, settings), rows.columns)
 
-    def run(self, warehouse: Warehouse, settings: Settings = Settings(), version: TableVersion | None = None) -> list[Row]:
+    def run(
+        self, warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS, version: TableVersion | None = None
+    ) -> list[Row]:
         """Score one version of the saved input, by default the current one; save the result and return its counts."""
         with job_run(warehouse, f"{self.feed}_detection"):
             table = warehouse.read(self.input_table, version)
@@ -80,7 +69,12 @@ VOLATILITY_DETECTION = Detection(
     "volatility", VOLATILITY_LOAD.derived_table, "ml.vix_anomalies", ("index_id", "month"), by=("index_id",)
 )
 LISTINGS_DETECTION = Detection(
-    "listings", listings_load().derived_table, "ml.nasdaq_anomalies", ("record_id",), carried=("symbol",), has_copies=True
+    "listings",
+    listings_load().derived_table,
+    "ml.nasdaq_anomalies",
+    ("record_id",),
+    carried=("symbol",),
+    has_copies=True,
 )
 DETECTIONS = {each.feed: each for each in (GAS_DETECTION, GOLD_DETECTION, VOLATILITY_DETECTION, LISTINGS_DETECTION)}
 
@@ -89,60 +83,6 @@ def report_counts(name: str, table: DataFrame, scored: DataFrame) -> list[Row]:
     """Log and return one row per method: how many rows were flagged, scored and left out."""
     counts = detection_counts(table, scored).collect()
     for row in counts:
-        log.info("%s: %s flagged %d of %d rows; %d left out", name, row.method, row.n_anomalies, row.n_scored, row.n_left_out)
+        figures = row.n_anomalies, row.n_scored, row.n_left_out
+        log.info("%s: %s flagged %d of %d rows; %d left out", name, row.method, *figures)
     return counts
-
-
-def open_for_detection(warehouse: Warehouse, name: str) -> tuple[DataFrame, tuple[str, ...]]:
-    """Return a table of the warehouse, or else of the session catalog, and its key if one is known."""
-    in_warehouse = name.lower() in warehouse.tables()
-    table = warehouse.read(name) if in_warehouse else catalog.open_table(warehouse.spark, name)
-    for detection in DETECTIONS.values():
-        if in_warehouse and detection.input_table == name.lower():
-            return detection.candidates(table), detection.key
-    return table, ()
-
-
-def detect_table(
-    table: DataFrame,
-    key: Sequence[str] = (),
-    features: Sequence[str] | None = None,
-    *,
-    by: Sequence[str] = (),
-    null_policy: str = "drop",
-    scale: bool = False,
-    sample_size: int | None = None,
-    settings: Settings = Settings(methods=("isolation_forest",)),
-) -> DataFrame:
-    """Prepare and score any table.
-
-    Args:
-        table: The rows.
-        key: Columns that are unique together. Without any, the usable rows are numbered in ``row_no``.
-        features: By default all numeric columns except identifiers.
-        by: Fit one model per value of these columns.
-        null_policy: ``drop`` rows with a missing feature, or fill in the feature's ``mean`` or ``zero``.
-        scale: Use z-scores, added as ``z_<feature>``, so that no unit dominates the distances.
-        sample_size: Fit on this many rows, marked ``in_sample``, instead of all. All are scored either way.
-        settings: The methods and their parameters.
-    """
-    features = list(features or numeric_features(table, exclude=by))
-    if null_policy == "drop":
-        rows = usable_rows(table, features)
-    else:
-        table = checkpoint(table)
-        rows = apply_null_policy(table, features, null_policy)
-        effect = null_policy_effects(table, features).where(F.col("policy") == null_policy).first()
-        log.info("Filled %d missing values with the %s", effect.values_filled, null_policy)
-    if scale:
-        rows, features = standardise(rows, profile_features(rows, features), "z_"), [f"z_{name}" for name in features]
-    if not key:
-        rows, key = number_rows(rows), ["row_no"]
-    if sample_size is None:
-        return detect(rows, key, features, by, settings)
-
-    rows = checkpoint(rows)
-    sample = checkpoint(sample_rows(rows.select(*dict.fromkeys([*key, *by, *features])), key, sample_size, settings.seed))
-    drawn = sized(sample.select(F.struct(*key).alias("drawn")), sample_size)
-    rows = rows.join(drawn, F.struct(*key) == F.col("drawn"), "left").withColumn("in_sample", F.isnotnull("drawn"))
-    return fit(sample, key, features, by, settings).score(rows.drop("drawn"), key)

@@ -1,6 +1,7 @@
-"""Answering a table of requests, each naming a saved table and a detector as a person typed them."""
+"""Running a detector on a table that is asked for by name: for one request, or for a table of them."""
 
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,13 +9,52 @@ from pyspark.sql import functions as F
 from quotewatch.detectors.points import FEWEST_ROWS
 from quotewatch.detectors.reports import flagged_rows
 from quotewatch.detectors.settings import METHODS, Settings
+from quotewatch.detectors.tables import detect_table
 from quotewatch.functions.parsing import ascii_lower
 from quotewatch.operators.features import NoFeaturesError, numeric_features, usable_rows
-from quotewatch.plans.detections import detect_table, open_for_detection
+from quotewatch.plans.detections import DETECTIONS, report_counts
 from quotewatch.plans.runs import job_run
-from quotewatch.session import run_together
+from quotewatch.session import checkpoint, no_rows, run_together
+from quotewatch.sources import catalog
 from quotewatch.sources.warehouse import Warehouse
 
+OUTCOME_SCHEMA = "table_name string, wanted string, method string, n_scored bigint, n_anomalies bigint"
+
+
+def open_for_detection(warehouse: Warehouse, name: str) -> tuple[DataFrame, tuple[str, ...]]:
+    """Return a table of the warehouse, or else of the session catalog, and its key if one is known."""
+    if name.lower() not in warehouse.tables():
+        return catalog.open_table(warehouse.spark, name), ()
+    for detection in DETECTIONS.values():
+        if detection.input_table == name.lower():
+            return detection.candidates(warehouse.read(name)), detection.key
+    return warehouse.read(name), ()
+
+
+def find_anomalies(
+    warehouse: Warehouse, name: str, method: str | Settings = "isolation_forest", **options: Any
+) -> DataFrame:
+    """Score any named table, log how many rows were flagged, and return those with their keys and scores.
+
+    Args:
+        warehouse: Where the table is looked for first, before the session catalog.
+        name: The table.
+        method: ``isolation_forest``, ``lof`` or ``ocsvm`` in any case, or complete settings.
+        options: Any further arguments of ``detect_table``, such as ``key``, ``scale`` or ``sample_size``.
+
+    Raises:
+        MissingTableError: There is no such table.
+        NoFeaturesError: It has no numeric column.
+        UnknownMethodError: There is no such method.
+    """
+    table, known_key = open_for_detection(warehouse, name)
+    key = options.pop("key", None) or known_key
+    features = options.pop("features", None) or numeric_features(table, exclude=options.get("by", ()))
+    settings = Settings(methods=(method,)) if isinstance(method, str) else method
+    scored = checkpoint(detect_table(table, key, features, settings=settings, **options))
+    report_counts(name, table, scored)
+    return flagged_rows(scored, table.columns if key else ["row_no", *table.columns])
+
 
 def flagged_table(target_table: str) -> str:
     """Return the table that receives the flagged rows of requests for ``target_table``, divided by method."""
@@ -25,7 +65,7 @@ def dispatch_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Run each distinct acceptable request once, save its flagged rows, and answer every request.
 
     The ``status`` is the first that applies of ``missing_table``, ``no_features``, ``unknown_method`` and
-    ``ok``. Names match in any ASCII case but are not trimmed.
+    ``ok``. Names match in any ASCII case but are not trimmed. Only the warehouse's own tables can be asked for.
     """
     detector = ascii_lower(F.col("detector"))
     asked = requests.select(
@@ -46,15 +86,15 @@ def dispatch_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         .when(F.isnull("wanted"), "unknown_method")
         .otherwise("ok")
     )
-    outcomes = [
+    one_row_per_run = [
         warehouse.read(flagged_table(name))
         .where(F.col("method") == method)
         .select(F.lit(name), F.lit(method), F.lit(method), F.lit(count), F.count("*"))
         for name, count in n_scored.items()
         for method in work[name]
     ]
-    none = warehouse.spark.createDataFrame([], "table_name string, wanted string, method string, n_scored bigint, n_anomalies bigint")
-    answered = asked.join(F.broadcast(reduce(DataFrame.union, outcomes, none.limit(0))), ["table_name", "wanted"], "left")
+    outcomes = reduce(DataFrame.union, one_row_per_run, no_rows(warehouse.spark, OUTCOME_SCHEMA))
+    answered = asked.join(F.broadcast(outcomes), ["table_name", "wanted"], "left")
     return answered.select("request_id", status.alias("status"), "method", "n_scored", "n_anomalies")
 
 
@@ -69,5 +109,6 @@ def _serve(warehouse: Warehouse, name: str, methods: list[str]) -> int:
     if methods and n_usable >= FEWEST_ROWS:
         scored = detect_table(table, key, features, settings=Settings(methods=tuple(methods)))
         flagged = flagged_rows(scored, list(dict.fromkeys([*(key or ["row_no"]), *features])))
-        warehouse.replace_partitions(flagged_table(name), flagged, ["method"], emptied=[f"method={m}" for m in methods])
+        emptied = [f"method={method}" for method in methods]
+        warehouse.replace_partitions(flagged_table(name), flagged, ["method"], emptied=emptied)
     return n_usable

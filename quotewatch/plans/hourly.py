@@ -1,18 +1,18 @@
 """The hourly cycle: every feed's load, followed by its detection."""
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewatch.detectors.settings import Settings
+from quotewatch.detectors.settings import DEFAULT_SETTINGS, Settings
 from quotewatch.plans.detections import DETECTIONS
 from quotewatch.plans.loads import Load, all_loads
 from quotewatch.plans.runs import JobError
-from quotewatch.session import run_together
+from quotewatch.session import no_rows, run_together
 from quotewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -38,51 +38,57 @@ def run_cycle(
     data_dir: str,
     feeds: Sequence[str] = FEEDS,
     as_of_year: int | None = None,
-    settings: Settings = Settings(),
+    settings: Settings = DEFAULT_SETTINGS,
 ) -> CycleResult:
-    """Load and score the feeds side by side. A failed job skips the rest of its own feed only.
+    """Load and then score each feed.
 
     Every table is replaced in one step, so the cycle can be stopped at any point and run again.
     """
 
-    def refresh(load: Load) -> JobError | None:
+    def refresh(feed: str) -> None:
+        all_loads(as_of_year)[feed].run(warehouse, data_dir)
+        DETECTIONS[feed].run(warehouse, settings)
+
+    return for_each_feed(warehouse, refresh, feeds)
+
+
+def for_each_feed(warehouse: Warehouse, jobs: Callable[[str], object], feeds: Sequence[str] = FEEDS) -> CycleResult:
+    """Run ``jobs(feed)`` for the feeds side by side. A failed job skips the rest of its own feed only."""
+
+    def attempt(feed: str) -> JobError | None:
         try:
-            load.run(warehouse, data_dir)
-            DETECTIONS[load.feed.name].run(warehouse, settings)
+            jobs(feed)
         except JobError as failure:
             log.error("%s", failure)
             return failure
         return None
 
-    loads = all_loads(as_of_year)
-    outcomes = run_together(warehouse.spark, [partial(refresh, loads[feed]) for feed in feeds])
+    outcomes = run_together(warehouse.spark, [partial(attempt, feed) for feed in feeds])
     return CycleResult(inventory(warehouse, feeds), [failure for failure in outcomes if failure])
 
 
 def inventory(warehouse: Warehouse, feeds: Sequence[str] = FEEDS) -> DataFrame:
     """List the feeds' saved tables with their stage, number of rows and storage folder."""
-    entries, loads = [], all_loads()
+    entries = []
     for feed in feeds:
-        stages = {"raw": loads[feed].raw_table, "derived": loads[feed].derived_table, "scored": DETECTIONS[feed].scored_table}
+        load = all_loads()[feed]
+        stages = {"raw": load.raw_table, "derived": load.derived_table, "scored": DETECTIONS[feed].scored_table}
         entries += [
-            warehouse.read(name).select(
-                F.lit(name).alias("table_name"),
-                F.lit(feed).alias("feed"),
-                F.lit(stage).alias("stage"),
-                F.count("*").alias("n_rows"),
-                F.lit(warehouse.location(name)).alias("location"),
-            )
+            warehouse.read(name).select(*map(F.lit, (name, feed, stage)), F.count("*"), F.lit(warehouse.location(name)))
             for stage, name in stages.items()
             if warehouse.exists(name)
         ]
-    return reduce(DataFrame.union, entries) if entries else warehouse.spark.createDataFrame([], INVENTORY_SCHEMA)
+    return reduce(DataFrame.union, entries, no_rows(warehouse.spark, INVENTORY_SCHEMA))
 
 
-def run_overlapped(warehouse: Warehouse, load: Load, source: DataFrame | str, settings: Settings = Settings()) -> int:
+def run_overlapped(
+    warehouse: Warehouse, load: Load, source: DataFrame | str, settings: Settings = DEFAULT_SETTINGS
+) -> int:
     """Score a feed's saved table while its next load overwrites it, so that a slow load delays no alert.
 
     Returns the number of the version that was scored: the whole one from before the load.
     """
     detection, version = DETECTIONS[load.feed.name], warehouse.version(load.derived_table)
-    run_together(warehouse.spark, [partial(load.run, warehouse, source), partial(detection.run, warehouse, settings, version)])
+    jobs = [partial(load.run, warehouse, source), partial(detection.run, warehouse, settings, version)]
+    run_together(warehouse.spark, jobs)
     return version.number

@@ -98,7 +98,8 @@ def save_weekly_volatility(warehouse: Warehouse, delivered: DataFrame) -> DataFr
 def save_gas_by_year(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     """Overwrite and return the typed gas prices, divided by year so that date ranges read only their years."""
     with job_run(warehouse, "gas_by_year"):
-        return warehouse.overwrite(GAS_BY_YEAR_TABLE, typed_prices(delivered).withColumn("year", F.year("quote_date")), ["year"])
+        prices = typed_prices(delivered).withColumn("year", F.year("quote_date"))
+        return warehouse.overwrite(GAS_BY_YEAR_TABLE, prices, ["year"])
 
 
 def save_category_history(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:

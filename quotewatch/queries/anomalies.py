@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from quotewatch.detectors import reports
 from quotewatch.detectors.detect import detect
-from quotewatch.detectors.settings import PREFIXES, Settings
+from quotewatch.detectors.settings import DEFAULT_SETTINGS, NOVELTY_LOF, PREFIXES, Settings
+from quotewatch.detectors.tables import detect_table
+from quotewatch.functions.periods import first_of_month
 from quotewatch.operators.calendars import anomaly_calendar
 from quotewatch.operators.features import numeric_features
 from quotewatch.operators.listings import current_listings, typed_listings
@@ -18,7 +20,7 @@ from quotewatch.operators.ordering import ARRIVAL_ORDER
 from quotewatch.operators.prices import PRICE_FIGURES, typed_prices
 from quotewatch.operators.sampling import SAMPLE_SIZE
 from quotewatch.plans.alerts import export_labelled_rows, merge_run
-from quotewatch.plans.detections import DETECTIONS, GAS_DETECTION, GOLD_DETECTION, LISTINGS_DETECTION, detect_table
+from quotewatch.plans.detections import DETECTIONS, GAS_DETECTION, GOLD_DETECTION, LISTINGS_DETECTION
 from quotewatch.plans.dispatch import dispatch_requests
 from quotewatch.plans.hourly import run_cycle, run_overlapped
 from quotewatch.plans.loads import GAS_LOAD, GOLD_LOAD, VOLATILITY_LOAD, Load, all_loads
@@ -31,10 +33,12 @@ from quotewatch.queries.inputs import (
     landed_before,
     scaled_gas_months,
 )
-from quotewatch.session import run_together
+from quotewatch.session import checkpoint, run_together
 from quotewatch.sources.feeds import DETECTOR_REQUESTS, GAS, GOLD, LISTINGS
 from quotewatch.sources.warehouse import Warehouse
 
+WITH_CLASSIC_LOF = Settings(novelty=False)
+
 GOLD_EXPORT_TABLE = "ml.gold_labelled_rows"
 GOLD_ALERTS_TABLE = "ml.gold_alerts"
 
@@ -46,7 +50,7 @@ def _load_and_detect(spark: SparkSession, data_dir: str, load: Load) -> DataFram
     return warehouse.read(detection.scored_table)
 
 
-def _scored(spark: SparkSession, data_dir: str, load: Load, settings: Settings = Settings()) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, load: Load, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     return DETECTIONS[load.feed.name].score(derived_rows(spark, data_dir, load), settings)
 
 
@@ -88,7 +92,9 @@ def detector_request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
     return dispatch_requests(warehouse, DETECTOR_REQUESTS.read(spark, data_dir))
 
 
-def detect_during_overwrite(spark: SparkSession, data_dir: str, earlier_load_until: date = date(2025, 12, 1)) -> DataFrame:
+def detect_during_overwrite(
+    spark: SparkSession, data_dir: str, earlier_load_until: date = date(2025, 12, 1)
+) -> DataFrame:
     """Score the gas table of an earlier load while the full load overwrites it.
 
     Returns the scored rows, all from the one ``version_scored``, beside the ``version_now`` of the table.
@@ -103,22 +109,23 @@ def detect_during_overwrite(spark: SparkSession, data_dir: str, earlier_load_unt
 def sample_fit_score_all(spark: SparkSession, data_dir: str, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """Fit the three detectors on a sample of the hub-months, and score all of them."""
     months = derived_rows(spark, data_dir, GAS_LOAD)
-    scored = detect_table(months, HUB_MONTH, sample_size=sample_size, settings=Settings())
+    scored = detect_table(months, HUB_MONTH, sample_size=sample_size, settings=DEFAULT_SETTINGS)
     return reports.scores_and_labels(scored, [*months.columns, "in_sample"])
 
 
 def detect_with_options(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score each company's current size and listing year, with gaps filled by the mean and both standardised."""
     features = ["market_cap", "ipo_year"]
-    current = current_listings(typed_listings(LISTINGS.read(spark, data_dir)).select("symbol", *features, *ARRIVAL_ORDER))
-    scored = detect_table(current, ["record_id"], features, null_policy="mean", scale=True, settings=Settings(novelty=False))
+    listings = typed_listings(LISTINGS.read(spark, data_dir))
+    current = current_listings(listings.select("symbol", *features, *ARRIVAL_ORDER))
+    scored = detect_table(current, ["record_id"], features, null_policy="mean", scale=True, settings=WITH_CLASSIC_LOF)
     scored = scored.withColumnsRenamed({"z_market_cap": "z_cap", "z_ipo_year": "z_year"})
     return reports.scores_and_labels(scored, ["symbol", "record_id", "z_cap", "z_year"])
 
 
 def detection_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count per gold market and method the months that were scored, left out and flagged."""
-    months = derived_rows(spark, data_dir, GOLD_LOAD)
+    months = checkpoint(derived_rows(spark, data_dir, GOLD_LOAD))
     return reports.detection_counts(months, GOLD_DETECTION.score(months), GOLD_DETECTION.by)
 
 
@@ -130,7 +137,8 @@ def flagged_rows_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def method_votes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Let the three detectors vote on each standardised hub-month; two votes make a consensus."""
-    voted = reports.with_votes(detect(scaled_gas_months(spark, data_dir), HUB_MONTH, SCALED_MONTH_FEATURES))
+    scored = detect(scaled_gas_months(spark, data_dir), HUB_MONTH, SCALED_MONTH_FEATURES, settings=WITH_CLASSIC_LOF)
+    voted = reports.with_votes(scored)
     labels = map(reports.label_of, reports.methods_of(voted))
     return voted.select(*HUB_MONTH, "forest_score", "svm_score", *labels, "votes", "consensus")
 
@@ -174,6 +182,12 @@ def anomaly_table_merge(spark: SparkSession, data_dir: str, earlier_run_until: d
     """Merge two successive runs of the gold local outlier factor into alerts that are new, kept or cleared."""
     warehouse, gold = Warehouse.scratch(spark), GOLD.read(spark, data_dir)
     for run, delivered in {"earlier": gold.where(landed_before(earlier_run_until)), "later": gold}.items():
-        scored = GOLD_DETECTION.score(GOLD_LOAD.derived(delivered), Settings(methods=("lof",)))
+        scored = GOLD_DETECTION.score(GOLD_LOAD.derived(delivered), NOVELTY_LOF)
         merge_run(warehouse, GOLD_ALERTS_TABLE, scored, GOLD_DETECTION.key, "lof", run)
     return warehouse.read(GOLD_ALERTS_TABLE)
+
+
+def anomaly_episodes(spark: SparkSession, data_dir: str, method: str = "lof") -> DataFrame:
+    """Join each gold market's consecutive flagged months into episodes, with their length and peak score."""
+    settings, month = Settings(methods=(method,)), first_of_month(F.col("year"), F.col("month"))
+    return reports.episodes(_scored(spark, data_dir, GOLD_LOAD, settings), GOLD_DETECTION.by, month, *settings.methods)

@@ -46,3 +46,14 @@ MERGED_GOLD_ALERTS = f"""
     FROM ({_gold_scores(TYPED_GOLD + " WHERE landed_at < TIMESTAMP '2025-07-01'")}) earlier
     FULL JOIN ({GOLD_MONTH_SCORES}) later USING (market_id, year, month)
     WHERE earlier.anomaly = 1 OR later.anomaly = 1"""
+
+GOLD_EPISODES = f"""
+    WITH flagged AS (
+        SELECT market_id, make_date(year, month, 1) AS first_day, score,
+               12 * year + month - lag(12 * year + month) OVER (PARTITION BY market_id ORDER BY year, month) AS pause
+        FROM ({GOLD_MONTH_SCORES}) WHERE anomaly = 1),
+    numbered AS (
+        SELECT *, count(*) FILTER (pause > 1) OVER (PARTITION BY market_id ORDER BY first_day) AS episode FROM flagged)
+    SELECT market_id, min(first_day) AS first_month, max(first_day) AS last_month, count(*) AS n_months,
+           max(score) AS peak_score
+    FROM numbered GROUP BY market_id, episode"""

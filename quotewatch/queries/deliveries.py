@@ -7,12 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewatch.detectors.detect import fit
-from quotewatch.detectors.settings import Settings
+from quotewatch.detectors.settings import CLASSIC_LOF, FOREST, Settings
 from quotewatch.detectors.store import SavedDetector
 from quotewatch.operators.listings import ENRICHED_COLUMNS
 from quotewatch.operators.prices import PRICE_FIGURES
 from quotewatch.plans import deliveries
-from quotewatch.queries.detectors import CLASSIC_LOF, FOREST
 from quotewatch.queries.inputs import AS_OF_YEAR, HUB_MONTH, TRAINING_END, distinct_bars, landed_before, results_of
 from quotewatch.sources.feeds import GAS, VOLATILITY
 from quotewatch.sources.warehouse import Warehouse
@@ -33,14 +32,16 @@ def gas_corrections_upsert(
     return quotes.select("hub_id", "reporter_id", "quote_date", "record_id", "price", "n_versions")
 
 
-def gas_monthly_incremental_refresh(spark: SparkSession, data_dir: str, first_load_until: date = date(2025, 12, 1)) -> DataFrame:
+def gas_monthly_incremental_refresh(
+    spark: SparkSession, data_dir: str, first_load_until: date = date(2025, 12, 1)
+) -> DataFrame:
     """Load the gas feed up to a day, refresh with the rest, and tell what the refresh did to each hub-month."""
     warehouse, gas, is_early = Warehouse.scratch(spark), GAS.read(spark, data_dir), landed_before(first_load_until)
     deliveries.refresh_gas_months(warehouse, gas.where(is_early), "first-load")
     deliveries.refresh_gas_months(warehouse, gas.where(~is_early), "refresh")
     action = (
-        F.when(F.col("created_by") == "refresh", "inserted")
-        .when(F.col("updated_by") == "refresh", "recomputed")
+        F.when(F.col("first_delivery") > 1, "inserted")
+        .when(F.col("last_delivery") > 1, "recomputed")
         .otherwise("untouched")
     )
     return warehouse.read(deliveries.GAS_MONTHS_TABLE).select(*HUB_MONTH, *PRICE_FIGURES, action.alias("action"))
@@ -83,7 +84,9 @@ def stream_refit_alert_log(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.select("delivery", "method", *HUB_MONTH, "event", "score")
 
 
-def _stream_scores(spark: SparkSession, data_dir: str, model: str, by: list[str], settings: Settings, split: date) -> DataFrame:
+def _stream_scores(
+    spark: SparkSession, data_dir: str, model: str, by: list[str], settings: Settings, split: date
+) -> DataFrame:
     warehouse, is_old = Warehouse.scratch(spark), landed_before(split)
     history = distinct_bars(spark, data_dir, *by, "landed_at").where(is_old)
     SavedDetector(warehouse, model).save(fit(history, ["record_id"], by=by, settings=settings))
@@ -93,11 +96,14 @@ def _stream_scores(spark: SparkSession, data_dir: str, model: str, by: list[str]
 
 def stream_score_forest(spark: SparkSession, data_dir: str, first_streamed_day: date = TRAINING_END) -> DataFrame:
     """Save an isolation forest of the earlier daily bars, and score the later ones with it as they arrive."""
-    scored = _stream_scores(spark, data_dir, "bar_forest", [], FOREST, first_streamed_day).where("forest_score is not null")
+    scored = _stream_scores(spark, data_dir, "bar_forest", [], FOREST, first_streamed_day)
+    scored = scored.where("forest_score is not null")
     return scored.select("record_id", "index_id", "vix_close", *results_of("forest", "score", "cutoff", "anomaly"))
 
 
-def stream_score_lof_per_series(spark: SparkSession, data_dir: str, first_streamed_day: date = TRAINING_END) -> DataFrame:
+def stream_score_lof_per_series(
+    spark: SparkSession, data_dir: str, first_streamed_day: date = TRAINING_END
+) -> DataFrame:
     """Score arriving bars against their own index's saved local outlier model; without one, results are null."""
     scored = _stream_scores(spark, data_dir, "bar_lof", ["index_id"], CLASSIC_LOF, first_streamed_day)
     return scored.select("record_id", "index_id", *results_of("lof", "score", "cutoff", "anomaly"))

@@ -29,7 +29,8 @@ DEDUPLICATED_VOLATILITY_WEEKS = f"""
     FROM (SELECT DISTINCT * FROM ({TYPED_BARS})) WHERE quote_date IS NOT NULL AND isfinite(vix_close) GROUP BY ALL"""
 
 CURRENT_LISTINGS = f"""
-    SELECT symbol, record_id, company_name, market_cap, ipo_year, market_cap_billions, market_cap_category, is_recent_ipo
+    SELECT symbol, record_id, company_name, market_cap, ipo_year,
+           market_cap_billions, market_cap_category, is_recent_ipo
     FROM ({CURRENT_COMPANIES})"""
 
 LATER_BAR_SCORES_PER_INDEX = f"""

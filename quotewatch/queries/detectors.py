@@ -1,19 +1,24 @@
 """Each detector on its own: over a whole table, per series, and fitted now to score later rows."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewatch.detectors.detect import FittedDetector, detect, fit
-from quotewatch.detectors.lof import sweep_parameters
-from quotewatch.detectors.neighbours import nearest_neighbours, neighbour_lists
-from quotewatch.detectors.settings import Settings
+from quotewatch.detectors.explanations import explain_outliers
+from quotewatch.detectors.forest import NODE_SCHEMA
+from quotewatch.detectors.neighbours.peers import nearest_neighbours, neighbour_lists
+from quotewatch.detectors.reports import drift
+from quotewatch.detectors.settings import CLASSIC_LOF, FOREST, NOVELTY_LOF, SVM
 from quotewatch.detectors.store import SavedDetector
-from quotewatch.operators.features import numeric_features
+from quotewatch.detectors.tables import detect_table
+from quotewatch.detectors.tuning import sweep_parameters
+from quotewatch.operators.features import numeric_features, usable_rows
 from quotewatch.operators.prices import PRICE_FIGURES
 from quotewatch.operators.volatility import BAR_FEATURES
-from quotewatch.plans.detections import CALENDAR_MONTHS, VOLATILITY_DETECTION, detect_table, report_counts
+from quotewatch.plans.detections import CALENDAR_MONTHS, VOLATILITY_DETECTION, report_counts
 from quotewatch.plans.loads import GAS_LOAD, VOLATILITY_LOAD
 from quotewatch.queries.inputs import (
     HUB_MONTH,
@@ -30,15 +35,10 @@ from quotewatch.queries.inputs import (
     scaled_gas_months,
     usable_gas_months,
 )
-from quotewatch.session import checkpoint, spread
+from quotewatch.session import checkpoint, no_rows, spread
 from quotewatch.sources.warehouse import Warehouse
 
-FOREST = Settings(methods=("isolation_forest",))
-SVM = Settings(methods=("ocsvm",))
-CLASSIC_LOF = Settings(methods=("lof",), novelty=False)
-
 EMBEDDING_WIDTH = 64
-NODE_SCHEMA = "tree int, node int, feature string, split_value double, n_rows int"
 
 
 def _saved(spark: SparkSession, name: str, detector: FittedDetector) -> SavedDetector:
@@ -63,14 +63,14 @@ def forest_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit an isolation forest on the hub-months, save it, and return its saved nodes."""
     detector = fit(derived_rows(spark, data_dir, GAS_LOAD), HUB_MONTH, settings=FOREST)
     nodes = _saved(spark, "gas_month_forest", detector).tables().get("isolation_forest/nodes")
-    return spark.createDataFrame([], NODE_SCHEMA) if nodes is None else nodes.drop("series")
+    return no_rows(spark, NODE_SCHEMA) if nodes is None else nodes.drop("series")
 
 
 def forest_score_new_rows(spark: SparkSession, data_dir: str, first_new_year: int = TRAINING_END.year) -> DataFrame:
     """Fit an isolation forest on earlier hub-months' prices, and score later ones with the saved model."""
     months, is_new = usable_gas_months(spark, data_dir), F.col("year") >= first_new_year
     saved = _saved(spark, "gas_price_forest", fit(months.where(~is_new), HUB_MONTH, PRICE_FIGURES, settings=FOREST))
-    scored = saved.load().score(months.where(is_new), HUB_MONTH).where("forest_score is not null")
+    scored = saved.load().score(months.where(is_new)).where("forest_score is not null")
     return scored.select(*HUB_MONTH, *PRICE_FIGURES, *results_of("forest", "score", "cutoff", "anomaly"))
 
 
@@ -78,7 +78,7 @@ def forest_keyless_table(spark: SparkSession, data_dir: str, dataset: str = "lin
     """Run the default detector on any dataset without a key: number its rows and use all numeric columns."""
     table = spark.read.parquet(f"{data_dir}/{dataset}.parquet")
     table = table.select(*numeric_features(table))
-    scored = detect_table(spread(table))
+    scored = detect_table(spread(table, *table.columns))
     report_counts(dataset, table, scored)
     return scored.select("row_no", *table.columns, *results_of("forest", "score", "anomaly"))
 
@@ -91,16 +91,17 @@ def svm_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def svm_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve a one-class SVM exactly for each hub's monthly prices, giving weights, scores and labels."""
-    exact = Settings(methods=("ocsvm",), short_series_rows=CALENDAR_MONTHS)
-    scored = detect(derived_rows(spark, data_dir, GAS_LOAD).where("year is not null"), HUB_MONTH, PRICE_FIGURES, ["hub_id"], exact)
+    months = usable_rows(derived_rows(spark, data_dir, GAS_LOAD), MONTH_FEATURES)
+    scored = detect(months, HUB_MONTH, PRICE_FIGURES, ["hub_id"], replace(SVM, short_series_rows=CALENDAR_MONTHS))
     return scored.select(*HUB_MONTH, *PRICE_FIGURES, *results_of("svm", "gamma", "weight", "score", "anomaly"))
 
 
 def svm_score_new_rows(spark: SparkSession, data_dir: str, first_new_day: date = TRAINING_END) -> DataFrame:
     """Fit a one-class SVM on earlier daily bars, and score later ones against the saved boundary."""
-    bars, is_new = checkpoint(distinct_bars(spark, data_dir, "index_id", "quote_date")), F.col("quote_date") >= first_new_day
+    bars = checkpoint(distinct_bars(spark, data_dir, "index_id", "quote_date"))
+    is_new = F.col("quote_date") >= first_new_day
     saved = _saved(spark, "bar_svm", fit(bars.where(~is_new), ["record_id"], settings=SVM))
-    scored = saved.load().score(bars.where(is_new), ["record_id"]).where("svm_score is not null")
+    scored = saved.load().score(bars.where(is_new)).where("svm_score is not null")
     return scored.select("record_id", "index_id", "quote_date", *results_of("svm", "score", "anomaly"))
 
 
@@ -111,7 +112,8 @@ def nearest_neighbours_exact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_neighbours_approx(spark: SparkSession, data_dir: str, recall: float = 0.97) -> DataFrame:
     """List 20 close bars for every daily bar, of which about the share ``recall`` are among its truly closest."""
-    return neighbour_lists(distinct_bars(spark, data_dir), "record_id", BAR_FEATURES, Settings(recall=recall))
+    bars = distinct_bars(spark, data_dir)
+    return neighbour_lists(bars, "record_id", BAR_FEATURES, replace(CLASSIC_LOF, recall=recall))
 
 
 def lof_classic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,17 +125,17 @@ def lof_classic(spark: SparkSession, data_dir: str) -> DataFrame:
 def lof_novelty_self_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit the local outlier factor on all monthly volatility totals, and score those same rows as if new."""
     months = derived_rows(spark, data_dir, VOLATILITY_LOAD)
-    scored = detect(months, VOLATILITY_DETECTION.key, settings=Settings(methods=("lof",), novelty=True))
+    scored = detect(months, VOLATILITY_DETECTION.key, settings=NOVELTY_LOF)
     return scored.select(*months.columns, *results_of("lof", "score", "cutoff", "anomaly"))
 
 
 def lof_score_new_rows(spark: SparkSession, data_dir: str, first_new_day: date = TRAINING_END) -> DataFrame:
     """Fit the local outlier factor on earlier listing records, and score later ones against the saved model."""
     listings = derived_rows(spark, data_dir, LISTINGS_LOAD)
-    records = checkpoint(listings.select("record_id", "market_cap", "ipo_year", "market_cap_billions", "landed_at").distinct())
+    records = checkpoint(listings.select("record_id", *numeric_features(listings), "landed_at").distinct())
     is_old = landed_before(first_new_day)
     saved = _saved(spark, "listing_lof", fit(records.where(is_old), ["record_id"], settings=CLASSIC_LOF))
-    scored = saved.load().score(records.where(~is_old), ["record_id"]).where("lof_score is not null")
+    scored = saved.load().score(records.where(~is_old)).where("lof_score is not null")
     return scored.select("record_id", "market_cap", "ipo_year", *results_of("lof", "score", "cutoff", "anomaly"))
 
 
@@ -145,7 +147,7 @@ def lof_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _estimated_factors(rows: DataFrame, key: str, recall: float) -> DataFrame:
     """Estimate the classic factor, and flag by the plain cutoff: estimates have no exact ties to protect."""
-    scored = detect(rows, [key], settings=Settings(methods=("lof",), novelty=False, recall=recall))
+    scored = detect(rows, [key], settings=replace(CLASSIC_LOF, recall=recall))
     return scored.withColumn("lof_anomaly", (F.col("lof_score") > F.col("lof_cutoff")).cast("int"))
 
 
@@ -155,8 +157,11 @@ def lof_approx(spark: SparkSession, data_dir: str, recall: float = 0.99) -> Data
     return scored.select("record_id", *BAR_FEATURES, *results_of("lof", "score", "anomaly"))
 
 
-def lof_wide_features(spark: SparkSession, data_dir: str, recall: float = 0.98) -> DataFrame:
-    """Estimate the local outlier factor of embeddings, taking their 64 elements as the features."""
+def lof_wide_features(spark: SparkSession, data_dir: str, recall: float = 0.995) -> DataFrame:
+    """Estimate the local outlier factor of embeddings, taking their 64 elements as the features.
+
+    With so many features all factors lie close together, and it takes a high recall to rank them rightly.
+    """
     vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").where(F.size("embedding") == EMBEDDING_WIDTH)
     wide = vectors.selectExpr("vec_id", *[f"get(embedding, {place}) as x{place}" for place in range(EMBEDDING_WIDTH)])
     return _estimated_factors(wide, "vec_id", recall).select("vec_id", *results_of("lof", "score", "anomaly"))
@@ -165,3 +170,15 @@ def lof_wide_features(spark: SparkSession, data_dir: str, recall: float = 0.98)
 def lof_parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the flagged hub-months change with the number of neighbours and the contamination."""
     return sweep_parameters(scaled_gas_months(spark, data_dir), HUB_MONTH, SCALED_MONTH_FEATURES)
+
+
+def anomaly_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tell for each hub-month that the classic factor flags which standardised features set it apart from its peers."""
+    return explain_outliers(scaled_gas_months(spark, data_dir), HUB_MONTH, SCALED_MONTH_FEATURES)
+
+
+def model_drift_report(spark: SparkSession, data_dir: str, first_new_year: int = TRAINING_END.year) -> DataFrame:
+    """Fit all detectors on earlier hub-months' prices, and show in which later months each needs fitting again."""
+    months, is_new = usable_gas_months(spark, data_dir), F.col("year") >= first_new_year
+    detector = fit(months.where(~is_new), HUB_MONTH, PRICE_FIGURES)
+    return drift(detector.score(months.where(is_new)), ["year", "month"], detector.settings.contamination)

@@ -30,7 +30,8 @@ def local_outlier_factors(
 ) -> str:
     """Return the rows of series with a model, with ``is_fitted``, ``radius``, ``score``, ``cutoff`` and ``anomaly``.
 
-    ``order`` breaks ties. With ``as_new`` every row is scored against the fitted ones, itself among them.
+    ``order`` breaks ties and numbers the rows in ``id``; ``peers`` lists the neighbours' numbers. With ``as_new``
+    every row is scored against the fitted ones, itself among them.
     """
 
     def nearest(condition: str) -> str:
@@ -42,7 +43,8 @@ def local_outlier_factors(
 
     def factors(edges: str) -> str:
         return f"""
-            SELECT e.id, max(distance) AS radius, avg(density) * (1e-10 + avg(greatest(distance, d.radius))) AS score
+            SELECT e.id, max(distance) AS radius, list(other) AS peers,
+                   avg(density) * (1e-10 + avg(greatest(distance, d.radius))) AS score
             FROM {edges} e JOIN densities d ON d.id = e.other GROUP BY e.id"""
 
     return f"""
@@ -56,7 +58,8 @@ def local_outlier_factors(
             SELECT e.id, max(distance) AS radius, 1 / (1e-10 + avg(greatest(distance, r.radius))) AS density
             FROM others e JOIN radii r ON r.id = e.other GROUP BY e.id),
         classic AS ({factors("others")}),
-        cutoffs AS (SELECT series, quantile_cont(score, 0.95) AS cutoff FROM classic JOIN points USING (id) GROUP BY ALL),
+        cutoffs AS (
+            SELECT series, quantile_cont(score, 0.95) AS cutoff FROM classic JOIN points USING (id) GROUP BY ALL),
         scores AS ({factors(f"({nearest('true')})") if as_new else "SELECT * FROM classic"})
         SELECT *, (score > 1.000000001 * cutoff)::INTEGER AS anomaly
         FROM points JOIN scores USING (id) JOIN cutoffs USING (series)"""
@@ -80,9 +83,11 @@ NEAREST_HUB_MONTHS = f"""
 
 HUB_MONTH_FACTORS = f"SELECT hub_id, year, month, radius, score, cutoff, anomaly FROM ({_scaled_month_factors(20)})"
 
+VOLATILITY_FACTORS = local_outlier_factors(
+    USABLE_VOLATILITY_MONTHS, "index_id, month NULLS FIRST", ["total_vix_close"], as_new=True
+)
 VOLATILITY_NOVELTY_SCORES = f"""
-    SELECT index_id, month, total_vix_close, score, cutoff, anomaly
-    FROM ({local_outlier_factors(USABLE_VOLATILITY_MONTHS, "index_id, month NULLS FIRST", ["total_vix_close"], as_new=True)})"""
+    SELECT index_id, month, total_vix_close, score, cutoff, anomaly FROM ({VOLATILITY_FACTORS})"""
 
 LISTING_FEATURES = ["market_cap", "ipo_year", "market_cap_billions"]
 
@@ -95,14 +100,28 @@ QUOTE_FACTORS_PER_HUB = f"""
     SELECT record_id, hub_id, quote_date, price, score, anomaly
     FROM ({local_outlier_factors(USABLE_GAS_QUOTES, "record_id", ["day_number", "price"], series="hub_id")})"""
 
+FACTORS_BY_NEIGHBOURS = " UNION ALL ".join(
+    f"SELECT {k} AS n_neighbours, id, score FROM ({_scaled_month_factors(k)})" for k in (10, 20, 40)
+)
 FLAGGED_BY_PARAMETERS = f"""
-    WITH factors AS MATERIALIZED (
-        {" UNION ALL ".join(f"SELECT {k} AS n_neighbours, id, score FROM ({_scaled_month_factors(k)})" for k in (10, 20, 40))}),
+    WITH factors AS MATERIALIZED ({FACTORS_BY_NEIGHBOURS}),
     levels AS (
-        SELECT n_neighbours, unnest([1, 5, 10]) AS contamination_pct, unnest(quantile_cont(score, [0.99, 0.95, 0.9])) AS cutoff
+        SELECT n_neighbours, unnest([1, 5, 10]) AS contamination_pct,
+               unnest(quantile_cont(score, [0.99, 0.95, 0.9])) AS cutoff
         FROM factors GROUP BY n_neighbours),
     trials AS (SELECT *, score > 1.000000001 * cutoff AS flagged FROM factors JOIN levels USING (n_neighbours)),
     baseline AS (SELECT id, flagged AS usually FROM trials WHERE n_neighbours = 20 AND contamination_pct = 5)
     SELECT n_neighbours, contamination_pct, cutoff,
            count(*) FILTER (flagged) AS n_flagged, count(*) FILTER (flagged AND usually) AS n_shared
     FROM trials JOIN baseline USING (id) GROUP BY ALL"""
+
+FEATURES_APART_FROM_PEERS = f"""
+    WITH entries AS MATERIALIZED (
+        SELECT *, unnest({SCALED_FEATURES}) AS feature, unnest([{", ".join(SCALED_FEATURES)}]) AS x
+        FROM ({_scaled_month_factors(20)})),
+    compared AS (
+        SELECT a.id, a.hub_id, a.year, a.month, a.score, a.feature, a.x AS "value", avg(b.x) AS peer_value,
+               sum((a.x - b.x) ^ 2) AS apart
+        FROM (SELECT *, unnest(peers) AS peer FROM entries WHERE anomaly = 1) a
+        JOIN entries b ON b.id = a.peer AND b.feature = a.feature GROUP BY ALL)
+    SELECT * EXCLUDE (id, apart), apart / nullif(sum(apart) OVER (PARTITION BY id), 0) AS "share" FROM compared"""

@@ -12,7 +12,7 @@ from quotewatch.sources.warehouse import Warehouse
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return spread(DOWNLOADS.read(spark, data_dir))
+    return spread(DOWNLOADS.read(spark, data_dir), "file_id")
 
 
 def download_validation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -45,7 +45,8 @@ PARSED = rf"""
         SELECT file_id FROM accepted
         QUALIFY row_number() OVER (PARTITION BY feed, series_id ORDER BY fetched_at DESC, file_id DESC) = 1),
     series_rows AS (
-        SELECT file_id, line_no, feed, series_id, {as_date("date_text")} AS quote_date, {as_number("value_text")} AS "value"
+        SELECT file_id, line_no, feed, series_id, {as_date("date_text")} AS quote_date,
+               {as_number("value_text")} AS "value"
         FROM (SELECT *, {_field("'date'")} AS date_text,
                      {_field("if(feed = 'volatility', 'vix_close', 'price')")} AS value_text
               FROM good_lines WHERE feed <> 'listings'))"""
@@ -110,7 +111,8 @@ OVERWRITE_ACTIONS = f"""{PARSED},
 
 REVISIONS = f"""{PARSED},
     pairs AS (
-        SELECT file_id, lag(file_id) OVER (PARTITION BY feed, series_id ORDER BY fetched_at, file_id) AS previous_file_id
+        SELECT file_id,
+               lag(file_id) OVER (PARTITION BY feed, series_id ORDER BY fetched_at, file_id) AS previous_file_id
         FROM accepted QUALIFY previous_file_id IS NOT NULL),
     contents AS (
         SELECT file_id AS origin, quote_date, if(isfinite("value"), "value", NULL) AS v FROM series_rows

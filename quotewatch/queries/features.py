@@ -7,9 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewatch.operators import features
+from quotewatch.operators.contamination import CONTAMINATION, approximate_cutoffs, label_by_contamination
 from quotewatch.operators.listings import typed_listings
 from quotewatch.operators.prices import typed_prices
-from quotewatch.operators.quantiles import approximate_cutoffs, label_by_contamination
 from quotewatch.operators.sampling import SAMPLE_SIZE, SEED, sample_rows
 from quotewatch.plans.loads import GAS_LOAD, all_loads
 from quotewatch.queries.inputs import (
@@ -76,19 +76,20 @@ def training_sample(spark: SparkSession, data_dir: str, size: int = SAMPLE_SIZE,
 
 
 def _gas_scores(spark: SparkSession, data_dir: str, score: str, *columns: str) -> DataFrame:
-    scores = typed_prices(GAS.read(spark, data_dir)).select("record_id", *columns, F.col(score).cast("double").alias("score"))
+    prices = typed_prices(GAS.read(spark, data_dir))
+    scores = prices.select("record_id", *columns, F.col(score).cast("double").alias("score"))
     return features.usable_rows(scores, ["score"]).distinct()
 
 
 def contamination_labels_exact(
-    spark: SparkSession, data_dir: str, score: str = "price", contamination: float = 0.05
+    spark: SparkSession, data_dir: str, score: str = "price", contamination: float = CONTAMINATION
 ) -> DataFrame:
     """Label the gas records whose ``score`` column lies above the exact contamination cutoff."""
     return label_by_contamination(_gas_scores(spark, data_dir, score), "score", contamination)
 
 
 def contamination_cutoff_approx(
-    spark: SparkSession, data_dir: str, score: str = "price", contamination: float = 0.05
+    spark: SparkSession, data_dir: str, score: str = "price", contamination: float = CONTAMINATION
 ) -> DataFrame:
     """Estimate the contamination cutoff of a gas column per hub and overall, and count what it flags."""
     return approximate_cutoffs(_gas_scores(spark, data_dir, score, GAS.series), "score", GAS.series, contamination)

@@ -28,7 +28,8 @@ FEATURES_BY_NULL_POLICY = f"""
         SELECT DISTINCT record_id, if(isfinite(market_cap), market_cap, NULL) AS cap, ipo_year::DOUBLE AS listed
         FROM ({ENRICHED_LISTINGS})),
     counted AS (SELECT *, (cap IS NULL)::INTEGER + (listed IS NULL)::INTEGER AS n_filled FROM records)
-    SELECT 'drop' AS "policy", record_id, cap AS market_cap, listed AS ipo_year, n_filled FROM counted WHERE n_filled = 0
+    SELECT 'drop' AS "policy", record_id, cap AS market_cap, listed AS ipo_year, n_filled
+    FROM counted WHERE n_filled = 0
     UNION ALL
     SELECT 'mean', record_id, coalesce(cap, avg(cap) OVER (), 0), coalesce(listed, avg(listed) OVER (), 0), n_filled
     FROM counted

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewatch.functions.periods import GRAINS
-from quotewatch.operators import listings, prices, volatility
+from quotewatch.operators import defects, listings, prices, volatility
 from quotewatch.operators.calendars import monthly_panel
 from quotewatch.operators.ordering import ARRIVAL_ORDER
 from quotewatch.operators.quality import cast_failures
 from quotewatch.plans import loads
 from quotewatch.plans.loads import GAS_LOAD, GOLD_LOAD, VOLATILITY_LOAD, Load
-from quotewatch.queries.inputs import AS_OF_YEAR, derived_rows
+from quotewatch.queries.inputs import AS_OF_YEAR, derived_rows, distinct_bars
 from quotewatch.sources.feeds import GAS, LISTINGS, MARKET_FEEDS, VOLATILITY
 from quotewatch.sources.warehouse import Warehouse
 
@@ -65,6 +65,21 @@ def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.union, reports)
 
 
+def stuck_price_runs(spark: SparkSession, data_dir: str, shortest: int = defects.SHORTEST_STUCK_RUN) -> DataFrame:
+    """Find the stretches in which a reporter kept sending one gas price for a hub, the mark of a stale feed."""
+    return defects.stuck_runs(prices.typed_prices(GAS.read(spark, data_dir)), ["hub_id", "reporter_id"], shortest)
+
+
+def slipped_decimal_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the gas records whose decimal point has slipped, each of which makes its whole month look anomalous."""
+    return defects.slipped_decimals(prices.typed_prices(GAS.read(spark, data_dir)), GAS.series)
+
+
+def bar_consistency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count per index the bars that contradict themselves, such as those whose high lies below their low."""
+    return defects.impossible_bars(distinct_bars(spark, data_dir, "index_id"))
+
+
 def volatility_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save and return each index's count and total of closes per week."""
     return loads.save_weekly_volatility(Warehouse.scratch(spark), VOLATILITY.read(spark, data_dir))
@@ -92,7 +107,8 @@ def price_date_range_monthly(
 def cross_feed_monthly_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Line up the gas, gold and volatility months, with each feed's number of series and their median level."""
     levels = {GAS_LOAD: "avg_price", GOLD_LOAD: "avg_price", VOLATILITY_LOAD: "total_vix_close"}
-    return monthly_panel({load.feed.name: (derived_rows(spark, data_dir, load), level) for load, level in levels.items()})
+    tables = {load.feed.name: (derived_rows(spark, data_dir, load), level) for load, level in levels.items()}
+    return monthly_panel(tables)
 
 
 def listing_category_summary(spark: SparkSession, data_dir: str, as_of_year: int = AS_OF_YEAR) -> DataFrame:

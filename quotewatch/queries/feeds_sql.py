@@ -8,6 +8,8 @@ from quotewatch.queries.inputs_sql import (
     GOLD_MONTHS,
     TYPED_BARS,
     TYPED_GAS,
+    USABLE_BARS,
+    USABLE_GAS_QUOTES,
     VOLATILITY_MONTHS,
     as_date,
     as_number,
@@ -47,6 +49,38 @@ CAST_FAILURES = " UNION ALL ".join(
     for column in columns
 )
 
+STUCK_RUNS = f"""
+    WITH days AS (
+        SELECT * FROM ({TYPED_GAS}) WHERE quote_date IS NOT NULL AND isfinite(price)
+        QUALIFY row_number() OVER (
+            PARTITION BY hub_id, reporter_id, quote_date ORDER BY landed_at DESC, record_id DESC) = 1),
+    islands AS (
+        SELECT *, row_number() OVER (PARTITION BY hub_id, reporter_id ORDER BY quote_date)
+                  - row_number() OVER (PARTITION BY hub_id, reporter_id, price ORDER BY quote_date) AS island
+        FROM days)
+    SELECT hub_id, reporter_id, min(quote_date) AS first_date, max(quote_date) AS last_date, price, count(*) AS n_days
+    FROM islands GROUP BY hub_id, reporter_id, price, island HAVING n_days >= 5"""
+
+SLIPPED_DECIMALS = f"""
+    WITH quotes AS (
+        SELECT *, median(price) OVER hub_month AS median_price FROM ({USABLE_GAS_QUOTES}) WHERE price > 0
+        WINDOW hub_month AS (PARTITION BY hub_id, date_trunc('month', quote_date))
+        QUALIFY count(*) OVER hub_month >= 5)
+    SELECT record_id, hub_id, quote_date, price, median_price, round(log10(price / median_price))::INTEGER AS places
+    FROM quotes WHERE places <> 0 AND abs(log10(price / median_price) - places) <= 0.15"""
+
+IMPOSSIBLE_BARS = f"""
+    WITH checked AS (
+        SELECT index_id, vix_high < vix_low AS swapped,
+               greatest(vix_open, vix_close) > greatest(vix_high, vix_low)
+                   OR least(vix_open, vix_close) < least(vix_high, vix_low) AS outside,
+               least(vix_open, vix_high, vix_low, vix_close) <= 0 AS not_positive
+        FROM ({USABLE_BARS}))
+    SELECT index_id, count(*) AS n_bars, count(*) FILTER (swapped) AS n_swapped,
+           count(*) FILTER (outside) AS n_outside_range, count(*) FILTER (not_positive) AS n_not_positive,
+           count(*) FILTER (swapped OR outside OR not_positive) AS n_impossible
+    FROM checked GROUP BY ALL"""
+
 VOLATILITY_WEEKS = f"""
     SELECT index_id, date_trunc('week', quote_date)::DATE AS week_start,
            count(vix_close) AS n_closes, sum(vix_close) AS total_vix_close

@@ -13,11 +13,18 @@ from pyspark.sql import functions as F
 
 T = TypeVar("T")
 
+# No result depends on these; they only make the jobs faster and tidier.
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Feeds are text that compresses well and is costly to parse, so small files are worth several tasks.
+    "spark.sql.files.openCostInBytes": "1m",
+    # A detection runs some dozen plans, and the next feed or delivery runs the same ones again.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.ui.enabled": "false",
 }
 
@@ -26,7 +33,7 @@ MIN_TASK_ROWS = 500
 MAX_TASK_ROWS = 250_000
 
 # Groups differ in cost, so each core gets a few tasks in turn once these can have this many rows.
-WAVE_TASK_ROWS = 8_000
+WAVE_TASK_ROWS = 12_000
 MAX_WAVES = 3
 
 
@@ -71,10 +78,15 @@ def checkpoint_measured(frame: DataFrame, **measures: Column) -> tuple[DataFrame
     """Checkpoint ``frame`` and, in the same pass, take its row count (``rows``) and the given aggregates."""
     observation = Observation()
     named = [measure.alias(name) for name, measure in measures.items()]
-    saved = checkpoint(frame.observe(observation, F.count(F.lit(1)).alias("rows"), *named))
+    saved = checkpoint(frame.observe(observation, F.expr("count(1) as rows"), *named))
     return saved, observation.get
 
 
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """Return an empty table that the optimizer knows to be empty."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS array<struct<{schema}>>)) LIMIT 0")
+
+
 def task_count(spark: SparkSession, n_rows: int) -> int:
     """Return how many tasks should share ``n_rows`` rows of numerical work.
 
@@ -85,10 +97,13 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(cores, n_rows // MIN_TASK_ROWS), waves * cores, math.ceil(n_rows / MAX_TASK_ROWS))
 
 
-def spread(frame: DataFrame) -> DataFrame:
-    """Deal a scan or checkpoint out to all cores if it is too small to occupy half of them; others stay put."""
+def spread(frame: DataFrame, *key: str) -> DataFrame:
+    """Deal a scan or checkpoint out to all cores if it is too small to occupy half of them; others stay put.
+
+    Dealing by a ``key`` of many different values saves the sort that dealing in turn needs.
+    """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores) if 2 * frame.rdd.getNumPartitions() < cores else frame
+    return frame.repartition(cores, *key) if 2 * frame.rdd.getNumPartitions() < cores else frame
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:

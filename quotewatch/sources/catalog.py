@@ -1,4 +1,7 @@
-"""Entries in Spark's session catalog, which make saved tables available to SQL and other tools."""
+"""Entries in Spark's session catalog, which make saved tables available to SQL and other tools.
+
+All entries are external tables, so changing or dropping one never touches a file.
+"""
 
 import re
 import threading
@@ -15,7 +18,7 @@ TABLE_NAME_PATTERN = re.compile(r"[a-z]\w*\.[a-z]\w*", re.ASCII | re.IGNORECASE)
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_CHANGING_CATALOG = threading.Lock()
+_CHANGING_CATALOG = threading.RLock()
 
 
 class MissingTableError(ValueError):
@@ -36,20 +39,26 @@ def open_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.table(name)
 
 
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Return the storage folder of any table of the session catalog, or None if there is no such table."""
+    if not spark.catalog.tableExists(name):
+        return None
+    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}.get("Location")
+
+
 def registered_schema(spark: SparkSession, name: str) -> StructType | None:
-    """Return the schema under which ``name`` is registered, or None."""
+    """Return the schema of the entry that registering ``name`` would replace, or None if there is none."""
     with _CHANGING_CATALOG:
-        return spark.table(name).schema if spark.catalog.tableExists(name) else None
+        return spark.table(name).schema if _is_registered(spark, name) else None
 
 
 def register_table(spark: SparkSession, name: str, schema: StructType, location: str, redefine: bool = False) -> None:
-    """Point the external table ``name`` at one Parquet folder. An existing entry switches in one step."""
+    """Point ``name`` at one Parquet folder. Unless it is redefined, an existing entry switches in one step."""
     with _CHANGING_CATALOG:
-        if redefine:
-            _drop_entry(spark, name)
-        if spark.catalog.tableExists(name):
+        if not redefine and _is_registered(spark, name):
             spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
         else:
+            _drop_entry(spark, name)
             _create_entry(spark, name, schema, location)
 
 
@@ -61,21 +70,34 @@ def register_partitioned_table(
     partition_by: Sequence[str],
     partitions: Mapping[str, str],
 ) -> None:
-    """Point the external table ``name`` at one folder per partition, such as ``{"year=2024": folder}``.
+    """Point ``name`` at one folder per partition, such as ``{"year=2024": folder}``.
 
     The entry is completed under another name first, so SQL never sees some of the partitions only.
     """
     draft = f"{name}__draft"
-    clauses = [f"PARTITION ({_partition_values(part)}) LOCATION {_literal(path)}" for part, path in partitions.items()]
     with _CHANGING_CATALOG:
         _drop_entry(spark, draft)
         _create_entry(spark, draft, schema, location, partition_by)
-        if clauses:
-            spark.sql(f"ALTER TABLE {draft} ADD {' '.join(clauses)}")
+        _add_partitions(spark, draft, partitions)
         _drop_entry(spark, name)
         spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
 
+def register_added_partitions(spark: SparkSession, name: str, partitions: Mapping[str, str]) -> None:
+    """Enter those of a growing table's partitions that the catalog does not know yet."""
+    with _CHANGING_CATALOG:
+        known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
+        _add_partitions(spark, name, {part: path for part, path in partitions.items() if part not in known})
+
+
+def _is_registered(spark: SparkSession, name: str) -> bool:
+    if not spark.catalog.tableExists(name):
+        return False
+    if spark.catalog.getTable(name).tableType != "EXTERNAL":
+        raise ValueError(f"{name} is not an external table; replacing it would lose files that are not ours.")
+    return True
+
+
 def _create_entry(
     spark: SparkSession, name: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
 ) -> None:
@@ -85,11 +107,14 @@ def _create_entry(
 
 
 def _drop_entry(spark: SparkSession, name: str) -> None:
-    if not spark.catalog.tableExists(name):
-        return
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; replacing it would delete files that are not ours.")
-    spark.sql(f"DROP TABLE {name}")
+    if _is_registered(spark, name):
+        spark.sql(f"DROP TABLE {name}")
+
+
+def _add_partitions(spark: SparkSession, name: str, partitions: Mapping[str, str]) -> None:
+    clauses = [f"PARTITION ({_partition_values(part)}) LOCATION {_literal(path)}" for part, path in partitions.items()]
+    if clauses:
+        spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
 
 
 def _partition_values(partition: str) -> str:

@@ -1,8 +1,9 @@
 """The feeds' declared schemas, and readers for their Parquet and CSV deliveries."""
 
 from dataclasses import dataclass
+from http import HTTPStatus
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -58,17 +59,14 @@ class Feed:
         present = {name: column(name) for name in files.columns}
         if "quote_date" in declared.names and "quote_date" not in present and "date" in present:
             present["quote_date"] = present.pop("date")
-        modified_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
         fallback = {
             "record_id": F.monotonically_increasing_id(),
-            "landed_at": F.convert_timezone(None, F.lit("UTC"), modified_at),
+            "landed_at": _in_utc(F.col("_metadata.file_modification_time")),
             self.series: F.lit(0),
         }
+        values = dict.fromkeys(declared.names, F.lit(None)) | fallback | present
         return files.select(
-            *[
-                present.get(field.name, fallback.get(field.name, F.lit(None))).try_cast(field.dataType).alias(field.name)
-                for field in declared
-            ],
+            *[values[field.name].try_cast(field.dataType).alias(field.name) for field in declared],
             *[value for name, value in present.items() if name not in declared.names],
         )
 
@@ -91,6 +89,26 @@ def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = False, m
     return files.select(*[column(header_field).alias(name) for name, header_field in first_of_name.items()])
 
 
+def read_download_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Read the files ``<folder>/feed=<feed>/series_id=<number>/*.csv`` as rows of the downloads feed.
+
+    Each counts as fetched successfully at its modification time.
+    """
+    files = spark.read.load(folder, format="binaryFile", pathGlobFilter="*.csv")
+    return files.select(
+        F.xxhash64("path", "modificationTime").alias("file_id"),
+        "feed",
+        F.col("series_id").cast("bigint"),
+        _in_utc(F.col("modificationTime")).alias("fetched_at"),
+        F.lit(HTTPStatus.OK.value).alias("http_status"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    )
+
+
+def _in_utc(instant: Column) -> Column:
+    return F.timestamp_add("MILLISECOND", F.unix_millis(instant), F.expr("timestamp_ntz '1970-01-01'"))
+
+
 GAS = Feed(
     "gas",
     "gas_daily",

@@ -27,6 +27,11 @@ class Files:
         """Return the matching paths, sorted."""
         return sorted(status.getPath().toString() for status in self._fs.globStatus(self._path(pattern)) or [])
 
+    def last(self, pattern: str) -> str | None:
+        """Return the last matching path in sorted order, or None."""
+        matches = self._fs.globStatus(self._path(pattern))
+        return matches[len(matches) - 1].getPath().toString() if matches else None
+
     def ages(self, folder: str) -> dict[str, float]:
         """Return the seconds since each file in ``folder`` last changed, by path."""
         return {
@@ -68,8 +73,8 @@ class CommitLog:
 
     def latest(self) -> dict[str, Any] | None:
         """Return the newest record, or None if nothing was ever committed."""
-        commits = self._files.glob(f"{self._folder}/*.json")
-        return json.loads(self._files.read_text(commits[-1])) if commits else None
+        newest = self._files.last(f"{self._folder}/*.json")
+        return json.loads(self._files.read_text(newest)) if newest else None
 
     def commit(self, record: dict[str, Any]) -> None:
         """Add a record under its ``number``. It appears whole or not at all."""

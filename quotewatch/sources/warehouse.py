@@ -7,21 +7,26 @@ previous version in place. The record also lists the deliveries applied so far,
 repeating one harmless. Nothing is deleted; see ``Warehouse.superseded_folders``.
 """
 
+import re
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
-from quotewatch.session import checkpoint_measured, new_work_folder
+from quotewatch.functions.names import column
+from quotewatch.operators.upsert import Fold, upserted_partitions
+from quotewatch.session import new_work_folder, no_rows
 from quotewatch.sources import catalog
 from quotewatch.sources.catalog import MissingTableError
 from quotewatch.sources.files import CommitLog, Files
 
 PREVIEW_ROWS = 5
 
+# A delivery's label becomes part of a folder name.
+DELIVERY_PATTERN = re.compile(r"[\w.-]+", re.ASCII)
+
 
 class SchemaChangeError(ValueError):
     """A write would change the columns of an existing table."""
@@ -82,12 +87,15 @@ class Warehouse:
         """Return the table as it is now, or was in ``version``. Later writes do not change the result."""
         version = version or self.version(name)
         if not version.folders:
-            return self.spark.createDataFrame([], version.schema)
-        reader = self.spark.read.schema(version.schema)
-        if version.partition_by:
-            reader = reader.option("basePath", self._folder(name))
-        rows = reader.parquet(*self._paths(name, version).values())
-        return rows.select(*version.schema.names) if version.partition_by else rows
+            return no_rows(self.spark, version.schema.toDDL())
+        reader = self.spark.read.schema(version.schema).option("basePath", self._folder(name))
+        return reader.parquet(*self._paths(name, version).values()).select(*map(column, version.schema.names))
+
+    def read_delivery(self, name: str, delivery: str) -> DataFrame:
+        """Return the rows that one delivery appended, without listing the files of any other."""
+        version = self.version(name)
+        path = self._paths(name, version)[f"delivery={delivery}"]
+        return self.spark.read.schema(version.schema).parquet(path).drop("delivery")
 
     def preview(self, name: str, n_rows: int = PREVIEW_ROWS) -> list[Row]:
         """Return a few rows to look at."""
@@ -124,9 +132,17 @@ class Warehouse:
         delivery: str | None = None,
         allow_schema_change: bool = False,
     ) -> DataFrame:
-        """Replace the whole table, creating it and its schema if need be, and return the saved rows."""
-        self._write(name, rows, partition_by, delivery, keep_rest=False, allow_schema_change=allow_schema_change)
-        return self.read(name)
+        """Replace the whole table, creating it and its schema if need be, and return the saved rows.
+
+        With a ``delivery`` the table keeps its earlier labels and adds this one; without, it forgets them.
+        """
+        before = self._current(name)
+        if not allow_schema_change:
+            self._refuse_schema_change(name, before, rows.schema, partition_by)
+        folders = self._write_files(name, before, rows, partition_by)
+        version = self._commit(name, before, rows.schema, partition_by, folders, delivery)
+        self._register(name, version, redefine=allow_schema_change)
+        return self.read(name, version)
 
     def replace_partitions(
         self, name: str, rows: DataFrame, partition_by: Sequence[str], *, emptied: Sequence[str] = ()
@@ -135,67 +151,75 @@ class Warehouse:
 
         ``emptied`` names partitions, such as ``method=lof``, to replace even if no row falls in them.
         """
-        self._write(name, rows, partition_by, None, keep_rest=True, emptied=emptied)
+        self._replace_partitions(name, self._current(name), rows, partition_by, emptied=emptied)
 
     def append(self, name: str, rows: DataFrame, delivery: str) -> None:
         """Add ``rows`` as the partition ``delivery``, unless that delivery was added before."""
-        if delivery not in self.deliveries(name):
-            self._write(name, rows.withColumn("delivery", F.lit(delivery)), ["delivery"], delivery, keep_rest=True)
+        if not DELIVERY_PATTERN.fullmatch(delivery):
+            raise ValueError(f"The label {delivery!r} may hold only letters, digits, dots, dashes and underscores.")
+        before = self._current(name)
+        if before and delivery in before.deliveries:
+            return
+        schema, partition = StructType([*rows.schema, StructField("delivery", StringType())]), f"delivery={delivery}"
+        self._refuse_schema_change(name, before, schema, ["delivery"])
+        folders = {**(before.folders if before else {}), partition: f"{_new_folder(before)}/{partition}"}
+        rows.write.parquet(f"{self._folder(name)}/{folders[partition]}")
+        version = self._commit(name, before, schema, ["delivery"], folders, delivery)
+        if before and catalog.table_location(self.spark, name) == self._folder(name):
+            catalog.register_added_partitions(self.spark, name, self._paths(name, version))
+        else:
+            self._register(name, version)
 
     def merge(
-        self,
-        name: str,
-        changes: DataFrame,
-        partition_by: str,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        delivery: str,
+        self, name: str, changes: DataFrame, key: Sequence[str], partition_by: str, fold: Fold, delivery: str
     ) -> None:
-        """Upsert ``changes``, unless that delivery was merged before.
-
-        Only the partitions that the changes fall in are read and rewritten. ``combine(saved, changes)``
-        returns the new content of those partitions. The first delivery is saved as it is.
-        """
-        version = self._current(name)
-        if version is not None:
-            if delivery in version.deliveries:
-                return
-            part = F.col(partition_by)
-            changes, found = checkpoint_measured(changes, parts=F.collect_set(part), nulls=F.count_if(part.isNull()))
-            touched = part.isin(list(found["parts"]))
-            saved = self.read(name).where(touched | part.isNull() if found["nulls"] else touched)
-            changes = combine(saved, changes)
-        self._write(name, changes, [partition_by], delivery, keep_rest=True, based_on=version)
-
-    def _write(
+        """Upsert ``changes``, unless that delivery was merged before; see ``upserted_partitions``."""
+        before = self._current(name)
+        if before is None:
+            self._replace_partitions(name, before, fold(changes), [partition_by], delivery)
+        elif delivery not in before.deliveries:
+            rows = upserted_partitions(self.read(name, before), changes, key, partition_by, fold)
+            self._replace_partitions(name, before, rows, [partition_by], delivery)
+
+    def _replace_partitions(
         self,
         name: str,
+        before: TableVersion | None,
         rows: DataFrame,
         partition_by: Sequence[str],
-        delivery: str | None,
-        *,
-        keep_rest: bool,
+        delivery: str | None = None,
         emptied: Sequence[str] = (),
-        allow_schema_change: bool = False,
-        based_on: TableVersion | None = None,
     ) -> None:
-        before = based_on or self._current(name)
-        if not allow_schema_change:
-            self._refuse_schema_change(name, before, rows.schema, partition_by)
-        number = before.number + 1 if before else 1
-        written = f"table_version={number:010d}-{uuid.uuid4().hex[:8]}"
-        path = f"{self._folder(name)}/{written}"
+        self._refuse_schema_change(name, before, rows.schema, partition_by)
+        kept = {part: folder for part, folder in before.folders.items() if part not in emptied} if before else {}
+        folders = kept | self._write_files(name, before, rows, partition_by)
+        self._register(name, self._commit(name, before, rows.schema, partition_by, folders, delivery))
+
+    def _write_files(
+        self, name: str, before: TableVersion | None, rows: DataFrame, partition_by: Sequence[str]
+    ) -> dict[str, str]:
+        """Write ``rows`` where no reader looks yet, and return the folder of each partition."""
+        folder = _new_folder(before)
+        path = f"{self._folder(name)}/{folder}"
         rows.write.partitionBy(*partition_by).parquet(path)
+        leaves = [leaf.removeprefix(path) for leaf in self.files.glob(path + "/*=*" * len(partition_by))]
+        return {leaf.lstrip("/"): folder + leaf for leaf in leaves}
 
-        folders = {}
-        if before and keep_rest:
-            folders = {part: folder for part, folder in before.folders.items() if part not in emptied}
-        for leaf in self.files.glob(path + "/*=*" * len(partition_by)):
-            below = leaf.removeprefix(path)
-            folders[below.lstrip("/")] = written + below
-        deliveries = [*(before.deliveries if before and (keep_rest or delivery) else []), *filter(None, [delivery])]
-        version = TableVersion(number, rows.schema.toNullable().jsonValue(), list(partition_by), folders, deliveries)
+    def _commit(
+        self,
+        name: str,
+        before: TableVersion | None,
+        schema: StructType,
+        partition_by: Sequence[str],
+        folders: dict[str, str],
+        delivery: str | None,
+    ) -> TableVersion:
+        """Make ``folders`` the table's next version. This fails if someone else has committed since ``before``."""
+        deliveries = [*(before.deliveries if before else []), delivery] if delivery else []
+        columns = schema.toNullable().jsonValue()
+        version = TableVersion(_next_number(before), columns, list(partition_by), folders, deliveries)
         CommitLog(self.files, self._folder(name)).commit(asdict(version))
-        self._register(name, version, redefine=allow_schema_change)
+        return version
 
     def _refuse_schema_change(
         self, name: str, before: TableVersion | None, schema: StructType, partition_by: Sequence[str]
@@ -209,7 +233,7 @@ class Warehouse:
         if old != new:
             raise SchemaChangeError(f"Writing {name} would add {sorted(new - old)} and lose {sorted(old - new)}.")
 
-    def _register(self, name: str, version: TableVersion, redefine: bool) -> None:
+    def _register(self, name: str, version: TableVersion, redefine: bool = False) -> None:
         name, paths = catalog.checked_name(name), self._paths(name, version)
         if version.partition_by:
             catalog.register_partitioned_table(
@@ -227,3 +251,12 @@ class Warehouse:
     def _current(self, name: str) -> TableVersion | None:
         record = CommitLog(self.files, self._folder(name)).latest()
         return TableVersion(**record) if record else None
+
+
+def _next_number(before: TableVersion | None) -> int:
+    return before.number + 1 if before else 1
+
+
+def _new_folder(before: TableVersion | None) -> str:
+    """Name a folder for the next version. A stopped attempt keeps its own, so nothing has to be cleared."""
+    return f"table_version={_next_number(before):010d}-{uuid.uuid4().hex[:8]}"

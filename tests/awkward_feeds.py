@@ -7,12 +7,13 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from quotewatch.sources.feeds import DETECTOR_REQUESTS, DOWNLOADS, GAS, GOLD, LISTINGS, VOLATILITY
+from quotewatch.sources.feeds import DETECTOR_REQUESTS, DOWNLOADS, GAS, GOLD, LISTINGS, VOLATILITY, Feed
 
 ODD_DATES = [
     *[None, "", " \t", "n/a", "03/14/2021", "2021-02-30", "2021-13", "20210314", "0000-01-01", "+2021-03-14"],
     *["2021-03-14x", "2021-03 10:00", "2021-003-14", "٢٠٢١", "\x012021-03-14", "\xa02021-03-14"],
-    *["2021", "2021-3", "2021-3-15", "\t2023-09-14\r\n", "2023-09-15T23:59:59Z", "2024-12-30 any\nthing", "1582-10-10"],
+    *["2021", "2021-3", "2021-3-15", "\t2023-09-14\r\n", "2023-09-15T23:59:59Z"],
+    *["2024-12-30 any\nthing", "1582-10-10"],
 ]
 ODD_NUMBERS = [
     *[None, "", "  ", "-", ".", "n/a", "$3.21", "3,21", "3.21*", "1.5d", "2f", "0x1p3", "1e", "1_0", "-NaN", "3 4"],
@@ -23,7 +24,8 @@ ODD_CAPS = ["10000000000", "9999999999.99", "2e9", "1999999999.99", "-1e9", *ODD
 SYMBOLS = [None, "", "  ", "hot", " HOT ", "\tHOT", "straße", "STRASSE", "éa", "ÉA"]
 
 ODD_BODIES = [
-    *[None, "", "\ufeff", "\ufeff \r\n\t", "<html>\n<b>503</b>", "Date,Price", "Date,Price\r\n\r\n", "\nDate,Price\n2021,1"],
+    *[None, "", "\ufeff", "\ufeff \r\n\t", "<html>\n<b>503</b>", "Date,Price", "Date,Price\r\n\r\n"],
+    "\nDate,Price\n2021,1",
     'Date,"Price\n2021-01-04,1',
     'Date,Price\n"2021-01-04,1\n2021-01-05',
     '\ufeff"Date"," PRICE ",Symbol,VIX  Close\r\n"2021-01-04","3.5","A ""B"", C",7\r\n\r\n2021-01-05,"","",\r\n,,,\r\n',
@@ -39,7 +41,7 @@ def write_feeds(folder: Path, n_rows: int = 900) -> Path:
     """Write all feeds, with about ``n_rows`` rows in each market feed."""
     maker = _Maker(n_rows)
     feeds = {
-        GAS: maker.delivered(lambda: [maker.series(), maker.pick([None, 1, 2]), maker.day(), maker.number(4), maker.text()]),
+        GAS: maker.delivered(maker.quote) + maker.faulty_quotes(),
         GOLD: maker.delivered(lambda: [maker.series(), maker.month(), maker.number(30)]),
         VOLATILITY: maker.delivered(lambda: [maker.series(), maker.day(), *maker.bar()]),
         LISTINGS: maker.delivered(maker.listing),
@@ -58,11 +60,16 @@ def write_feeds(folder: Path, n_rows: int = 900) -> Path:
         ],
     }
     for feed, rows in feeds.items():
-        schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, feed.schema.split(",")))
-        pq.write_table(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema), folder / f"{feed.dataset}.parquet")
+        write_feed(folder, feed, rows)
     return folder
 
 
+def write_feed(folder: Path, feed: Feed, rows: list[list]) -> None:
+    schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, feed.schema.split(",")))
+    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
+    pq.write_table(table, folder / f"{feed.dataset}.parquet")
+
+
 class _Maker:
     def __init__(self, n_rows: int):
         self.n_rows, self.random = n_rows, random.Random(7)
@@ -81,7 +88,18 @@ class _Maker:
         return self.sometimes(ODD_DATES, f"{self.random.randrange(1890, 1905)}-{self.random.randrange(1, 13):02d}")
 
     def number(self, level: float) -> str:
-        return self.sometimes(ODD_NUMBERS, self.sometimes([str(level)], f"{self.random.gauss(level, level / 4):.2f}", 0.35))
+        varying = f"{self.random.gauss(level, level / 4):.2f}"
+        return self.sometimes(ODD_NUMBERS, self.sometimes([str(level)], varying, 0.35))
+
+    def quote(self) -> list:
+        return [self.series(), self.pick([None, 1, 2]), self.day(), self.number(4), self.text()]
+
+    def faulty_quotes(self) -> list[list]:
+        prices = ["3.9", *["4.10"] * 3, "n/a", *["4.1"] * 3, "41.5", "0.039", *["4.2"] * 4]
+        return [
+            [10 * self.n_rows + day, 99, None, f"2022-05-{day}", price, None, self.arrival()]
+            for day, price in enumerate(prices, start=1)
+        ]
 
     def bar(self) -> list[str]:
         return self.sometimes([["17.00"] * 4], [self.number(20) for _ in range(4)], 0.33)
@@ -106,7 +124,8 @@ class _Maker:
         return self.random.sample(rows, len(rows))
 
     def download(self, file_id: int) -> list:
-        names = ["Date", "Price", "VIX Close", "Symbol", *self.sometimes([["IPO Year"], []], ["Market Capitalization"], 0.3)]
+        optional = self.sometimes([["IPO Year"], []], ["Market Capitalization"], 0.3)
+        names = ["Date", "Price", "VIX Close", "Symbol", *optional]
         self.random.shuffle(names)
         lines = [",".join(names)]
         for _ in range(self.random.randrange(8)):

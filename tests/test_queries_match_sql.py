@@ -27,6 +27,9 @@ STATEMENTS = {
     feeds.price_raw_clean: feeds_sql.CLEAN_GAS_ROWS,
     feeds.volatility_daily_clean: feeds_sql.CLEAN_BARS,
     feeds.cast_failure_report: feeds_sql.CAST_FAILURES,
+    feeds.stuck_price_runs: feeds_sql.STUCK_RUNS,
+    feeds.slipped_decimal_quotes: feeds_sql.SLIPPED_DECIMALS,
+    feeds.bar_consistency_report: feeds_sql.IMPOSSIBLE_BARS,
     feeds.volatility_weekly: feeds_sql.VOLATILITY_WEEKS,
     feeds.volatility_month_coverage: feeds_sql.MONTH_COVERAGE,
     feeds.price_multi_grain: feeds_sql.PRICES_BY_GRAIN,
@@ -53,9 +56,11 @@ STATEMENTS = {
     detectors.lof_score_new_rows: detectors_sql.LATER_LISTING_SCORES,
     detectors.lof_per_series: detectors_sql.QUOTE_FACTORS_PER_HUB,
     detectors.lof_parameter_sweep: detectors_sql.FLAGGED_BY_PARAMETERS,
+    detectors.anomaly_explanations: detectors_sql.FEATURES_APART_FROM_PEERS,
     anomalies.anomaly_join_back: anomalies_sql.QUOTES_WITH_MONTH_SCORES,
     anomalies.cross_feed_anomaly_calendar: anomalies_sql.ANOMALY_CALENDAR,
     anomalies.anomaly_table_merge: anomalies_sql.MERGED_GOLD_ALERTS,
+    anomalies.anomaly_episodes: anomalies_sql.GOLD_EPISODES,
     deliveries.gas_corrections_upsert: deliveries_sql.CURRENT_GAS_QUOTES,
     deliveries.gas_monthly_incremental_refresh: deliveries_sql.REFRESHED_GAS_MONTHS,
     deliveries.stream_gas_monthly_refresh: deliveries_sql.COUNTED_GAS_MONTHS,
