@@ -82,7 +82,11 @@ def _result_type(schema: str) -> tuple[StructType, Callable[[pa.Table | None], p
     """Return Spark's form of ``schema``, and a function that casts a result to it; None stands for no rows."""
     spark_schema = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
-    return spark_schema, lambda result: arrow_schema.empty_table() if result is None else result.cast(arrow_schema)
+
+    def conform(result: pa.Table | None) -> pa.Table:
+        return arrow_schema.empty_table() if result is None else result.select(arrow_schema.names).cast(arrow_schema)
+
+    return spark_schema, conform
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.Table]:

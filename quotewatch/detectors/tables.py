@@ -44,7 +44,8 @@ def detect_table(
         by: Fit one model per value of these columns.
         null_policy: ``drop`` rows with a missing feature, or fill in the feature's ``mean`` or ``zero``.
         scale: Use z-scores, added as ``z_<feature>``, so that no unit dominates the distances.
-        sample_size: Fit on this many rows, marked ``in_sample``, instead of all. All are scored either way.
+        sample_size: Fit on this many rows, marked ``in_sample``, instead of all. All are scored either way,
+            but a series with under two sampled rows gets null results.
         settings: The methods and their parameters; by default an isolation forest.
     """
     features = list(features or numeric_features(table, exclude=by))
@@ -66,4 +67,6 @@ def detect_table(
     sample = checkpoint(sample_rows(needed, key, sample_size, settings.seed))
     drawn = sized(sample.select(whole_key.alias("drawn")), sample_size)
     rows = rows.join(drawn, whole_key == F.col("drawn"), "left").withColumn("in_sample", F.isnotnull("drawn"))
-    return fit(sample, key, features, by, settings).score(rows.drop("drawn"))
+    detector = fit(sample, key, features, by, settings)
+    scored = detector.score(rows.drop("drawn"))
+    return scored if by or detector.models else scored.limit(0)

@@ -5,3 +5,20 @@ them in the session catalog. Scheduled work calls the jobs in ``plans`` and ``st
 warehouse instead. Beside each module, ``<module>_sql.py`` states the same results in DuckDB's SQL
 wherever SQL can, and the tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from quotewatch.queries import anomalies, deliveries, detectors, downloads, features, feeds
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Return the public functions of this package's query modules, by name."""
+    return {
+        name: member
+        for module in (feeds, downloads, features, detectors, anomalies, deliveries)
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

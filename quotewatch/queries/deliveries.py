@@ -61,7 +61,7 @@ def stream_gas_monthly_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_download_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the downloads, and return the rows that each series is left with: those of its newest good file."""
-    rows = _after_backfill(spark, data_dir, tables.DOWNLOAD_SERIES, deliveries.CURRENT_SERIES_TABLE)
+    rows = _after_backfill(spark, data_dir, tables.download_series_stream(), deliveries.CURRENT_SERIES_TABLE)
     return rows.select("feed", "series_id", "line_no", "file_id", "quote_date", "value")
 
 

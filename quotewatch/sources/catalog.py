@@ -41,9 +41,9 @@ def open_table(spark: SparkSession, name: str) -> DataFrame:
 
 def table_location(spark: SparkSession, name: str) -> str | None:
     """Return the storage folder of any table of the session catalog, or None if there is no such table."""
-    if not spark.catalog.tableExists(name):
-        return None
-    return {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}.get("Location")
+    with _CHANGING_CATALOG:
+        described = spark.sql(f"DESCRIBE EXTENDED {name}").collect() if spark.catalog.tableExists(name) else []
+    return {row.col_name: row.data_type for row in described}.get("Location")
 
 
 def registered_schema(spark: SparkSession, name: str) -> StructType | None:

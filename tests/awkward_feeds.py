@@ -1,5 +1,6 @@
 """Small feeds made up for the tests, with deliberately corrupted text, copies, ties and lopsided keys."""
 
+import math
 import random
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -17,7 +18,8 @@ ODD_DATES = [
 ]
 ODD_NUMBERS = [
     *[None, "", "  ", "-", ".", "n/a", "$3.21", "3,21", "3.21*", "1.5d", "2f", "0x1p3", "1e", "1_0", "-NaN", "3 4"],
-    *["NaN", "nan", "Inf", "-INFINITY", "+inf", "4.", ".5", "+3.5", "-0.0", "0", "3.2E+0", "\x0b3.25\n", "-2e-3", "650"],
+    *["NaN", "nan", "Inf", "-INFINITY", "+inf", "4.", ".5", "+3.5", "-0.0", "0", "3.2E+0", "\x0b3.25\n"],
+    *["-2e-3", "650"],
 ]
 ODD_YEARS = [None, "", "TBD", "'19", "2e3", "99999999999", "2019.9", " 2021 ", "+2026", "2027", "2020", "-5"]
 ODD_CAPS = ["10000000000", "9999999999.99", "2e9", "1999999999.99", "-1e9", *ODD_NUMBERS]
@@ -61,9 +63,42 @@ def write_feeds(folder: Path, n_rows: int = 900) -> Path:
     }
     for feed, rows in feeds.items():
         write_feed(folder, feed, rows)
+    _write_other_tables(folder, n_rows)
     return folder
 
 
+def write_minimal_feeds(folder: Path, n_copies: int) -> Path:
+    """Write feeds that hold nothing but so many copies of one good record, too little for any model."""
+    landed_at = datetime(2025, 12, 24)
+    records = {
+        GAS: [1, 1, 1, "2025-03-14", "3.5", None, landed_at],
+        GOLD: [1, 1, "1899-03", "20.67", landed_at],
+        VOLATILITY: [1, 1, "2025-03-14", "17", "19", "16", "18", landed_at],
+        LISTINGS: [1, "A", "A Inc.", None, "3e9", "2024", None, landed_at],
+    }
+    for feed, record in records.items():
+        write_feed(folder, feed, [record] * n_copies)
+    write_feed(folder, DOWNLOADS, [[1, "gas", 1, landed_at, 200, "Date,Price\n2025-03-14,3.5"]][:n_copies])
+    write_feed(folder, DETECTOR_REQUESTS, [[1, "etl.vix_monthly_agg", "lof"]][:n_copies])
+    _write_other_tables(folder, min(n_copies, 1))
+    return folder
+
+
+def _write_other_tables(folder: Path, n_rows: int) -> None:
+    """Write a table without a key and one of wide vectors, both with copies and unusable rows."""
+    maker, unusable = _Maker(n_rows), [None, math.nan, math.inf]
+    lines = {
+        "l_orderkey": pa.array([maker.random.randrange(9) for _ in range(n_rows)], pa.int64()),
+        "l_quantity": pa.array([maker.sometimes(unusable, maker.series()) for _ in range(n_rows)], pa.float64()),
+        "l_returnflag": pa.array(["N"] * n_rows, pa.string()),
+    }
+    pq.write_table(pa.table(lines), folder / "lineitem.parquet")
+    odd_vectors = [None, [], [1.0] * 63, [1.0] * 65, *[[1.0] * 63 + [value] for value in unusable], *[[0.5] * 64] * 7]
+    vectors = [maker.sometimes(odd_vectors, [maker.random.random() for _ in range(64)]) for _ in range(n_rows)]
+    embeddings = {"vec_id": pa.array(range(n_rows), pa.int64()), "embedding": pa.array(vectors, pa.list_(pa.float32()))}
+    pq.write_table(pa.table(embeddings), folder / "embeddings.parquet")
+
+
 def write_feed(folder: Path, feed: Feed, rows: list[list]) -> None:
     schema = pa.schema((name, ARROW_TYPES[kind]) for name, kind in map(str.split, feed.schema.split(",")))
     table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)

@@ -1,12 +1,23 @@
 import os
+from concurrent.futures import ThreadPoolExecutor
+from functools import cache, partial
 from pathlib import Path
 
 import pytest
 
+from quotewatch.detectors import groups, model_table
+from quotewatch.detectors.neighbours import cells, search
+from quotewatch.operators import quantiles, skew
 from quotewatch.session import build_session
 from quotewatch.sources.warehouse import Warehouse
-from tests.awkward_feeds import write_feeds
-from tests.support import Dataset
+from tests.awkward_feeds import write_feeds, write_minimal_feeds
+from tests.support import DATASETS, Dataset
+
+WRITERS = {
+    "awkward": write_feeds,
+    "empty": partial(write_minimal_feeds, n_copies=0),
+    "single": partial(write_minimal_feeds, n_copies=3),
+}
 
 
 @pytest.fixture(scope="session")
@@ -17,6 +28,7 @@ def spark(tmp_path_factory):
         # Thousands of tiny jobs never repay the optimising compiler.
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.python.unix.domain.socket.enabled": "true",
+        "spark.sql.maxMetadataStringLength": "1000",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         # Far from UTC, to show that no result depends on the session's time zone.
@@ -29,24 +41,69 @@ def spark(tmp_path_factory):
 
 @pytest.fixture
 def warehouse(spark, tmp_path):
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    yield Warehouse(spark, str(tmp_path / "warehouse"))
+    for schema in ("test", "etl", "ml", "live", "quarantine"):
+        spark.sql(f"DROP SCHEMA IF EXISTS {schema} CASCADE")
 
 
 @pytest.fixture(scope="session")
-def small():
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def datasets(tmp_path_factory):
+    @cache
+    def named(name: str) -> Dataset:
+        if name in WRITERS:
+            return Dataset(WRITERS[name](tmp_path_factory.mktemp(name)))
+        return Dataset(Path(os.environ["TEST_DATA_DIR"]) / name)
 
+    return named
 
-@pytest.fixture(scope="session")
-def medium():
-    return Dataset(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+@pytest.fixture(params=DATASETS)
+def dataset(request, datasets):
+    return datasets(request.param)
 
 
 @pytest.fixture(scope="session")
-def awkward(tmp_path_factory):
-    return Dataset(write_feeds(tmp_path_factory.mktemp("awkward")))
+def awkward(datasets):
+    return datasets("awkward")
+
+
+@pytest.fixture(scope="module")
+def finished_queries(request, spark, datasets):
+    """Run the queries of the module's selected tests a few at a time, since each mostly waits for tiny jobs."""
+    tests = [test for test in request.session.items if test.module is request.module and "result" in test.fixturenames]
+    runs = dict.fromkeys((test.callspec.params["query"], datasets(test.callspec.params["dataset"])) for test in tests)
+    with ThreadPoolExecutor(4) as pool:
+        return {run: pool.submit(lambda query, data: query(spark, data.folder).toArrow(), *run) for run in runs}
+
+
+@pytest.fixture
+def result(finished_queries, query, dataset):
+    return finished_queries[query, dataset].result()
 
 
-@pytest.fixture(params=["small", "awkward"])
-def dataset(request):
-    return request.getfixturevalue(request.param)
+@pytest.fixture
+def many_partitions(spark):
+    """Keep small shuffles spread over all their partitions, as large ones are."""
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    yield
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def small_cells(monkeypatch):
+    """Make a few thousand rows need several levels of cells and several passes, as billions of rows do."""
+    sizes = {"SMALL_CELL_ROWS": 50, "LARGE_CELL_ROWS": 100, "CROWDED_CELL_ROWS": 250, "CUTS_PER_CELL": 6}
+    for name, value in sizes.items():
+        monkeypatch.setattr(cells, name, value)
+    monkeypatch.setattr(search, "CHEAP_VISITS", 0)
+
+
+@pytest.fixture
+def nothing_fits(monkeypatch, small_cells):
+    """Take every path that is meant for data too large to broadcast or to gather."""
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 200)
+    monkeypatch.setattr(model_table, "BROADCAST_MODELS", 0)
+    monkeypatch.setattr(groups, "SLICE_ROWS", 200)
+    monkeypatch.setattr(search, "SLICE_ROWS", 200)
+    monkeypatch.setattr(quantiles, "SORTED_VALUES", 100)

@@ -1,12 +1,20 @@
 """Comparing results, and reading a data folder with DuckDB."""
 
 import math
-from collections.abc import Iterable
+import os
+from collections.abc import Callable, Iterable
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pytest
+from pyspark.sql import DataFrame, SparkSession
+
+# The data on which queries are checked: folders in TEST_DATA_DIR, or feeds that the tests write themselves.
+DATASETS = os.environ.get("TEST_DATASETS", "sf0.001,awkward").split(",")
+MINIMAL_DATASETS = ["empty", "single"]
 
 
 class Dataset:
@@ -21,17 +29,40 @@ class Dataset:
     def sql(self, statement: str):
         return self._connection.sql(statement)
 
-    def frame(self, statement: str, order: str) -> pd.DataFrame:
-        rows = self.sql(f"SELECT * FROM ({statement}) ORDER BY {order}")
-        return pd.DataFrame(rows.fetchall(), columns=rows.columns)
+    def frame(self, statement: str, *key: str) -> pd.DataFrame:
+        return ordered(self.sql(statement).to_arrow_table(), *key)
+
+
+def of_queries(*queries: Callable):
+    """Run a test once per query, whose rows it then gets from the fixture ``result``."""
+    return pytest.mark.parametrize("query", queries, ids=lambda query: query.__name__)
+
+
+def points_table(spark: SparkSession, points: np.ndarray, **columns) -> DataFrame:
+    """Return the points as the columns ``x0``, ``x1`` and so on, numbered in ``id`` and in no useful order."""
+    features = {f"x{place}": values for place, values in enumerate(points.T)}
+    table = pa.table({"id": np.arange(len(points)), **features, **columns})
+    return spark.createDataFrame(table.take(np.random.default_rng(1).permutation(len(points))))
+
 
+def rows_of(rows: DataFrame | pa.Table) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _as_arrow(rows).columns)))
 
-def rows_of(frame: DataFrame) -> list[tuple]:
-    return list(zip(*(column.to_pylist() for column in frame.toArrow().columns)))
 
+def ordered(rows: DataFrame | pa.Table, *key: str) -> pd.DataFrame:
+    return _as_arrow(rows).sort_by([(name, "ascending") for name in key], null_placement="at_start").to_pandas()
 
-def ordered(frame: DataFrame, *key: str) -> pd.DataFrame:
-    return frame.toArrow().to_pandas().sort_values(list(key), na_position="first", ignore_index=True)
+
+def aligned(result, expected: pd.DataFrame, *key: str) -> pd.DataFrame:
+    """Return the result in key order, having checked it against every column that ``expected`` has too."""
+    scored = ordered(result, *key)
+    shared = [name for name in scored if name in expected]
+    pd.testing.assert_frame_equal(scored[shared], expected[shared].reset_index(drop=True), rtol=1e-9, atol=1e-11)
+    return scored
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None:
@@ -42,6 +73,10 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple]) -> None
         assert len(got) == len(wanted) and all(map(_same_value, got, wanted)), f"{got} != {wanted}"
 
 
+def _as_arrow(rows: DataFrame | pa.Table) -> pa.Table:
+    return rows if isinstance(rows, pa.Table) else rows.toArrow()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [(math.isnan(value), 0 if math.isnan(value) else value) for value in row if isinstance(value, float)]

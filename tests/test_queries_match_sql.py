@@ -17,7 +17,7 @@ from quotewatch.queries import (
     feeds_sql,
     inputs_sql,
 )
-from tests.support import assert_same_rows, rows_of
+from tests.support import DATASETS, MINIMAL_DATASETS, assert_same_rows, of_queries, rows_of
 
 STATEMENTS = {
     feeds.gas_price_etl: inputs_sql.GAS_MONTHS,
@@ -71,9 +71,9 @@ STATEMENTS = {
 }
 
 
-@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, dataset, query):
-    result = query(spark, dataset.folder)
-    expected = dataset.sql(STATEMENTS[query])
-    assert result.columns == expected.columns
-    assert_same_rows(rows_of(result), expected.fetchall())
+@pytest.mark.parametrize("dataset", [*DATASETS, *MINIMAL_DATASETS], indirect=True)
+@of_queries(*STATEMENTS)
+def test_query_matches_sql(dataset, query, result):
+    expected = dataset.sql(STATEMENTS[query]).to_arrow_table()
+    assert [(field.name, field.type) for field in result.schema] == [(f.name, f.type) for f in expected.schema]
+    assert_same_rows(rows_of(result), rows_of(expected))
