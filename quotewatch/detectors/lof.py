@@ -20,7 +20,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from quotewatch.detectors.arrays import feature_matrix
 from quotewatch.detectors.base import Model
@@ -31,7 +30,7 @@ from quotewatch.detectors.neighbours.within_cell import nearest
 from quotewatch.detectors.points import Points
 from quotewatch.detectors.settings import Settings
 from quotewatch.operators.skew import sized
-from quotewatch.session import checkpoint, task_count
+from quotewatch.session import checkpoint, checkpoint_measured, task_count
 
 # Added to the mean reach, so that a heap of equal rows has a finite density.
 SMALLEST_REACH = 1e-10
@@ -70,7 +69,8 @@ class ListBlocks:
     def __init__(self, lists: DataFrame, n_lists: int, n_fitted: int):
         self._lists, self._n_fitted = lists, n_fitted
         self._tasks = task_count(lists.sparkSession, n_lists)
-        self._named = checkpoint(lists.select("block", F.explode("neighbours").alias("row_id")).distinct())
+        self._named, size = checkpoint_measured(lists.selectExpr("block", "explode(neighbours) as row_id").distinct())
+        self._n_named = size["rows"]
 
     def densities(self) -> DataFrame:
         """Return the ``radius`` and ``density`` of every row, these being the lists of the fitted rows."""
@@ -100,7 +100,10 @@ class ListBlocks:
             return pa.table([lists.row_ids, *compute(lists, theirs)], ["row_id", *results])
 
         looked_up = values.drop("row_id").columns
-        known = self._named.join(sized(values, self._n_fitted), "row_id")
+        if self._n_named < self._n_fitted:
+            known = values.join(sized(self._named, self._n_named), "row_id")
+        else:
+            known = self._named.join(sized(values, self._n_fitted), "row_id")
         schema = ", ".join(["row_id bigint", *[f"{name} double" for name in results]])
         return cogroup(self._lists, known, ["block"], on_block, schema, self._tasks)
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -37,11 +38,11 @@ class ModelTable:
         self._n_models, self._broadcast = measured["rows"], None
         if self._n_models <= BROADCAST_MODELS and 8 * sum(self.lengths.values()) <= BROADCAST_MODEL_BYTES:
             models = self.frame.toArrow()
-            by_key = {models[key][row].as_py(): row_fields(models, row) for row in range(models.num_rows)}
-            self._broadcast = frame.sparkSession.sparkContext.broadcast(by_key)
+            unpacked = [row_fields(models, row) for row in range(models.num_rows)]
+            self._broadcast = frame.sparkSession.sparkContext.broadcast((models[key].combine_chunks(), unpacked))
 
     def apply(self, rows: DataFrame, function: ModelFunction, schema: str, chunk_bytes: int = 0) -> DataFrame:
-        """Call ``function(model, some_rows)`` on non-empty batches of one key; a key without a model gets None.
+        """Call ``function(model, some_rows)`` on non-empty batches that share a model; None if they have none.
 
         Args:
             rows: Rows with the key column and a ``row_id``.
@@ -52,11 +53,13 @@ class ModelTable:
         key, broadcast = self.key, self._broadcast
 
         def on_partition(chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+            keys, models = broadcast.value
             for chunk in chunks:
-                keys = chunk[key].to_numpy()
-                for positions in positions_by_label(keys):
-                    some_rows = chunk if len(positions) == len(keys) else chunk.take(positions)
-                    yield function(broadcast.value.get(keys[positions[0]]), some_rows)
+                places = pc.index_in(chunk[key], keys).fill_null(-1).to_numpy()
+                for positions in positions_by_label(places):
+                    place = places[positions[0]]
+                    some_rows = chunk if len(positions) == len(places) else chunk.take(positions)
+                    yield function(models[place] if place >= 0 else None, some_rows)
 
         def on_slice(some_rows: pa.Table, model: pa.Table) -> pa.Table:
             return function(row_fields(model, 0) if model.num_rows else None, some_rows)

@@ -10,7 +10,7 @@ per ``row_id`` the ``neighbours`` and their ``distances``, nearest first, and th
 bounded in size, that it was searched with.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 from typing import Self
@@ -36,7 +36,10 @@ HORIZON_GROWTH = 4
 MAX_PASSES = 6
 
 # So many visits cost less than a further pass that could save some of them.
-CHEAP_VISITS = 2_000_000
+CHEAP_VISITS = 1_000_000
+
+# If queries are rarer than this, the members of cells that none of them asks are left out of the shuffle.
+MEMBERS_PER_RARE_QUERY = 200
 
 PROBE_ROWS = 500
 
@@ -72,10 +75,16 @@ class Search:
 
     def for_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
         """Return the lists of at most ``n_rows`` rows with a ``row_id``, ``features`` and a fitted ``series``."""
-        cells, search = self.cells, partial(_search_home, k=self.k)
-        placed = checkpoint(cells.place(rows)) if n_rows > SLICE_ROWS else cells.place(rows)
-        at_home = cogroup_in_slices(placed, cells.members, "cell", search, HOME_SCHEMA, n_rows, cells.n_rows)
-        return self._completed(at_home)
+        placed = checkpoint(self.cells.place(rows)) if n_rows > SLICE_ROWS else self.cells.place(rows)
+        return self._completed(self._ask_cells(placed, n_rows, _search_home, HOME_SCHEMA))
+
+    def _ask_cells(self, queries: DataFrame, n_queries: int, answer: Callable, schema: str) -> DataFrame:
+        """Call ``answer(queries, members, k)`` for each ``cell`` of the queries."""
+        members, n_members = self.cells.members.select("cell", "row_id", "features"), self.cells.n_rows
+        if n_queries * MEMBERS_PER_RARE_QUERY < n_members:
+            asked, size = checkpoint_measured(queries.select("cell").distinct())
+            members = members.join(sized(asked, size["rows"]), "cell", "left_semi")
+        return cogroup_in_slices(queries, members, "cell", partial(answer, k=self.k), schema, n_queries, n_members)
 
     def _completed(self, at_home: DataFrame) -> DataFrame:
         """Improve the lists by visits to other cells until, for every row, all within its bound are ``covered``."""
@@ -93,33 +102,33 @@ class Search:
                 horizon = F.least(bound, F.greatest("step", bound / HORIZON_GROWTH**passes_left))
             finished.append(found.where(~_is_open(bound)))
             pending = found.where(_is_open(bound)).withColumn("horizon", horizon)
-            answers = self._visit(pending, counts["open"])
+            answers, n_visits = self._visit(pending, counts["open"])
             pending = pending.withColumns({"covered": F.col("horizon"), "step": F.col("horizon") * HORIZON_GROWTH})
-            merged = self._merged(pending.drop("horizon"), answers, counts["open"])
+            merged = self._merged(pending.drop("horizon"), answers, max(counts["open"], n_visits))
             found, counts = _checkpoint_counting_open(merged, bound)
         return reduce(DataFrame.unionByName, finished, found).select("block", "row_id", "neighbours", "distances")
 
-    def _visit(self, pending: DataFrame, n_pending: int) -> DataFrame:
-        """Return, per row and other cell between ``covered`` and ``horizon``, the members within its radius."""
+    def _visit(self, pending: DataFrame, n_pending: int) -> tuple[DataFrame, int]:
+        """Return, per row and other cell between ``covered`` and ``horizon``, the members within its radius.
+
+        Also returns about how many visits that takes. They are counted whenever they could be many.
+        """
         carried = ["block", "row_id", "features"]
         visitors = pending.select(
             "series", *carried, F.col("cell").alias("home"), radius().alias("reach"), "covered", "horizon"
         )
         visits = self.cells.within_horizon(visitors).where("cell != home and gap >= covered")
         visits = visits.selectExpr("cell", *carried, "reach", "gap / horizon as share")
-        members = self.cells.members.select("cell", "row_id", "features")
-        few_cells_visited = n_pending < self.cells.n_cells
-        if n_pending > SLICE_ROWS or few_cells_visited:
-            visits = checkpoint(visits)
-        if few_cells_visited:
-            members = members.join(sized(visits.select("cell").distinct(), self.cells.n_cells), "cell", "left_semi")
-        answer = partial(_answer_visitors, k=self.k)
-        return cogroup_in_slices(visits, members, "cell", answer, ANSWER_SCHEMA, n_pending, self.cells.n_rows)
-
-    def _merged(self, pending: DataFrame, answers: DataFrame, n_pending: int) -> DataFrame:
+        n_visits = n_pending
+        if n_pending > SLICE_ROWS or n_pending * self.cells.n_cells > CHEAP_VISITS:
+            visits, size = checkpoint_measured(visits)
+            n_visits = size["rows"]
+        return self._ask_cells(visits, n_visits, _answer_visitors, ANSWER_SCHEMA), n_visits
+
+    def _merged(self, pending: DataFrame, answers: DataFrame, n_lists: int) -> DataFrame:
         """Fold the answers into the pending rows' lists. Spark sorts each row's answers behind it."""
         both = pending.unionByName(answers.drop("share"), allowMissingColumns=True)
-        both = both.repartition(task_count(pending.sparkSession, n_pending), "block")
+        both = both.repartition(task_count(pending.sparkSession, n_lists), "block")
         in_order = both.sortWithinPartitions("row_id", F.isnull("cell"))
         return map_chunks(in_order, partial(_merge_sorted, k=self.k), columns_of(pending))
 
@@ -127,8 +136,8 @@ class Search:
         """Search some probe rows exactly; return the share of their bounds that holds ``recall`` of the neighbours."""
         is_probe = draw_fraction(draw(["row_id"])) <= PROBE_ROWS / n_rows
         probes = found.where(is_probe).withColumn("horizon", widened(radius()))
-        answers = self._visit(probes, 2 * PROBE_ROWS).select("row_id", "share", "distances")
-        lists = answers.union(probes.select("row_id", F.lit(0.0), "distances"))
+        answers, _ = self._visit(probes, 2 * PROBE_ROWS)
+        lists = answers.select("row_id", "share", "distances").union(probes.select("row_id", F.lit(0.0), "distances"))
         hits = lists.select("row_id", "share", F.explode("distances").alias("distance"))
         rank = F.row_number().over(Window.partitionBy("row_id").orderBy("distance", "share"))
         true_neighbours = hits.withColumn("rank", rank).where(F.col("rank") <= self.k)

@@ -12,6 +12,9 @@ DECIMALS = 6
 # Nearby queries are searched together, up to this many, against the same candidates.
 BLOCK_ROWS = 256
 
+# If a block's surroundings touch more boxes than this, each box is also checked against each query.
+FEW_BOXES = 8
+
 
 def widened(distance):
     """Return a bound (array or column) safely above every distance that rounds to at most ``distance``."""
@@ -37,12 +40,12 @@ def nearest(
     for block in cut_into_leaves(queries, BLOCK_ROWS)[1]:
         if limits is None:
             seeds = boxes.around(_middle(queries[block]), max(4 * k, BLOCK_ROWS))
-            bounds[block] = _rough_distances(members[seeds], queries[block], k)[2]
+            bounds[block] = _rough_distances(members[seeds], queries[block], k, np.inf)[2]
         # Isolated queries go separately, so that their many candidates are not tried on the others.
         isolated = bounds[block] > 2 * _middle(bounds[block])
         for part in filter(len, (block[~isolated], block[isolated])):
             if len(candidates := boxes.within(queries[part], bounds[part])):
-                found, distances[part] = _ranked(members[candidates], queries[part], k)
+                found, distances[part] = _ranked(members[candidates], queries[part], k, bounds[part])
                 positions[part] = candidates[found]
     return positions[copy_of], distances[copy_of]
 
@@ -66,7 +69,12 @@ class _Boxes:
     def within(self, queries: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Return ascending positions that include every point within some query's bound."""
         low, high = (queries - bounds[:, None]).min(axis=0), (queries + bounds[:, None]).max(axis=0)
-        near = self._members_of(np.flatnonzero(((self.lows <= high) & (self.highs >= low)).all(axis=1)))
+        boxes = np.flatnonzero(((self.lows <= high) & (self.highs >= low)).all(axis=1))
+        if len(boxes) > FEW_BOXES:
+            sides = zip(queries.T, self.lows[boxes].T, self.highs[boxes].T)
+            gaps = sum((values - np.clip(values, lows[:, None], highs[:, None])) ** 2 for values, lows, highs in sides)
+            boxes = boxes[(gaps <= bounds**2).any(axis=1)]
+        near = self._members_of(boxes)
         values = self.points.take(near, axis=0)
         return np.sort(near[((values <= high) & (values >= low)).all(axis=1)])
 
@@ -91,7 +99,9 @@ def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
     return order[place_in_run(labels[order]) < k]
 
 
-def _rough_distances(candidates: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _rough_distances(
+    candidates: np.ndarray, queries: np.ndarray, k: int, known_bounds: np.ndarray | float
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return rough squared distances, the largest that can belong to one of the ``k`` nearest, and a true bound.
 
     One matrix product gives the distances. The k-th smallest of the minima of some groups of candidates
@@ -105,19 +115,19 @@ def _rough_distances(candidates: np.ndarray, queries: np.ndarray, k: int) -> tup
     groups = len(candidates) // max(1, len(candidates) // (3 * k))
     minima = squared[:, : len(candidates) // groups * groups].reshape(len(queries), -1, groups).min(axis=1)
     last = min(k, groups) - 1
-    kth = np.abs(np.partition(minima, last, axis=1)[:, last])
+    kth = np.minimum(np.abs(np.partition(minima, last, axis=1)[:, last]), known_bounds**2)
     noise = 1e-14 * (queries.shape[1] + 4) * (own + kth)
     bounds = widened(np.sqrt(kth + noise))
     return squared, bounds**2 + noise, bounds
 
 
-def _ranked(candidates: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
+def _ranked(candidates: np.ndarray, queries: np.ndarray, k: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shortlist by rough distances, then order the shortlist by exact ones and by position."""
-    rough, largest, _ = _rough_distances(candidates, queries, k)
+    rough, largest, _ = _rough_distances(candidates, queries, k, bounds)
     query, candidate = np.divmod(np.flatnonzero(rough <= largest[:, None]), len(candidates))
-    squared = sum((ours[query] - theirs[candidate]) ** 2 for ours, theirs in zip(queries.T, candidates.T))
+    squared = sum((ours.take(query) - theirs.take(candidate)) ** 2 for ours, theirs in zip(queries.T, candidates.T))
     place = place_in_run(query)
-    shape = (len(queries), max(k, place.max() + 1))
+    shape = (len(queries), max(k, place.max(initial=0) + 1))
     positions, distances = np.zeros(shape, np.int64), np.full(shape, np.inf)
     positions[query, place], distances[query, place] = candidate, np.round(np.sqrt(squared), DECIMALS)
     best = np.arange(len(queries))[:, None], np.argsort(distances, axis=1, kind="stable")[:, :k]

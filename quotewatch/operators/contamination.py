@@ -28,10 +28,9 @@ def approximate_cutoffs(rows: DataFrame, score: str, by: str, contamination: flo
     ``n_flagged``, the number of scores above it, are exact.
     """
     rows = checkpoint(rows.select(by, score))
-    sketch = F.percentile_approx(score, 1 - contamination, SKETCH_ACCURACY)
-    cutoffs, found = checkpoint_measured(
-        rows.rollup(by).agg(sketch.alias("cutoff")), overall=F.max(F.when(F.isnull(by), F.col("cutoff")))
-    )
+    sketch = F.percentile_approx(score, 1 - contamination, SKETCH_ACCURACY).alias("cutoff")
+    cutoffs = rows.groupBy(by).agg(sketch).unionByName(rows.agg(sketch), allowMissingColumns=True)
+    cutoffs, found = checkpoint_measured(cutoffs, overall=F.max(F.when(F.isnull(by), F.col("cutoff"))))
     overall = F.lit(found["overall"]).cast("double")
     counted = (
         attach(rows, cutoffs, [by], found["rows"])

@@ -9,10 +9,12 @@ from itertools import product
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from quotewatch.functions.csv_text import column_names, split_record
+from quotewatch.functions.csv_text import column_names, split_record, unquote
 from quotewatch.functions.parsing import read_date, read_number, read_whole_number
+from quotewatch.operators.downloads import data_lines, validate_downloads
 from quotewatch.queries import inputs_sql
 from tests.support import assert_same_rows, rows_of
 
@@ -62,18 +64,32 @@ def test_shortcut_for_usual_text_agrees_with_the_full_grammar(spark, reader, in_
     assert_same_rows(applied(spark, reader, texts), expected.fetchall())
 
 
+def fields_of(line: Column) -> Column:
+    return F.transform(split_record(line), unquote)
+
+
 def test_every_short_line_splits_as_the_csv_module_does_or_is_refused(spark):
     lines = ["".join(letters) for length in range(1, 8) for letters in product('a,"', repeat=length)]
     field = '(a*|"([a,]|"")*")'
-    for line, fields in applied(spark, split_record, lines):
+    for line, fields in applied(spark, fields_of, lines):
         assert fields == (next(csv.reader([line])) if re.fullmatch(f"{field}(,{field})*", line) else None)
 
 
 def test_very_long_quoted_line_does_not_exhaust_the_stack(spark):
-    [(_, fields)] = applied(spark, split_record, ['"' + 'a"",' * 100_000 + '"' + ",b" * 100_000])
+    [(_, fields)] = applied(spark, fields_of, ['"' + 'a"",' * 100_000 + '"' + ",b" * 100_000])
     assert fields == ['a",' * 100_000, *["b"] * 100_000]
 
 
+def test_counting_lines_in_place_agrees_with_splitting_them(spark):
+    bodies = ["".join(letters) for letters in product('a,"\r\n', repeat=5)]
+    texts = [f"{header}\n{body}" for header in ("Symbol", "Symbol,Sector") for body in bodies]
+    files = spark.createDataFrame(pa.table({"file_id": range(len(texts)), "csv_text": texts}))
+    files = files.selectExpr("*", "'listings' as feed", "200 as http_status", "1 as series_id", "1 as fetched_at")
+    counted = validate_downloads(files).where("n_lines > 0").select("file_id", "n_lines", "n_malformed")
+    split = data_lines(files).groupBy("file_id").agg(F.count("*"), F.count("reason"))
+    assert_same_rows(rows_of(counted), rows_of(split))
+
+
 def test_header_names_are_normalised(spark):
     names = dict(applied(spark, column_names, ['﻿ Date ,"VIX   Close"\r\n1,2', 'Date,"Price\n']))
     assert list(names.values()) == [["date", "vix_close"], None]
