@@ -24,15 +24,12 @@ from quotewatch.detectors.settings import DEFAULT_SETTINGS, PREFIXES, Settings
 from quotewatch.detectors.svm import SvmModel
 from quotewatch.operators.features import numeric_features
 from quotewatch.operators.quantiles import order_statistic
-from quotewatch.operators.skew import attach
-from quotewatch.session import checkpoint, checkpoint_measured, run_together, spread, task_count
+from quotewatch.operators.skew import attach, attach_constants, attach_measured
+from quotewatch.session import checkpoint, checkpoint_measured, run_together, task_count
 
 # The local outlier factor comes first: it reads its rows more than once, the others map over them.
 MODELS: dict[str, type[Model]] = {"lof": LofModel, "isolation_forest": ForestModel, "ocsvm": SvmModel}
 
-# From this many rows on, scoring takes longer than dealing the rows out to idle cores.
-SPREAD_ROWS = 50_000
-
 
 @dataclass(frozen=True)
 class FittedDetector:
@@ -60,7 +57,7 @@ class FittedDetector:
         if self.by:
             rows = attach(rows.select("*", series_key(self.by)), self.cutoffs, ["series_key"], self.n_series, "left")
         else:
-            rows = attach(rows, self.cutoffs, [], self.n_series)
+            rows = attach_constants(rows, self.cutoffs)
         nothing = [F.lit(None).cast("double").alias(name) for name in _raw_columns(self.settings)]
         unmodelled = rows.where("series is null").select("source", *nothing)
         if not self.models or not n_rows:
@@ -168,7 +165,8 @@ def _score_short_series(rows: DataFrame, key: Sequence[str], n_rows: int, settin
 def _score_long_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], settings: Settings) -> DataFrame:
     points = Points.of(rows, key, by)
     _, scored, cutoffs = _fit_across_tasks(points, settings, carried=["source"])
-    return attach(scored, cutoffs, ["series"], points.n_series).select("source", *_raw_columns(settings))
+    judged = attach_measured(scored, cutoffs, ["series"]) if by else attach_constants(scored, cutoffs)
+    return judged.select("source", *_raw_columns(settings))
 
 
 def _fit_across_tasks(
@@ -180,8 +178,6 @@ def _fit_across_tasks(
     if points.n_rows:
         fits = [partial(MODELS[method].fit, points, settings) for method in methods]
         models = dict(zip(methods, run_together(scored.sparkSession, fits)))
-        if points.n_rows > SPREAD_ROWS and methods != ["lof"]:
-            scored = spread(scored, "row_id")
         for model in models.values():
             scored = model.score_fitted(scored, points.n_rows)
         scored = checkpoint(scored.drop("row_id", "features"))

@@ -5,7 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewatch.detectors.lof import CUTOFF_MARGIN, ListBlocks
+from quotewatch.detectors.densities import classic_factors
+from quotewatch.detectors.lof import CUTOFF_MARGIN
 from quotewatch.detectors.neighbours.peers import without_own_entry
 from quotewatch.detectors.neighbours.search import Search
 from quotewatch.detectors.points import Points, feature_rows
@@ -24,8 +25,7 @@ def explain_outliers(
     """
     points = Points.of(feature_rows(table, key, features, settings.seed), key)
     lists = Search.among(points, settings.neighbours + 1, settings.recall).for_fitted(points)
-    blocks = ListBlocks(lists, points.n_rows, points.n_rows)
-    factors = blocks.scores(blocks.densities(), as_new=False).select("row_id", F.col("lof_factor").alias("score"))
+    factors = classic_factors(lists, points.n_rows).withColumnRenamed("factor", "score")
     flagged = label_by_contamination(factors, "score", settings.contamination)
     flagged = flagged.where(F.col("score") > CUTOFF_MARGIN * F.col("cutoff")).select("row_id", "score")
 

@@ -1,113 +1,27 @@
 """Local outlier factor (Breunig et al. 2000): strange rows lie in thinner regions than their neighbours do.
 
-A row's radius is the distance to its k-th nearest other row. Its density is the inverse of its mean
-reach, the larger of the distance to a neighbour and that neighbour's radius. Its factor is its
-neighbours' mean density over its own.
-
-One search for k + 1 rows, the row itself included, serves both ways of scoring: without the row it
-gives the classic factor, and without the last entry the score that the row would get as a new one.
-A series of n <= k rows has lists of n, which makes k = n - 1 without further ado.
-
-Across tasks, radii and then densities have to reach every list that names their row. Nearby rows share
-most of their neighbours, so each value is joined once per block of lists rather than once per entry.
+The work is a neighbour search, followed by the two joins in ``densities``.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple, Self
+from typing import Self
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 
-from quotewatch.detectors.arrays import feature_matrix
 from quotewatch.detectors.base import Model
-from quotewatch.detectors.groups import cogroup
+from quotewatch.detectors.densities import Lists, join_lists
 from quotewatch.detectors.neighbours.cells import Cells
-from quotewatch.detectors.neighbours.search import Search, radius
+from quotewatch.detectors.neighbours.search import Search
 from quotewatch.detectors.neighbours.within_cell import nearest
 from quotewatch.detectors.points import Points
 from quotewatch.detectors.settings import Settings
 from quotewatch.operators.skew import sized
-from quotewatch.session import checkpoint, checkpoint_measured, task_count
-
-# Added to the mean reach, so that a heap of equal rows has a finite density.
-SMALLEST_REACH = 1e-10
 
 # A score must exceed this multiple of the cutoff, so that rounding noise cannot split equal scores.
 CUTOFF_MARGIN = 1.000000001
 
 
-class Lists(NamedTuple):
-    """Neighbour lists within a task, one matrix row each. Arguments named ``their_*`` have the same shape."""
-
-    row_ids: np.ndarray
-    neighbours: np.ndarray
-    distances: np.ndarray
-
-    @classmethod
-    def of(cls, block: pa.Table) -> Self:
-        return cls(block["row_id"].to_numpy(), feature_matrix(block, "neighbours"), feature_matrix(block, "distances"))
-
-    def counted(self, as_new: bool) -> np.ndarray:
-        """Mark k entries: all but the row's own, or all but the last if it is new or equal rows pushed it off."""
-        counted = as_new | (self.neighbours != self.row_ids[:, None])
-        counted[counted.all(axis=1), -1] = False
-        return counted
-
-    def densities(self, their_radii: np.ndarray, as_new: bool = False) -> np.ndarray:
-        return 1 / (SMALLEST_REACH + np.maximum(self.distances, their_radii).mean(axis=1, where=self.counted(as_new)))
-
-    def scores(self, their_radii: np.ndarray, their_densities: np.ndarray, as_new: bool) -> np.ndarray:
-        return their_densities.mean(axis=1, where=self.counted(as_new)) / self.densities(their_radii, as_new)
-
-
-class ListBlocks:
-    """The lists of a search among ``n_fitted`` rows, and which of those rows each block of lists names."""
-
-    def __init__(self, lists: DataFrame, n_lists: int, n_fitted: int):
-        self._lists, self._n_fitted = lists, n_fitted
-        self._tasks = task_count(lists.sparkSession, n_lists)
-        self._named, size = checkpoint_measured(lists.selectExpr("block", "explode(neighbours) as row_id").distinct())
-        self._n_named = size["rows"]
-
-    def densities(self) -> DataFrame:
-        """Return the ``radius`` and ``density`` of every row, these being the lists of the fitted rows."""
-
-        def compute(lists: Lists, theirs: dict[str, np.ndarray]) -> list[np.ndarray]:
-            return [lists.distances[:, -1], lists.densities(theirs["radius"])]
-
-        radii = self._lists.select("row_id", radius().alias("radius"))
-        return checkpoint(self._apply(radii, compute, ["radius", "density"]))
-
-    def scores(self, densities: DataFrame, as_new: bool) -> DataFrame:
-        """Return every row's ``lof_score``, its classic ``lof_factor`` and the ``lof_radius`` that it was judged in."""
-
-        def compute(lists: Lists, theirs: dict[str, np.ndarray]) -> list[np.ndarray]:
-            scores = [lists.scores(theirs["radius"], theirs["density"], mode) for mode in (as_new, False)]
-            return [*scores, lists.distances[:, -1 - as_new]]
-
-        return self._apply(densities, compute, ["lof_score", "lof_factor", "lof_radius"])
-
-    def _apply(self, values: DataFrame, compute: Callable, results: list[str]) -> DataFrame:
-        """Call ``compute(lists, theirs)`` per block, ``theirs`` holding each column of ``values`` for every entry."""
-
-        def on_block(block: pa.Table, known: pa.Table) -> pa.Table:
-            lists = Lists.of(block)
-            places = pc.index_in(lists.neighbours.ravel(), known["row_id"]).to_numpy().reshape(lists.neighbours.shape)
-            theirs = {name: known[name].to_numpy()[places] for name in looked_up}
-            return pa.table([lists.row_ids, *compute(lists, theirs)], ["row_id", *results])
-
-        looked_up = values.drop("row_id").columns
-        if self._n_named < self._n_fitted:
-            known = values.join(sized(self._named, self._n_named), "row_id")
-        else:
-            known = self._named.join(sized(values, self._n_fitted), "row_id")
-        schema = ", ".join(["row_id bigint", *[f"{name} double" for name in results]])
-        return cogroup(self._lists, known, ["block"], on_block, schema, self._tasks)
-
-
 @dataclass(frozen=True)
 class LofModel(Model):
     """The fitted rows themselves: where they lie, and each one's radius and density."""
@@ -122,28 +36,28 @@ class LofModel(Model):
     @staticmethod
     def score_short_series(features: np.ndarray, draws: np.ndarray, settings: Settings) -> dict[str, np.ndarray]:
         lists = Lists(np.arange(len(features)), *nearest(features, features, settings.neighbours + 1))
-        their_radii = lists.distances[lists.neighbours, -1]
+        their_radii = lists.radii()[lists.neighbours]
         theirs = their_radii, lists.densities(their_radii)[lists.neighbours]
-        factors = lists.scores(*theirs, as_new=False)
+        factors = lists.scores(*theirs)
         return {
             "lof_score": lists.scores(*theirs, as_new=True) if settings.novelty else factors,
             "lof_cutoff": np.quantile(factors, 1 - settings.contamination),
-            "lof_radius": lists.distances[:, -1 - settings.novelty],
+            "lof_radius": lists.radii(settings.novelty),
         }
 
     @classmethod
     def fit(cls, points: Points, settings: Settings) -> Self:
         search = Search.among(points, settings.neighbours + 1, settings.recall)
-        blocks = ListBlocks(search.for_fitted(points), points.n_rows, points.n_rows)
-        densities = blocks.densities()
-        return cls(search, densities, blocks.scores(densities, as_new=settings.novelty))
+        joined = join_lists(search.for_fitted(points), points.n_rows, points.n_rows)
+        densities = joined.densities()
+        return cls(search, densities, joined.scores(densities, as_new=settings.novelty))
 
     def score_fitted(self, rows: DataFrame, n_rows: int) -> DataFrame:
         return rows.join(sized(self.fitted_scores, n_rows), "row_id")
 
     def score_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        blocks = ListBlocks(self.search.for_new(rows, n_rows), n_rows, self.search.cells.n_rows)
-        scores = blocks.scores(self.densities, as_new=True)
+        joined = join_lists(self.search.for_new(rows, n_rows), n_rows, self.search.cells.n_rows)
+        scores = joined.scores(self.densities, as_new=True)
         return rows.join(sized(scores.drop("lof_factor"), n_rows), "row_id")
 
     def to_tables(self, features: list[str]) -> dict[str, DataFrame]:

@@ -38,6 +38,8 @@ LEAST_SHRINKING = 50
 # With more features than this, cells are formed around centres instead of being cut along axes.
 NARROW_FEATURES = 12
 
+ADJACENT_BOXES = 4
+
 MEMBER_SCHEMA = "series bigint, cell bigint, row_id bigint, features array<double>, clearance double"
 CUTS_SCHEMA = (
     "cell bigint, axis array<bigint>, cut array<double>, low array<double>, high array<double>,"
@@ -87,6 +89,12 @@ class Cells:
         """The number of cells made by cutting."""
         return sum(level.lengths["cells"] for level in self.levels)
 
+    @property
+    def usual_visits(self) -> int:
+        """About how many other cells a row near a border has to visit: a few boxes, or most cells around centres."""
+        around_centres = any(level.lengths["centres"] for level in self.levels)
+        return self.n_cells if around_centres else min(self.n_cells, ADJACENT_BOXES)
+
     def place(self, rows: DataFrame) -> DataFrame:
         """Put any rows of fitted series in their cells, in the form of ``members``."""
         rows = _in_root_cells(rows)

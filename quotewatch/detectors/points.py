@@ -19,6 +19,9 @@ LARGEST_FEATURE = 1e100
 # A series needs this many usable rows to have a model.
 FEWEST_ROWS = 2
 
+# Beyond this many rows in a partition, scoring takes longer than dealing the rows out to idle cores.
+SPREAD_ROWS = 50_000
+
 
 def feature_rows(table: DataFrame, key: Sequence[str], features: Sequence[str], seed: int) -> DataFrame:
     """Return the usable rows as ``source`` (all their columns), ``draw`` (a lottery number) and ``features``."""
@@ -42,8 +45,12 @@ def with_row_ids(rows: DataFrame, key: Sequence[str] = ()) -> tuple[DataFrame, i
         row_id = F.coalesce(parts[0].cast("bigint"), F.lit(-(2**63)))
     elif key:
         rows = rows.repartitionByRange(*parts).sortWithinPartitions(*parts)
-    rows, size = checkpoint_measured(rows.withColumn("row_id", row_id))
-    return rows, size["rows"]
+    rows = rows.withColumns({"row_id": row_id, "partition": F.spark_partition_id()})
+    rows, size = checkpoint_measured(rows, partitions=F.approx_count_distinct("partition"))
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if size["rows"] > SPREAD_ROWS * size["partitions"] and 2 * size["partitions"] < cores:
+        rows = checkpoint(rows.repartition(cores, "row_id"))
+    return rows.drop("partition"), size["rows"]
 
 
 @dataclass(frozen=True)

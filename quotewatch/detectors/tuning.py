@@ -6,7 +6,8 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewatch.detectors.lof import CUTOFF_MARGIN, ListBlocks
+from quotewatch.detectors.densities import classic_factors
+from quotewatch.detectors.lof import CUTOFF_MARGIN
 from quotewatch.detectors.neighbours.search import Search
 from quotewatch.detectors.points import Points, feature_rows
 from quotewatch.operators.quantiles import order_statistic
@@ -51,9 +52,7 @@ def sweep_parameters(
 
 def _factors(lists: DataFrame, k: int, n_rows: int) -> DataFrame:
     shorter = lists.withColumns({name: F.slice(name, 1, k + 1) for name in ("neighbours", "distances")})
-    blocks = ListBlocks(shorter, n_rows, n_rows)
-    factors = blocks.scores(blocks.densities(), as_new=False)
-    return checkpoint(factors.select(F.lit(k).alias("n_neighbours"), "row_id", F.col("lof_factor").alias("factor")))
+    return checkpoint(classic_factors(shorter, n_rows)).withColumn("n_neighbours", F.lit(k))
 
 
 def _cutoff_position(n_rows: Column) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotewatch.operators.quantiles import SKETCH_ACCURACY, exact_quantile
-from quotewatch.operators.skew import attach
+from quotewatch.operators.skew import attach, attach_constants
 from quotewatch.session import checkpoint, checkpoint_measured
 
 CONTAMINATION = 0.05
@@ -17,7 +17,7 @@ def label_by_contamination(rows: DataFrame, score: str, contamination: float = C
     """
     rows, size = checkpoint_measured(rows)
     quantile = exact_quantile(rows, score, 1 - contamination, largest=size["rows"])
-    labelled = attach(rows, quantile.select(F.col(score).alias("cutoff")), [], 1)
+    labelled = attach_constants(rows, quantile.select(F.col(score).alias("cutoff")))
     return labelled.withColumn("anomaly", (F.col(score) > F.col("cutoff")).cast("int"))
 
 

@@ -38,14 +38,11 @@ def attach(rows: DataFrame, lookup: DataFrame, on: Sequence[str], lookup_rows: i
 
     Args:
         rows: The large side. It is read twice if ``lookup`` cannot be broadcast.
-        lookup: A table with unique keys. With no key it is a single row, added as constants.
+        lookup: A table with unique keys.
         on: The key columns.
         lookup_rows: The number of rows in ``lookup``, or an upper bound.
         how: ``inner`` or ``left``.
     """
-    if not on:
-        only = lookup.first() or dict.fromkeys(lookup.columns)
-        return rows.withColumns({field.name: F.lit(only[field.name]).cast(field.dataType) for field in lookup.schema})
     if fits_broadcast(lookup, lookup_rows):
         return rows.join(F.broadcast(lookup), list(on), how)
     rows, lookup = salt_hot_keys(rows, lookup, on, HOT_KEY_ROWS, dealt_by=F.spark_partition_id())
@@ -58,6 +55,12 @@ def attach_measured(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how:
     return attach(rows, lookup, on, size["rows"], how)
 
 
+def attach_constants(rows: DataFrame, summary: DataFrame) -> DataFrame:
+    """Add the values of ``summary``, which has at most one row, as constants; nulls if it has none."""
+    only = summary.first() or dict.fromkeys(summary.columns)
+    return rows.withColumns({field.name: F.lit(only[field.name]).cast(field.dataType) for field in summary.schema})
+
+
 def salt_hot_keys(
     rows: DataFrame, shared: DataFrame, on: Sequence[str], most_rows: int, dealt_by: Column
 ) -> tuple[DataFrame, DataFrame]:

@@ -97,13 +97,14 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(cores, n_rows // MIN_TASK_ROWS), waves * cores, math.ceil(n_rows / MAX_TASK_ROWS))
 
 
-def spread(frame: DataFrame, *key: str) -> DataFrame:
-    """Deal a scan or checkpoint out to all cores if it is too small to occupy half of them; others stay put.
+def spread(scan: DataFrame, *key: str) -> DataFrame:
+    """Deal a few small files out to all cores, by a ``key`` of many different values; larger scans stay put.
 
-    Dealing by a ``key`` of many different values saves the sort that dealing in turn needs.
+    Spark cuts such files into as many splits as there are cores, but most of them hold no row group.
     """
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *key) if 2 * frame.rdd.getNumPartitions() < cores else frame
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_small = scan.rdd.getNumPartitions() <= cores and 2 * len(scan.inputFiles()) < cores
+    return scan.repartition(cores, *key) if is_small else scan
 
 
 def run_together(spark: SparkSession, steps: Iterable[Callable[[], T]]) -> list[T]:
