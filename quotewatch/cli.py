@@ -136,8 +136,13 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
         stream_job.run(warehouse, options.landing, options.files_per_batch)
 
 
-def show(warehouse: Warehouse, options: Namespace) -> DataFrame:
+def show(warehouse: Warehouse, options: Namespace) -> DataFrame | None:
     """Preview a saved table, or list all of them with their locations."""
+    if options.superseded:
+        for name in [options.table] if options.table else warehouse.tables():
+            for folder in warehouse.superseded_folders(name):
+                print(folder)
+        return None
     if options.table:
         return warehouse.read(options.table)
     listed = [(name, warehouse.version(name).number, warehouse.location(name)) for name in warehouse.tables()]
@@ -219,7 +224,10 @@ def _parser() -> ArgumentParser:
     own.add_argument("--files-per-batch", type=int, help="the most files in one delivery")
     own.add_argument("--buckets", type=int, default=BUCKETS, help="partitions of a table that is divided by key")
 
-    add(show).add_argument("table", nargs="?", help="as schema.table")
+    own = add(show)
+    own.add_argument("table", nargs="?", help="as schema.table")
+    own.add_argument("--superseded", action="store_true", help="print the folders of earlier versions instead")
+
     add(query, _add_data).add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     return parser
 

@@ -96,8 +96,8 @@ def detect(
 
     Args:
         table: The rows.
-        key: Columns that are unique together. They break ties and seed the draws, so that row order and
-            partitioning do not matter.
+        key: Columns that identify a row in the whole table, not just in its series. They break ties and seed
+            the draws, so that row order and partitioning do not matter.
         features: The numeric columns to use; by default all except identifiers.
         by: Fit one model per value of these columns instead of one for the whole table.
         settings: The methods and their parameters.

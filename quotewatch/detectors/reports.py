@@ -24,10 +24,12 @@ def methods_of(scored: DataFrame) -> list[str]:
 
 
 def score_of(method: str) -> Column:
+    """Return the column of a method's scores."""
     return F.col(f"{PREFIXES[method]}_score")
 
 
 def label_of(method: str) -> Column:
+    """Return the column of a method's 0/1 labels."""
     return F.col(f"{PREFIXES[method]}_anomaly")
 
 
@@ -101,9 +103,10 @@ def strangest_rows(scored: DataFrame, key: Sequence[str], columns: Sequence[str]
     Scores are compared at nine significant digits, so that rounding noise leaves ties to the key.
     """
     scored = checkpoint(scores_and_labels(scored, [*key, *columns]))
-    order = [F.format_string("%.8e", "score").cast("double").desc(), *key]
+    order = [F.desc("rounded_score"), *key]
     tops = [
         scored.select(F.lit(method).alias("method"), *key, *columns, score_of(method).alias("score"))
+        .withColumn("rounded_score", F.format_string("%.8e", "score").try_cast("double"))
         .orderBy(*order)
         .limit(n_rows)
         for method in methods_of(scored)

@@ -39,7 +39,7 @@ def detect_table(
 
     Args:
         table: The rows.
-        key: Columns that are unique together. Without any, the usable rows are numbered in ``row_no``.
+        key: Columns that identify a row in the whole table. Without any, the rows are numbered in ``row_no``.
         features: By default all numeric columns except identifiers.
         by: Fit one model per value of these columns.
         null_policy: ``drop`` rows with a missing feature, or fill in the feature's ``mean`` or ``zero``.

@@ -34,7 +34,7 @@ def spark(tmp_path_factory):
         # Far from UTC, to show that no result depends on the session's time zone.
         "spark.sql.session.timeZone": "Pacific/Apia",
     }
-    session = build_session("quotewatch-tests", "local[*]", settings)
+    session = build_session("quotewatch-tests", "local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
 

@@ -57,6 +57,7 @@ def test_further_jobs_save_their_tables(run, tmp_path):
     listed = run("show --rows 100")
     assert all(name in listed for name in ("etl.vix_weekly", "quarantine.refused_downloads", "live.listings"))
     assert "market_cap_category" in run("show live.listings")
+    assert "live/listings/table_version=0000000001" in run("show --superseded")
 
 
 def test_query_by_name(run):

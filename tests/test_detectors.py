@@ -5,8 +5,9 @@ from dataclasses import replace
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import TaskContext
 
-from quotewatch.detectors import svm
+from quotewatch.detectors import groups, svm
 from quotewatch.detectors.detect import detect, fit
 from quotewatch.detectors.reports import scatter_bins
 from quotewatch.detectors.settings import CLASSIC_LOF, FOREST, SVM, Settings, UnknownMethodError
@@ -42,6 +43,24 @@ def test_scores_depend_on_neither_partitioning_nor_other_series(lopsided):
     pd.testing.assert_frame_equal(together[SCORES], alone[SCORES], rtol=1e-12, atol=1e-6)
 
 
+def test_failed_and_retried_tasks_change_nothing(spark, monkeypatch, many_partitions):
+    table, result_type = points_table(spark, CLOUDS["heap"]), groups._result_type
+    undisturbed = ordered(detect(table, ["id"]), "id")
+
+    def failing_once(schema: str):
+        spark_schema, conform = result_type(schema)
+
+        def conform_on_retry(result):
+            if TaskContext.get().partitionId() == 1 and TaskContext.get().attemptNumber() == 0:
+                raise OSError("executor lost")
+            return conform(result)
+
+        return spark_schema, conform_on_retry
+
+    monkeypatch.setattr(groups, "_result_type", failing_once)
+    pd.testing.assert_frame_equal(ordered(detect(table, ["id"]), "id"), undisturbed)
+
+
 def test_ties_follow_a_key_of_several_columns_across_partitions(spark, many_partitions):
     points = CLOUDS["lattice"][:500]
     table = points_table(spark, points).selectExpr("nullif(string(id div 100), '0') as a", "id % 100 - 50 as b", "*")

@@ -91,5 +91,5 @@ def test_counting_lines_in_place_agrees_with_splitting_them(spark):
 
 
 def test_header_names_are_normalised(spark):
-    names = dict(applied(spark, column_names, ['﻿ Date ,"VIX   Close"\r\n1,2', 'Date,"Price\n']))
-    assert list(names.values()) == [["date", "vix_close"], None]
+    names = dict(applied(spark, column_names, ['\ufeff Date ,"VIX   Close",CLÔTURE\r\n1,2', 'Date,"Price\n']))
+    assert list(names.values()) == [["date", "vix_close", "clôture"], None]
