@@ -45,7 +45,7 @@ DOWNLOAD_JOBS = {
 STREAMS = {
     "gas-months": lambda warehouse, options: tables.GAS_MONTHS,
     "gas-corrections": lambda warehouse, options: tables.GAS_CORRECTIONS,
-    "gas-alerts": lambda warehouse, options: scoring.gas_alert_stream(_settings(options)),
+    "gas-alerts": lambda warehouse, options: scoring.gas_alert_stream(_detector_settings(options)),
     "volatility-weeks": lambda warehouse, options: tables.VOLATILITY_WEEKS,
     "bar-scores": lambda warehouse, options: scoring.bar_scoring_stream(warehouse, options.model),
     "listings": lambda warehouse, options: tables.current_listings_stream(options.as_of_year, options.buckets),
@@ -65,14 +65,14 @@ def load(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def detect(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Score the saved derived tables of some or all feeds."""
-    settings = _settings(options)
+    settings = _detector_settings(options)
     cycle = for_each_feed(warehouse, lambda feed: DETECTIONS[feed].run(warehouse, settings), options.feeds or FEEDS)
     return _tables_after(cycle)
 
 
 def refresh(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run one hourly cycle: load, then detect."""
-    cycle = run_cycle(warehouse, options.data, options.feeds or FEEDS, options.as_of_year, _settings(options))
+    cycle = run_cycle(warehouse, options.data, options.feeds or FEEDS, options.as_of_year, _detector_settings(options))
     return _tables_after(cycle)
 
 
@@ -95,7 +95,8 @@ def report(warehouse: Warehouse, options: Namespace) -> DataFrame:
 def scan(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Find the anomalous rows of any table."""
     names = ("key", "features", "by", "null_policy", "scale", "sample_size")
-    return find_anomalies(warehouse, options.table, _settings(options), **{name: vars(options)[name] for name in names})
+    preparation = {name: vars(options)[name] for name in names}
+    return find_anomalies(warehouse, options.table, _detector_settings(options), **preparation)
 
 
 def train(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -105,7 +106,7 @@ def train(warehouse: Warehouse, options: Namespace) -> DataFrame:
         key, features = options.key or known_key, options.features or numeric_features(table, exclude=options.by)
         if not key:
             table, key = number_rows(table), ["row_no"]
-        detector = fit(table, key, features, options.by, _settings(options))
+        detector = fit(table, key, features, options.by, _detector_settings(options))
         SavedDetector(warehouse, options.model).save(detector)
         return detector.cutoffs
 
@@ -159,7 +160,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("quotewatch").setLevel(logging.INFO)
-    spark = spark or build_session(f"quotewatch {options.command.__name__}", options.master)
+    spark = spark or build_session(f"quotewatch {options.command.__name__}", options.master, dict(options.conf))
     warehouse = Warehouse(spark, options.warehouse or f"{spark.conf.get('spark.sql.warehouse.dir')}/quotewatch")
     try:
         result = options.command(warehouse, options)
@@ -178,7 +179,12 @@ def _tables_after(cycle: CycleResult) -> DataFrame:
     return cycle.tables
 
 
-def _settings(options: Namespace) -> Settings:
+def _spark_setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
+def _detector_settings(options: Namespace) -> Settings:
     names = ("methods", "contamination", "seed", "trees", "neighbours", "novelty", "recall")
     return Settings(**{name: vars(options)[name] for name in names})
 
@@ -235,6 +241,7 @@ def _parser() -> ArgumentParser:
 def _add_common_options(parser: ArgumentParser) -> None:
     parser.add_argument("--warehouse", help="the folder of the saved tables (default: inside Spark's warehouse)")
     parser.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    parser.add_argument("--conf", type=_spark_setting, action="append", default=[], metavar="KEY=VALUE")
     parser.add_argument("--save", metavar="TABLE", help="also save the result as this table")
     parser.add_argument("--rows", type=int, default=20, help="how many rows of the result to print")
 

@@ -7,6 +7,7 @@ from quotewatch.operators.quantiles import SKETCH_ACCURACY, exact_quantile
 from quotewatch.operators.skew import attach, attach_constants
 from quotewatch.session import checkpoint, checkpoint_measured
 
+# The share of rows that is flagged by default.
 CONTAMINATION = 0.05
 
 

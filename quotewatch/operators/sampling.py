@@ -9,6 +9,7 @@ from quotewatch.functions.names import column
 from quotewatch.operators.skew import attach_measured
 from quotewatch.session import checkpoint, checkpoint_measured
 
+# The default size of a training sample, and the default seed of every draw.
 SAMPLE_SIZE = 1000
 SEED = 42
 

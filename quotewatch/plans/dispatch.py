@@ -61,6 +61,11 @@ def flagged_table(target_table: str) -> str:
     return f"ml.flagged_{target_table.lower().replace('.', '__')}"
 
 
+def requested_anomalies(warehouse: Warehouse, target_table: str, method: str) -> DataFrame:
+    """Return the rows, with their keys, that the last accepted request for this table and method flagged."""
+    return warehouse.read(flagged_table(target_table)).where(F.col("method") == method.lower())
+
+
 def dispatch_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
     """Run each distinct acceptable request once, save its flagged rows, and answer every request.
 
@@ -87,9 +92,7 @@ def dispatch_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     one_row_per_run = [
-        warehouse.read(flagged_table(name))
-        .where(F.col("method") == method)
-        .select(F.lit(name), F.lit(method), F.lit(method), F.lit(count), F.count("*"))
+        requested_anomalies(warehouse, name, method).select(*map(F.lit, (name, method, method, count)), F.count("*"))
         for name, count in n_scored.items()
         for method in work[name]
     ]

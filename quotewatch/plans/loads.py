@@ -69,19 +69,39 @@ def _report(warehouse: Warehouse, name: str) -> SavedTable:
     return saved
 
 
-def listings_load(as_of_year: int | None = None) -> Load:
-    """Return the listings load, judging recent listings as of the given year or else the current one."""
-    enrich = partial(enrich_listings, as_of_year=as_of_year)
-    return Load(LISTINGS, "etl.nasdaq_listings_raw", typed_listings, "etl.nasdaq_listings_enriched", enrich)
-
+# The feeds' tables, under the names that their consumers rely on.
+GAS_LOAD = Load(
+    GAS,
+    raw_table="etl.natural_gas_prices_raw",
+    clean=typed_prices,
+    derived_table="etl.natural_gas_prices_monthly_agg",
+    derive=partial(monthly_prices, by=[GAS.series]),
+)
+GOLD_LOAD = Load(
+    GOLD,
+    raw_table="etl.gold_prices_raw",
+    clean=typed_prices,
+    derived_table="etl.gold_prices_monthly_agg",
+    derive=partial(monthly_prices, by=[GOLD.series]),
+)
+VOLATILITY_LOAD = Load(
+    VOLATILITY,
+    raw_table="etl.vix_raw_daily",
+    clean=clean_bars,
+    derived_table="etl.vix_monthly_agg",
+    derive=monthly_totals,
+)
 
-def _price_load(feed: Feed, stem: str) -> Load:
-    return Load(feed, f"{stem}_raw", typed_prices, f"{stem}_monthly_agg", partial(monthly_prices, by=[feed.series]))
 
-
-GAS_LOAD = _price_load(GAS, "etl.natural_gas_prices")
-GOLD_LOAD = _price_load(GOLD, "etl.gold_prices")
-VOLATILITY_LOAD = Load(VOLATILITY, "etl.vix_raw_daily", clean_bars, "etl.vix_monthly_agg", monthly_totals)
+def listings_load(as_of_year: int | None = None) -> Load:
+    """Return the listings load, judging recent listings as of the given year or else the current one."""
+    return Load(
+        LISTINGS,
+        raw_table="etl.nasdaq_listings_raw",
+        clean=typed_listings,
+        derived_table="etl.nasdaq_listings_enriched",
+        derive=partial(enrich_listings, as_of_year=as_of_year),
+    )
 
 
 def all_loads(as_of_year: int | None = None) -> dict[str, Load]:

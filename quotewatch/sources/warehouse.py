@@ -158,7 +158,7 @@ class Warehouse:
         if not DELIVERY_PATTERN.fullmatch(delivery):
             raise ValueError(f"The label {delivery!r} may hold only letters, digits, dots, dashes and underscores.")
         before = self._current(name)
-        if before and delivery in before.deliveries:
+        if self._was_taken_in(name, before, delivery):
             return
         schema, partition = StructType([*rows.schema, StructField("delivery", StringType())]), f"delivery={delivery}"
         self._refuse_schema_change(name, before, schema, ["delivery"])
@@ -175,11 +175,20 @@ class Warehouse:
     ) -> None:
         """Upsert ``changes``, unless that delivery was merged before; see ``upserted_partitions``."""
         before = self._current(name)
+        if self._was_taken_in(name, before, delivery):
+            return
         if before is None:
-            self._replace_partitions(name, before, fold(changes), [partition_by], delivery)
-        elif delivery not in before.deliveries:
+            rows = fold(changes)
+        else:
             rows = upserted_partitions(self.read(name, before), changes, key, partition_by, fold)
-            self._replace_partitions(name, before, rows, [partition_by], delivery)
+        self._replace_partitions(name, before, rows, [partition_by], delivery)
+
+    def _was_taken_in(self, name: str, version: TableVersion | None, delivery: str) -> bool:
+        """Recognise a repeated delivery. Its first run may have stopped before telling the catalog, so do that."""
+        if version is None or delivery not in version.deliveries:
+            return False
+        self._register(name, version)
+        return True
 
     def _replace_partitions(
         self,

@@ -1,8 +1,11 @@
 """The command line, driven as a scheduler or an analyst would."""
 
+from pathlib import Path
+
 import pytest
 
 from quotewatch.cli import REPORTS, main
+from quotewatch.queries import all_queries
 from quotewatch.sources.warehouse import Warehouse
 
 
@@ -62,3 +65,8 @@ def test_further_jobs_save_their_tables(run, tmp_path):
 
 def test_query_by_name(run):
     assert "n_unreadable" in run("query cast_failure_report --data DATA")
+
+
+def test_every_query_is_documented():
+    guide = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in all_queries() if f"| `{name}` |" not in guide] == []

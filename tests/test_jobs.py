@@ -14,7 +14,7 @@ from quotewatch.operators.features import NoFeaturesError
 from quotewatch.plans import downloads
 from quotewatch.plans.alerts import export_labelled_rows, merge_run
 from quotewatch.plans.detections import GOLD_DETECTION
-from quotewatch.plans.dispatch import dispatch_requests, find_anomalies, flagged_table
+from quotewatch.plans.dispatch import dispatch_requests, find_anomalies, requested_anomalies
 from quotewatch.plans.hourly import run_cycle
 from quotewatch.plans.loads import VOLATILITY_LOAD, listings_load
 from quotewatch.plans.runs import JobActiveError, JobError, job_run
@@ -141,7 +141,7 @@ def test_refused_requests_do_not_stop_the_accepted_one(spark, warehouse):
     )
     answers = rows_of(dispatch_requests(warehouse, requests))
     assert_same_rows(answers, [(1, "no_features", None, None, None), (2, "ok", "isolation_forest", 21, 1)])
-    assert warehouse.read(flagged_table("test.readings")).first().x == 900
+    assert requested_anomalies(warehouse, "TEST.Readings", "Isolation_Forest").first().x == 900
 
 
 def test_export_of_one_method_replaces_only_its_rows(spark, warehouse):

@@ -89,6 +89,8 @@ def test_bad_and_missing_names(warehouse):
         warehouse.read("test.absent")
     with pytest.raises(ValueError, match="not a table name"):
         warehouse.read("test.x; DROP SCHEMA test")
+    with pytest.raises(ValueError, match="as a pattern"):
+        Warehouse(warehouse.spark, f"{warehouse.root}[1]")
 
 
 def test_second_writer_of_one_version_loses(warehouse):
