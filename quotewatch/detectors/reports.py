@@ -97,6 +97,25 @@ def method_agreement(scored: DataFrame) -> DataFrame:
     return table.withColumn("overlap", F.try_divide("n_both", F.col("n_scored") - F.col("n_neither")))
 
 
+def accuracy(scored: DataFrame, known_faults: DataFrame) -> DataFrame:
+    """Measure each method's ``precision`` and ``recall`` against rows that are known to be faulty.
+
+    ``known_faults`` holds just their key columns. Faulty rows that were not scored do not count.
+    """
+    key = known_faults.columns
+    faults = known_faults.distinct().withColumn("is_faulty", F.lit(True))
+    labels = by_method(attach_measured(scored, faults, key, "left"), ["is_faulty"])
+    counts = labels.groupBy("method").agg(
+        F.count("*").alias("n_scored"),
+        F.sum("anomaly").alias("n_flagged"),
+        F.count("is_faulty").alias("n_faulty"),
+        F.count_if(F.col("is_faulty") & (F.col("anomaly") == 1)).alias("n_found"),
+    )
+    return counts.withColumns(
+        {"precision": F.try_divide("n_found", "n_flagged"), "recall": F.try_divide("n_found", "n_faulty")}
+    )
+
+
 def strangest_rows(scored: DataFrame, key: Sequence[str], columns: Sequence[str], n_rows: int) -> DataFrame:
     """Return each method's ``n_rows`` highest scores with their ``rank``.
 

@@ -28,14 +28,14 @@ def dated_finite_prices(prices: DataFrame) -> DataFrame:
 
 def monthly_prices(prices: DataFrame, by: Sequence[str]) -> DataFrame:
     """Return each series' mean, highest and lowest price per month; undated rows form a month of nulls."""
-    return prices.groupBy(*by, *_year_and_month()).agg(
+    return prices.groupBy(*by, *year_and_month()).agg(
         F.avg("price").alias("avg_price"), F.max("price").alias("max_price"), F.min("price").alias("min_price")
     )
 
 
 def monthly_price_totals(prices: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like ``monthly_prices``, with the counts and sum that let ``add_up_totals`` combine several results."""
-    return _price_totals(prices, [*by, *_year_and_month()])
+    return _price_totals(prices, [*by, *year_and_month()])
 
 
 def add_up_totals(totals: DataFrame, by: Sequence[str | Column], *more: Column) -> DataFrame:
@@ -77,7 +77,8 @@ def monthly_prices_across_series(prices: DataFrame, series: str) -> DataFrame:
     return together.select("year", "month", "n_series", "n_prices", *PRICE_FIGURES)
 
 
-def _year_and_month() -> list[Column]:
+def year_and_month() -> list[Column]:
+    """Return the ``year`` and ``month`` of ``quote_date``, the keys of the monthly tables."""
     return [F.year("quote_date").alias("year"), F.month("quote_date").alias("month")]
 
 

@@ -14,10 +14,11 @@ from quotewatch.detectors.settings import DEFAULT_SETTINGS, NOVELTY_LOF, PREFIXE
 from quotewatch.detectors.tables import detect_table
 from quotewatch.functions.periods import first_of_month
 from quotewatch.operators.calendars import anomaly_calendar
+from quotewatch.operators.defects import slipped_decimals
 from quotewatch.operators.features import numeric_features
 from quotewatch.operators.listings import current_listings, typed_listings
 from quotewatch.operators.ordering import ARRIVAL_ORDER
-from quotewatch.operators.prices import PRICE_FIGURES, typed_prices
+from quotewatch.operators.prices import PRICE_FIGURES, typed_prices, year_and_month
 from quotewatch.operators.sampling import SAMPLE_SIZE
 from quotewatch.plans.alerts import export_labelled_rows, merge_run
 from quotewatch.plans.detections import DETECTIONS, GAS_DETECTION, GOLD_DETECTION, LISTINGS_DETECTION
@@ -148,6 +149,12 @@ def method_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.method_agreement(_scored(spark, data_dir, VOLATILITY_LOAD))
 
 
+def detector_fault_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure how many of the hub-months that hold a slipped decimal point each detector finds."""
+    slipped = slipped_decimals(typed_prices(GAS.read(spark, data_dir)), GAS.series)
+    return reports.accuracy(_scored(spark, data_dir, GAS_LOAD), slipped.select(GAS.series, *year_and_month()))
+
+
 def top_anomalies(spark: SparkSession, data_dir: str, n_rows: int = 50) -> DataFrame:
     """Rank each method's strangest listing records, with the company that they belong to."""
     detection = replace(LISTINGS_DETECTION, carried=("symbol", "company_name"))
@@ -159,7 +166,7 @@ def anomaly_join_back(spark: SparkSession, data_dir: str, method: str = "lof") -
     """Attach each hub-month's score and label to the daily quotes behind it."""
     settings = Settings(methods=(method,))
     quotes = typed_prices(GAS.read(spark, data_dir)).select("record_id", "hub_id", "quote_date", "price")
-    keyed = quotes.withColumns({"year": F.year("quote_date"), "month": F.month("quote_date")})
+    keyed = quotes.select("*", *year_and_month())
     joined = reports.join_back(keyed, _scored(spark, data_dir, GAS_LOAD, settings), HUB_MONTH, *settings.methods)
     return joined.selectExpr(*quotes.columns, "score as month_score", "anomaly as month_anomaly")
 

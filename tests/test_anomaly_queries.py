@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 from quotewatch.detectors.settings import PREFIXES
-from quotewatch.queries import anomalies, inputs_sql
+from quotewatch.queries import anomalies, feeds_sql, inputs_sql
 from tests import brute_force
 from tests.brute_force import assert_forest, assert_lof, assert_svm
 from tests.support import aligned, assert_same_rows, of_queries, ordered, rows_of
@@ -178,6 +178,19 @@ def test_agreement_cross_tabulates_the_labels(dataset, result, rows_of_job):
     assert_same_rows(rows_of(result), expected)
 
 
+@of_queries(anomalies.detector_fault_recall)
+def test_recall_counts_the_flagged_months_with_a_slipped_decimal_point(dataset, result, rows_of_job):
+    scored, expected = rows_of_job(anomalies.gas_anomaly_job, dataset), []
+    slipped = dataset.sql(f"SELECT hub_id, year(quote_date), month(quote_date) FROM ({feeds_sql.SLIPPED_DECIMALS})")
+    is_faulty = scored.set_index(HUB_MONTH).index.isin(slipped.fetchall())
+    for method, prefix in PREFIXES.items():
+        labels = scored[f"{prefix}_anomaly"]
+        flagged, faulty, found = int(labels.sum()), int(is_faulty.sum()), int(labels[is_faulty].sum())
+        shares = [found / whole if whole else None for whole in (flagged, faulty)]
+        expected.append((method, len(scored), flagged, faulty, found, *shares))
+    assert_same_rows(rows_of(result), expected)
+
+
 @of_queries(anomalies.top_anomalies)
 def test_top_rows_are_ranked_by_score_then_key(dataset, result, rows_of_job):
     scored = rows_of_job(anomalies.listings_anomaly_job, dataset)
