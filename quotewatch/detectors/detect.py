@@ -103,30 +103,12 @@ def detect(
         settings: The methods and their parameters.
     """
     rows = feature_rows(table, key, list(features or numeric_features(table, exclude=by)), settings.seed)
-    if not by:
-        return _labelled(_score_long_series(rows, key, by, settings), settings)
-
-    rows = checkpoint(rows.select("*", series_key(by)))
-    is_long = F.col("count") > settings.short_series_rows
-    lengths, size = checkpoint_measured(
-        rows.groupBy("series_key").count(), long=F.count_if(is_long), short_rows=F.sum(F.when(~is_long, F.col("count")))
-    )
-    score_short = partial(_score_short_series, key=key, n_rows=size["short_rows"] or 0, settings=settings)
-    if not size["long"]:
-        return _labelled(score_short(rows), settings)
-    rows = attach(rows, lengths.where(is_long), ["series_key"], size["long"], "left")
-    long_rows = rows.where("count is not null").drop("series_key", "count")
-    short, long = run_together(
-        table.sparkSession,
-        [
-            lambda: checkpoint(score_short(rows.where("count is null").drop("count"))),
-            lambda: _score_long_series(long_rows, key, by, settings),
-        ],
-    )
-    return _labelled(short.union(long), settings)
+    score = _score_each_series if by else _score_long_series
+    return _labelled(score(rows, key, by, settings), settings)
 
 
 def _raw_columns(settings: Settings) -> list[str]:
+    """Name the results as the models give them, before labelling."""
     return [
         name
         for method in settings.methods
@@ -135,6 +117,7 @@ def _raw_columns(settings: Settings) -> list[str]:
 
 
 def _labelled(scored: DataFrame, settings: Settings) -> DataFrame:
+    """Unpack the table's own columns, and follow them with each method's verdict."""
     results = []
     for method in settings.methods:
         prefix, model = PREFIXES[method], MODELS[method]
@@ -144,6 +127,22 @@ def _labelled(scored: DataFrame, settings: Settings) -> DataFrame:
     return scored.select("source.*", *results)
 
 
+def _score_each_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], settings: Settings) -> DataFrame:
+    """Count the series' rows, and score the short series and the long ones each in their own way."""
+    rows, is_long = checkpoint(rows.select("*", series_key(by))), F.col("count") > settings.short_series_rows
+    lengths, size = checkpoint_measured(
+        rows.groupBy("series_key").count(), long=F.count_if(is_long), short_rows=F.sum(F.when(~is_long, F.col("count")))
+    )
+    score_short = partial(_score_short_series, key=key, n_rows=size["short_rows"] or 0, settings=settings)
+    if not size["long"]:
+        return score_short(rows)
+    rows = attach(rows, lengths.where(is_long), ["series_key"], size["long"], "left")
+    short_rows = rows.where("count is null").drop("count")
+    long_rows = rows.where("count is not null").drop("series_key", "count")
+    both = [lambda: checkpoint(score_short(short_rows)), lambda: _score_long_series(long_rows, key, by, settings)]
+    return DataFrame.union(*run_together(rows.sparkSession, both))
+
+
 def _score_short_series(rows: DataFrame, key: Sequence[str], n_rows: int, settings: Settings) -> DataFrame:
     """Fit and score series of checked length with a single shuffle, one series at a time in each task."""
     scorers, names = [MODELS[method].score_short_series for method in settings.methods], _raw_columns(settings)
@@ -163,6 +162,7 @@ def _score_short_series(rows: DataFrame, key: Sequence[str], n_rows: int, settin
 
 
 def _score_long_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], settings: Settings) -> DataFrame:
+    """Fit and score series of any length, or the whole table as one, across tasks."""
     points = Points.of(rows, key, by)
     _, scored, cutoffs = _fit_across_tasks(points, settings, carried=["source"])
     judged = attach_measured(scored, cutoffs, ["series"]) if by else attach_constants(scored, cutoffs)

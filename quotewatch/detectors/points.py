@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -46,7 +47,12 @@ def with_row_ids(rows: DataFrame, key: Sequence[str] = ()) -> tuple[DataFrame, i
     elif key:
         rows = rows.repartitionByRange(*parts).sortWithinPartitions(*parts)
     rows = rows.withColumns({"row_id": row_id, "partition": F.spark_partition_id()})
-    rows, size = checkpoint_measured(rows, partitions=F.approx_count_distinct("partition"))
+    rows, size = checkpoint_measured(
+        rows, partitions=F.approx_count_distinct("partition"), keys=F.approx_count_distinct("row_id")
+    )
+    # The estimate is rough, so this catches a wrongly chosen key and not a few stray copies.
+    if size["rows"] > 2 * size["keys"] + 10:
+        raise ValueError(f"The key {list(key)} does not identify the rows: many of them share a value.")
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if size["rows"] > SPREAD_ROWS * size["partitions"] and 2 * size["partitions"] < cores:
         rows = checkpoint(rows.repartition(cores, "row_id"))
@@ -72,7 +78,7 @@ class Points:
     largest: int
 
     @classmethod
-    def of(cls, rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> "Points":
+    def of(cls, rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> Self:
         """Number ``feature_rows`` and their series, leaving out series that are too short for a model."""
         rows, n_rows = with_row_ids(rows, key)
         if not by:

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotewatch.operators.skew import attach
+from quotewatch.operators.skew import attach, attach_constants
 from quotewatch.session import checkpoint_measured
 
 # The most values of one group that are gathered in one task.
@@ -58,7 +58,8 @@ def order_statistic(
     bracketed = values.withColumns({end: F.expr(unbounded) for end, unbounded in OPEN_BRACKET.items()})
     while largest > SORTED_VALUES:
         brackets, size = checkpoint_measured(_narrowed_brackets(bracketed, position, by))
-        bracketed = attach(values, brackets, by, size["rows"], "left").withColumns(
+        bracketed = attach(values, brackets, by, size["rows"], "left") if by else attach_constants(values, brackets)
+        bracketed = bracketed.withColumns(
             {end: F.expr(f"coalesce({end}, {unbounded})") for end, unbounded in OPEN_BRACKET.items()}
         )
         largest //= NARROWING

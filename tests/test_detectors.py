@@ -127,6 +127,11 @@ def test_scatter_is_skipped_for_a_single_feature(spark):
     assert (list(cells.x_bin), list(cells.y_bin), list(cells.n_lof)) == ([0] * 5, [0, 10, 20, 30, 39], [0, 0, 0, 0, 1])
 
 
+def test_key_that_many_rows_share_is_refused(spark):
+    with pytest.raises(ValueError, match="does not identify"):
+        detect(spark.range(100).selectExpr("id % 7 as day", "id as x"), ["day"])
+
+
 def test_method_names_ignore_case_but_must_be_known():
     assert Settings(methods=("LOF", "lof")).methods == ("lof",)
     with pytest.raises(UnknownMethodError):

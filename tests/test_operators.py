@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotewatch.operators import quantiles, skew, upsert
+from quotewatch.operators.contamination import label_by_contamination
 from quotewatch.operators.features import NoFeaturesError, null_policy_effects, numeric_features
 from quotewatch.operators.listings import category_history, enrich_listings, typed_listings
 from quotewatch.operators.ordering import with_previous
@@ -35,6 +36,12 @@ def test_quantiles_stay_exact_through_several_narrowing_passes(spark, monkeypatc
     assert_same_rows(rows_of(quantiles.exact_quantile(rows, "x", fraction, ["name"])), expected)
 
 
+def test_labels_of_a_table_too_large_to_sort(spark, nothing_fits):
+    labelled = label_by_contamination(spark.range(2000).selectExpr("double(id div 2) as score"), "score")
+    counts = labelled.groupBy("anomaly", "cutoff").count()
+    assert_same_rows(rows_of(counts), [(0, 949.05, 1900), (1, 949.05, 100)])
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salted_join_equals_the_plain_one(spark, nothing_fits, how):
     rows = spark.range(3000, numPartitions=16).selectExpr("if(id % 3 = 0, 1, nullif(id % 50, 2)) as key", "id % 2 as x")
