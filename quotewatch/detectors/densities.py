@@ -47,6 +47,7 @@ class ListJoin(Protocol):
 
 def join_lists(lists: DataFrame, n_lists: int, n_fitted: int) -> ListJoin:
     """Choose the join for ``n_lists`` lists of a search among ``n_fitted`` rows."""
+    # The densities are yet to be computed, but their number and their fixed width are known.
     if fits_broadcast(no_rows(lists.sparkSession, DENSITY_SCHEMA), n_fitted):
         return _BroadcastJoin(lists)
     return _BlockJoin(lists, n_lists)

@@ -11,8 +11,9 @@ from pyspark.sql.types import StructType
 from quotewatch.operators.skew import salt_hot_keys
 from quotewatch.session import task_count
 
-# About the most rows of one key that a cogrouped function receives at a time.
+# About the most rows of one key that a cogrouped function receives at a time, and the fewest worth a slice.
 SLICE_ROWS = 100_000
+SMALL_SLICE_ROWS = 3_000
 
 GroupFunction = Callable[[pa.Table], pa.Table | None]
 CogroupFunction = Callable[[pa.Table, pa.Table], pa.Table | None]
@@ -53,7 +54,7 @@ def cogroup(
 
 
 def cogroup_in_slices(
-    rows: DataFrame, shared: DataFrame, key: str, function: CogroupFunction, schema: str, n_rows: int, n_shared: int = 0
+    rows: DataFrame, shared: DataFrame, key: str, function: CogroupFunction, schema: str, n_rows: int, n_shared: int
 ) -> DataFrame:
     """Call ``function(some_rows, shared_rows)`` per key, cutting a key with many ``rows`` into slices.
 
@@ -66,16 +67,18 @@ def cogroup_in_slices(
         function: Returns a table of ``schema``. It is not called for keys without ``rows``.
         schema: The result's columns.
         n_rows: An upper bound on the ``rows`` of one key, and roughly on those of all.
-        n_shared: The number of ``shared`` rows, if it matters for the number of tasks.
+        n_shared: The number of ``shared`` rows. If they are the fewer, slices are cut small enough for all cores.
     """
-    salt = ["salt"] if n_rows > SLICE_ROWS else []
+    tasks = task_count(rows.sparkSession, max(n_rows, n_shared))
+    slice_rows = min(SLICE_ROWS, max(SMALL_SLICE_ROWS, n_rows // tasks)) if n_shared < n_rows else SLICE_ROWS
+    salt = ["salt"] if n_rows > slice_rows else []
     if salt:
-        rows, shared = salt_hot_keys(rows, shared, [key], SLICE_ROWS, dealt_by=F.col("row_id"))
+        rows, shared = salt_hot_keys(rows, shared, [key], slice_rows, dealt_by=F.col("row_id"))
 
     def on_slice(some_rows: pa.Table, shared_rows: pa.Table) -> pa.Table | None:
         return function(some_rows.drop_columns(salt), shared_rows.drop_columns(salt)) if some_rows.num_rows else None
 
-    return cogroup(rows, shared, [key, *salt], on_slice, schema, task_count(rows.sparkSession, max(n_rows, n_shared)))
+    return cogroup(rows, shared, [key, *salt], on_slice, schema, tasks)
 
 
 def _result_type(schema: str) -> tuple[StructType, Callable[[pa.Table | None], pa.Table]]:

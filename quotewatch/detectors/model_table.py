@@ -67,7 +67,7 @@ class ModelTable:
         if broadcast is not None:
             return map_chunks(rows, on_partition, schema, max(chunk_bytes, self._n_models * CHUNK_BYTES_PER_MODEL))
         rows, size = checkpoint_measured(rows)
-        return cogroup_in_slices(rows, self.frame, key, on_slice, schema, size["rows"])
+        return cogroup_in_slices(rows, self.frame, key, on_slice, schema, size["rows"], self._n_models)
 
     def extend(self, rows: DataFrame, function: ModelFunction, *added: str) -> DataFrame:
         """Like ``apply``, for a function that returns its rows with the columns ``added`` at the end."""

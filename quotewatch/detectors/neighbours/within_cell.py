@@ -123,6 +123,11 @@ def _rough_distances(
 
 def _ranked(candidates: np.ndarray, queries: np.ndarray, k: int, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Shortlist by rough distances, then order the shortlist by exact ones and by position."""
+    if len(candidates) > max(BLOCK_ROWS, k) and bounds.max() < 2 * widened(0):
+        # In a heap of nearly equal rows the first ones tie at distance 0, and no later one can beat them.
+        positions, distances = _ranked(candidates[: max(BLOCK_ROWS, k)], queries, k, bounds)
+        if not distances.any():
+            return positions, distances
     rough, largest, _ = _rough_distances(candidates, queries, k, bounds)
     query, candidate = np.divmod(np.flatnonzero(rough <= largest[:, None]), len(candidates))
     squared = sum((ours.take(query) - theirs.take(candidate)) ** 2 for ours, theirs in zip(queries.T, candidates.T))

@@ -41,6 +41,12 @@ def test_search_within_a_cell_is_exact(points):
     assert np.array_equal(found[0], positions) and np.array_equal(found[1], distances)
 
 
+@pytest.mark.parametrize("noise", [1e-12, 1e-7, 3e-7])
+def test_rows_closer_than_the_rounding_tie_by_position(noise):
+    points = 7 + noise * CLOUDS["far outliers"]
+    assert np.array_equal(nearest(points, points, 20)[0], brute_force.neighbours(points, points)[0])
+
+
 @pytest.mark.parametrize("divide", [cut_into_leaves, gather_around_centres])
 @pytest.mark.parametrize("cloud", CLOUDS)
 def test_no_member_of_a_leaf_is_nearer_than_its_gap(divide, cloud):
