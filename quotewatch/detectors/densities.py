@@ -68,6 +68,7 @@ class Lists(NamedTuple):
 
     @classmethod
     def of(cls, block: pa.Table) -> Self:
+        """Read a block of equally long lists."""
         return cls(block["row_id"].to_numpy(), feature_matrix(block, "neighbours"), feature_matrix(block, "distances"))
 
     def counted(self, as_new: bool) -> np.ndarray:
@@ -77,12 +78,15 @@ class Lists(NamedTuple):
         return counted
 
     def radii(self, as_new: bool = False) -> np.ndarray:
+        """Return each row's distance to the last entry that counts."""
         return self.distances[:, -2 if as_new else -1]
 
     def densities(self, their_radii: np.ndarray, as_new: bool = False) -> np.ndarray:
+        """Return the inverse of each row's mean reach."""
         return 1 / (SMALLEST_REACH + np.maximum(self.distances, their_radii).mean(axis=1, where=self.counted(as_new)))
 
     def scores(self, their_radii: np.ndarray, their_densities: np.ndarray, as_new: bool = False) -> np.ndarray:
+        """Return each row's neighbours' mean density over its own."""
         return their_densities.mean(axis=1, where=self.counted(as_new)) / self.densities(their_radii, as_new)
 
 

@@ -62,20 +62,20 @@ def grow_forest(features: np.ndarray, draws: np.ndarray, settings: Settings) ->
     # Trees are dealt from shuffled copies of the pool, so that every row is used about equally often.
     dealt = len(pool) // tree_rows * tree_rows
     decks = [random.permutation(len(pool))[:dealt] for _ in range(0, n_trees * tree_rows, dealt)]
-    values = np.ascontiguousarray(pool[np.concatenate(decks)[: n_trees * tree_rows]].T)
+    values = pool.T.take(np.concatenate(decks)[: n_trees * tree_rows], axis=1)
 
     size = (2 * n_trees) << depth
     feature, split_value, n_rows = np.full(size, -1), np.zeros(size), np.zeros(size, np.int64)
     n_rows[n_trees : 2 * n_trees] = tree_rows
-    place = np.repeat(np.arange(n_trees), tree_rows)
+    drawn = np.arange(n_trees * tree_rows)
+    place = drawn // tree_rows
     for level in range(depth):
         width = n_trees << level
         chosen, split = _random_splits(values, place, *_even_draws(random, n_trees, level))
         feature[width : 2 * width], split_value[width : 2 * width] = chosen, split
-        going_on = np.flatnonzero(chosen[place] >= 0)
-        values, place = values.take(going_on, axis=1), place[going_on]
-        place = 2 * place + (values.take(chosen[place] * len(place) + np.arange(len(place))) > split[place])
-        n_rows[2 * width : 4 * width] = np.bincount(place, minlength=2 * width)
+        # Rows in leaves move down too, which is cheaper than sorting them out, but are no longer counted.
+        place = 2 * place + (values.take((chosen * len(drawn)).take(place) + drawn) > split.take(place))
+        n_rows[2 * width : 4 * width] = np.bincount(place, minlength=2 * width) * np.repeat(chosen >= 0, 2)
 
     used = np.flatnonzero(n_rows)
     level = np.log2(used // n_trees).astype(np.int64)

@@ -112,10 +112,12 @@ class Cells:
         return rows
 
     def to_tables(self) -> dict[str, DataFrame]:
+        """Return the tables to save."""
         return {"members": self.members, **{f"cuts_{depth}": level.frame for depth, level in enumerate(self.levels)}}
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame], n_rows: int) -> Self:
+        """Rebuild the cells of ``n_rows`` fitted rows from their saved tables."""
         levels = [ModelTable(tables[name], "cell") for name in sorted(tables) if name.startswith("cuts_")]
         return cls(tables["members"], levels, n_rows, whole=False)
 

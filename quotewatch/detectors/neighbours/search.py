@@ -64,6 +64,7 @@ class Search:
 
     @classmethod
     def among(cls, points: Points, k: int, recall: float = 1.0) -> Self:
+        """Divide ``points`` into cells, ready to be searched."""
         return cls(Cells.build(points, k), k, recall)
 
     def for_fitted(self, points: Points) -> DataFrame:

@@ -29,6 +29,7 @@ class SavedDetector:
         self._log = CommitLog(warehouse.files, self._folder)
 
     def exists(self) -> bool:
+        """Return whether a detector was ever saved here."""
         return self._log.latest() is not None
 
     def save(self, detector: FittedDetector) -> None:

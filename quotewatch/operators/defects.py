@@ -34,7 +34,7 @@ def stuck_runs(prices: DataFrame, source: Sequence[str], shortest: int = SHORTES
     return (
         latest_per_key(quotes, [*source, "quote_date"], ARRIVAL_ORDER)
         .withColumn("moved", F.col("price") != F.lag("price").over(in_time))
-        .withColumn("run", F.count_if("moved").over(in_time))
+        .withColumn("run", F.count_if("moved").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*source, "run", "price")
         .agg(
             F.min("quote_date").alias("first_date"),

@@ -109,7 +109,7 @@ def _join_periods(periods: DataFrame, by: list[str]) -> DataFrame:
         }
     )
     return (
-        marked.withColumn("period", F.count_if("starts").over(in_time))
+        marked.withColumn("period", F.count_if("starts").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*by, "period", "market_cap_category")
         .agg(
             F.min("valid_from").alias("valid_from"),

@@ -29,6 +29,7 @@ class CycleResult:
     failures: list[JobError]
 
     def raise_failures(self) -> None:
+        """Raise the failures together, if there were any."""
         if self.failures:
             raise ExceptionGroup(f"Failed jobs: {', '.join(failure.job for failure in self.failures)}", self.failures)
 

@@ -5,10 +5,12 @@ The statements are written for plainness, not speed, and are only ever run by te
 
 
 def trimmed(text: str) -> str:
+    """Return an expression for ``text`` without ASCII white space at its ends."""
     return rf"regexp_replace({text}, '^[\s\v]+|[\s\v]+$', '', 'g')"
 
 
 def as_date(text: str) -> str:
+    """Return an expression that reads a date, or null."""
     text = trimmed(text)
     return rf"""try_cast(CASE
         WHEN {text} LIKE '0000%' THEN NULL
@@ -18,15 +20,18 @@ def as_date(text: str) -> str:
 
 
 def as_number(text: str) -> str:
+    """Return an expression that reads a number, or null."""
     pattern = r"(?i)[+-]?(\d+\.?\d*|\.\d+)(e[+-]?\d+)?|nan|[+-]?inf(inity)?"
     return f"CASE WHEN regexp_full_match({trimmed(text)}, '{pattern}') THEN try_cast({trimmed(text)} AS DOUBLE) END"
 
 
 def as_whole_number(text: str) -> str:
+    """Return an expression that reads a 32-bit integer, or null."""
     return rf"try_cast(regexp_extract({trimmed(text)}, '^([+-]?\d+)(\.\d*)?$', 1) AS INTEGER)"
 
 
 def monthly_prices(prices: str, by: str) -> str:
+    """Return a statement of the monthly figures of typed ``prices``."""
     return f"""
         SELECT {by}, year(quote_date)::INTEGER AS "year", month(quote_date)::INTEGER AS "month",
                avg(price) AS avg_price, max(price) AS max_price, min(price) AS min_price
@@ -34,12 +39,14 @@ def monthly_prices(prices: str, by: str) -> str:
 
 
 def finite_months(months: str) -> str:
+    """Return a statement of those ``months`` whose five features are all finite."""
     return f"""
         SELECT * FROM ({months})
         WHERE year IS NOT NULL AND isfinite(avg_price) AND isfinite(max_price) AND isfinite(min_price)"""
 
 
 def enriched(listings: str) -> str:
+    """Return a statement of ``listings`` typed and enriched as of 2026."""
     return f"""
         SELECT *, market_cap / 1e9 AS market_cap_billions,
                CASE WHEN market_cap >= 1e10 THEN 'Large Cap' WHEN market_cap >= 2e9 THEN 'Mid Cap'
@@ -51,6 +58,7 @@ def enriched(listings: str) -> str:
 
 
 def z_score(feature: str) -> str:
+    """Return the column ``z_<feature>``, standardised over all rows."""
     return f"""CASE WHEN stddev_pop({feature}) OVER () < 1e-9 THEN 0
         ELSE ({feature} - avg({feature}) OVER ()) / stddev_pop({feature}) OVER () END AS z_{feature}"""
 

@@ -25,6 +25,7 @@ class Files:
         self.root: str = self._fs.makeQualified(self._path(str(root))).toString()
 
     def exists(self, path: str) -> bool:
+        """Return whether there is such a file or folder."""
         return self._fs.exists(self._path(path))
 
     def glob(self, pattern: str) -> list[str]:
@@ -44,6 +45,7 @@ class Files:
         }
 
     def read_text(self, path: str) -> str:
+        """Return the whole content of a small file."""
         stream = self._fs.open(self._path(path))
         try:
             return bytes(stream.readAllBytes()).decode()
@@ -51,6 +53,7 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        """Create or replace a small file, and any missing folders above it."""
         stream = self._fs.create(self._path(path))
         try:
             stream.write(text.encode())
@@ -65,6 +68,7 @@ class Files:
             raise ConcurrentWriteError(f"{path} was written by someone else.")
 
     def remove_file(self, path: str) -> None:
+        """Remove one file that this run wrote, such as its lease."""
         self._fs.delete(self._path(path), False)
 
 

@@ -52,6 +52,7 @@ class TableVersion:
 
     @property
     def schema(self) -> StructType:
+        """The table's columns, partition columns included."""
         return StructType.fromJson(self.columns)
 
 
@@ -74,6 +75,7 @@ class Warehouse:
         return [".".join(path.split("/")[-4:-2]) for path in first_commits]
 
     def exists(self, name: str) -> bool:
+        """Return whether the table has a committed version."""
         return self._current(name) is not None
 
     def version(self, name: str) -> TableVersion:

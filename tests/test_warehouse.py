@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from quotewatch.sources.catalog import MissingTableError, table_location
+from quotewatch.sources.catalog import MissingTableError, register_table, table_location
 from quotewatch.sources.files import CommitLog, ConcurrentWriteError
 from quotewatch.sources.warehouse import SchemaChangeError, Warehouse
 from tests.support import assert_same_rows, rows_of
@@ -76,6 +76,14 @@ def test_tables_can_be_entered_in_a_new_catalog(spark, warehouse):
     assert_holds(warehouse, [(date(1500, 2, 28),)])
 
 
+@pytest.mark.parametrize("partition_by", [[], ["part"]])
+def test_entry_whose_files_are_gone_is_taken_over(spark, warehouse, partition_by):
+    rows = spark.range(1).selectExpr("id", "'a' as part")
+    register_table(spark, TABLE, rows.schema.toNullable(), f"{warehouse.root}/never/written")
+    warehouse.overwrite(TABLE, rows, partition_by)
+    assert_holds(warehouse, [(0, "a")])
+
+
 def test_managed_table_of_the_same_name_is_left_alone(spark, warehouse):
     spark.sql("CREATE SCHEMA test")
     spark.range(3).write.saveAsTable(TABLE)
