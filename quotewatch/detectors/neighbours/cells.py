@@ -17,7 +17,7 @@ from quotewatch.detectors.arrays import as_row, feature_matrix, list_column, wit
 from quotewatch.detectors.groups import map_groups
 from quotewatch.detectors.model_table import ModelTable
 from quotewatch.detectors.neighbours.centres import Centres, gather_around_centres
-from quotewatch.detectors.neighbours.kdtree import KdTree, cut_into_leaves
+from quotewatch.detectors.neighbours.kdtree import NARROW_FEATURES, KdTree, cut_into_leaves
 from quotewatch.detectors.points import Points
 from quotewatch.operators.sampling import draw, draw_fraction
 from quotewatch.operators.skew import attach
@@ -35,9 +35,7 @@ MAX_LEVELS = 10
 # If a level shrinks the largest cell by less than this factor, that cell may be a heap of equal rows.
 LEAST_SHRINKING = 50
 
-# With more features than this, cells are formed around centres instead of being cut along axes.
-NARROW_FEATURES = 12
-
+# About how many other boxes a row near the border of its own has to visit.
 ADJACENT_BOXES = 4
 
 MEMBER_SCHEMA = "series bigint, cell bigint, row_id bigint, features array<double>, clearance double"

@@ -4,6 +4,9 @@ from typing import NamedTuple
 
 import numpy as np
 
+# With more features than this, boxes no longer tell near from far.
+NARROW_FEATURES = 12
+
 
 class KdTree(NamedTuple):
     """Axis-parallel cuts, as arrays over the nodes; node 0 is the root.

@@ -1,10 +1,12 @@
 """The exact neighbour search among the members of one cell, which is the part of the search that a task does."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
-from quotewatch.detectors.arrays import place_in_run
-from quotewatch.detectors.neighbours.kdtree import cut_into_leaves
+from quotewatch.detectors.arrays import place_in_run, row_blocks
+from quotewatch.detectors.neighbours.kdtree import NARROW_FEATURES, cut_into_leaves
 
 # Distances are compared at this many decimals, so that ties do not depend on rounding noise.
 DECIMALS = 6
@@ -15,6 +17,12 @@ BLOCK_ROWS = 256
 # If a block's surroundings touch more boxes than this, each box is also checked against each query.
 FEW_BOXES = 8
 
+# With many features, queries are compared with the members about this many pairs at a time.
+WIDE_BLOCK_PAIRS = 1 << 20
+
+# Some queries' positions, how far each has to look, and the ascending positions of their candidates.
+Blocks = Iterator[tuple[np.ndarray | slice, np.ndarray, np.ndarray]]
+
 
 def widened(distance):
     """Return a bound (array or column) safely above every distance that rounds to at most ``distance``."""
@@ -30,24 +38,37 @@ def nearest(
     places that stay empty have an infinite distance.
     """
     k = min(k, len(members))
-    boxes = _Boxes(members, _first_copies(members, k))
     _, distinct, copy_of = np.unique(_labels(queries), return_index=True, return_inverse=True)
     queries, bounds = queries[distinct], np.zeros(len(distinct))
-    if limits is not None:
-        np.maximum.at(bounds, copy_of, widened(limits))
+    np.maximum.at(bounds, copy_of, np.inf if limits is None else widened(limits))
     positions, distances = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), np.inf)
+    pair_up = _blocks_with_near_members if members.shape[1] <= NARROW_FEATURES else _blocks_with_all_members
+    for block, reach, candidates in pair_up(members, queries, k, bounds):
+        found, distances[block] = _ranked(members[candidates], queries[block], k, reach)
+        positions[block] = candidates[found]
+    return positions[copy_of], distances[copy_of]
 
+
+def _blocks_with_near_members(members: np.ndarray, queries: np.ndarray, k: int, bounds: np.ndarray) -> Blocks:
+    """Yield blocks of nearby queries, each with the members that can matter to it."""
+    boxes = _Boxes(members, _first_copies(members, k))
     for block in cut_into_leaves(queries, BLOCK_ROWS)[1]:
-        if limits is None:
+        reach = bounds[block]
+        if np.isinf(reach).any():
             seeds = boxes.around(_middle(queries[block]), max(4 * k, BLOCK_ROWS))
-            bounds[block] = _rough_distances(members[seeds], queries[block], k, np.inf)[2]
+            reach = _rough_distances(members[seeds], queries[block], k, reach)[2]
         # Isolated queries go separately, so that their many candidates are not tried on the others.
-        isolated = bounds[block] > 2 * _middle(bounds[block])
-        for part in filter(len, (block[~isolated], block[isolated])):
-            if len(candidates := boxes.within(queries[part], bounds[part])):
-                found, distances[part] = _ranked(members[candidates], queries[part], k, bounds[part])
-                positions[part] = candidates[found]
-    return positions[copy_of], distances[copy_of]
+        isolated = reach > 2 * _middle(reach)
+        for part in filter(np.any, (~isolated, isolated)):
+            if len(candidates := boxes.within(queries[block[part]], reach[part])):
+                yield block[part], reach[part], candidates
+
+
+def _blocks_with_all_members(members: np.ndarray, queries: np.ndarray, k: int, bounds: np.ndarray) -> Blocks:
+    """Yield large blocks of queries with every member; boxes of many features would rule out hardly any."""
+    candidates = np.sort(_first_copies(members, k))
+    for block in row_blocks(len(queries), max(BLOCK_ROWS, WIDE_BLOCK_PAIRS // len(candidates))):
+        yield block, bounds[block], candidates
 
 
 class _Boxes:
@@ -100,7 +121,7 @@ def _first_copies(points: np.ndarray, k: int) -> np.ndarray:
 
 
 def _rough_distances(
-    candidates: np.ndarray, queries: np.ndarray, k: int, known_bounds: np.ndarray | float
+    candidates: np.ndarray, queries: np.ndarray, k: int, known_bounds: np.ndarray
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Return rough squared distances, the largest that can belong to one of the ``k`` nearest, and a true bound.
 

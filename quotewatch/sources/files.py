@@ -7,8 +7,6 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-GLOB_CHARACTERS = "*?[]{}"
-
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer committed first."""
@@ -18,8 +16,6 @@ class Files:
     """The file system that holds ``root``."""
 
     def __init__(self, spark: SparkSession, root: str):
-        if set(str(root)) & set(GLOB_CHARACTERS):
-            raise ValueError(f"Spark would read {root} as a pattern; choose a folder without {GLOB_CHARACTERS}.")
         self._path = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path(str(root)).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
         self.root: str = self._fs.makeQualified(self._path(str(root))).toString()

@@ -24,6 +24,8 @@ from quotewatch.sources.files import CommitLog, Files
 
 PREVIEW_ROWS = 5
 
+GLOB_CHARACTERS = "*?[]{}"
+
 # A delivery's label becomes part of a folder name.
 DELIVERY_PATTERN = re.compile(r"[\w.-]+", re.ASCII)
 
@@ -63,6 +65,8 @@ class Warehouse:
         self.spark = spark
         self.files = Files(spark, root)
         self.root = self.files.root
+        if set(self.root) & set(GLOB_CHARACTERS):
+            raise ValueError(f"Spark would read {self.root} as a pattern; choose a folder without {GLOB_CHARACTERS}.")
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
