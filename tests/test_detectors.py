@@ -90,6 +90,21 @@ def test_saved_detector_scores_as_the_fitted_one_and_keeps_unknown_series(wareho
     assert_lof(hot.lof_score, hot.lof_anomaly, points[np.arange(900) % 4 > 0], points[::4])
 
 
+def test_many_rows_are_scored_in_slices_against_a_small_model(spark):
+    fitted, later = CLOUDS["lattice"][:300], np.tile(CLOUDS["far outliers"], (3, 1))
+    detector = fit(points_table(spark, fitted), ["id"], settings=CLASSIC_LOF)
+    scored = ordered(detector.score(points_table(spark, later)), "id")
+    assert len(later) > 2 * groups.SMALL_SLICE_ROWS
+    assert_lof(scored.lof_score, scored.lof_anomaly, fitted, later)
+
+
+def test_a_few_rows_are_scored_against_just_their_cells_of_a_large_model(spark):
+    fitted, later = CLOUDS["far outliers"], np.array([[0.0, 0.0, 0.0], [50.0, -50.0, 1e6]])
+    detector = fit(points_table(spark, fitted), ["id"], settings=CLASSIC_LOF)
+    scored = ordered(detector.score(points_table(spark, later)), "id")
+    assert_lof(scored.lof_score, scored.lof_anomaly, fitted, later)
+
+
 def test_planted_outlier_ranks_first_even_at_the_edge_of_the_number_range(spark):
     points = np.r_[[[1e300, -1e300]], CLOUDS["heap"][:300]]
     scored = ordered(detect(points_table(spark, points), ["id"]), "id")
