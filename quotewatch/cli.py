@@ -134,7 +134,7 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     if options.backfill:
         stream_job.backfill(warehouse, stream_job.feed.read(warehouse.spark, options.backfill), options.landing)
     else:
-        stream_job.run(warehouse, options.landing, options.files_per_batch)
+        stream_job.run(warehouse, options.landing, options.files_per_batch, options.csv)
 
 
 def show(warehouse: Warehouse, options: Namespace) -> DataFrame | None:
@@ -225,8 +225,10 @@ def _parser() -> ArgumentParser:
 
     own = add(stream, _add_model, _add_as_of_year, _add_detector_options)
     own.add_argument("name", choices=STREAMS)
-    own.add_argument("--landing", required=True, help="the folder in which the feed's Parquet files land")
-    own.add_argument("--backfill", metavar="DATA", help="first land the archived feed from this folder")
+    own.add_argument("--landing", required=True, help="the folder in which the feed's files land")
+    landed = own.add_mutually_exclusive_group()
+    landed.add_argument("--csv", action="store_true", help="the files are CSV with all the feed's columns, not Parquet")
+    landed.add_argument("--backfill", metavar="DATA", help="first land the archived feed from this folder")
     own.add_argument("--files-per-batch", type=int, help="the most files in one delivery")
     own.add_argument("--buckets", type=int, default=BUCKETS, help="partitions of a table that is divided by key")
 

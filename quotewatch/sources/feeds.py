@@ -10,6 +10,9 @@ from pyspark.sql.types import StructType
 from quotewatch.functions.names import column, normalised_name
 from quotewatch.sources.files import Files
 
+# RFC 4180 quoting, and every file's header is checked instead of being trusted.
+CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -40,12 +43,17 @@ class Feed:
         """Read a Parquet file or folder of this feed."""
         return spark.read.schema(self.schema).parquet(path)
 
-    def read_stream(self, spark: SparkSession, landing_dir: str, files_per_batch: int | None = None) -> DataFrame:
-        """Read the Parquet files that land anywhere below ``landing_dir`` as a stream."""
+    def read_stream(
+        self, spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, csv: bool = False
+    ) -> DataFrame:
+        """Read the Parquet files that land anywhere below ``landing_dir`` as a stream.
+
+        With ``csv`` they are CSV files whose header names the declared columns in order; another header is an error.
+        """
         reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.parquet(landing_dir)
+        return reader.csv(landing_dir, multiLine=True, **CSV_OPTIONS) if csv else reader.parquet(landing_dir)
 
     def read_csv(self, spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
         """Read CSV files with one common header into the declared schema, matching columns by name.
@@ -80,9 +88,7 @@ def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = False, m
         infer_types: Spend an extra pass on guessing types; otherwise all columns are text.
         multi_line: Allow line breaks inside quotes. Turn it off to let Spark split very large files.
     """
-    files = spark.read.csv(
-        path, header=True, escape='"', enforceSchema=False, inferSchema=infer_types, multiLine=multi_line
-    )
+    files = spark.read.csv(path, inferSchema=infer_types, multiLine=multi_line, **CSV_OPTIONS)
     first_of_name: dict[str, str] = {}
     for header_field in files.columns:
         first_of_name.setdefault(normalised_name(header_field), header_field)
