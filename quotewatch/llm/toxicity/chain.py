@@ -51,7 +51,10 @@ class Link:
 
     @classmethod
     def fit(cls, matrix: TermMatrix, inputs: np.ndarray, labels: np.ndarray) -> "Link":
-        """Fit by coordinate descent. The strongest terms enter first, and explain their chance companions away."""
+        """Fit by coordinate descent. The strongest terms enter first, and explain their chance companions away.
+
+        No earlier category counts against a later one: out-of-fold errors would fake such a relation.
+        """
         link, margins = cls(np.zeros(matrix.n_terms), np.zeros(inputs.shape[1])), np.zeros(matrix.n_rows)
         bounds = bounds_of(np.bincount(matrix.terms, minlength=matrix.n_terms))
         variance = np.bincount(matrix.terms, matrix.values**2, matrix.n_terms) * (labels.var() if len(labels) else 0)
@@ -61,6 +64,8 @@ class Link:
             chance = sigmoid(margins[rows])
             slope = values @ (labels[rows] - chance) - RIDGE * weights[place]
             step = np.clip(slope / (values**2 @ (chance * (1 - chance)) + RIDGE), -LARGEST_STEP, LARGEST_STEP)
+            if weights is link.input_weights and place:
+                step = max(step, -weights[place])
             weights[place] += step
             margins[rows] += step * values
 
