@@ -79,7 +79,7 @@ DETECTORS = [(kind, re.compile(pattern), normalise) for kind, pattern, normalise
 ALL_GIVEN_NAMES = frozenset(name for names in GIVEN_NAMES.values() for name in names)
 ANY_GIVEN_NAME, ANY_TITLE = "|".join(sorted(ALL_GIVEN_NAMES)), "|".join(TITLES)
 CAPITAL = "[A-ZÀ-ÖØ-ÞČŁŠŽΆ-ΩЁА-Я]"
-NAME_WORD = re.compile(rf"(?<!\w)(?:[DO]['’])?{CAPITAL}[^\W\d_]{{1,40}}(?:-{CAPITAL}[^\W\d_]{{1,40}})?(?!\w)")
+NAME_WORD = re.compile(rf"(?<!\w)(?:[A-Z]['’])?{CAPITAL}[^\W\d_]{{1,40}}(?:-{CAPITAL}[^\W\d_]{{1,40}})?(?!\w)")
 FULL_NAME = re.compile(
     rf"(?<!\w)(?:(?:{ANY_TITLE})\.? ){{1,3}}((?:(?:{ANY_GIVEN_NAME}) ){{0,3}}{NAME_WORD.pattern})"
     rf"|(?<!\w)((?:(?:{ANY_GIVEN_NAME}) ){{1,3}}(?:{CAPITAL}\. )?{NAME_WORD.pattern})"

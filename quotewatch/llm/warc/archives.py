@@ -39,7 +39,7 @@ def _whole_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     """Give the parts their separators back. The last record of a batch waits, since the next may continue it."""
 
     def as_batch(rows: list[tuple[tuple, bytes]]) -> pa.RecordBatch:
-        return pa.record_batch({"file": [split[0] for split, _ in rows], "record": [record for _, record in rows]})
+        return pa.record_batch({"file": [split[0] for split, _ in rows], "record": [_ended(r) for _, r in rows]})
 
     rows: list[tuple[tuple, bytes]] = []
     for batch in batches:
@@ -58,6 +58,11 @@ def _whole_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield as_batch(rows)
 
 
+def _ended(record: bytes) -> bytes:
+    """Complete the last record of a split, whose end the next split's first separator took."""
+    return record if record.endswith(RECORD_END) or _is_unfinished(record) else record + RECORD_END
+
+
 def _is_unfinished(record: bytes) -> bool:
     try:
         parse_record(record)
