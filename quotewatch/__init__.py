@@ -7,7 +7,7 @@ from pyspark import cloudpickle
 from quotewatch.detectors.detect import FittedDetector, detect, fit
 from quotewatch.detectors.settings import Settings
 from quotewatch.detectors.store import SavedDetector
-from quotewatch.detectors.tables import detect_table
+from quotewatch.detectors.tables import detect_table, train
 from quotewatch.plans.dispatch import find_anomalies
 from quotewatch.plans.hourly import run_cycle
 from quotewatch.session import build_session
@@ -26,6 +26,7 @@ __all__ = [
     "find_anomalies",
     "fit",
     "run_cycle",
+    "train",
 ]
 
 # Task functions travel with the job, so executors need NumPy and PyArrow but not this package.

@@ -5,7 +5,7 @@ Results keep every column of the table and add, per method, ``<prefix>_score`` (
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,10 +19,17 @@ from quotewatch.detectors.base import Model
 from quotewatch.detectors.forest import ForestModel
 from quotewatch.detectors.groups import columns_of, map_groups
 from quotewatch.detectors.lof import LofModel
-from quotewatch.detectors.points import FEWEST_ROWS, Points, feature_rows, series_key, with_row_ids
+from quotewatch.detectors.points import (
+    FEWEST_ROWS,
+    Points,
+    feature_rows,
+    refuse_repeated_keys,
+    series_key,
+    with_row_ids,
+)
 from quotewatch.detectors.settings import DEFAULT_SETTINGS, PREFIXES, Settings
 from quotewatch.detectors.svm import SvmModel
-from quotewatch.operators.features import numeric_features
+from quotewatch.operators.features import Preparation, numeric_features
 from quotewatch.operators.quantiles import order_statistic
 from quotewatch.operators.skew import attach, attach_constants, attach_measured
 from quotewatch.session import checkpoint, checkpoint_measured, run_together, task_count
@@ -42,6 +49,7 @@ class FittedDetector:
         models: By method; empty if no series was long enough.
         cutoffs: One row per fitted ``series``, with its ``series_key`` and each method's cutoff.
         n_series: The number of fitted series.
+        preparation: How raw rows get the fitted columns, if these are filled or scaled.
     """
 
     features: list[str]
@@ -50,22 +58,36 @@ class FittedDetector:
     models: dict[str, Model]
     cutoffs: DataFrame
     n_series: int
+    preparation: Preparation | None = None
 
     def score(self, table: DataFrame) -> DataFrame:
-        """Score the usable rows of ``table``. Rows of a series without a model are kept, with null results."""
-        rows, n_rows = with_row_ids(feature_rows(table, (), self.features, self.settings.seed))
-        if self.by:
-            rows = attach(rows.select("*", series_key(self.by)), self.cutoffs, ["series_key"], self.n_series, "left")
-        else:
-            rows = attach_constants(rows, self.cutoffs)
+        """Score the usable rows of ``table``. Rows of a series without a model are kept, with null results.
+
+        Raises:
+            ValueError: If the table lacks a column that was fitted on.
+        """
+        return _labelled(self._unlabelled(table), self.settings)
+
+    def _unlabelled(self, table: DataFrame) -> DataFrame:
+        needed = [*self.by, *(self.preparation or self).features]
+        if missing := [name for name in needed if name.lower() not in map(str.lower, table.columns)]:
+            raise ValueError(f"The rows to score lack the columns {missing}.")
+        table = self.preparation.apply(table) if self.preparation else table
+        rows, n_rows = with_row_ids(feature_rows(table, (), self.features, self.settings))
+        rows = self._with_cutoffs(rows)
         nothing = [F.lit(None).cast("double").alias(name) for name in _raw_columns(self.settings)]
         unmodelled = rows.where("series is null").select("source", *nothing)
         if not self.models or not n_rows:
-            return _labelled(unmodelled, self.settings)
+            return unmodelled
         scored = rows.where("series is not null")
         for model in self.models.values():
             scored = model.score_new(scored, n_rows)
-        return _labelled(scored.select(unmodelled.columns).union(unmodelled), self.settings)
+        return scored.select(unmodelled.columns).union(unmodelled)
+
+    def _with_cutoffs(self, rows: DataFrame) -> DataFrame:
+        if not self.by:
+            return attach_constants(rows, self.cutoffs)
+        return attach(rows.select("*", series_key(self.by)), self.cutoffs, ["series_key"], self.n_series, "left")
 
 
 def fit(
@@ -77,10 +99,47 @@ def fit(
 ) -> FittedDetector:
     """Fit models and cutoffs for scoring other rows later. The arguments are those of ``detect``."""
     features = list(features or numeric_features(table, exclude=by))
-    points = Points.of(feature_rows(table, key, features, settings.seed), key, by)
-    models, _, cutoffs = _fit_across_tasks(points, settings, carried=[])
-    cutoffs = checkpoint(points.series.join(cutoffs, "series") if by else cutoffs)
-    return FittedDetector(features, list(by), settings, models, cutoffs, points.n_series)
+    points = Points.of(feature_rows(table, key, features, settings), key, by)
+    return _detectors(points, features, by, settings, [settings.contamination])[0]
+
+
+def score_by_contamination(
+    training: DataFrame,
+    later: DataFrame,
+    key: Sequence[str],
+    features: Sequence[str],
+    by: Sequence[str],
+    settings: Settings,
+    contaminations: Sequence[float],
+) -> list[tuple[float, DataFrame]]:
+    """Fit on ``training`` and label ``later`` at several contaminations; each result covers some of the methods.
+
+    Only the one-class SVM is fitted anew for each. The other methods score once and just move their cutoffs.
+    """
+    points = Points.of(feature_rows(training, key, features, settings), key, by)
+
+    def labelled(methods: list[str], shares: Sequence[float]) -> list[tuple[float, DataFrame]]:
+        own = replace(settings, methods=tuple(methods), contamination=shares[0])
+        detectors = _detectors(points, features, by, own, shares)
+        scores = checkpoint(detectors[0]._unlabelled(later).drop(*detectors[0].cutoffs.columns))
+        return [(share, _labelled(detector._with_cutoffs(scores), own)) for share, detector in zip(shares, detectors)]
+
+    steps = [partial(labelled, ["ocsvm"], [share]) for share in contaminations if "ocsvm" in settings.methods]
+    if others := [method for method in settings.methods if method != "ocsvm"]:
+        steps.append(partial(labelled, others, contaminations))
+    return [result for results in run_together(training.sparkSession, steps) for result in results]
+
+
+def _detectors(
+    points: Points, features: Sequence[str], by: Sequence[str], settings: Settings, contaminations: Sequence[float]
+) -> list[FittedDetector]:
+    """Fit once, and return those models with the cutoffs of each contamination."""
+    (models, scored), detectors = _fit_across_tasks(points, settings, carried=[]), []
+    for contamination in contaminations:
+        cutoffs = _cutoffs(scored, settings.methods, contamination, points.largest)
+        cutoffs = checkpoint(points.series.join(cutoffs, "series") if by else cutoffs)
+        detectors.append(FittedDetector(list(features), list(by), settings, models, cutoffs, points.n_series))
+    return detectors
 
 
 def detect(
@@ -102,7 +161,7 @@ def detect(
         by: Fit one model per value of these columns instead of one for the whole table.
         settings: The methods and their parameters.
     """
-    rows = feature_rows(table, key, list(features or numeric_features(table, exclude=by)), settings.seed)
+    rows = feature_rows(table, key, list(features or numeric_features(table, exclude=by)), settings)
     score = _score_each_series if by else _score_long_series
     return _labelled(score(rows, key, by, settings), settings)
 
@@ -130,9 +189,9 @@ def _labelled(scored: DataFrame, settings: Settings) -> DataFrame:
 def _score_each_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], settings: Settings) -> DataFrame:
     """Count the series' rows, and score the short series and the long ones each in their own way."""
     rows, is_long = checkpoint(rows.select("*", series_key(by))), F.col("count") > settings.short_series_rows
-    lengths, size = checkpoint_measured(
-        rows.groupBy("series_key").count(), long=F.count_if(is_long), short_rows=F.sum(F.when(~is_long, F.col("count")))
-    )
+    measures = {"long": F.count_if(is_long), "short_rows": F.sum(F.when(~is_long, F.col("count")))}
+    count = partial(checkpoint_measured, rows.groupBy("series_key").count(), **measures)
+    (lengths, size), _ = run_together(rows.sparkSession, [count, partial(refuse_repeated_keys, rows, key)])
     score_short = partial(_score_short_series, key=key, n_rows=size["short_rows"] or 0, settings=settings)
     if not size["long"]:
         return score_short(rows)
@@ -164,15 +223,14 @@ def _score_short_series(rows: DataFrame, key: Sequence[str], n_rows: int, settin
 def _score_long_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], settings: Settings) -> DataFrame:
     """Fit and score series of any length, or the whole table as one, across tasks."""
     points = Points.of(rows, key, by)
-    _, scored, cutoffs = _fit_across_tasks(points, settings, carried=["source"])
+    _, scored = _fit_across_tasks(points, settings, carried=["source"])
+    cutoffs = _cutoffs(scored, settings.methods, settings.contamination, points.largest)
     judged = attach_measured(scored, cutoffs, ["series"]) if by else attach_constants(scored, cutoffs)
     return judged.select("source", *_raw_columns(settings))
 
 
-def _fit_across_tasks(
-    points: Points, settings: Settings, carried: list[str]
-) -> tuple[dict[str, Model], DataFrame, DataFrame]:
-    """Return the models, the fitted rows' scores with the columns ``carried``, and each series' cutoffs."""
+def _fit_across_tasks(points: Points, settings: Settings, carried: list[str]) -> tuple[dict[str, Model], DataFrame]:
+    """Return the models, and the fitted rows' scores with the columns ``carried``."""
     methods = [method for method in MODELS if method in settings.methods]
     scored = points.frame.select(*carried, "series", "row_id", "features")
     if points.n_rows:
@@ -185,10 +243,10 @@ def _fit_across_tasks(
         names = {*_raw_columns(settings), *(MODELS[method].cutoff_basis for method in methods)}
         models = {}
         scored = scored.withColumns({name: F.lit(None).cast("double") for name in names if not name.endswith("cutoff")})
-    return models, scored, _cutoffs(scored, methods, settings.contamination, points.largest)
+    return models, scored
 
 
-def _cutoffs(scored: DataFrame, methods: list[str], contamination: float, largest: int) -> DataFrame:
+def _cutoffs(scored: DataFrame, methods: Sequence[str], contamination: float, largest: int) -> DataFrame:
     """Return each series' exact cutoffs, for all methods in the same passes."""
 
     def of_method(method: str, value: Column) -> Column:

@@ -23,7 +23,7 @@ def explain_outliers(
     Beside the row's ``score`` and ``value`` stand its neighbours' mean, ``peer_value``, and the feature's
     ``share`` of the squared distances to them. A row's shares add up to 1, unless it equals all its peers.
     """
-    points = Points.of(feature_rows(table, key, features, settings.seed), key)
+    points = Points.of(feature_rows(table, key, features, settings), key)
     lists = Search.among(points, settings.neighbours + 1, settings.recall).for_fitted(points)
     factors = classic_factors(lists, points.n_rows).withColumnRenamed("factor", "score")
     flagged = label_by_contamination(factors, "score", settings.contamination)

@@ -107,6 +107,7 @@ def _level_free_items(
 def choose_landmarks(points: np.ndarray, gamma: float, most: int, accuracy: float) -> tuple[np.ndarray, np.ndarray]:
     """Pick points whose kernel functions span those of all ``points``, by pivoted Cholesky decomposition.
 
+    At most ``most`` are picked; the caller measures on all rows whether those were enough.
     Returns their positions and the matrix that turns kernel values with them into orthonormal coordinates.
     """
     factor, unexplained = np.zeros((most, len(points))), np.ones(len(points))

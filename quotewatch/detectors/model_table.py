@@ -5,7 +5,7 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -30,10 +30,10 @@ class ModelTable:
     broadcast and rows stay where they are; beyond that, rows are shuffled to their models in slices.
     """
 
-    def __init__(self, frame: DataFrame, key: str):
+    def __init__(self, frame: DataFrame, key: str, **measures: Column):
         arrays = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType)]
-        self.key = key
-        self.frame, measured = checkpoint_measured(frame, **{name: F.sum(F.size(name)) for name in arrays})
+        self.frame, measured = checkpoint_measured(frame, **measures, **{name: F.sum(F.size(name)) for name in arrays})
+        self.key, self.measured = key, measured
         self.lengths: dict[str, int] = {name: measured[name] or 0 for name in arrays}
         self._n_models, self._broadcast = measured["rows"], None
         if self._n_models <= BROADCAST_MODELS and 8 * sum(self.lengths.values()) <= BROADCAST_MODEL_BYTES:

@@ -30,7 +30,9 @@ CROWDED_CELL_ROWS = 50_000
 
 CUTS_PER_CELL = 400
 SAMPLE_PER_CUT = 128
-MAX_LEVELS = 10
+
+# Each level draws a new sample. If so many leave the largest cell as it was, no further one would cut it.
+FRUITLESS_LEVELS = 3
 
 # If a level shrinks the largest cell by less than this factor, that cell may be a heap of equal rows.
 LEAST_SHRINKING = 50
@@ -68,8 +70,10 @@ class Cells:
         cores = points.frame.sparkSession.sparkContext.defaultParallelism
         target = max(min(points.n_rows // (3 * cores), LARGE_CELL_ROWS), SMALL_CELL_ROWS, 4 * k)
         rows = _in_root_cells(points.frame, "series_rows as cell_rows")
-        levels, whole, largest, limit = [], True, points.largest, 2 * target
-        while largest > limit and len(levels) < MAX_LEVELS:
+        levels, whole, largest, limit, fruitless = [], True, points.largest, 2 * target, 0
+        while largest > limit:
+            if fruitless == FRUITLESS_LEVELS:
+                raise ArithmeticError(f"A cell of {largest} rows cannot be cut into cells that fit a task.")
             tasks = task_count(rows.sparkSession, points.n_rows // SAMPLE_PER_CUT) if levels else points.series_tasks
             levels.append(_cut(rows.where(f"cell_rows > {limit}"), len(levels), target, k, tasks))
             rows = checkpoint(levels[-1].extend(rows.drop("cell_rows"), _descend))
@@ -80,6 +84,7 @@ class Cells:
                 rows, whole = _without_spare_copies(rows, k, most_copies=limit // 2)
                 if not whole:
                     rows, largest = _with_cell_rows(checkpoint(rows.drop("cell_rows")), limit)
+            fruitless += largest == before
         return cls(rows.drop("cell_rows"), levels, points.n_rows, whole)
 
     @property
@@ -87,11 +92,15 @@ class Cells:
         """The number of cells made by cutting."""
         return sum(level.lengths["cells"] for level in self.levels)
 
+    @property
+    def is_wide(self) -> bool:
+        """Whether the rows have so many features that their cells lie around centres."""
+        return any(level.lengths["centres"] for level in self.levels)
+
     @property
     def usual_visits(self) -> int:
         """About how many other cells a row near a border has to visit: a few boxes, or most cells around centres."""
-        around_centres = any(level.lengths["centres"] for level in self.levels)
-        return self.n_cells if around_centres else min(self.n_cells, ADJACENT_BOXES)
+        return self.n_cells if self.is_wide else min(self.n_cells, ADJACENT_BOXES)
 
     def place(self, rows: DataFrame) -> DataFrame:
         """Put any rows of fitted series in their cells, in the form of ``members``."""
@@ -116,7 +125,8 @@ class Cells:
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame], n_rows: int) -> Self:
         """Rebuild the cells of ``n_rows`` fitted rows from their saved tables."""
-        levels = [ModelTable(tables[name], "cell") for name in sorted(tables) if name.startswith("cuts_")]
+        n_levels = sum(name.startswith("cuts_") for name in tables)
+        levels = [ModelTable(tables[f"cuts_{depth}"], "cell") for depth in range(n_levels)]
         return cls(tables["members"], levels, n_rows, whole=False)
 
 

@@ -15,7 +15,7 @@ def nearest_neighbours(
     table: DataFrame, key: Sequence[str], features: Sequence[str], settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Return one row per usable row and ``rank``: both rows' keys (``neighbour_<name>``) and their ``distance``."""
-    points = Points.of(feature_rows(table, key, features, settings.seed), key)
+    points = Points.of(feature_rows(table, key, features, settings), key)
     keys = points.frame.select("row_id", *[F.col("source")[name].alias(name) for name in key])
     lists = _lists_of_others(points, settings).join(sized(keys, points.n_rows), "row_id")
     pairs = lists.select(*key, "distances", F.posexplode("neighbours").alias("place", "row_id")).select(
@@ -34,7 +34,7 @@ def neighbour_lists(
     ``key`` is a single integer column.
     """
     table = table.withColumn(key, F.col(key).cast("bigint"))
-    lists = _lists_of_others(Points.of(feature_rows(table, [key], features, settings.seed), [key]), settings)
+    lists = _lists_of_others(Points.of(feature_rows(table, [key], features, settings), [key]), settings)
     return lists.select("row_id", "neighbours", radius()).toDF(key, "neighbour_ids", "radius")
 
 

@@ -3,8 +3,7 @@
 Each row is first searched in its own cell, which bounds how far its true neighbours can be. Most rows
 are then done, because that bound does not reach the cell's border. The others visit just the cells
 within the bound, and the answers are merged. The result is exact. An approximate search visits only
-the cells within a fraction of the bound, which is measured on probe rows to give the wanted recall;
-on a table so small that measuring costs more than it saves, it too is exact.
+the cells within a fraction of the bound, which is measured on probe rows to give the wanted recall.
 
 Distances are Euclidean and rounded to six decimals; ties go to the smaller key. A search returns lists:
 per ``row_id`` the ``neighbours`` and their ``distances``, nearest first, and the ``block`` of nearby rows,
@@ -92,7 +91,7 @@ class Search:
         """Improve the lists by visits to other cells until, for every row, all within its bound are ``covered``."""
         bound, n_cells = widened(radius()), self.cells.n_cells
         found, counts = _checkpoint_counting_open(at_home.withColumn("covered", F.lit(0.0)), bound)
-        if self.recall < 1 and counts["open"] * self.cells.usual_visits > CHEAP_VISITS:
+        if self.recall < 1 and counts["open"]:
             bound *= self._share_of_bound(found, counts["rows"])
 
         finished, cheap_visits = [], max(CHEAP_VISITS, 2 * counts["rows"])
@@ -113,7 +112,8 @@ class Search:
     def _visit(self, pending: DataFrame, n_pending: int) -> tuple[DataFrame, int]:
         """Return, per row and other cell between ``covered`` and ``horizon``, the members within its radius.
 
-        Also returns about how many visits that takes. They are counted whenever they could be many.
+        Also returns about how many visits that takes. They are counted whenever they could be many, and
+        saved for the following passes unless each carries so many features that making it anew is cheaper.
         """
         carried = ["block", "row_id", "features"]
         visitors = pending.select(
@@ -123,7 +123,7 @@ class Search:
         visits = visits.selectExpr("cell", *carried, "reach", "gap / horizon as share")
         n_visits = n_pending
         if n_pending > SLICE_ROWS or n_pending * self.cells.usual_visits > CHEAP_VISITS:
-            visits, size = checkpoint_measured(visits)
+            visits, size = (visits, {"rows": visits.count()}) if self.cells.is_wide else checkpoint_measured(visits)
             n_visits = size["rows"]
         return self._ask_cells(visits, n_visits, _answer_visitors, ANSWER_SCHEMA), n_visits
 

@@ -8,13 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
+from quotewatch.detectors.settings import Settings
 from quotewatch.functions.names import quoted
 from quotewatch.operators.features import usable_rows
 from quotewatch.operators.sampling import draw, draw_fraction
 from quotewatch.operators.skew import attach
 from quotewatch.session import checkpoint, checkpoint_measured, task_count
 
-# Larger magnitudes are taken as this one, so that squared distances and their sums stay finite.
+# Up to this magnitude, squared distances and their sums stay finite.
 LARGEST_FEATURE = 1e100
 
 # A series needs this many usable rows to have a model.
@@ -24,16 +25,31 @@ FEWEST_ROWS = 2
 SPREAD_ROWS = 50_000
 
 
-def feature_rows(table: DataFrame, key: Sequence[str], features: Sequence[str], seed: int) -> DataFrame:
-    """Return the usable rows as ``source`` (all their columns), ``draw`` (a lottery number) and ``features``."""
-    bounded = (f"least(greatest(double({quoted(name)}), -{LARGEST_FEATURE}), {LARGEST_FEATURE})" for name in features)
+def feature_rows(table: DataFrame, key: Sequence[str], features: Sequence[str], settings: Settings) -> DataFrame:
+    """Return the usable rows as ``source`` (all their columns), ``draw`` (a lottery number) and ``features``.
+
+    A feature beyond ``LARGEST_FEATURE`` fails the job that reads it, unless the settings ask to clamp it.
+    """
+
+    def bounded(value: str) -> str:
+        refusal = f"raise_error('A feature exceeds {LARGEST_FEATURE}; rescale it, or set clamp.')"
+        beyond = f"signum({value}) * {LARGEST_FEATURE}" if settings.clamp else refusal
+        return f"if(abs({value}) > {LARGEST_FEATURE}, {beyond}, {value})"
+
     return usable_rows(table, features).select(
         F.struct("*").alias("source"),
-        draw(key, seed).alias("draw"),
-        F.expr(f"array({', '.join(bounded)})").alias("features"),
+        draw(key, settings.seed).alias("draw"),
+        F.expr(f"array({', '.join(bounded(f'double({quoted(name)})') for name in features)})").alias("features"),
     )
 
 
+def refuse_repeated_keys(rows: DataFrame, key: Sequence[str]) -> None:
+    """Raise ``ValueError`` if any two ``feature_rows`` are equal in ``key``."""
+    repeated = rows.groupBy(*[F.col("source")[name] for name in key]).agg(F.count("*").alias("n_rows"))
+    if example := repeated.where("n_rows > 1").first():
+        raise ValueError(f"The key {list(key)} does not identify the rows: {example[-1]} of them have {example[:-1]}.")
+
+
 def series_key(by: Sequence[str]) -> Column:
     """Return what tells the series of ``feature_rows`` apart, as a struct so that nulls compare equal."""
     return F.struct(*[F.col("source")[name].alias(name) for name in by]).alias("series_key")
@@ -47,12 +63,9 @@ def with_row_ids(rows: DataFrame, key: Sequence[str] = ()) -> tuple[DataFrame, i
     elif key:
         rows = rows.repartitionByRange(*parts).sortWithinPartitions(*parts)
     rows = rows.withColumns({"row_id": row_id, "partition": F.spark_partition_id()})
-    rows, size = checkpoint_measured(
-        rows, partitions=F.approx_count_distinct("partition"), keys=F.approx_count_distinct("row_id")
-    )
-    # The estimate is rough, so this catches a wrongly chosen key and not a few stray copies.
-    if size["rows"] > 2 * size["keys"] + 10:
-        raise ValueError(f"The key {list(key)} does not identify the rows: many of them share a value.")
+    rows, size = checkpoint_measured(rows, partitions=F.approx_count_distinct("partition"))
+    if key:
+        refuse_repeated_keys(rows, key)
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if size["rows"] > SPREAD_ROWS * size["partitions"] and 2 * size["partitions"] < cores:
         rows = checkpoint(rows.repartition(cores, "row_id"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotewatch.detectors.settings import PREFIXES
-from quotewatch.functions.names import column
+from quotewatch.functions.names import column, result_name
 from quotewatch.operators.skew import attach_measured
 from quotewatch.session import checkpoint
 
@@ -40,18 +40,23 @@ def scores_and_labels(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def by_method(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Return one row per scored row and method: ``method``, the ``columns``, ``score`` and ``anomaly``."""
+    """Return one row per scored row and method: ``method``, the ``columns``, ``score`` and ``anomaly``.
+
+    Where one of ``columns`` has such a name itself, the result is called ``detector_<name>``.
+    """
+    method, score, anomaly = (result_name(name, columns) for name in ("method", "score", "anomaly"))
     results = [
-        F.struct(F.lit(method).alias("method"), score_of(method).alias("score"), label_of(method).alias("anomaly"))
-        for method in methods_of(scored)
+        F.struct(F.lit(name).alias(method), score_of(name).alias(score), label_of(name).alias(anomaly))
+        for name in methods_of(scored)
     ]
     kept = list(map(column, columns))
-    return scored.select(*kept, F.inline(F.array(*results))).select("method", *kept, "score", "anomaly")
+    return scored.select(*kept, F.inline(F.array(*results))).select(method, *kept, score, anomaly)
 
 
 def flagged_rows(scored: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Return each anomalous row once for every method that flags it, with that method's score."""
-    return by_method(scored, columns).where("anomaly = 1").drop("anomaly")
+    anomaly = result_name("anomaly", columns)
+    return by_method(scored, columns).where(F.col(anomaly) == 1).drop(anomaly)
 
 
 def detection_counts(table: DataFrame, scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:

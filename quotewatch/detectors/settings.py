@@ -9,6 +9,8 @@ from quotewatch.operators.sampling import SEED
 PREFIXES = {"isolation_forest": "forest", "lof": "lof", "ocsvm": "svm"}
 METHODS = tuple(PREFIXES)
 
+SVM_SOLVERS = ("landmarks", "exact")
+
 
 class UnknownMethodError(ValueError):
     """No detector goes by the requested name."""
@@ -16,7 +18,7 @@ class UnknownMethodError(ValueError):
 
 @dataclass(frozen=True)
 class Settings:
-    """Which detectors to run, and how.
+    """Which detectors to run, and how. These alone decide the method; a table's size only decides where it runs.
 
     Attributes:
         methods: Any of ``isolation_forest``, ``lof`` and ``ocsvm``, in any case.
@@ -28,6 +30,11 @@ class Settings:
         novelty: Whether the local outlier factor scores fitted rows as if they were new, so that each finds
             itself among its neighbours. If not, they get the classic factor.
         recall: The share of true neighbours that the search has to find; 1 makes it exact.
+        svm_solver: ``landmarks`` approximates the one-class SVM in linear time. ``exact`` solves it to
+            convergence, and refuses a series that is too long for one task.
+        svm_tolerance: The share of the kernel that the landmarks may leave unexplained, averaged over all rows
+            by their weights. A fit that cannot reach it fails.
+        clamp: Take features too large to square as the largest that is not, instead of refusing them.
         short_series_rows: Series up to this length are each fitted within one task, longer ones across tasks.
     """
 
@@ -39,6 +46,9 @@ class Settings:
     neighbours: int = 20
     novelty: bool = True
     recall: float = 1.0
+    svm_solver: str = "landmarks"
+    svm_tolerance: float = 0.1
+    clamp: bool = False
     short_series_rows: int = 20_000
 
     def __post_init__(self) -> None:
@@ -49,10 +59,13 @@ class Settings:
             raise ValueError("contamination must lie in (0, 0.5] and recall in (0, 1].")
         if self.trees < 1 or self.tree_rows < 2 or self.neighbours < 1:
             raise ValueError("At least one tree, two rows per tree and one neighbour are needed.")
+        if self.svm_solver not in SVM_SOLVERS:
+            raise ValueError(f"Unknown solver {self.svm_solver!r}; choose from {', '.join(SVM_SOLVERS)}.")
         object.__setattr__(self, "methods", methods)
 
 
 DEFAULT_SETTINGS = Settings()
+WITH_EXACT_SVM = Settings(svm_solver="exact")
 FOREST = Settings(methods=("isolation_forest",))
 NOVELTY_LOF = Settings(methods=("lof",))
 CLASSIC_LOF = Settings(methods=("lof",), novelty=False)

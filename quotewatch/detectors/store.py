@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from quotewatch.detectors.detect import MODELS, FittedDetector
 from quotewatch.detectors.settings import Settings
+from quotewatch.operators.features import Preparation
 from quotewatch.session import run_together
 from quotewatch.sources.files import CommitLog
 from quotewatch.sources.warehouse import Warehouse
@@ -33,7 +34,7 @@ class SavedDetector:
         return self._log.latest() is not None
 
     def save(self, detector: FittedDetector) -> None:
-        """Save the models' tables and cutoffs with the feature list and parameters."""
+        """Save the models' tables and cutoffs with the feature list, parameters, fill values and scaling."""
         before, version = self._log.latest(), uuid.uuid4().hex
         tables = {"cutoffs": detector.cutoffs}
         for method, model in detector.models.items():
@@ -48,6 +49,7 @@ class SavedDetector:
                 "by": detector.by,
                 "settings": asdict(detector.settings),
                 "n_series": detector.n_series,
+                "preparation": detector.preparation and asdict(detector.preparation),
                 "methods": list(detector.models),
                 "tables": {name: table.schema.jsonValue() for name, table in tables.items()},
             }
@@ -64,7 +66,10 @@ class SavedDetector:
         for method in record["methods"]:
             own = {name.split("/")[1]: table for name, table in tables.items() if name.startswith(f"{method}/")}
             models[method] = MODELS[method].from_tables(own, record["features"], settings)
-        return FittedDetector(record["features"], record["by"], settings, models, tables["cutoffs"], record["n_series"])
+        preparation = Preparation(**record["preparation"]) if record.get("preparation") else None
+        return FittedDetector(
+            record["features"], record["by"], settings, models, tables["cutoffs"], record["n_series"], preparation
+        )
 
     def _record(self) -> dict:
         record = self._log.latest()

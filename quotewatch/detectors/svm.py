@@ -3,7 +3,7 @@
 A row's margin is its kernel similarity to the weighted fitted rows. Its score is how far that margin
 falls short of the boundary's, so positive scores are anomalous.
 
-Short series are solved exactly. A long one is solved in three steps, in time linear in its length:
+The exact solver works on a whole series in one task. The landmark solver takes time linear in its length:
 
 1. A pilot solution on a bounded sample shows roughly where the boundary runs, and supplies landmarks
    that give every row coordinates in kernel space (the Nyström method).
@@ -11,10 +11,14 @@ Short series are solved exactly. A long one is solved in three steps, in time li
    it is. Spark adds up each bucket's count and coordinates.
 3. The dual problem is solved over the buckets, whose rows share one weight. Every row thereby counts,
    and the buckets are finest along the boundary, the only place where the optimal weights differ.
+
+The same pass measures how much of every row the landmarks leave unexplained. Where that is too much, the
+steps are repeated with more landmarks from a larger sample.
 """
 
-from collections.abc import Iterator
-from functools import partial
+from collections.abc import Callable, Iterator
+from dataclasses import replace
+from functools import reduce
 from typing import Any, Self
 
 import numpy as np
@@ -32,6 +36,7 @@ from quotewatch.detectors.model_table import ModelTable
 from quotewatch.detectors.points import Points
 from quotewatch.detectors.settings import Settings
 from quotewatch.operators.features import SMALLEST_VARIANCE, kernel_widths
+from quotewatch.operators.skew import attach
 
 # The solver stops at this violation of the optimality conditions, relative to the kernel's range.
 ACCURACY = 1e-7
@@ -39,8 +44,13 @@ ACCURACY = 1e-7
 # A row whose margin differs from the boundary's by no more than rounding noise lies on the boundary.
 MARGIN_NOISE = 1e-14
 
+# The exact solver refuses longer series. This many rows hold every month of the calendar.
+EXACT_ROWS = 120_000
+
 PILOT_ROWS = 4000
-LANDMARKS = 256
+
+# For each attempt, the rows from which landmarks are chosen and the most that are.
+ATTEMPTS = ((4000, 256), (8000, 512), (16_000, 1024))
 LANDMARK_ACCURACY = 1e-6
 
 # Buckets are the regions of the first landmarks, cut where these multiples of nu of the pilot's margins lie below.
@@ -52,118 +62,187 @@ SUMMARY_CHUNK_BYTES = 32 << 20
 
 MACHINE_SCHEMA = (
     "series bigint, gamma double, landmarks array<double>, coefficients array<double>,"
-    " to_coordinates array<double>, band_edges array<double>"
+    " to_coordinates array<double>, band_edges array<double>, unexplained double"
 )
 BUCKET_SCHEMA = "series bigint, bucket bigint, totals array<double>"
 
+Machine = dict[str, Any]
+
 
 def _flagged_rows(n_rows, nu: float):
     """Return ``nu * n_rows`` (number or column), nudged so that flooring it is safe from rounding."""
     return nu * n_rows * (1 + 1e-15)
 
 
-def _fit_pilot(sample: pa.Table, kernel_width: pa.Table, nu: float) -> pa.Table:
-    """Solve on the sample. If that is the whole series the machine is final, and has no band edges."""
-    gamma = kernel_width["gamma"][0].as_py()
-    points = feature_matrix(sample.sort_by([("draw", "ascending"), ("row_id", "ascending")]).slice(0, PILOT_ROWS))
+def _pilot(pool: np.ndarray, gamma: float, nu: float, most_landmarks: int) -> Machine:
+    """Solve on the first rows of ``pool``, and express the solution in landmarks chosen from all of it."""
+    points = pool[:PILOT_ROWS]
     weights, _ = solve_exactly(points, gamma, nu, ACCURACY)
-    if len(points) == sample["series_rows"][0].as_py():
-        chosen = np.flatnonzero(weights)
-        coefficients, to_coordinates, band_edges = weights[chosen], np.zeros(0), np.zeros(0)
-    else:
-        chosen, to_coordinates = choose_landmarks(points, gamma, LANDMARKS, LANDMARK_ACCURACY)
-        similarity = gaussian_kernel(points, points[chosen], gamma)
-        coefficients = to_coordinates @ (weights @ similarity @ to_coordinates)
-        band_edges = np.quantile(similarity @ coefficients, np.minimum(nu * np.array(BAND_EDGES), 1))
-    return as_row(
-        series=sample["series"][0].as_py(),
-        gamma=gamma,
-        landmarks=points[chosen],
-        coefficients=coefficients,
-        to_coordinates=to_coordinates,
-        band_edges=band_edges,
-    )
-
-
-def _similarity_blocks(machine: dict[str, Any], rows: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    chosen, to_coordinates = choose_landmarks(pool, gamma, most_landmarks, LANDMARK_ACCURACY)
+    similarity = gaussian_kernel(points, pool[chosen], gamma)
+    coefficients = to_coordinates @ (weights @ similarity @ to_coordinates)
+    return {
+        "gamma": gamma,
+        "landmarks": pool[chosen],
+        "coefficients": coefficients,
+        "to_coordinates": to_coordinates,
+        "band_edges": np.quantile(similarity @ coefficients, np.minimum(nu * np.array(BAND_EDGES), 1)),
+        "unexplained": 1.0,
+    }
+
+
+def _similarity_blocks(machine: Machine, features: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Yield, block by block, the rows' kernel values with the landmarks and their margins."""
-    features = feature_matrix(rows)
     landmarks = machine["landmarks"].reshape(-1, features.shape[1])
     for block in row_blocks(len(features), BLOCK_ROWS):
         similarity = gaussian_kernel(features[block], landmarks, machine["gamma"])
         yield similarity, np.einsum("ij,j->i", similarity, machine["coefficients"])
 
 
-def _sum_buckets(pilot: dict[str, Any], rows: pa.Table) -> pa.Table:
-    """Return per bucket these rows' totals: their count, their pilot margins, and their coordinates."""
+def _margins(machine: Machine, features: np.ndarray) -> np.ndarray:
+    return np.concatenate([margins for _, margins in _similarity_blocks(machine, features)])
+
+
+def _bucket_totals(pilot: Machine, features: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Return the buckets in use and their rows' totals: count, pilot margin, unexplained share and coordinates."""
     width, bands = len(pilot["coefficients"]), len(pilot["band_edges"]) + 1
-    counts, sums = np.zeros(REGIONS * bands), np.zeros((REGIONS * bands, width))
-    for similarity, margins in _similarity_blocks(pilot, rows):
+    totals = np.zeros((REGIONS * bands, 3 + width))
+    for similarity, margins in _similarity_blocks(pilot, features):
         bucket = similarity[:, :REGIONS].argmax(axis=1) * bands + np.searchsorted(pilot["band_edges"], margins)
-        np.add.at(counts, bucket, 1.0)
-        np.add.at(sums.ravel(), (bucket[:, None] * width + np.arange(width)).ravel(), similarity.ravel())
-    used = np.flatnonzero(counts)
-    coordinates = sums[used] @ pilot["to_coordinates"].reshape(width, width)
-    totals = np.column_stack([counts[used], sums[used] @ pilot["coefficients"], coordinates])
-    lists = list_column(totals.ravel(), np.full(len(used), width + 2))
-    return pa.table({"series": np.full(len(used), pilot["series"]), "bucket": used, "totals": lists})
+        coordinates = similarity @ pilot["to_coordinates"].reshape(width, width)
+        unexplained = 1 - np.einsum("ij,ij->i", coordinates, coordinates)
+        own = np.column_stack([np.ones(len(margins)), margins, unexplained, coordinates])
+        np.add.at(totals.ravel(), (bucket[:, None] * own.shape[1] + np.arange(own.shape[1])).ravel(), own.ravel())
+    used = np.flatnonzero(totals[:, 0])
+    return used, totals[used]
 
 
-def _fit_buckets(buckets: pa.Table, pilot_row: pa.Table, nu: float) -> pa.Table:
+def _solved_over_buckets(pilot: Machine, totals: np.ndarray, nu: float) -> Machine:
     """Solve over the buckets' mean coordinates, a bucket's weight being capped by its share of the rows."""
-    machine = row_fields(pilot_row, 0)
-    if buckets.num_rows:
-        totals = feature_matrix(buckets.sort_by("bucket"), "totals")
-        shares, means = totals[:, 0] / totals[:, 0].sum(), totals[:, 2:] / totals[:, :1]
-        spread = shares @ ((means - shares @ means) ** 2).sum(axis=1)
-        gram, outermost_first = means @ means.T - 1, np.argsort(totals[:, 1] / totals[:, 0], kind="stable")
-        weights, _ = solve_dual(gram.__getitem__, shares / nu, outermost_first, max(ACCURACY * spread, 1e-14))
-        coefficients = machine["to_coordinates"].reshape(means.shape[1], -1) @ (weights @ means)
-        machine.update(coefficients=coefficients, to_coordinates=np.zeros(0), band_edges=np.zeros(0))
-    return as_row(**machine)
-
-
-def _add_scores(machine: dict[str, Any], rows: pa.Table) -> pa.Table:
-    margins = np.concatenate([margins for _, margins in _similarity_blocks(machine, rows)])
+    shares, per_row = totals[:, 0] / totals[:, 0].sum(), totals / totals[:, :1]
+    margins, unexplained, means = per_row[:, 1], per_row[:, 2], per_row[:, 3:]
+    spread = shares @ ((means - shares @ means) ** 2).sum(axis=1)
+    gram, outermost_first = means @ means.T - 1, np.argsort(margins, kind="stable")
+    weights, _ = solve_dual(gram.__getitem__, shares / nu, outermost_first, max(ACCURACY * spread, 1e-14))
+    coefficients = pilot["to_coordinates"].reshape(means.shape[1], -1) @ (weights @ means)
+    return _finished(pilot["gamma"], pilot["landmarks"], coefficients, float(weights @ unexplained))
+
+
+def _finished(gamma: float, landmarks: np.ndarray, coefficients: np.ndarray, unexplained: float = 0.0) -> Machine:
+    unused = dict.fromkeys(("to_coordinates", "band_edges"), np.zeros(0))
+    return {"gamma": gamma, "landmarks": landmarks, "coefficients": coefficients, "unexplained": unexplained, **unused}
+
+
+def _steady(gamma: float) -> float:
+    """Drop the digits that depend on the order of summation, since they could change the choice of landmarks."""
+    return float(f"{gamma:.10g}")
+
+
+def _too_coarse(unexplained: float, settings: Settings) -> ArithmeticError:
+    return ArithmeticError(
+        f"{ATTEMPTS[-1][1]} landmarks leave {unexplained:.2g} of the kernel unexplained, and svm_tolerance is "
+        f"{settings.svm_tolerance}. Use fewer features, the exact solver or a wider tolerance."
+    )
+
+
+def _landmark_margins(features: np.ndarray, draws: np.ndarray, gamma: float, settings: Settings) -> np.ndarray:
+    """Run all steps of the landmark solver on a series that one task holds."""
+    drawn, nu = features[np.argsort(draws, kind="stable")], settings.contamination
+    for pool_rows, most_landmarks in ATTEMPTS:
+        pilot = _pilot(drawn[:pool_rows], _steady(gamma), nu, most_landmarks)
+        machine = _solved_over_buckets(pilot, _bucket_totals(pilot, features)[1], nu)
+        if machine["unexplained"] <= settings.svm_tolerance:
+            return _margins(machine, features)
+    raise _too_coarse(machine["unexplained"], settings)
+
+
+def _per_series(points: Points, n_rows: int, solve: Callable[[np.ndarray, float], Machine]) -> DataFrame:
+    """Make each series' machine from its kernel width and its ``n_rows`` rows with the lowest lottery numbers."""
+
+    def of_series(sample: pa.Table, width: pa.Table) -> pa.Table:
+        drawn = feature_matrix(sample.sort_by([("draw", "ascending"), ("row_id", "ascending")]).slice(0, n_rows))
+        return as_row(series=sample["series"][0].as_py(), **solve(drawn, width["gamma"][0].as_py()))
+
+    widths = kernel_widths(points.frame, F.col("features"), "series")
+    return cogroup(points.lowest_draws(n_rows), widths, ["series"], of_series, MACHINE_SCHEMA, points.series_tasks)
+
+
+def _exact_machines(points: Points, nu: float) -> DataFrame:
+    if points.largest > EXACT_ROWS:
+        raise ValueError(f"The exact solver takes {EXACT_ROWS} rows per series, not {points.largest}; use landmarks.")
+
+    def solve(rows: np.ndarray, gamma: float) -> Machine:
+        weights, _ = solve_exactly(rows, gamma, nu, ACCURACY)
+        return _finished(gamma, rows[weights > 0], weights[weights > 0])
+
+    return _per_series(points, EXACT_ROWS, solve)
+
+
+def _landmark_machines(points: Points, nu: float, pool_rows: int, most_landmarks: int) -> DataFrame:
+    """Run one attempt of the landmark solver across tasks."""
+
+    def sum_buckets(pilot: Machine, rows: pa.Table) -> pa.Table:
+        used, totals = _bucket_totals(pilot, feature_matrix(rows))
+        lists = list_column(totals.ravel(), np.full(len(used), totals.shape[1]))
+        return pa.table({"series": np.full(len(used), pilot["series"]), "bucket": used, "totals": lists})
+
+    def solve(buckets: pa.Table, pilot_row: pa.Table) -> pa.Table:
+        pilot, totals = row_fields(pilot_row, 0), feature_matrix(buckets.sort_by("bucket"), "totals")
+        return as_row(series=pilot["series"], **_solved_over_buckets(pilot, totals, nu))
+
+    pilots = _per_series(points, pool_rows, lambda pool, gamma: _pilot(pool, _steady(gamma), nu, most_landmarks))
+    pilots, rows = ModelTable(pilots, "series"), points.frame.select("series", "row_id", "features")
+    buckets = (
+        pilots.apply(rows, sum_buckets, BUCKET_SCHEMA, SUMMARY_CHUNK_BYTES)
+        .groupBy("series", "bucket")
+        .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("totals")))).alias("totals"))
+    )
+    return cogroup(buckets, pilots.frame, ["series"], solve, MACHINE_SCHEMA, points.series_tasks)
+
+
+def _add_scores(machine: Machine, rows: pa.Table) -> pa.Table:
+    margins = _margins(machine, feature_matrix(rows))
     return with_columns(rows, svm_score=-margins, svm_gamma=np.full(len(margins), machine["gamma"]))
 
 
 class SvmModel(Model):
     """One machine per series: a kernel width, and landmarks whose weighted similarities sum to the margin.
 
-    Until ``verdict`` the score is the negated margin. ``svm_weight`` is known only for short series.
+    Until ``verdict`` the score is the negated margin. ``svm_weight`` is known where ``detect`` solves each series
+    exactly within a task.
     """
 
     cutoff_basis = "svm_score"
     details = ("svm_gamma", "svm_weight")
 
-    def __init__(self, machines: DataFrame):
-        self._machines = ModelTable(machines, "series")
+    def __init__(self, machines: DataFrame, **measures: Column):
+        self._machines = ModelTable(machines, "series", **measures)
 
     @staticmethod
     def score_short_series(features: np.ndarray, draws: np.ndarray, settings: Settings) -> dict[str, np.ndarray]:
         variance = features.var()
         gamma = 1.0 if variance < SMALLEST_VARIANCE else 1 / (features.shape[1] * variance)
-        weights, margins = solve_exactly(features, gamma, settings.contamination, ACCURACY)
+        if settings.svm_solver == "exact":
+            weights, margins = solve_exactly(features, gamma, settings.contamination, ACCURACY)
+        else:
+            weights, margins = None, _landmark_margins(features, draws, gamma, settings)
         boundary = np.sort(margins)[int(_flagged_rows(len(margins), settings.contamination))]
         return {"svm_score": -margins, "svm_cutoff": -boundary, "svm_gamma": gamma, "svm_weight": weights}
 
     @classmethod
     def fit(cls, points: Points, settings: Settings) -> Self:
-        fit_pilot = partial(_fit_pilot, nu=settings.contamination)
-        fit_buckets = partial(_fit_buckets, nu=settings.contamination)
-        tasks = points.series_tasks
-        widths = kernel_widths(points.frame, F.col("features"), "series")
-        pilot = cls(cogroup(points.lowest_draws(PILOT_ROWS), widths, ["series"], fit_pilot, MACHINE_SCHEMA, tasks))
-        if points.largest <= PILOT_ROWS:
-            return pilot
-        rows = points.frame.where(F.col("series_rows") > PILOT_ROWS).select("series", "row_id", "features")
-        buckets = (
-            pilot._machines.apply(rows, _sum_buckets, BUCKET_SCHEMA, SUMMARY_CHUNK_BYTES)
-            .groupBy("series", "bucket")
-            .agg(vector_to_array(Summarizer.sum(array_to_vector(F.col("totals")))).alias("totals"))
-        )
-        return cls(cogroup(buckets, pilot._machines.frame, ["series"], fit_buckets, MACHINE_SCHEMA, tasks))
+        if settings.svm_solver == "exact":
+            return cls(_exact_machines(points, settings.contamination))
+        accepted, is_accurate = [], F.col("unexplained") <= settings.svm_tolerance
+        for attempt in ATTEMPTS:
+            machines = _landmark_machines(points, settings.contamination, *attempt)
+            model = cls(reduce(DataFrame.union, accepted, machines), worst=F.max("unexplained"))
+            fitted, worst = model._machines.frame, model._machines.measured["worst"]
+            if worst <= settings.svm_tolerance:
+                return model
+            accepted, coarse = [fitted.where(is_accurate)], fitted.where(~is_accurate).select("series")
+            points = replace(points, frame=attach(points.frame, coarse, ["series"], points.n_series))
+        raise _too_coarse(worst, settings)
 
     def score_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
         scored = self._machines.extend(rows, _add_scores, "svm_score double, svm_gamma double")

@@ -2,21 +2,15 @@
 
 import logging
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewatch.detectors.detect import detect, fit
-from quotewatch.detectors.settings import FOREST, Settings
-from quotewatch.functions.names import column
-from quotewatch.operators.features import (
-    apply_null_policy,
-    missing_count,
-    numeric_features,
-    profile_features,
-    standardise,
-    usable_rows,
-)
+from quotewatch.detectors.detect import FittedDetector, detect, fit
+from quotewatch.detectors.settings import DEFAULT_SETTINGS, FOREST, Settings
+from quotewatch.functions.names import column, result_name
+from quotewatch.operators.features import Preparation, missing_count, numeric_features, usable_rows
 from quotewatch.operators.sampling import number_rows, sample_rows
 from quotewatch.operators.skew import sized
 from quotewatch.session import checkpoint, checkpoint_measured
@@ -39,7 +33,8 @@ def detect_table(
 
     Args:
         table: The rows.
-        key: Columns that identify a row in the whole table. Without any, the rows are numbered in ``row_no``.
+        key: Columns that identify a row in the whole table. Without any, the rows are numbered in ``row_no``
+            by their features, so that no score depends on the order in which they are stored.
         features: By default all numeric columns except identifiers.
         by: Fit one model per value of these columns.
         null_policy: ``drop`` rows with a missing feature, or fill in the feature's ``mean`` or ``zero``.
@@ -49,24 +44,60 @@ def detect_table(
         settings: The methods and their parameters; by default an isolation forest.
     """
     features = list(features or numeric_features(table, exclude=by))
-    if null_policy == "drop":
-        rows = usable_rows(table, features)
-    else:
+    if null_policy != "drop":
         table, gaps = checkpoint_measured(table, values=F.sum(missing_count(features)))
-        rows = apply_null_policy(table, features, null_policy)
-        log.info("Filled %d missing values in %d rows (%s)", gaps["values"] or 0, gaps["rows"], null_policy)
-    if scale:
-        rows, features = standardise(rows, profile_features(rows, features), "z_"), [f"z_{name}" for name in features]
-    if not key:
-        rows, key = number_rows(rows), ["row_no"]
+        log.info("Filling %d missing values in %d rows (%s)", gaps["values"] or 0, gaps["rows"], null_policy)
+    preparation = Preparation.learn(table, features, null_policy, scale)
+    rows, key = _with_key(preparation.apply(table), key, [*by, *features])
     if sample_size is None:
-        return detect(rows, key, features, by, settings)
-
-    rows, whole_key = checkpoint(rows), F.struct(*map(column, key))
-    needed = rows.select(*map(column, dict.fromkeys([*key, *by, *features])))
-    sample = checkpoint(sample_rows(needed, key, sample_size, settings.seed))
-    drawn = sized(sample.select(whole_key.alias("drawn")), sample_size)
-    rows = rows.join(drawn, whole_key == F.col("drawn"), "left").withColumn("in_sample", F.isnotnull("drawn"))
-    detector = fit(sample, key, features, by, settings)
-    scored = detector.score(rows.drop("drawn"))
+        return detect(rows, key, preparation.prepared, by, settings)
+
+    rows = checkpoint(rows)
+    sample = _sample(rows, key, [*by, *preparation.prepared], sample_size, settings)
+    detector = fit(sample, key, preparation.prepared, by, settings)
+    scored = detector.score(with_sample_mark(rows, sample, key, sample_size))
     return scored if by or detector.models else scored.limit(0)
+
+
+def train(
+    table: DataFrame,
+    key: Sequence[str] = (),
+    features: Sequence[str] | None = None,
+    *,
+    by: Sequence[str] = (),
+    null_policy: str = "drop",
+    scale: bool = False,
+    sample_size: int | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+) -> FittedDetector:
+    """Fit detectors that keep their fill values and scaling, and so can score raw rows after being saved.
+
+    The arguments are those of ``detect_table``. With a ``sample_size``, everything is learnt from the sample alone.
+    """
+    features = list(features or numeric_features(table, exclude=by))
+    rows, key = _with_key(usable_rows(table, features) if null_policy == "drop" else table, key, [*by, *features])
+    if sample_size is not None:
+        rows = _sample(rows, key, [*by, *features], sample_size, settings)
+    preparation = Preparation.learn(rows, features, null_policy, scale)
+    return replace(fit(preparation.apply(rows), key, preparation.prepared, by, settings), preparation=preparation)
+
+
+def with_sample_mark(rows: DataFrame, sample: DataFrame, key: Sequence[str], sample_size: int) -> DataFrame:
+    """Add ``in_sample``: whether a row is one of the at most ``sample_size`` rows of ``sample``."""
+    whole_key, drawn = F.struct(*map(column, key)), result_name("drawn", rows.columns)
+    marked = rows.join(sized(sample.select(whole_key.alias(drawn)), sample_size), whole_key == F.col(drawn), "left")
+    return marked.withColumn(result_name("in_sample", rows.columns), F.isnotnull(drawn)).drop(drawn)
+
+
+def row_number_column(table: DataFrame) -> str:
+    """Return the name under which the rows of a table without a key are numbered."""
+    return result_name("row_no", table.columns)
+
+
+def _with_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> tuple[DataFrame, Sequence[str]]:
+    return (rows, key) if key else (number_rows(rows, row_number_column(rows), order), [row_number_column(rows)])
+
+
+def _sample(rows: DataFrame, key: Sequence[str], others: Sequence[str], size: int, settings: Settings) -> DataFrame:
+    needed = rows.select(*map(column, dict.fromkeys([*key, *others])))
+    return checkpoint(sample_rows(needed, key, size, settings.seed))

@@ -10,8 +10,8 @@ from quotewatch.detectors.densities import classic_factors
 from quotewatch.detectors.lof import CUTOFF_MARGIN
 from quotewatch.detectors.neighbours.search import Search
 from quotewatch.detectors.points import Points, feature_rows
+from quotewatch.detectors.settings import DEFAULT_SETTINGS
 from quotewatch.operators.quantiles import order_statistic
-from quotewatch.operators.sampling import SEED
 from quotewatch.operators.skew import attach, sized
 from quotewatch.session import checkpoint, run_together
 
@@ -32,7 +32,7 @@ def sweep_parameters(
     """
     if baseline[0] not in neighbours or baseline[1] not in percentages:
         raise ValueError(f"The baseline {baseline} must be one of the combinations tried.")
-    points = Points.of(feature_rows(table, key, features, SEED), key)
+    points = Points.of(feature_rows(table, key, features, DEFAULT_SETTINGS), key)
     lists = Search.among(points, max(neighbours) + 1).for_fitted(points)
     factors = run_together(table.sparkSession, [partial(_factors, lists, k, points.n_rows) for k in neighbours])
     trials = reduce(DataFrame.union, factors).withColumn("contamination_pct", F.explode(F.lit(list(percentages))))

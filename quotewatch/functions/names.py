@@ -1,6 +1,7 @@
 """Column names as they come from CSV headers and from tables the library did not write."""
 
 import re
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -21,3 +22,11 @@ def column(name: str) -> Column:
 def normalised_name(header_field: str) -> str:
     """Turn a header field such as ``VIX Close`` into the column name ``vix_close``."""
     return re.sub(" +", "_", header_field.strip(ASCII_WHITE_SPACE).lower())
+
+
+def result_name(name: str, taken: Iterable[str]) -> str:
+    """Return ``name``, or ``detector_<name>`` where a table has such a column of its own."""
+    taken = {other.lower() for other in taken}
+    while name in taken:
+        name = f"detector_{name}"
+    return name

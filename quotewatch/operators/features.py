@@ -1,6 +1,8 @@
 """Finding, profiling, filling and scaling the numeric columns that detectors take as features."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from typing import Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -67,20 +69,54 @@ def profile_features(table: DataFrame, features: Sequence[str] | None = None) ->
     return table.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
+@dataclass(frozen=True)
+class Preparation:
+    """What was learnt from some rows to fill and scale features, so that later rows are prepared alike.
+
+    Attributes:
+        features: The columns to prepare.
+        fillers: By feature, what replaces a value that is not finite; empty to drop such rows.
+        scaling: By feature, the mean and the deviation of its z-score ``z_<feature>``; empty not to scale.
+    """
+
+    features: list[str]
+    fillers: dict[str, float]
+    scaling: dict[str, Sequence[float | None]]
+
+    @classmethod
+    def learn(cls, rows: DataFrame, features: Sequence[str], null_policy: str = "drop", scale: bool = False) -> Self:
+        """Learn from ``rows``. A feature without any value has the mean 0."""
+        if null_policy not in NULL_POLICIES:
+            raise ValueError(f"Unknown null policy {null_policy!r}; choose from {', '.join(NULL_POLICIES)}.")
+        fillers = dict.fromkeys(features, 0.0) if null_policy == "zero" else {}
+        if null_policy == "mean":
+            fillers = {row.feature: row.mean_value or 0.0 for row in profile_features(rows, features).collect()}
+        profile = profile_features(cls(list(features), fillers, {}).apply(rows), features).collect() if scale else []
+        return cls(list(features), fillers, {row.feature: (row.mean_value, row.std_value) for row in profile})
+
+    @property
+    def prepared(self) -> list[str]:
+        """The columns that hold the prepared features."""
+        return [f"z_{name}" for name in self.features] if self.scaling else self.features
+
+    def apply(self, table: DataFrame) -> DataFrame:
+        """Prepare any rows. Filled features come back as doubles, and ``n_filled`` counts a row's fills."""
+        if self.fillers:
+            filled = {name: F.coalesce(finite_or_null(column(name)), F.lit(own)) for name, own in self.fillers.items()}
+            table = table.withColumns({**filled, "n_filled": missing_count(self.features)})
+        else:
+            table = usable_rows(table, self.features)
+        return table.withColumns({f"z_{name}": _z_score(name, *moments) for name, moments in self.scaling.items()})
+
+
 def apply_null_policy(table: DataFrame, features: Sequence[str], policy: str) -> DataFrame:
     """Drop rows with a missing feature, or fill in the feature's mean or zero; ``n_filled`` counts a row's fills.
 
-    Features come back as doubles. A feature without any value has the mean 0.
+    Features come back as doubles.
     """
-    if policy not in NULL_POLICIES:
-        raise ValueError(f"Unknown null policy {policy!r}; choose from {', '.join(NULL_POLICIES)}.")
-    fillers = dict.fromkeys(features, 0.0)
     if policy == "drop":
-        table = usable_rows(table, features)
-    elif policy == "mean":
-        fillers = {row.feature: row.mean_value or 0.0 for row in profile_features(table, features).collect()}
-    filled = {name: F.coalesce(finite_or_null(column(name)), F.lit(filler)) for name, filler in fillers.items()}
-    return table.withColumns({**filled, "n_filled": missing_count(features)})
+        table, policy = usable_rows(table, features), "zero"
+    return Preparation.learn(table, features, policy).apply(table)
 
 
 def null_policy_effects(table: DataFrame, features: Sequence[str]) -> DataFrame:
@@ -102,11 +138,13 @@ def standardise(table: DataFrame, scaling: DataFrame, prefix: str = "") -> DataF
     ``scaling`` has one row per feature with its ``mean_value`` and ``std_value``, as ``profile_features``
     returns. Taking it as an argument lets later rows be put on the scale of earlier ones.
     """
-    scores = {}
-    for _, name, mean, deviation in sorted(scaling.select("position", "feature", "mean_value", "std_value").collect()):
-        varies = deviation is not None and SMALLEST_DEVIATION <= deviation < float("inf")
-        scores[prefix + name] = (column(name) - mean) / deviation if varies else F.lit(0.0)
-    return table.withColumns(scores)
+    moments = sorted(scaling.select("position", "feature", "mean_value", "std_value").collect())
+    return table.withColumns({prefix + name: _z_score(name, mean, deviation) for _, name, mean, deviation in moments})
+
+
+def _z_score(name: str, mean: float | None, deviation: float | None) -> Column:
+    varies = deviation is not None and SMALLEST_DEVIATION <= deviation < float("inf")
+    return (column(name) - mean) / deviation if varies else F.lit(0.0)
 
 
 def kernel_widths(rows: DataFrame, vector: Column, by: str, overall: bool = False) -> DataFrame:

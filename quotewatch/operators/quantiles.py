@@ -53,16 +53,19 @@ def order_statistic(
         largest: An upper bound on the size of a group. If it is not given, a pass is spent on counting.
     """
     values = rows.select(*by, F.col(value).cast("double").alias("value"))
-    if largest is None:
-        largest = values.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
-    bracketed = values.withColumns({end: F.expr(unbounded) for end, unbounded in OPEN_BRACKET.items()})
+    open_bracket = {end: F.expr(unbounded) for end, unbounded in OPEN_BRACKET.items()}
+    bracketed = values.withColumns(open_bracket)
+    if largest is None or (by and largest > SORTED_VALUES):
+        large = values.groupBy(*by).count().where(F.col("count") > SORTED_VALUES)
+        large, size = checkpoint_measured(large, largest=F.max("count"))
+        if (largest := size["largest"] or 0) and by:
+            bracketed = attach(values, large.drop("count").withColumns(open_bracket), by, size["rows"], "left")
+    # Only large groups have a bracket, so the others build no sketch.
     while largest > SORTED_VALUES:
-        brackets, size = checkpoint_measured(_narrowed_brackets(bracketed, position, by))
+        brackets, size = checkpoint_measured(_narrowed_brackets(bracketed.where("low is not null"), position, by))
         bracketed = attach(values, brackets, by, size["rows"], "left") if by else attach_constants(values, brackets)
-        bracketed = bracketed.withColumns(
-            {end: F.expr(f"coalesce({end}, {unbounded})") for end, unbounded in OPEN_BRACKET.items()}
-        )
         largest //= NARROWING
+    bracketed = bracketed.withColumns({end: F.coalesce(end, unbounded) for end, unbounded in open_bracket.items()})
 
     def value_at(rank: Column) -> Column:
         place = rank - F.col("n_below")
@@ -87,7 +90,7 @@ def _narrowed_brackets(bracketed: DataFrame, position: Callable[[Column], Column
     rank, pieces_per_rank = position(F.col("n_values")) - F.col("n_below"), PIECES / F.col("n_inside")
     first = F.least(F.floor((rank - 2) * pieces_per_rank) - 1, F.lit(PIECES))
     last = F.greatest(F.ceil((rank + 2) * pieces_per_rank) + 1, F.lit(0))
-    return sketched.where(f"n_values > {SORTED_VALUES}").select(
+    return sketched.select(
         *by,
         F.coalesce(F.get("cuts", first.try_cast("int")), "low").alias("low"),
         F.coalesce(F.get("cuts", last.try_cast("int")), "high").alias("high"),

@@ -42,9 +42,17 @@ def sample_rows(rows: DataFrame, key: Sequence[str], size: int = SAMPLE_SIZE, se
         share *= 16
 
 
-def number_rows(rows: DataFrame, name: str = "row_no") -> DataFrame:
-    """Number the rows from 0 without gaps and without moving them; the numbers survive task retries."""
-    placed = checkpoint(rows.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("place")))
+def number_rows(rows: DataFrame, name: str = "row_no", order: Sequence[str] = ()) -> DataFrame:
+    """Number the rows from 0 without gaps; the numbers survive task retries.
+
+    With an ``order``, its values get the same numbers in any file layout, and a heap of equal rows is
+    shared among tasks. Without one, no row is moved.
+    """
+    place = F.monotonically_increasing_id().alias("place")
+    placed = checkpoint(rows.select(F.struct("*").alias("row"), place))
+    if order:
+        ranks = [*(F.col("row")[field] for field in order), F.col("place")]
+        placed = checkpoint(placed.repartitionByRange(*ranks).sortWithinPartitions(*ranks).select("row", place))
     placed = placed.withColumn("part", F.shiftright("place", PLACE_BITS))
     # This window sees one row per partition, not the rows themselves.
     running = Window.partitionBy(F.isnull("count")).orderBy("part")

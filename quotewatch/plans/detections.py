@@ -1,23 +1,22 @@
 """The four scheduled detections, each of which scores a feed's derived table with all three methods."""
 
 import logging
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
+from pyspark.sql import functions as F
 
 from quotewatch.detectors.detect import detect
-from quotewatch.detectors.reports import detection_counts, scores_and_labels
-from quotewatch.detectors.settings import DEFAULT_SETTINGS, Settings
+from quotewatch.detectors.reports import detection_counts, label_of, methods_of, scores_and_labels
+from quotewatch.detectors.settings import DEFAULT_SETTINGS, WITH_EXACT_SVM, Settings
 from quotewatch.operators.features import numeric_features
 from quotewatch.plans.loads import GAS_LOAD, GOLD_LOAD, VOLATILITY_LOAD, listings_load
 from quotewatch.plans.runs import job_run
+from quotewatch.session import run_together
 from quotewatch.sources.warehouse import TableVersion, Warehouse
 
 log = logging.getLogger(__name__)
 
-# A monthly series has at most one row for each month of the years 1 to 9999, and one without a date.
-CALENDAR_MONTHS = 12 * 9999 + 1
-
 
 @dataclass(frozen=True)
 class Detection:
@@ -31,6 +30,7 @@ class Detection:
         by: The series that get a model each, because their levels cannot be compared. Their rows are months.
         carried: Further columns to keep beside the key.
         has_copies: Whether the input can hold a row twice, to be counted once.
+        settings: What is used unless the caller passes others.
     """
 
     feed: str
@@ -40,33 +40,58 @@ class Detection:
     by: tuple[str, ...] = ()
     carried: tuple[str, ...] = ()
     has_copies: bool = False
+    settings: Settings = DEFAULT_SETTINGS
 
     def candidates(self, table: DataFrame) -> DataFrame:
         """Return the key, carried columns and features, with one row per key."""
         rows = table.select(*dict.fromkeys([*self.key, *self.carried, *numeric_features(table)]))
         return rows.distinct() if self.has_copies else rows
 
-    def score(self, table: DataFrame, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    def score(self, table: DataFrame, settings: Settings | None = None) -> DataFrame:
         """Return the usable candidates with each method's score and label, without saving anything."""
-        rows, settings = self.candidates(table), replace(settings, short_series_rows=CALENDAR_MONTHS)
-        return scores_and_labels(detect(rows, self.key, numeric_features(table), self.by, settings), rows.columns)
+        rows = self.candidates(table)
+        scored = detect(rows, self.key, numeric_features(table), self.by, settings or self.settings)
+        return scores_and_labels(scored, rows.columns)
 
     def run(
-        self, warehouse: Warehouse, settings: Settings = DEFAULT_SETTINGS, version: TableVersion | None = None
+        self, warehouse: Warehouse, settings: Settings | None = None, version: TableVersion | None = None
     ) -> list[Row]:
-        """Score one version of the saved input, by default the current one; save the result and return its counts."""
+        """Score one version of the saved input, by default the current one; save the result and return its counts.
+
+        Scored rows are counted while they are written.
+        """
+
+        def score_and_save() -> dict[str, int]:
+            scored, written = self.score(table, settings), Observation()
+            flagged = [F.count_if(label_of(method) == 1).alias(method) for method in methods_of(scored)]
+            warehouse.overwrite(self.scored_table, scored.observe(written, F.count("*").alias("scored"), *flagged))
+            return written.get
+
         with job_run(warehouse, f"{self.feed}_detection"):
             table = warehouse.read(self.input_table, version)
-            scored = warehouse.overwrite(self.scored_table, self.score(table, settings))
-            return report_counts(self.input_table, self.candidates(table), scored)
+            offered = table.select(*self.key).distinct() if self.has_copies else table
+            counts, n_rows = run_together(warehouse.spark, [score_and_save, offered.count])
+        n_scored = counts.pop("scored")
+        totals = {"n_rows": n_rows, "n_scored": n_scored, "n_left_out": n_rows - n_scored}
+        return _logged(self.input_table, [Row(method=name, **totals, n_anomalies=n) for name, n in counts.items()])
 
 
 GAS_DETECTION = Detection("gas", GAS_LOAD.derived_table, "ml.gas_anomalies", ("hub_id", "year", "month"))
 GOLD_DETECTION = Detection(
-    "gold", GOLD_LOAD.derived_table, "ml.gold_anomalies", ("market_id", "year", "month"), by=("market_id",)
+    "gold",
+    GOLD_LOAD.derived_table,
+    "ml.gold_anomalies",
+    ("market_id", "year", "month"),
+    by=("market_id",),
+    settings=WITH_EXACT_SVM,
 )
 VOLATILITY_DETECTION = Detection(
-    "volatility", VOLATILITY_LOAD.derived_table, "ml.vix_anomalies", ("index_id", "month"), by=("index_id",)
+    "volatility",
+    VOLATILITY_LOAD.derived_table,
+    "ml.vix_anomalies",
+    ("index_id", "month"),
+    by=("index_id",),
+    settings=WITH_EXACT_SVM,
 )
 LISTINGS_DETECTION = Detection(
     "listings",
@@ -81,7 +106,10 @@ DETECTIONS = {each.feed: each for each in (GAS_DETECTION, GOLD_DETECTION, VOLATI
 
 def report_counts(name: str, table: DataFrame, scored: DataFrame) -> list[Row]:
     """Log and return one row per method: how many rows were flagged, scored and left out."""
-    counts = detection_counts(table, scored).collect()
+    return _logged(name, detection_counts(table, scored).collect())
+
+
+def _logged(name: str, counts: list[Row]) -> list[Row]:
     for row in counts:
         figures = row.n_anomalies, row.n_scored, row.n_left_out
         log.info("%s: %s flagged %d of %d rows; %d left out", name, row.method, *figures)

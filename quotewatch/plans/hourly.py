@@ -2,13 +2,14 @@
 
 import logging
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial, reduce
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewatch.detectors.settings import DEFAULT_SETTINGS, Settings
+from quotewatch.detectors.settings import Settings
 from quotewatch.plans.detections import DETECTIONS
 from quotewatch.plans.loads import Load, all_loads
 from quotewatch.plans.runs import JobError
@@ -39,16 +40,17 @@ def run_cycle(
     data_dir: str,
     feeds: Sequence[str] = FEEDS,
     as_of_year: int | None = None,
-    settings: Settings = DEFAULT_SETTINGS,
+    multi_line: bool = True,
+    **settings: Any,
 ) -> CycleResult:
-    """Load and then score each feed.
+    """Load and then score each feed, with its detection's own settings except for those given here.
 
     Every table is replaced in one step, so the cycle can be stopped at any point and run again.
     """
 
     def refresh(feed: str) -> None:
-        all_loads(as_of_year)[feed].run(warehouse, data_dir)
-        DETECTIONS[feed].run(warehouse, settings)
+        all_loads(as_of_year)[feed].run(warehouse, data_dir, multi_line)
+        DETECTIONS[feed].run(warehouse, replace(DETECTIONS[feed].settings, **settings))
 
     return for_each_feed(warehouse, refresh, feeds)
 
@@ -82,9 +84,7 @@ def inventory(warehouse: Warehouse, feeds: Sequence[str] = FEEDS) -> DataFrame:
     return reduce(DataFrame.union, entries, no_rows(warehouse.spark, INVENTORY_SCHEMA))
 
 
-def run_overlapped(
-    warehouse: Warehouse, load: Load, source: DataFrame | str, settings: Settings = DEFAULT_SETTINGS
-) -> int:
+def run_overlapped(warehouse: Warehouse, load: Load, source: DataFrame | str, settings: Settings | None = None) -> int:
     """Score a feed's saved table while its next load overwrites it, so that a slow load delays no alert.
 
     Returns the number of the version that was scored: the whole one from before the load.

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from quotewatch.detectors import reports
 from quotewatch.detectors.detect import detect
-from quotewatch.detectors.settings import DEFAULT_SETTINGS, NOVELTY_LOF, PREFIXES, Settings
+from quotewatch.detectors.settings import NOVELTY_LOF, PREFIXES, WITH_EXACT_SVM, Settings
 from quotewatch.detectors.tables import detect_table
 from quotewatch.functions.periods import first_of_month
 from quotewatch.operators.calendars import anomaly_calendar
@@ -51,7 +51,7 @@ def _load_and_detect(spark: SparkSession, data_dir: str, load: Load) -> DataFram
     return warehouse.read(detection.scored_table)
 
 
-def _scored(spark: SparkSession, data_dir: str, load: Load, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+def _scored(spark: SparkSession, data_dir: str, load: Load, settings: Settings | None = None) -> DataFrame:
     return DETECTIONS[load.feed.name].score(derived_rows(spark, data_dir, load), settings)
 
 
@@ -90,7 +90,7 @@ def detector_request_dispatch(spark: SparkSession, data_dir: str) -> DataFrame:
         warehouse.overwrite(load.derived_table, derived_rows(spark, data_dir, load))
 
     run_together(spark, [partial(save, load) for load in all_loads(AS_OF_YEAR).values()])
-    return dispatch_requests(warehouse, DETECTOR_REQUESTS.read(spark, data_dir))
+    return dispatch_requests(warehouse, DETECTOR_REQUESTS.read(spark, data_dir), allowed=warehouse.tables())
 
 
 def detect_during_overwrite(
@@ -110,7 +110,7 @@ def detect_during_overwrite(
 def sample_fit_score_all(spark: SparkSession, data_dir: str, sample_size: int = SAMPLE_SIZE) -> DataFrame:
     """Fit the three detectors on a sample of the hub-months, and score all of them."""
     months = derived_rows(spark, data_dir, GAS_LOAD)
-    scored = detect_table(months, HUB_MONTH, sample_size=sample_size, settings=DEFAULT_SETTINGS)
+    scored = detect_table(months, HUB_MONTH, sample_size=sample_size, settings=WITH_EXACT_SVM)
     return reports.scores_and_labels(scored, [*months.columns, "in_sample"])
 
 

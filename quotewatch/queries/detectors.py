@@ -18,7 +18,7 @@ from quotewatch.detectors.tuning import sweep_parameters
 from quotewatch.operators.features import numeric_features, usable_rows
 from quotewatch.operators.prices import PRICE_FIGURES
 from quotewatch.operators.volatility import BAR_FEATURES
-from quotewatch.plans.detections import CALENDAR_MONTHS, VOLATILITY_DETECTION, report_counts
+from quotewatch.plans.detections import VOLATILITY_DETECTION, report_counts
 from quotewatch.plans.loads import GAS_LOAD, VOLATILITY_LOAD
 from quotewatch.queries.inputs import (
     HUB_MONTH,
@@ -35,7 +35,7 @@ from quotewatch.queries.inputs import (
     scaled_gas_months,
     usable_gas_months,
 )
-from quotewatch.session import checkpoint, no_rows, spread
+from quotewatch.session import checkpoint, no_rows
 from quotewatch.sources.warehouse import Warehouse
 
 EMBEDDING_WIDTH = 64
@@ -78,7 +78,7 @@ def forest_keyless_table(spark: SparkSession, data_dir: str, dataset: str = "lin
     """Run the default detector on any dataset without a key: number its rows and use all numeric columns."""
     table = spark.read.parquet(f"{data_dir}/{dataset}.parquet")
     table = table.select(*numeric_features(table))
-    scored = detect_table(spread(table, *table.columns))
+    scored = detect_table(table)
     report_counts(dataset, table, scored)
     return scored.select("row_no", *table.columns, *results_of("forest", "score", "anomaly"))
 
@@ -92,7 +92,7 @@ def svm_whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def svm_per_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Solve a one-class SVM exactly for each hub's monthly prices, giving weights, scores and labels."""
     months = usable_rows(derived_rows(spark, data_dir, GAS_LOAD), MONTH_FEATURES)
-    scored = detect(months, HUB_MONTH, PRICE_FIGURES, ["hub_id"], replace(SVM, short_series_rows=CALENDAR_MONTHS))
+    scored = detect(months, HUB_MONTH, PRICE_FIGURES, ["hub_id"], replace(SVM, svm_solver="exact"))
     return scored.select(*HUB_MONTH, *PRICE_FIGURES, *results_of("svm", "gamma", "weight", "score", "anomaly"))
 
 

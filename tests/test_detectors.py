@@ -6,13 +6,14 @@ import numpy as np
 import pandas as pd
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import SparkRuntimeException
 
 from quotewatch.detectors import groups, svm
 from quotewatch.detectors.detect import detect, fit
 from quotewatch.detectors.reports import scatter_bins
-from quotewatch.detectors.settings import CLASSIC_LOF, FOREST, SVM, Settings, UnknownMethodError
+from quotewatch.detectors.settings import CLASSIC_LOF, FOREST, SVM, SVM_SOLVERS, Settings, UnknownMethodError
 from quotewatch.detectors.store import MissingModelError, SavedDetector
-from quotewatch.detectors.tables import detect_table
+from quotewatch.detectors.tables import detect_table, train
 from tests.brute_force import assert_forest, assert_lof, assert_svm
 from tests.clouds import CLOUDS
 from tests.support import ordered, points_table
@@ -28,7 +29,8 @@ def lopsided(spark):
 
 
 def test_long_and_short_series_when_nothing_can_be_broadcast(lopsided, nothing_fits):
-    scored = ordered(detect(lopsided, ["id"], by=["name"], settings=Settings(short_series_rows=100)), "id")
+    settings = Settings(svm_solver="exact", short_series_rows=100)
+    scored = ordered(detect(lopsided, ["id"], by=["name"], settings=settings), "id")
     assert len(scored) == 1097
     for _, series in scored.groupby("name", dropna=False):
         points = series[["x0", "x1"]].to_numpy()
@@ -71,11 +73,47 @@ def test_ties_follow_a_key_of_several_columns_across_partitions(spark, many_part
 @pytest.mark.parametrize("cloud", ["far outliers", "heap", "uneven units"])
 def test_svm_of_a_series_longer_than_its_pilot_is_close_to_the_optimum(spark, monkeypatch, cloud):
     monkeypatch.setattr(svm, "PILOT_ROWS", 400)
+    monkeypatch.setattr(svm, "ATTEMPTS", ((400, 256), (800, 512)))
     points = CLOUDS[cloud][:1200]
     scored = ordered(detect(points_table(spark, points), ["id"], settings=SVM), "id")
     assert_svm(scored.svm_score, scored.svm_anomaly, points)
 
 
+@pytest.mark.parametrize("solver", SVM_SOLVERS)
+def test_settings_alone_decide_the_svm(spark, solver):
+    table = points_table(spark, np.random.default_rng(0).normal(size=(6000, 12)), name=["one"] * 6000)
+    settings = replace(SVM, svm_solver=solver)
+    whole = ordered(detect(table, ["id"], settings=settings), "id")
+    fitted = fit(table, ["id"], settings=settings)
+    for other in (detect(table, ["id"], by=["name"], settings=settings), fitted.score(table)):
+        np.testing.assert_allclose(ordered(other, "id").svm_score, whole.svm_score, atol=1e-6)
+
+
+def test_solver_that_cannot_keep_its_promise_fails(spark, monkeypatch):
+    table = points_table(spark, CLOUDS["wide clusters"][::4])
+    monkeypatch.setattr(svm, "ATTEMPTS", ((100, 10), (200, 20)))
+    monkeypatch.setattr(svm, "EXACT_ROWS", 500)
+    with pytest.raises(ArithmeticError, match="unexplained"):
+        detect(table, ["id"], settings=SVM)
+    with pytest.raises(ValueError, match="exact solver takes"):
+        detect(table, ["id"], settings=replace(SVM, svm_solver="exact"))
+
+
+def test_keyless_scores_do_not_depend_on_the_order_of_rows(spark):
+    table = points_table(spark, CLOUDS["heap"]).drop("id")
+    first, second = (ordered(detect_table(rows), "row_no") for rows in (table, table.orderBy("x1")))
+    pd.testing.assert_frame_equal(first, second)
+
+
+def test_saved_detector_prepares_later_rows_as_it_did_its_sample(spark, warehouse):
+    saved, table = SavedDetector(warehouse, "prepared"), spark.range(3).selectExpr("nullif(2 * id, 2) as x")
+    saved.save(train(table, null_policy="mean", scale=True, sample_size=10, settings=FOREST))
+    scored = ordered(saved.load().score(spark.sql("VALUES (1, null), (2, 10) AS later(id, x)")), "id")
+    np.testing.assert_allclose(scored[["x", "n_filled", "z_x"]], [[2, 1, 0], [10, 0, 8 / np.std([0, 2, 4])]])
+    with pytest.raises(ValueError, match="lack the columns"):
+        saved.load().score(spark.range(1))
+
+
 def test_saved_detector_scores_as_the_fitted_one_and_keeps_unknown_series(warehouse, lopsided, small_cells):
     saved = SavedDetector(warehouse, "lopsided")
     with pytest.raises(MissingModelError):
@@ -107,7 +145,9 @@ def test_a_few_rows_are_scored_against_just_their_cells_of_a_large_model(spark):
 
 def test_planted_outlier_ranks_first_even_at_the_edge_of_the_number_range(spark):
     points = np.r_[[[1e300, -1e300]], CLOUDS["heap"][:300]]
-    scored = ordered(detect(points_table(spark, points), ["id"]), "id")
+    with pytest.raises(SparkRuntimeException, match="A feature exceeds"):
+        detect(points_table(spark, points), ["id"])
+    scored = ordered(detect(points_table(spark, points), ["id"], settings=Settings(clamp=True)), "id")
     assert np.isfinite(scored[SCORES]).all(axis=None)
     assert list(scored[SCORES].idxmax()) == [0, 0, 0]
 
@@ -142,9 +182,10 @@ def test_scatter_is_skipped_for_a_single_feature(spark):
     assert (list(cells.x_bin), list(cells.y_bin), list(cells.n_lof)) == ([0] * 5, [0, 10, 20, 30, 39], [0, 0, 0, 0, 1])
 
 
-def test_key_that_many_rows_share_is_refused(spark):
+@pytest.mark.parametrize("by", [[], ["part"]])
+def test_key_that_two_rows_share_is_refused(spark, by):
     with pytest.raises(ValueError, match="does not identify"):
-        detect(spark.range(100).selectExpr("id % 7 as day", "id as x"), ["day"])
+        detect(spark.range(1001).selectExpr("id % 1000 as day", "id as x", "id % 2 as part"), ["day"], by=by)
 
 
 def test_method_names_ignore_case_but_must_be_known():

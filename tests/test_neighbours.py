@@ -74,7 +74,7 @@ def test_answers_are_merged_across_arrow_batches(spark, small_cells):
 
 def test_no_cell_stays_crowded_when_a_third_of_the_rows_are_equal(spark, small_cells):
     table = points_table(spark, CLOUDS["heap"])
-    built = cells.Cells.build(Points.of(feature_rows(table, ["id"], table.columns[1:], seed=0), ["id"]), k=21)
+    built = cells.Cells.build(Points.of(feature_rows(table, ["id"], table.columns[1:], CLASSIC_LOF), ["id"]), k=21)
     assert len(built.levels) > 1
     assert built.members.groupBy("cell").count().agg(F.max("count")).first()[0] <= cells.CROWDED_CELL_ROWS
 
@@ -85,3 +85,9 @@ def test_approximate_search_reaches_its_recall_and_skips_the_rest(spark, small_c
     listed = found_lists(spark, points, recall=0.93)
     distances = np.round(np.linalg.norm(points[listed] - points[:, None], axis=2), 6)
     assert 0.9 <= (distances <= brute_force.neighbours(points)[1][:, -1:]).mean() <= 0.97
+
+
+def test_cell_that_cannot_be_cut_is_an_error(spark, small_cells, monkeypatch):
+    monkeypatch.setattr(cells, "_without_spare_copies", lambda rows, k, most_copies: (rows, True))
+    with pytest.raises(ArithmeticError, match="cannot be cut"):
+        found_lists(spark, np.zeros((400, 1)))
