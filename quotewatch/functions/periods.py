@@ -1,5 +1,8 @@
 """Calendar arithmetic on date columns. None of it depends on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -26,6 +29,12 @@ def is_weekday(day: Column) -> Column:
     return F.weekday(day) < 5
 
 
+def is_one_of_days(name: str, days: Iterable[date]) -> Column:
+    """Return a filter on a date column that reaches the scan, and is built in one step even for thousands of days."""
+    literals = ", ".join(f"date '{day.isoformat()}'" for day in days)
+    return F.expr(f"{name} in ({literals})") if literals else F.lit(False)
+
+
 def weekdays_between(first: Column, last: Column) -> Column:
     """Count the Mondays to Fridays from ``first`` to ``last``, both included."""
     return _weekdays_before(F.date_add(last, 1)) - _weekdays_before(first)

@@ -15,6 +15,9 @@ from quotewatch.functions.periods import GRAINS, period_start
 
 PRICE_FIGURES = ("avg_price", "max_price", "min_price")
 
+# A later gas record with the same values in these columns is a correction.
+QUOTE_KEY = ("hub_id", "reporter_id", "quote_date")
+
 
 def typed_prices(delivered: DataFrame) -> DataFrame:
     """Type ``quote_date`` and ``price``, keeping every row and all other columns."""

@@ -1,39 +1,41 @@
-"""Merging changed rows into saved ones."""
+"""Folds, which say how the rows that several deliveries bring for one key become the current ones.
 
-from collections.abc import Callable, Sequence
+A fold is a query of ``{rows}``. It must give the same result however its input was folded in parts before,
+so that each delivery can be saved on its own. Being SQL, it also serves as the table's view in the catalog.
+"""
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Sequence
 
-from quotewatch.session import checkpoint_measured
+# Saved deliveries are folded together once there are so many, as far back as their sizes stay within this ratio.
+MOST_LAYERS = 16
+LAYER_RATIO = 2
 
-# Up to this many changed rows, their keys are broadcast so that the saved rows need no shuffle.
-FEW_CHANGES = 100_000
 
-Fold = Callable[[DataFrame], DataFrame]
+def aggregated(key: Sequence[str], **aggregates: str) -> str:
+    """Return the fold that combines each key's rows by the given SQL aggregates."""
+    results = [f"{aggregate} AS {name}" for name, aggregate in aggregates.items()]
+    return f"SELECT {', '.join([*key, *results])} FROM {{rows}} GROUP BY {', '.join(key)}"
 
 
-def upserted_partitions(
-    saved: DataFrame, changes: DataFrame, key: Sequence[str], partition_by: str, fold: Fold
-) -> DataFrame:
-    """Return the new content of those partitions of ``saved`` that ``changes`` fall in.
+def latest_row(key: Sequence[str], others: Sequence[str], order: Sequence[str], **totals: str) -> str:
+    """Return the fold that keeps each key's last row in ``order``, with aggregates over all of its rows."""
+    latest = f"max_by(struct({', '.join(others)}), struct({', '.join(order)}))"
+    return f"SELECT {', '.join([*key, 'latest.*', *totals])} FROM ({aggregated(key, latest=latest, **totals)})"
 
-    Args:
-        saved: The table as it is. Only the touched partitions are read.
-        changes: Rows with the same columns.
-        key: What a change applies to. It determines the partition.
-        partition_by: A column with few values, such as a year.
-        fold: Reduces the saved and changed rows of each key to what is to be saved. It has to leave
-            the rows of an unchanged key as they are.
+
+def latest_rows(key: Sequence[str], order: Sequence[str]) -> str:
+    """Return the fold that keeps all rows of a key that tie for last in ``order``, such as one file's lines."""
+    age = f"rank() OVER (PARTITION BY {', '.join(key)} ORDER BY {', '.join(f'{name} DESC' for name in order)})"
+    return f"SELECT * EXCEPT (age) FROM (SELECT *, {age} AS age FROM {{rows}}) WHERE age = 1"
+
+
+def layers_to_compact(sizes: Sequence[int]) -> int:
+    """Return how many of the newest layers, given oldest first, to fold into one.
+
+    A layer is rewritten only once the newer ones have grown comparable to it, so small deliveries
+    leave a large table's bulk alone.
     """
-    partition = F.col(partition_by)
-    changes, found = checkpoint_measured(changes, values=F.collect_set(partition), nulls=F.count_if(partition.isNull()))
-    touched = partition.isin(list(found["values"]))
-    saved = saved.where(touched | partition.isNull() if found["nulls"] else touched)
-    if found["rows"] > FEW_CHANGES:
-        return fold(saved.unionByName(changes))
-    # Hashes have a fixed width and match null keys; a false match only folds a row needlessly.
-    changed_keys = F.broadcast(changes.select(F.xxhash64(*key).alias("changed_key")))
-    is_changed = F.xxhash64(*key) == F.col("changed_key")
-    updated = fold(saved.join(changed_keys, is_changed, "left_semi").unionByName(changes))
-    return updated.unionByName(saved.join(changed_keys, is_changed, "left_anti"))
+    n_layers = 2
+    while n_layers < len(sizes) and sizes[-n_layers - 1] <= LAYER_RATIO * sum(sizes[-n_layers:]):
+        n_layers += 1
+    return n_layers

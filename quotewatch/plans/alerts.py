@@ -48,13 +48,14 @@ def merge_run(
 def log_alert_changes(warehouse: Warehouse, table: str, scored: DataFrame, key: Sequence[str], delivery: str) -> None:
     """Append an event for each alert that this run has ``raised`` (with its score) or ``withdrawn``.
 
-    The log is its own state: an alert is open if it was raised more often than withdrawn.
+    The alerts that are open after each delivery are kept in ``<table>_open``, so the log is never read.
     """
-    alert = F.struct("method", *key).alias("alert")
-    flagged = flagged_rows(scored, key).select(alert, "score")
-    if warehouse.exists(table):
-        balance = F.sum(F.when(F.col("event") == "raised", 1).otherwise(-1)).alias("open")
-        still_open = warehouse.read(table).groupBy(alert).agg(balance).where("open > 0")
-        flagged = flagged.join(still_open, "alert", "full").where("open is null or score is null")
+    open_table, earlier = f"{table}_open", warehouse.deliveries(table)
+    flagged = flagged_rows(scored, key).select(F.struct("method", *key).alias("alert"), "score")
+    warehouse.append(open_table, flagged, delivery)
+    changed = warehouse.read_delivery(open_table, delivery)
+    if earlier:
+        was_open = warehouse.read_delivery(open_table, earlier[-1]).toDF("alert", "old_score")
+        changed = changed.join(was_open, "alert", "full").where("old_score is null or score is null")
     event = F.when(F.isnull("score"), "withdrawn").otherwise("raised").alias("event")
-    warehouse.append(table, flagged.select("alert.*", event, "score"), delivery)
+    warehouse.append(table, changed.select("alert.*", event, "score"), delivery)

@@ -1,5 +1,7 @@
 """Running a detector on a table that is asked for by name: for one request, or for a table of them."""
 
+import re
+from collections.abc import Container
 from functools import partial, reduce
 from typing import Any
 
@@ -8,8 +10,8 @@ from pyspark.sql import functions as F
 
 from quotewatch.detectors.points import FEWEST_ROWS
 from quotewatch.detectors.reports import flagged_rows
-from quotewatch.detectors.settings import METHODS, Settings
-from quotewatch.detectors.tables import detect_table
+from quotewatch.detectors.settings import METHODS, PREFIXES, Settings
+from quotewatch.detectors.tables import detect_table, row_number_column
 from quotewatch.functions.parsing import ascii_lower
 from quotewatch.operators.features import NoFeaturesError, numeric_features, usable_rows
 from quotewatch.plans.detections import DETECTIONS, report_counts
@@ -20,15 +22,20 @@ from quotewatch.sources.warehouse import Warehouse
 
 OUTCOME_SCHEMA = "table_name string, wanted string, method string, n_scored bigint, n_anomalies bigint"
 
+RESULT_COLUMN = re.compile(rf"({'|'.join(PREFIXES.values())})_(score|cutoff|anomaly|radius|gamma|weight)", re.I)
+
 
 def open_for_detection(warehouse: Warehouse, name: str) -> tuple[DataFrame, tuple[str, ...]]:
-    """Return a table of the warehouse, or else of the session catalog, and its key if one is known."""
-    if name.lower() not in warehouse.tables():
-        return catalog.open_table(warehouse.spark, name), ()
+    """Return a table of the warehouse, or else of the session catalog, and its key if one is known.
+
+    Results of an earlier detection in it are renamed to ``input_<name>``.
+    """
+    is_saved = name.lower() in warehouse.tables()
+    table = warehouse.read(name) if is_saved else catalog.open_table(warehouse.spark, name)
     for detection in DETECTIONS.values():
-        if detection.input_table == name.lower():
-            return detection.candidates(warehouse.read(name)), detection.key
-    return warehouse.read(name), ()
+        if is_saved and detection.input_table == name.lower():
+            return detection.candidates(table), detection.key
+    return table.withColumnsRenamed({own: f"input_{own}" for own in filter(RESULT_COLUMN.fullmatch, table.columns)}), ()
 
 
 def find_anomalies(
@@ -53,7 +60,7 @@ def find_anomalies(
     settings = Settings(methods=(method,)) if isinstance(method, str) else method
     scored = checkpoint(detect_table(table, key, features, settings=settings, **options))
     report_counts(name, table, scored)
-    return flagged_rows(scored, table.columns if key else ["row_no", *table.columns])
+    return flagged_rows(scored, table.columns if key else [row_number_column(table), *table.columns])
 
 
 def flagged_table(target_table: str) -> str:
@@ -63,15 +70,21 @@ def flagged_table(target_table: str) -> str:
 
 def requested_anomalies(warehouse: Warehouse, target_table: str, method: str) -> DataFrame:
     """Return the rows, with their keys, that the last accepted request for this table and method flagged."""
-    return warehouse.read(flagged_table(target_table)).where(F.col("method") == method.lower())
+    flagged = warehouse.read(flagged_table(target_table))
+    return flagged.where(flagged[0] == method.lower())
 
 
-def dispatch_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
+def dispatch_requests(warehouse: Warehouse, requests: DataFrame, allowed: Container[str] | None = None) -> DataFrame:
     """Run each distinct acceptable request once, save its flagged rows, and answer every request.
 
     The ``status`` is the first that applies of ``missing_table``, ``no_features``, ``unknown_method`` and
-    ``ok``. Names match in any ASCII case but are not trimmed. Only the warehouse's own tables can be asked for.
+    ``ok``. Names match in any ASCII case but are not trimmed. A table is looked for in the warehouse and then
+    in the catalog; with ``allowed``, any table of another name counts as missing.
     """
+
+    def exists(name: str) -> bool:
+        return (allowed is None or name in allowed) and (name in saved or catalog.has_table(warehouse.spark, name))
+
     detector = ascii_lower(F.col("detector"))
     asked = requests.select(
         "request_id",
@@ -79,14 +92,14 @@ def dispatch_requests(warehouse: Warehouse, requests: DataFrame) -> DataFrame:
         F.when(detector.isin(*METHODS), detector).alias("wanted"),
     )
     with job_run(warehouse, "request_dispatch"):
-        in_catalog = F.col("table_name").isin(warehouse.tables())
-        # At most one row per saved table, however many requests there are.
-        work = dict(asked.where(in_catalog).groupBy("table_name").agg(F.collect_set("wanted")).collect())
+        saved = warehouse.tables()
+        by_table = asked.dropna(subset="table_name").groupBy("table_name").agg(F.collect_set("wanted"))
+        work = {name: methods for name, methods in by_table.toLocalIterator() if exists(name)}
         counts = run_together(warehouse.spark, [partial(_serve, warehouse, *item) for item in work.items()])
     n_scored = {name: count for name, count in zip(work, counts) if count >= FEWEST_ROWS}
 
     status = (
-        F.when(~in_catalog.eqNullSafe(True), "missing_table")
+        F.when(~F.col("table_name").isin(list(work)).eqNullSafe(True), "missing_table")
         .when(~F.col("table_name").isin(list(n_scored)), "no_features")
         .when(F.isnull("wanted"), "unknown_method")
         .otherwise("ok")
@@ -111,7 +124,7 @@ def _serve(warehouse: Warehouse, name: str, methods: list[str]) -> int:
     n_usable = usable_rows(table, features).count()
     if methods and n_usable >= FEWEST_ROWS:
         scored = detect_table(table, key, features, settings=Settings(methods=tuple(methods)))
-        flagged = flagged_rows(scored, list(dict.fromkeys([*(key or ["row_no"]), *features])))
-        emptied = [f"method={method}" for method in methods]
-        warehouse.replace_partitions(flagged_table(name), flagged, ["method"], emptied=emptied)
+        flagged = flagged_rows(scored, list(dict.fromkeys([*(key or [row_number_column(table)]), *features])))
+        emptied = [f"{flagged.columns[0]}={method}" for method in methods]
+        warehouse.replace_partitions(flagged_table(name), flagged, flagged.columns[:1], emptied=emptied)
     return n_usable

@@ -12,7 +12,7 @@ from quotewatch.operators.listings import category_history, enrich_listings, typ
 from quotewatch.operators.prices import monthly_prices, typed_prices
 from quotewatch.operators.volatility import clean_bars, monthly_totals, weekly_totals
 from quotewatch.plans.runs import job_run
-from quotewatch.sources.feeds import GAS, GOLD, LISTINGS, VOLATILITY, Feed
+from quotewatch.sources.feeds import GAS, GOLD, LISTINGS, VOLATILITY, Feed, UnusableDeliveryError
 from quotewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -51,17 +51,34 @@ class Load:
         """Return the derived rows without saving anything."""
         return self.derive(self.clean(delivered))
 
-    def run(self, warehouse: Warehouse, source: DataFrame | str) -> list[SavedTable]:
+    @property
+    def broken_lines_table(self) -> str:
+        """Gets the lines of the last CSV delivery that gave no row."""
+        return f"quarantine.{self.feed.name}_broken_lines"
+
+    def run(self, warehouse: Warehouse, source: DataFrame | str, multi_line: bool = True) -> list[SavedTable]:
         """Overwrite both tables from delivered rows or a data folder, and report on them.
 
-        The derived table is computed from the saved raw one, so the text is read and parsed only once.
+        The derived table is computed from the saved raw one, so the text is typed only once. CSV files
+        without a required column or a well-formed line fail the job before either table changes. If no
+        field of theirs holds a line break, turn ``multi_line`` off to let several tasks share a large file.
         """
         with job_run(warehouse, f"{self.feed.name}_load"):
-            delivered = self.feed.read(warehouse.spark, source) if isinstance(source, str) else source
+            delivered = self._read(warehouse, source, multi_line) if isinstance(source, str) else source
             raw = warehouse.overwrite(self.raw_table, self.clean(delivered))
             warehouse.overwrite(self.derived_table, self.derive(raw))
             return [_report(warehouse, name) for name in (self.raw_table, self.derived_table)]
 
+    def _read(self, warehouse: Warehouse, data_dir: str, multi_line: bool) -> DataFrame:
+        if not (path := self.feed.csv_path(warehouse.spark, data_dir)):
+            return self.feed.read(warehouse.spark, data_dir)
+        delivery = self.feed.read_csv(warehouse.spark, path, multi_line)
+        if n_broken := warehouse.overwrite(self.broken_lines_table, delivery.broken_lines).count():
+            log.warning("%d broken lines of %s are set aside in %s", n_broken, path, self.broken_lines_table)
+        if delivery.rows.isEmpty():
+            raise UnusableDeliveryError(f"{path} holds no well-formed line.")
+        return delivery.rows
+
 
 def _report(warehouse: Warehouse, name: str) -> SavedTable:
     saved = SavedTable(name, warehouse.location(name), warehouse.preview(name))

@@ -1,12 +1,16 @@
 """What every job run has in common: it runs alone, and fails under its own name."""
 
+import logging
 import threading
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 from quotewatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # A run that has not renewed its lease for this long is taken to have died.
 LEASE_SECONDS = 90
 
@@ -28,14 +32,21 @@ def job_run(warehouse: Warehouse, job: str, lease_seconds: float = LEASE_SECONDS
     """Run a block as the only active run of ``job`` on this warehouse, wrapping any failure in ``JobError``.
 
     A run announces itself in a lease file before it looks for others, so two runs never both go ahead.
-    A killed run's lease expires by itself.
+    A killed run's lease expires by itself. A failed renewal is tried again, and a run whose lease lapsed all
+    the same ends in failure, since another may have been admitted meanwhile.
     """
     files, folder = warehouse.files, f"{warehouse.root}/_leases/{job}"
     lease, finished = f"{folder}/{uuid.uuid4().hex}", threading.Event()
+    expires = time.monotonic() + lease_seconds
 
     def keep_renewing() -> None:
-        while not finished.wait(lease_seconds / 6):
-            files.write_text(lease, "")
+        nonlocal expires
+        while not finished.wait(lease_seconds / 6) and (now := time.monotonic()) < expires:
+            try:
+                files.write_text(lease, "")
+                expires = now + lease_seconds
+            except Exception:
+                log.warning("Could not renew the lease of %s; trying again", job, exc_info=True)
 
     files.write_text(lease, "")
     renewal = threading.Thread(target=keep_renewing, daemon=True)
@@ -44,6 +55,8 @@ def job_run(warehouse: Warehouse, job: str, lease_seconds: float = LEASE_SECONDS
         if any(age < lease_seconds for path, age in files.ages(folder).items() if path != lease):
             raise JobActiveError(job, "another run is active")
         yield
+        if time.monotonic() >= expires:
+            raise JobError(job, "its lease lapsed")
     except JobError:
         raise
     except Exception as cause:

@@ -1,23 +1,30 @@
 """Entries in Spark's session catalog, which make saved tables available to SQL and other tools.
 
-All entries are external tables, so changing or dropping one never touches a file.
+A table in one folder is an external table. Any other is a view of an external table that lists its folders,
+so that it too can switch to a new version in one step. Changing or dropping an entry never touches a file.
 """
 
 import re
 import threading
+import uuid
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from quotewatch.functions.names import quoted
 
 TABLE_NAME_PATTERN = re.compile(r"[a-z]\w*\.[a-z]\w*", re.ASCII | re.IGNORECASE)
+CATALOG_NAME_PATTERN = re.compile(r"[a-z]\w*(\.[a-z]\w*){1,2}", re.ASCII | re.IGNORECASE)
 
 # The folder name that Spark gives to a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Marks the entries of one-off runs, which any other run may take over.
+SCRATCH_PROPERTY = "quotewatch.scratch"
+
 _CHANGING_CATALOG = threading.RLock()
 
 
@@ -32,92 +39,134 @@ def checked_name(name: str) -> str:
     return name.lower()
 
 
+def has_table(spark: SparkSession, name: str) -> bool:
+    """Return whether any text is the name ``schema.table`` or ``catalog.schema.table`` of a table."""
+    try:
+        return bool(CATALOG_NAME_PATTERN.fullmatch(name)) and spark.catalog.tableExists(name)
+    except AnalysisException:
+        return False
+
+
 def open_table(spark: SparkSession, name: str) -> DataFrame:
-    """Return any table of the session catalog."""
+    """Return any table of the session's catalogs."""
     if not spark.catalog.tableExists(name):
         raise MissingTableError(f"Table {name} does not exist.")
     return spark.table(name)
 
 
-def table_location(spark: SparkSession, name: str) -> str | None:
-    """Return the storage folder of any table of the session catalog, or None if there is no such table."""
+def table_details(spark: SparkSession, name: str) -> dict[str, str]:
+    """Return what the catalog records about a table, such as ``Type`` and ``Provider``; nothing if it is missing."""
     with _CHANGING_CATALOG:
         described = spark.sql(f"DESCRIBE EXTENDED {name}").collect() if spark.catalog.tableExists(name) else []
-    return {row.col_name: row.data_type for row in described}.get("Location")
-
-
-def registered_schema(spark: SparkSession, name: str) -> StructType | None:
-    """Return the schema of the entry that registering ``name`` would replace, or None if there is none."""
-    with _CHANGING_CATALOG:
-        return spark.table(name).schema if _is_registered(spark, name) else None
-
-
-def register_table(spark: SparkSession, name: str, schema: StructType, location: str, redefine: bool = False) -> None:
-    """Point ``name`` at one Parquet folder. Unless it is redefined, an existing entry switches in one step."""
-    with _CHANGING_CATALOG:
-        if not redefine and _is_registered(spark, name):
-            spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(location)}")
-        else:
-            _drop_entry(spark, name)
-            _create_entry(spark, name, schema, location)
-
-
-def register_partitioned_table(
-    spark: SparkSession,
-    name: str,
-    schema: StructType,
-    location: str,
-    partition_by: Sequence[str],
-    partitions: Mapping[str, str],
-) -> None:
-    """Point ``name`` at one folder per partition, such as ``{"year=2024": folder}``.
-
-    The entry is completed under another name first, so SQL never sees some of the partitions only.
-    """
-    draft = f"{name}__draft"
-    with _CHANGING_CATALOG:
-        _drop_entry(spark, draft)
-        _create_entry(spark, draft, schema, location, partition_by)
-        _add_partitions(spark, draft, partitions)
-        _drop_entry(spark, name)
-        spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-
-
-def register_added_partitions(spark: SparkSession, name: str, partitions: Mapping[str, str]) -> None:
-    """Enter those of a growing table's partitions that the catalog does not know yet."""
-    with _CHANGING_CATALOG:
-        known = {row.partition for row in spark.sql(f"SHOW PARTITIONS {name}").collect()}
-        _add_partitions(spark, name, {part: path for part, path in partitions.items() if part not in known})
-
-
-def _is_registered(spark: SparkSession, name: str) -> bool:
-    if not spark.catalog.tableExists(name):
-        return False
-    if spark.catalog.getTable(name).tableType != "EXTERNAL":
-        raise ValueError(f"{name} is not an external table; replacing it would lose files that are not ours.")
-    return True
-
+    return {row.col_name: row.data_type for row in described}
 
-def _create_entry(
-    spark: SparkSession, name: str, schema: StructType, location: str, partition_by: Sequence[str] = ()
-) -> None:
-    spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.split('.')[0]}")
-    division = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})" if partition_by else ""
-    spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) USING parquet {division} LOCATION {_literal(location)}")
 
-
-def _drop_entry(spark: SparkSession, name: str) -> None:
-    if _is_registered(spark, name):
-        spark.sql(f"DROP TABLE {name}")
+def table_location(spark: SparkSession, name: str) -> str | None:
+    """Return the storage folder of any table of the session catalog, or None if it has none."""
+    return table_details(spark, name).get("Location")
 
 
-def _add_partitions(spark: SparkSession, name: str, partitions: Mapping[str, str]) -> None:
-    clauses = [f"PARTITION ({_partition_values(part)}) LOCATION {_literal(path)}" for part, path in partitions.items()]
-    if clauses:
-        spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
+class Entry:
+    """The catalog's entry for one name, as a lasting or a ``scratch`` warehouse may change it.
 
+    A scratch warehouse creates missing entries and replaces other scratch entries, and leaves all others alone.
+    """
 
-def _partition_values(partition: str) -> str:
+    def __init__(self, spark: SparkSession, name: str, scratch: bool = False):
+        self._spark, self._name, self._scratch = spark, name, scratch
+        self._properties = f"TBLPROPERTIES ('{SCRATCH_PROPERTY}' = '{scratch}')"
+
+    def schema_to_keep(self) -> StructType | None:
+        """Return the schema that the entry's readers rely on, or None if there is none or it is not replaced.
+
+        Raises:
+            ValueError: If replacing the entry would destroy someone else's table or view.
+        """
+        with _CHANGING_CATALOG:
+            details = {} if self._scratch else self._replaceable()
+            return self._spark.table(self._name).schema if details and not _is_scratch(details) else None
+
+    def point_at_folder(self, schema: StructType, folder: str, redefine: bool = False, form: str = "parquet") -> None:
+        """Point the name at one folder. Unless it is redefined, an existing entry switches in one step."""
+        with _CHANGING_CATALOG:
+            if (details := self._replaceable()) is None:
+                return
+            if not redefine and details.get("Provider") == form and _is_scratch(details) == self._scratch:
+                self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {_literal(folder)}")
+            else:
+                self._drop(details)
+                self._create_table(self._name, schema, f"USING {form} LOCATION {_literal(folder)} {self._properties}")
+
+    def point_at_partitions(
+        self, schema: StructType, folder: str, partition_by: Sequence[str], partitions: Mapping[str, str], query: str
+    ) -> None:
+        """Make the name the ``query`` of ``{rows}`` that lie in one folder per partition, such as ``year=2024``.
+
+        The table behind the previous view stays until the next switch, for queries that are just starting.
+        """
+        with _CHANGING_CATALOG:
+            if (details := self._replaceable()) is None:
+                return
+            listing = f"{self._name}__{uuid.uuid4().hex[:8]}"
+            division = f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})"
+            self._create_table(listing, schema, f"USING parquet {division} LOCATION {_literal(folder)}")
+            self._add_partitions(listing, partitions)
+            if details.get("Type") == "VIEW" and _is_scratch(details) == self._scratch:
+                self._spark.sql(f"ALTER VIEW {self._name} AS {query.format(rows=listing)}")
+            else:
+                self._drop(details)
+                self._spark.sql(f"CREATE VIEW {self._name} {self._properties} AS {query.format(rows=listing)}")
+            self._drop_listings(except_for=(listing, self._listing(details)))
+
+    def add_partitions(self, folder: str, partitions: Mapping[str, str]) -> bool:
+        """Extend an entry that already lists partitions of ``folder``, and return whether there is such an entry."""
+        with _CHANGING_CATALOG:
+            listing = self._listing(self._replaceable() or {})
+            if is_ours := bool(listing) and table_location(self._spark, listing) == folder:
+                self._add_partitions(listing, partitions)
+            return is_ours
+
+    def _replaceable(self) -> dict[str, str] | None:
+        """Return the details of the present entry, empty if there is none, or None if it has to be left alone."""
+        details = table_details(self._spark, self._name)
+        if not details or _is_scratch(details):
+            return details
+        if self._scratch:
+            return None
+        if details.get("Type") != "EXTERNAL" and not self._listing(details):
+            raise ValueError(f"{self._name} is not an external table; replacing it would lose what is not ours.")
+        return details
+
+    def _listing(self, details: Mapping[str, str]) -> str | None:
+        found = re.search(rf"{re.escape(self._name)}__[0-9a-f]{{8}}\b", details.get("View Text", ""))
+        return found and found[0]
+
+    def _create_table(self, name: str, schema: StructType, definition: str) -> None:
+        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name.rpartition('.')[0]}")
+        self._spark.sql(f"CREATE TABLE {name} ({schema.toDDL()}) {definition}")
+
+    def _drop(self, details: Mapping[str, str]) -> None:
+        if details:
+            self._spark.sql(f"DROP {'VIEW' if details['Type'] == 'VIEW' else 'TABLE'} {self._name}")
+
+    def _drop_listings(self, except_for: Sequence[str | None]) -> None:
+        schema, _, table = self._name.rpartition(".")
+        for row in self._spark.sql(f"SHOW TABLES IN {schema} LIKE '{table}__*'").collect():
+            name = f"{schema}.{row.tableName}"
+            is_listing = name not in except_for and self._listing({"View Text": name}) == name
+            if is_listing and table_details(self._spark, name)["Type"] == "EXTERNAL":
+                self._spark.sql(f"DROP TABLE {name}")
+
+    def _add_partitions(self, name: str, partitions: Mapping[str, str]) -> None:
+        if clauses := [f"PARTITION ({_values(part)}) LOCATION {_literal(path)}" for part, path in partitions.items()]:
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
+
+
+def _is_scratch(details: Mapping[str, str]) -> bool:
+    return f"{SCRATCH_PROPERTY}=True" in details.get("Table Properties", "")
+
+
+def _values(partition: str) -> str:
     pairs = (level.split("=") for level in partition.split("/"))
     return ", ".join(
         f"{quoted(unquote(name))} = {'null' if value == NULL_PARTITION else _literal(unquote(value))}"

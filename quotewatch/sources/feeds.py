@@ -1,17 +1,44 @@
 """The feeds' declared schemas, and readers for their Parquet and CSV deliveries."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from http import HTTPStatus
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StringType, StructField, StructType
 
 from quotewatch.functions.names import column, normalised_name
 from quotewatch.sources.files import Files
 
-# RFC 4180 quoting, and every file's header is checked instead of being trusted.
-CSV_OPTIONS = {"header": True, "escape": '"', "enforceSchema": False}
+BROKEN_LINE = "_broken_line"
+
+# RFC 4180 quoting. Every file's header is checked, and every line's fields are counted even if few are needed.
+CSV_OPTIONS = {
+    "header": True,
+    "escape": '"',
+    "enforceSchema": False,
+    "columnNameOfCorruptRecord": BROKEN_LINE,
+    "columnPruning": False,
+}
+
+# A download that lands as a file of its own is named <feed>_<series_id>_<fetched_at>_<file_id>.csv.
+# The time is written as 2025-10-01T09h15m00, with or without a fraction.
+DOWNLOAD_NAME = r"/([a-z]+)_(-?\d+)_([-\d]+T\d\dh\d\dm[.\d]+)_(-?\d+)\.csv$"
+WHOLE_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+
+class UnusableDeliveryError(ValueError):
+    """Delivered files lack a required column or hold no well-formed line."""
+
+
+@dataclass(frozen=True)
+class CsvDelivery:
+    """The ``rows`` of some CSV files, and the ``file`` and ``line_text`` of their ``broken_lines``."""
+
+    rows: DataFrame
+    broken_lines: DataFrame
 
 
 @dataclass(frozen=True)
@@ -24,6 +51,7 @@ class Feed:
         schema: Declared columns, so that no read has to infer them.
         series: The column that tells its time series apart, if it holds any.
         arrival: The column that tells when a row arrived.
+        required: The columns without which a CSV file is refused.
     """
 
     name: str
@@ -31,56 +59,76 @@ class Feed:
     schema: str
     series: str | None = None
     arrival: str = "landed_at"
+    required: tuple[str, ...] = ()
 
     def read(self, spark: SparkSession, data_dir: str) -> DataFrame:
         """Read the file or folder ``<data_dir>/<dataset>.parquet``, or ``<dataset>.csv`` if there is only that."""
-        stem, files = f"{data_dir}/{self.dataset}", Files(spark, data_dir)
-        if not files.exists(f"{stem}.parquet") and files.exists(f"{stem}.csv"):
-            return self.read_csv(spark, f"{stem}.csv")
-        return self.read_parquet(spark, f"{stem}.parquet")
+        if path := self.csv_path(spark, data_dir):
+            return self.read_csv(spark, path).rows
+        return spark.read.schema(self.schema).parquet(f"{data_dir}/{self.dataset}.parquet")
 
-    def read_parquet(self, spark: SparkSession, path: str) -> DataFrame:
-        """Read a Parquet file or folder of this feed."""
-        return spark.read.schema(self.schema).parquet(path)
+    def csv_path(self, spark: SparkSession, data_dir: str) -> str | None:
+        """Return where a data folder holds this feed as CSV, unless it holds it as Parquet."""
+        stem, files = f"{data_dir}/{self.dataset}", Files(spark, data_dir)
+        return f"{stem}.csv" if not files.exists(f"{stem}.parquet") and files.exists(f"{stem}.csv") else None
 
-    def read_stream(
-        self, spark: SparkSession, landing_dir: str, files_per_batch: int | None = None, csv: bool = False
-    ) -> DataFrame:
-        """Read the Parquet files that land anywhere below ``landing_dir`` as a stream.
+    def read_csv(self, spark: SparkSession, path: str, multi_line: bool = True) -> CsvDelivery:
+        """Read CSV files with one common header; see ``from_lines`` and ``read_headed_csv``."""
+        return self.from_lines(csv_lines(spark.read, path, self.csv_header(spark, path, multi_line), multi_line))
 
-        With ``csv`` they are CSV files whose header names the declared columns in order; another header is an error.
-        """
-        reader = spark.readStream.schema(self.schema).option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.csv(landing_dir, multiLine=True, **CSV_OPTIONS) if csv else reader.parquet(landing_dir)
+    def csv_header(self, spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
+        """Return the header of the CSV files below ``path``, refusing one without the required columns."""
+        reader = spark.read.options(**CSV_OPTIONS, multiLine=multi_line, recursiveFileLookup=True)
+        header = reader.csv(path).columns
+        if missing := [name for name in self.required if name not in self._columns_under(header)]:
+            raise UnusableDeliveryError(f"The header {header} of {path} lacks {missing}.")
+        return header
 
-    def read_csv(self, spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
-        """Read CSV files with one common header into the declared schema, matching columns by name.
+    def from_lines(self, lines: DataFrame, first_record_id: int = 0) -> CsvDelivery:
+        """Bring ``csv_lines`` into the declared schema, matching columns by name.
 
         A publisher's file often has only some columns, such as ``Date,Price``. Then lines are numbered
         for ``record_id``, ``landed_at`` is the file's modification time and all rows form series 0.
-        Other absent columns are null, and undeclared ones are kept as text.
+        Other absent columns are null, and undeclared ones are kept as text. A line gives no row at all if
+        it has more or fewer fields than the header, or if one of those three is there but unreadable.
         """
-        files = read_headed_csv(spark, path, multi_line=multi_line)
-        declared = StructType.fromDDL(self.schema)
-        present = {name: column(name) for name in files.columns}
-        if "quote_date" in declared.names and "quote_date" not in present and "date" in present:
-            present["quote_date"] = present.pop("date")
+        declared, present = StructType.fromDDL(self.schema), self._columns_under(lines.columns[:-3])
         fallback = {
-            "record_id": F.monotonically_increasing_id(),
-            "landed_at": _in_utc(F.col("_metadata.file_modification_time")),
+            "record_id": F.monotonically_increasing_id() + first_record_id,
+            "landed_at": _in_utc(F.col("_modified")),
             self.series: F.lit(0),
         }
         values = dict.fromkeys(declared.names, F.lit(None)) | fallback | present
-        return files.select(
-            *[values[field.name].try_cast(field.dataType).alias(field.name) for field in declared],
-            *[value for name, value in present.items() if name not in declared.names],
-        )
+        typed = {field.name: values[field.name].try_cast(field.dataType).alias(field.name) for field in declared}
+        fields = F.concat_ws(",", *[F.coalesce(value, F.lit("")) for value in present.values()])
+        is_broken = _is_broken(lines)
+        for name in fallback.keys() & present.keys() & typed.keys():
+            is_broken |= typed[name].isNull()
+        undeclared = [value.alias(name) for name, value in present.items() if name not in typed]
+        broken = lines.where(is_broken).select("_file", F.coalesce(BROKEN_LINE, fields)).toDF("file", "line_text")
+        return CsvDelivery(lines.where(~is_broken).select(*typed.values(), *undeclared), broken)
+
+    def _columns_under(self, header: Sequence[str]) -> dict[str, Column]:
+        present = _by_normalised_name(header)
+        if "quote_date" in self.required and "quote_date" not in present and "date" in present:
+            present["quote_date"] = present.pop("date")
+        return present
+
+
+def csv_lines(
+    reader: DataFrameReader | DataStreamReader, path: str, header: Sequence[str], multi_line: bool = True
+) -> DataFrame:
+    """Read the files below ``path`` with a batch or a stream reader, failing on one with another header.
+
+    The header's fields, as text, are followed by the text of a broken line, its file and that file's time.
+    """
+    schema = StructType([StructField(name, StringType()) for name in (*header, BROKEN_LINE)])
+    lines = reader.schema(schema).options(**CSV_OPTIONS, multiLine=multi_line, recursiveFileLookup=True).csv(path)
+    return lines.selectExpr("*", "_metadata.file_path as _file", "_metadata.file_modification_time as _modified")
 
 
 def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = True) -> DataFrame:
-    """Read CSV files under normalised column names, failing on a file whose header differs from the others'.
+    """Read any CSV files under normalised column names, failing on a broken line or a differing header.
 
     Args:
         spark: The session.
@@ -88,11 +136,37 @@ def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = False, m
         infer_types: Spend an extra pass on guessing types; otherwise all columns are text.
         multi_line: Allow line breaks inside quotes. Turn it off to let Spark split very large files.
     """
-    files = spark.read.csv(path, inferSchema=infer_types, multiLine=multi_line, **CSV_OPTIONS)
-    first_of_name: dict[str, str] = {}
-    for header_field in files.columns:
-        first_of_name.setdefault(normalised_name(header_field), header_field)
-    return files.select(*[column(header_field).alias(name) for name, header_field in first_of_name.items()])
+    files = spark.read.options(**CSV_OPTIONS).csv(path, inferSchema=infer_types, multiLine=multi_line, mode="FAILFAST")
+    return files.select(*[value.alias(name) for name, value in _by_normalised_name(files.columns).items()])
+
+
+def _by_normalised_name(header: Sequence[str]) -> dict[str, Column]:
+    first_of_name: dict[str, Column] = {}
+    for header_field in header:
+        first_of_name.setdefault(normalised_name(header_field), column(header_field))
+    return first_of_name
+
+
+def _is_broken(lines: DataFrame) -> Column:
+    """Spark refuses a scan of nothing but the broken lines, such as a count would make, so a field is named too."""
+    return F.concat(F.col(BROKEN_LINE), F.coalesce(lines[0], F.lit(""))).isNotNull()
+
+
+def stream_download_files(reader: DataStreamReader, folder: str) -> DataFrame:
+    """Read the files that land below ``folder``, each unchanged, as rows of the downloads feed.
+
+    A file whose name does not follow ``DOWNLOAD_NAME`` gets no feed, and so is refused when it is validated.
+    """
+    files = reader.load(folder, "binaryFile", WHOLE_FILE_SCHEMA, recursiveFileLookup=True, pathGlobFilter="*.csv")
+    feed, series, fetched_at, number = (F.regexp_extract("path", DOWNLOAD_NAME, group) for group in range(1, 5))
+    return files.select(
+        F.coalesce(number.try_cast("bigint"), F.xxhash64("path")).alias("file_id"),
+        feed.alias("feed"),
+        series.try_cast("bigint").alias("series_id"),
+        F.translate(fetched_at, "hm", "::").try_cast("timestamp_ntz").alias("fetched_at"),
+        F.lit(HTTPStatus.OK.value).alias("http_status"),
+        F.make_valid_utf8(F.col("content").cast("string")).alias("csv_text"),
+    )
 
 
 def read_download_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,12 +195,14 @@ GAS = Feed(
     "record_id bigint, hub_id bigint, reporter_id bigint, quote_date string, price string, remark string,"
     " landed_at timestamp_ntz",
     series="hub_id",
+    required=("quote_date", "price"),
 )
 GOLD = Feed(
     "gold",
     "gold_monthly",
     "record_id bigint, market_id bigint, quote_date string, price string, landed_at timestamp_ntz",
     series="market_id",
+    required=("quote_date", "price"),
 )
 VOLATILITY = Feed(
     "volatility",
@@ -134,12 +210,14 @@ VOLATILITY = Feed(
     "record_id bigint, index_id bigint, quote_date string, vix_open string, vix_high string, vix_low string,"
     " vix_close string, landed_at timestamp_ntz",
     series="index_id",
+    required=("quote_date", "vix_close"),
 )
 LISTINGS = Feed(
     "listings",
     "stock_listings",
     "record_id bigint, symbol string, company_name string, sector string, market_capitalization string,"
     " ipo_year string, summary string, landed_at timestamp_ntz",
+    required=("symbol",),
 )
 DOWNLOADS = Feed(
     "downloads",
@@ -148,5 +226,11 @@ DOWNLOADS = Feed(
     arrival="fetched_at",
 )
 DETECTOR_REQUESTS = Feed("requests", "detector_requests", "request_id bigint, target_table string, detector string")
+INCIDENT_REPORTS = Feed(
+    "incidents",
+    "incident_reports",
+    "report_id bigint, gas_record_id bigint, gold_record_id bigint, volatility_record_id bigint,"
+    " listings_record_id bigint, finding string",
+)
 
 MARKET_FEEDS = (GAS, GOLD, VOLATILITY, LISTINGS)

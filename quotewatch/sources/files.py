@@ -33,6 +33,10 @@ class Files:
         matches = self._fs.globStatus(self._path(pattern))
         return matches[len(matches) - 1].getPath().toString() if matches else None
 
+    def size(self, folder: str) -> int:
+        """Return the bytes of all files below a folder."""
+        return self._fs.getContentSummary(self._path(folder)).getLength()
+
     def ages(self, folder: str) -> dict[str, float]:
         """Return the seconds since each file in ``folder`` last changed, by path."""
         return {
@@ -80,6 +84,10 @@ class CommitLog:
         newest = self._files.last(f"{self._folder}/*.json")
         return json.loads(self._files.read_text(newest)) if newest else None
 
+    def read(self, number: int) -> dict[str, Any]:
+        """Return an earlier record."""
+        return json.loads(self._files.read_text(f"{self._folder}/{number:010d}.json"))
+
     def commit(self, record: dict[str, Any]) -> None:
         """Add a record under its ``number``. It appears whole or not at all."""
         draft = f"{self._folder}/{uuid.uuid4().hex}.draft"

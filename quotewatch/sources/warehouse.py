@@ -9,14 +9,16 @@ repeating one harmless. Nothing is deleted; see ``Warehouse.superseded_folders``
 
 import re
 import uuid
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import asdict, dataclass, field
+from datetime import date
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Observation, Row, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from quotewatch.functions.names import column
-from quotewatch.operators.upsert import Fold, upserted_partitions
+from quotewatch.functions.names import column, quoted
+from quotewatch.operators import upsert
 from quotewatch.session import new_work_folder, no_rows
 from quotewatch.sources import catalog
 from quotewatch.sources.catalog import MissingTableError
@@ -44,6 +46,8 @@ class TableVersion:
         partition_by: The columns by which the table is divided into folders.
         folders: Each partition's folder, relative to the table's. An undivided table has the one partition ``""``.
         deliveries: The labels of the deliveries applied, oldest first.
+        fold: For a merged table, the query that turns the rows of all its folders into the current ones.
+        days: By partition, the first and the last day that an appended delivery covers, where these were noted.
     """
 
     number: int
@@ -51,18 +55,27 @@ class TableVersion:
     partition_by: list[str]
     folders: dict[str, str]
     deliveries: list[str]
+    fold: str | None = None
+    days: dict[str, list[str]] = field(default_factory=dict)
 
     @property
     def schema(self) -> StructType:
         """The table's columns, partition columns included."""
         return StructType.fromJson(self.columns)
 
+    @property
+    def query(self) -> str:
+        """The SQL that gives the table from the ``{rows}`` in its folders."""
+        names = [name for name in self.schema.names if not self.fold or name not in self.partition_by]
+        saved = f"SELECT {', '.join(map(quoted, names))} FROM {{rows}}"
+        return self.fold.format(rows=f"({saved})") if self.fold else saved
+
 
 class Warehouse:
     """The tables below ``root``, a folder that all executors can reach. Each is named ``schema.table``."""
 
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
+    def __init__(self, spark: SparkSession, root: str, is_scratch: bool = False):
+        self.spark, self.is_scratch = spark, is_scratch
         self.files = Files(spark, root)
         self.root = self.files.root
         if set(self.root) & set(GLOB_CHARACTERS):
@@ -70,8 +83,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """Return an empty warehouse inside the cluster's shared folder, for a one-off run."""
-        return cls(spark, new_work_folder(spark))
+        """Return an empty warehouse inside the cluster's shared folder, for a one-off run.
+
+        Its tables never replace a lasting warehouse's entries in the catalog.
+        """
+        return cls(spark, new_work_folder(spark), is_scratch=True)
 
     def tables(self) -> list[str]:
         """Return the names of all tables."""
@@ -92,10 +108,14 @@ class Warehouse:
     def read(self, name: str, version: TableVersion | None = None) -> DataFrame:
         """Return the table as it is now, or was in ``version``. Later writes do not change the result."""
         version = version or self.version(name)
-        if not version.folders:
-            return no_rows(self.spark, version.schema.toDDL())
-        reader = self.spark.read.schema(version.schema).option("basePath", self._folder(name))
-        return reader.parquet(*self._paths(name, version).values()).select(*map(column, version.schema.names))
+        saved = self._read_folders(name, version, version.folders)
+        return self.spark.sql(version.query, rows=saved) if version.fold else saved
+
+    def read_days(self, name: str, days: Collection[date]) -> DataFrame:
+        """Return the deliveries whose noted days include one of ``days``, without opening the other folders."""
+        version, wanted = self.version(name), [day.isoformat() for day in days]
+        elsewhere = {part for part, ends in version.days.items() if not any(ends[0] <= d <= ends[1] for d in wanted)}
+        return self._read_folders(name, version, version.folders.keys() - elsewhere)
 
     def read_delivery(self, name: str, delivery: str) -> DataFrame:
         """Return the rows that one delivery appended, without listing the files of any other."""
@@ -108,21 +128,23 @@ class Warehouse:
         return self.read(name).take(n_rows)
 
     def location(self, name: str) -> str:
-        """Return the folder that holds the table's current files."""
-        return self._paths(name, self.version(name)).get("", self._folder(name))
+        """Return the folder that holds the table's current files, or a pattern for just those if there are several."""
+        folders = list(self.version(name).folders.values())
+        return f"{self._folder(name)}/" + (folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}")
 
     def deliveries(self, name: str) -> list[str]:
         """Return the labels of the deliveries that the table has taken in, oldest first."""
         version = self._current(name)
         return version.deliveries if version else []
 
-    def superseded_folders(self, name: str) -> list[str]:
-        """Return the folders of earlier versions, which a retention policy may remove once no job reads them."""
-        version = self.version(name)
+    def superseded_folders(self, name: str, keep_versions: int = 1) -> list[str]:
+        """Return the folders that none of the newest ``keep_versions`` needs, for a retention policy to remove."""
+        version, log = self.version(name), CommitLog(self.files, self._folder(name))
         written = self.files.glob(f"{self._folder(name)}/table_version=*" + "/*=*" * len(version.partition_by))
         next_version = f"{self._folder(name)}/table_version={version.number + 1:010d}"
-        current = set(self._paths(name, version).values())
-        return [path for path in written if path < next_version and path not in current]
+        recent = [TableVersion(**log.read(number)) for number in range(version.number - 1, 0, -1)[: keep_versions - 1]]
+        needed = {path for kept in (version, *recent) for path in self._paths(name, kept).values()}
+        return [path for path in written if path < next_version and path not in needed]
 
     def register_all(self) -> None:
         """Enter every table in the session catalog, as a new session without a metastore needs for SQL."""
@@ -157,37 +179,65 @@ class Warehouse:
 
         ``emptied`` names partitions, such as ``method=lof``, to replace even if no row falls in them.
         """
-        self._replace_partitions(name, self._current(name), rows, partition_by, emptied=emptied)
-
-    def append(self, name: str, rows: DataFrame, delivery: str) -> None:
-        """Add ``rows`` as the partition ``delivery``, unless that delivery was added before."""
-        if not DELIVERY_PATTERN.fullmatch(delivery):
-            raise ValueError(f"The label {delivery!r} may hold only letters, digits, dots, dashes and underscores.")
         before = self._current(name)
+        self._refuse_schema_change(name, before, rows.schema, partition_by)
+        kept = {part: folder for part, folder in before.folders.items() if part not in emptied} if before else {}
+        folders = kept | self._write_files(name, before, rows, partition_by)
+        self._register(name, self._commit(name, before, rows.schema, partition_by, folders, None))
+
+    def append(self, name: str, rows: DataFrame, delivery: str, dated_by: str | None = None) -> None:
+        """Add ``rows`` as the partition ``delivery``, unless that delivery was added before.
+
+        The range of the date column ``dated_by`` is noted, so that ``read_days`` can skip the delivery.
+        """
+        before, written = self._current(name), Observation()
         if self._was_taken_in(name, before, delivery):
             return
-        schema, partition = StructType([*rows.schema, StructField("delivery", StringType())]), f"delivery={delivery}"
-        self._refuse_schema_change(name, before, schema, ["delivery"])
-        folders = {**(before.folders if before else {}), partition: f"{_new_folder(before)}/{partition}"}
-        rows.write.parquet(f"{self._folder(name)}/{folders[partition]}")
-        version = self._commit(name, before, schema, ["delivery"], folders, delivery)
-        if before and catalog.table_location(self.spark, name) == self._folder(name):
-            catalog.register_added_partitions(self.spark, name, self._paths(name, version))
-        else:
+        ends = [end(dated_by).cast("string").alias(end.__name__) for end in (F.min, F.max) if dated_by]
+        schema, added = self._write_delivery(name, before, rows.observe(written, *ends) if ends else rows, delivery)
+        days = dict.fromkeys(added, [written.get[end] or "" for end in ("min", "max")]) if ends else {}
+        folders, days = (before.folders | added, before.days | days) if before else (added, days)
+        version = self._commit(name, before, schema, ["delivery"], folders, delivery, None, days)
+        # The delivery before is named again, in case its run stopped before telling the catalog.
+        newest = dict(list(self._paths(name, version).items())[-2:])
+        if not (before and self._entry(name).add_partitions(self._folder(name), newest)):
             self._register(name, version)
 
-    def merge(
-        self, name: str, changes: DataFrame, key: Sequence[str], partition_by: str, fold: Fold, delivery: str
-    ) -> None:
-        """Upsert ``changes``, unless that delivery was merged before; see ``upserted_partitions``."""
+    def merge(self, name: str, changes: DataFrame, fold: str, delivery: str) -> None:
+        """Upsert ``changes`` by a fold of ``operators.upsert``, unless that delivery was merged before.
+
+        Only the folded changes are written, as a layer of their own; readers fold the layers. Now and then the
+        newest layers are compacted in the same write.
+        """
         before = self._current(name)
         if self._was_taken_in(name, before, delivery):
             return
-        if before is None:
-            rows = fold(changes)
-        else:
-            rows = upserted_partitions(self.read(name, before), changes, key, partition_by, fold)
-        self._replace_partitions(name, before, rows, [partition_by], delivery)
+        kept, layer = dict(before.folders) if before else {}, changes.sparkSession.sql(fold, rows=changes)
+        if len(kept) >= upsert.MOST_LAYERS:
+            sizes = [self.files.size(path) for path in self._paths(name, before).values()]
+            compacted = [kept.popitem()[0] for _ in range(upsert.layers_to_compact(sizes))]
+            earlier = self._read_folders(name, before, compacted).drop("delivery")
+            layer = self.spark.sql(fold, rows=earlier.unionByName(layer))
+        schema, added = self._write_delivery(name, before, layer, delivery)
+        self._register(name, self._commit(name, before, schema, ["delivery"], kept | added, delivery, fold))
+
+    def _read_folders(self, name: str, version: TableVersion, partitions: Collection[str]) -> DataFrame:
+        if not (paths := [path for part, path in self._paths(name, version).items() if part in partitions]):
+            return no_rows(self.spark, version.schema.toDDL())
+        reader = self.spark.read.schema(version.schema).option("basePath", self._folder(name))
+        return reader.parquet(*paths).select(*map(column, version.schema.names))
+
+    def _write_delivery(
+        self, name: str, before: TableVersion | None, rows: DataFrame, delivery: str
+    ) -> tuple[StructType, dict[str, str]]:
+        """Write ``rows`` as one partition where no reader looks yet; return the table's schema and the folder."""
+        if not DELIVERY_PATTERN.fullmatch(delivery):
+            raise ValueError(f"The label {delivery!r} may hold only letters, digits, dots, dashes and underscores.")
+        schema, partition = StructType([*rows.schema, StructField("delivery", StringType())]), f"delivery={delivery}"
+        self._refuse_schema_change(name, before, schema, ["delivery"])
+        folder = f"{_new_folder(before)}/{partition}"
+        rows.write.parquet(f"{self._folder(name)}/{folder}")
+        return schema, {partition: folder}
 
     def _was_taken_in(self, name: str, version: TableVersion | None, delivery: str) -> bool:
         """Recognise a repeated delivery. Its first run may have stopped before telling the catalog, so do that."""
@@ -196,27 +246,14 @@ class Warehouse:
         self._register(name, version)
         return True
 
-    def _replace_partitions(
-        self,
-        name: str,
-        before: TableVersion | None,
-        rows: DataFrame,
-        partition_by: Sequence[str],
-        delivery: str | None = None,
-        emptied: Sequence[str] = (),
-    ) -> None:
-        self._refuse_schema_change(name, before, rows.schema, partition_by)
-        kept = {part: folder for part, folder in before.folders.items() if part not in emptied} if before else {}
-        folders = kept | self._write_files(name, before, rows, partition_by)
-        self._register(name, self._commit(name, before, rows.schema, partition_by, folders, delivery))
-
     def _write_files(
         self, name: str, before: TableVersion | None, rows: DataFrame, partition_by: Sequence[str]
     ) -> dict[str, str]:
         """Write ``rows`` where no reader looks yet, and return the folder of each partition."""
         folder = _new_folder(before)
         path = f"{self._folder(name)}/{folder}"
-        rows.write.partitionBy(*partition_by).parquet(path)
+        balanced = rows.hint("rebalance", *map(column, partition_by)) if partition_by else rows
+        balanced.write.partitionBy(*partition_by).parquet(path)
         leaves = [leaf.removeprefix(path) for leaf in self.files.glob(path + "/*=*" * len(partition_by))]
         return {leaf.lstrip("/"): folder + leaf for leaf in leaves}
 
@@ -228,11 +265,13 @@ class Warehouse:
         partition_by: Sequence[str],
         folders: dict[str, str],
         delivery: str | None,
+        fold: str | None = None,
+        days: dict[str, list[str]] | None = None,
     ) -> TableVersion:
         """Make ``folders`` the table's next version. This fails if someone else has committed since ``before``."""
         deliveries = [*(before.deliveries if before else []), delivery] if delivery else []
         columns = schema.toNullable().jsonValue()
-        version = TableVersion(_next_number(before), columns, list(partition_by), folders, deliveries)
+        version = TableVersion(_next_number(before), columns, list(partition_by), folders, deliveries, fold, days or {})
         CommitLog(self.files, self._folder(name)).commit(asdict(version))
         return version
 
@@ -241,21 +280,22 @@ class Warehouse:
     ) -> None:
         if before and before.partition_by != list(partition_by):
             raise SchemaChangeError(f"{name} is divided by {before.partition_by}, not by {list(partition_by)}.")
-        saved = before.schema if before else catalog.registered_schema(self.spark, name)
+        saved = before.schema if before else self._entry(name).schema_to_keep()
         if saved is None:
             return
-        old, new = ({field.simpleString() for field in fields} for fields in (saved, schema))
+        old, new = ({own.simpleString() for own in fields} for fields in (saved, schema))
         if old != new:
             raise SchemaChangeError(f"Writing {name} would add {sorted(new - old)} and lose {sorted(old - new)}.")
 
     def _register(self, name: str, version: TableVersion, redefine: bool = False) -> None:
-        name, paths = catalog.checked_name(name), self._paths(name, version)
+        entry, paths = self._entry(name), self._paths(name, version)
         if version.partition_by:
-            catalog.register_partitioned_table(
-                self.spark, name, version.schema, self._folder(name), version.partition_by, paths
-            )
+            entry.point_at_partitions(version.schema, self._folder(name), version.partition_by, paths, version.query)
         else:
-            catalog.register_table(self.spark, name, version.schema, paths[""], redefine)
+            entry.point_at_folder(version.schema, paths[""], redefine)
+
+    def _entry(self, name: str) -> catalog.Entry:
+        return catalog.Entry(self.spark, catalog.checked_name(name), self.is_scratch)
 
     def _folder(self, name: str) -> str:
         return f"{self.root}/{catalog.checked_name(name).replace('.', '/')}"

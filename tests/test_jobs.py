@@ -16,12 +16,12 @@ from quotewatch.plans.alerts import export_labelled_rows, merge_run
 from quotewatch.plans.detections import GOLD_DETECTION
 from quotewatch.plans.dispatch import dispatch_requests, find_anomalies, requested_anomalies
 from quotewatch.plans.hourly import run_cycle
-from quotewatch.plans.loads import VOLATILITY_LOAD, listings_load
+from quotewatch.plans.loads import GAS_LOAD, VOLATILITY_LOAD, listings_load
 from quotewatch.plans.runs import JobActiveError, JobError, job_run
 from quotewatch.queries import downloads_sql
 from quotewatch.session import shared_folder
 from quotewatch.sources.catalog import MissingTableError
-from quotewatch.sources.feeds import DOWNLOADS, read_download_files, read_headed_csv
+from quotewatch.sources.feeds import DOWNLOADS, GAS, read_download_files, read_headed_csv
 from tests.support import assert_same_rows, rows_of
 
 
@@ -36,6 +36,26 @@ def test_publishers_volatility_file_is_loaded(warehouse, tmp_path):
     assert "vix_open" not in raw.preview[0] and len({row.record_id for row in raw.preview}) == 3
 
 
+@pytest.mark.parametrize("multi_line", [True, False])
+def test_broken_lines_give_no_values_and_are_set_aside(spark, warehouse, tmp_path, multi_line):
+    (tmp_path / "gas_daily.csv").write_text("Date,Price\n2021-01-04,3,21\n2021-01-05,4\n2021-01-06\n")
+    GAS_LOAD.run(warehouse, str(tmp_path), multi_line)
+    assert rows_of(warehouse.read(GAS_LOAD.raw_table).select("price")) == [(4.0,)]
+    broken = warehouse.read(GAS_LOAD.broken_lines_table).collect()
+    assert [row.line_text.strip() for row in broken] == ["2021-01-04,3,21", "2021-01-06"]
+    assert GAS.read(spark, str(tmp_path)).count() == 1
+
+
+def test_unusable_file_leaves_both_tables_as_they_were(warehouse, tmp_path):
+    (tmp_path / "gas_daily.csv").write_text("Date,Price\n2021-01-05,4\n")
+    GAS_LOAD.run(warehouse, str(tmp_path))
+    for text in ("Date,Volume\n2021-01-05,4\n", "Date,Price\n", "Date,Price\n2021-01-0", "<html>503</html>", ""):
+        (tmp_path / "gas_daily.csv").write_text(text)
+        with pytest.raises(JobError, match="gas_load.*(lacks|no well-formed line)"):
+            GAS_LOAD.run(warehouse, str(tmp_path))
+    assert [warehouse.version(name).number for name in (GAS_LOAD.raw_table, GAS_LOAD.derived_table)] == [1, 1]
+
+
 def test_listings_file_may_lack_optional_columns(warehouse, tmp_path):
     (tmp_path / "stock_listings.csv").write_text('Symbol,Company Name,IPO Year\nAB,"A ""B"",\nInc.",2025\n')
     [row] = listings_load(as_of_year=2026).run(warehouse, str(tmp_path))[1].preview
@@ -102,6 +122,24 @@ def test_job_runs_alone_for_as_long_as_it_takes(warehouse):
         pass
 
 
+def test_one_failed_renewal_admits_no_second_run_but_a_lapse_fails_the_first(warehouse, monkeypatch):
+    write, failures = warehouse.files.write_text, []
+
+    def flaky_write(path: str, text: str) -> None:
+        if failures:
+            raise failures.pop()
+        write(path, text)
+
+    monkeypatch.setattr(warehouse.files, "write_text", flaky_write)
+    with pytest.raises(JobError, match="lease lapsed"), job_run(warehouse, "slow", lease_seconds=1.8):
+        failures.append(OSError("hiccup"))
+        time.sleep(2.2)
+        with pytest.raises(JobActiveError), job_run(warehouse, "slow", lease_seconds=1.8):
+            pytest.fail("The second run went ahead.")
+        failures.extend([OSError("outage")] * 20)
+        time.sleep(2)
+
+
 def test_lease_of_a_killed_run_expires(warehouse, tmp_path):
     warehouse.files.write_text(f"{warehouse.root}/_leases/hourly/killed", "")
     os.utime(tmp_path / "warehouse" / "_leases" / "hourly" / "killed", (0, time.time() - 3600))
@@ -144,6 +182,19 @@ def test_refused_requests_do_not_stop_the_accepted_one(spark, warehouse):
     assert requested_anomalies(warehouse, "TEST.Readings", "Isolation_Forest").first().x == 900
 
 
+def test_catalog_table_with_the_results_own_names_can_be_asked_for(spark, warehouse):
+    own = [f"'own' as {name}" for name in ("Method", "anomaly", "row_no", "forest_score", "lof_anomaly")]
+    spark.sql("CREATE SCHEMA test")
+    spark.range(21).selectExpr("if(id = 3, 900, id) as score", *own).write.saveAsTable("test.outside")
+    [row] = find_anomalies(warehouse, "spark_catalog.test.outside").collect()
+    assert (row.score, row.Method, row.anomaly, row.row_no, row.input_lof_anomaly) == (900, *["own"] * 4)
+    assert (row.detector_method, row.detector_row_no) == ("isolation_forest", 20) and row.detector_score > 0.5
+
+    requests = spark.sql("SELECT 1 request_id, 'Test.Outside' target_table, 'isolation_forest' detector")
+    assert rows_of(dispatch_requests(warehouse, requests)) == [(1, "ok", "isolation_forest", 21, 1)]
+    assert dispatch_requests(warehouse, requests, allowed=[]).first().status == "missing_table"
+
+
 def test_export_of_one_method_replaces_only_its_rows(spark, warehouse):
     scored = spark.range(2).selectExpr("id", "1D as lof_score", "int(id) as lof_anomaly")
     both = scored.selectExpr("*", "2D as svm_score", "int(id) as svm_anomaly")

@@ -1,5 +1,6 @@
 """Saved tables change all at once, keep their schema, and can be read through SQL."""
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
@@ -7,7 +8,10 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from quotewatch.sources.catalog import MissingTableError, register_table, table_location
+from quotewatch.operators import upsert
+from quotewatch.plans.loads import GAS_LOAD
+from quotewatch.queries.feeds import gas_price_etl
+from quotewatch.sources.catalog import Entry, MissingTableError, table_location
 from quotewatch.sources.files import CommitLog, ConcurrentWriteError
 from quotewatch.sources.warehouse import SchemaChangeError, Warehouse
 from tests.support import assert_same_rows, rows_of
@@ -58,6 +62,43 @@ def test_partitions_are_replaced_one_by_one(spark, warehouse):
     warehouse.overwrite(TABLE, rows(("a/b=c's", 1), (None, 2), ("007", 3), ("gone", 4)), ["part"])
     warehouse.replace_partitions(TABLE, rows((None, 5)), ["part"], emptied=["part=gone"])
     assert_holds(warehouse, [("a/b=c's", 1), (None, 5), ("007", 3)])
+    assert_same_rows(rows_of(spark.read.parquet(warehouse.location(TABLE))), [(1,), (5,), (3,)])
+
+
+def test_sql_reader_always_finds_a_whole_partitioned_table(spark, warehouse):
+    def overwrite(times: int) -> None:
+        for _ in range(times):
+            warehouse.overwrite(TABLE, spark.range(6).selectExpr("id", "id % 3 as part"), ["part"])
+
+    overwrite(1)
+    with ThreadPoolExecutor(1) as pool:
+        writing = pool.submit(overwrite, 6)
+        while not writing.done():
+            assert spark.table(TABLE).count() == 6
+    assert writing.result() is None and len(spark.catalog.listTables("test")) == 3
+
+
+def test_small_deliveries_never_rewrite_the_bulk_of_a_merged_table(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(upsert, "MOST_LAYERS", 3)
+    add_up = upsert.aggregated(["id"], n="sum(n)")
+    for number, n_rows in enumerate([50_000, 20, 20, 20, 20, 20]):
+        warehouse.merge(TABLE, spark.range(n_rows).selectExpr("id", "1 as n"), add_up, f"d{number}")
+        assert warehouse.read_delivery(TABLE, f"d{number}").count() == n_rows
+        assert len(warehouse.version(TABLE).folders) <= 3
+    assert_holds(warehouse, [(number, 6 if number < 20 else 1) for number in range(50_000)])
+
+
+def test_recent_versions_are_not_offered_for_removal(spark, warehouse):
+    folders = [warehouse.overwrite(TABLE, spark.range(1)) and warehouse.location(TABLE) for _ in range(3)]
+    assert [warehouse.superseded_folders(TABLE, keep) for keep in (1, 2, 9)] == [folders[:2], folders[:1], []]
+
+
+def test_one_off_run_leaves_a_lasting_warehouse_in_the_catalog(spark, warehouse, awkward, datasets):
+    gas_price_etl(spark, datasets("single").folder)
+    assert spark.table(GAS_LOAD.raw_table).count() == 3
+    GAS_LOAD.run(warehouse, awkward.folder)
+    assert gas_price_etl(spark, datasets("single").folder).count() == 1
+    assert spark.table(GAS_LOAD.raw_table).count() == len(awkward.sql("FROM gas_daily"))
 
 
 def test_repeated_delivery_is_appended_once(spark, warehouse):
@@ -79,7 +120,7 @@ def test_tables_can_be_entered_in_a_new_catalog(spark, warehouse):
 @pytest.mark.parametrize("partition_by", [[], ["part"]])
 def test_entry_whose_files_are_gone_is_taken_over(spark, warehouse, partition_by):
     rows = spark.range(1).selectExpr("id", "'a' as part")
-    register_table(spark, TABLE, rows.schema.toNullable(), f"{warehouse.root}/never/written")
+    Entry(spark, TABLE).point_at_folder(rows.schema.toNullable(), f"{warehouse.root}/never/written")
     warehouse.overwrite(TABLE, rows, partition_by)
     assert_holds(warehouse, [(0, "a")])
 
