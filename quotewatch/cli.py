@@ -3,21 +3,25 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
+from dataclasses import fields, replace
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quotewatch.detectors import reports
-from quotewatch.detectors.detect import fit
-from quotewatch.detectors.settings import DEFAULT_SETTINGS, FOREST, METHODS, Settings
+from quotewatch.detectors.settings import DEFAULT_SETTINGS, FOREST, METHODS, SVM_SOLVERS, Settings
 from quotewatch.detectors.store import SavedDetector
+from quotewatch.detectors.tables import train as train_detector
 from quotewatch.operators.features import NULL_POLICIES, numeric_features
-from quotewatch.operators.sampling import number_rows
 from quotewatch.plans import downloads, loads
-from quotewatch.plans.deliveries import BUCKETS
+from quotewatch.plans.accuracy import measure_accuracy
 from quotewatch.plans.detections import DETECTIONS
 from quotewatch.plans.dispatch import dispatch_requests, find_anomalies, open_for_detection
 from quotewatch.plans.hourly import FEEDS, CycleResult, for_each_feed, run_cycle
+from quotewatch.plans.moves import flag_price_moves
+from quotewatch.plans.publishing import Destination, publish_feeds
+from quotewatch.plans.repairs import repair_volatility
 from quotewatch.plans.runs import JobError, job_run
 from quotewatch.queries import all_queries
 from quotewatch.session import build_session
@@ -32,6 +36,8 @@ FEED_JOBS = {
     "volatility-weekly": (loads.save_weekly_volatility, VOLATILITY),
     "gas-by-year": (loads.save_gas_by_year, GAS),
     "listing-history": (loads.save_category_history, LISTINGS),
+    "gas-moves": (flag_price_moves, GAS),
+    "volatility-repair": (repair_volatility, VOLATILITY),
     "requests": (dispatch_requests, DETECTOR_REQUESTS),
 }
 DOWNLOAD_JOBS = {
@@ -48,8 +54,9 @@ STREAMS = {
     "gas-alerts": lambda warehouse, options: scoring.gas_alert_stream(_detector_settings(options)),
     "volatility-weeks": lambda warehouse, options: tables.VOLATILITY_WEEKS,
     "bar-scores": lambda warehouse, options: scoring.bar_scoring_stream(warehouse, options.model),
-    "listings": lambda warehouse, options: tables.current_listings_stream(options.as_of_year, options.buckets),
-    "downloads": lambda warehouse, options: tables.download_series_stream(options.buckets),
+    "listings": lambda warehouse, options: tables.current_listings_stream(options.as_of_year),
+    "downloads": lambda warehouse, options: tables.DOWNLOAD_SERIES,
+    "publisher-prices": lambda warehouse, options: scoring.publisher_price_stream(options.series_method),
 }
 REPORTS = ("counts", "flagged", "votes", "agreement", "top", "scatter")
 
@@ -58,22 +65,26 @@ Command = Callable[[Warehouse, Namespace], DataFrame | None]
 
 def load(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Overwrite the raw and derived tables of some or all feeds."""
-    by_feed = loads.all_loads(options.as_of_year)
-    cycle = for_each_feed(warehouse, lambda feed: by_feed[feed].run(warehouse, options.data), options.feeds or FEEDS)
-    return _tables_after(cycle)
+
+    def run(feed: str) -> None:
+        loads.all_loads(options.as_of_year)[feed].run(warehouse, options.data, options.multi_line)
+
+    return _tables_after(for_each_feed(warehouse, run, options.feeds or FEEDS))
 
 
 def detect(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Score the saved derived tables of some or all feeds."""
-    settings = _detector_settings(options)
-    cycle = for_each_feed(warehouse, lambda feed: DETECTIONS[feed].run(warehouse, settings), options.feeds or FEEDS)
-    return _tables_after(cycle)
+
+    def run(feed: str) -> None:
+        DETECTIONS[feed].run(warehouse, replace(DETECTIONS[feed].settings, **_given_settings(options)))
+
+    return _tables_after(for_each_feed(warehouse, run, options.feeds or FEEDS))
 
 
 def refresh(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run one hourly cycle: load, then detect."""
-    cycle = run_cycle(warehouse, options.data, options.feeds or FEEDS, options.as_of_year, _detector_settings(options))
-    return _tables_after(cycle)
+    feeds, settings = options.feeds or FEEDS, _given_settings(options)
+    return _tables_after(run_cycle(warehouse, options.data, feeds, options.as_of_year, options.multi_line, **settings))
 
 
 def report(warehouse: Warehouse, options: Namespace) -> DataFrame:
@@ -94,19 +105,16 @@ def report(warehouse: Warehouse, options: Namespace) -> DataFrame:
 
 def scan(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Find the anomalous rows of any table."""
-    names = ("key", "features", "by", "null_policy", "scale", "sample_size")
-    preparation = {name: vars(options)[name] for name in names}
-    return find_anomalies(warehouse, options.table, _detector_settings(options), **preparation)
+    settings = _detector_settings(options)
+    return find_anomalies(warehouse, options.table, settings, key=options.key, **_preparation(options))
 
 
 def train(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Fit detectors on any table and save them under a name."""
     with job_run(warehouse, f"{options.model}_training"):
         table, known_key = open_for_detection(warehouse, options.table)
-        key, features = options.key or known_key, options.features or numeric_features(table, exclude=options.by)
-        if not key:
-            table, key = number_rows(table), ["row_no"]
-        detector = fit(table, key, features, options.by, _detector_settings(options))
+        settings = _detector_settings(options)
+        detector = train_detector(table, options.key or known_key, **_preparation(options), settings=settings)
         SavedDetector(warehouse, options.model).save(detector)
         return detector.cutoffs
 
@@ -116,6 +124,17 @@ def score(warehouse: Warehouse, options: Namespace) -> DataFrame:
     return SavedDetector(warehouse, options.model).load().score(open_for_detection(warehouse, options.table)[0])
 
 
+def accuracy(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Measure the detectors against reported incidents, and save the best choice for each feed."""
+    return measure_accuracy(warehouse, options.data)
+
+
+def publish(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    """Publish the feeds' derived tables and anomalies into a catalog."""
+    destination = Destination(**{field.name: vars(options)[field.name] for field in fields(Destination)})
+    return publish_feeds(warehouse, options.data, destination, options.method, options.as_of_year)
+
+
 def job(warehouse: Warehouse, options: Namespace) -> DataFrame:
     """Run one of the further batch jobs on a feed."""
     run, feed = FEED_JOBS[options.name]
@@ -134,14 +153,14 @@ def stream(warehouse: Warehouse, options: Namespace) -> None:
     if options.backfill:
         stream_job.backfill(warehouse, stream_job.feed.read(warehouse.spark, options.backfill), options.landing)
     else:
-        stream_job.run(warehouse, options.landing, options.files_per_batch, options.csv)
+        stream_job.run(warehouse, options.landing, options.files_per_batch, options.csv, options.multi_line)
 
 
 def show(warehouse: Warehouse, options: Namespace) -> DataFrame | None:
     """Preview a saved table, or list all of them with their locations."""
     if options.superseded:
         for name in [options.table] if options.table else warehouse.tables():
-            for folder in warehouse.superseded_folders(name):
+            for folder in warehouse.superseded_folders(name, options.keep_versions):
                 print(folder)
         return None
     if options.table:
@@ -184,9 +203,17 @@ def _spark_setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _given_settings(options: Namespace) -> dict[str, Any]:
+    given = {field.name: vars(options).get(field.name) for field in fields(Settings)}
+    return {name: value for name, value in given.items() if value is not None}
+
+
 def _detector_settings(options: Namespace) -> Settings:
-    names = ("methods", "contamination", "seed", "trees", "neighbours", "novelty", "recall")
-    return Settings(**{name: vars(options)[name] for name in names})
+    return Settings(**_given_settings(options))
+
+
+def _preparation(options: Namespace) -> dict[str, Any]:
+    return {name: vars(options)[name] for name in ("features", "by", "null_policy", "scale", "sample_size")}
 
 
 def _parser() -> ArgumentParser:
@@ -200,9 +227,9 @@ def _parser() -> ArgumentParser:
             add_options(own)
         return own
 
-    add(load, _add_feeds, _add_data, _add_as_of_year)
+    add(load, _add_feeds, _add_data, _add_as_of_year, _add_single_line)
     add(detect, _add_feeds, _add_detector_options)
-    add(refresh, _add_feeds, _add_data, _add_as_of_year, _add_detector_options)
+    add(refresh, _add_feeds, _add_data, _add_as_of_year, _add_single_line, _add_detector_options)
 
     own = add(report)
     own.add_argument("feed", choices=FEEDS)
@@ -211,30 +238,33 @@ def _parser() -> ArgumentParser:
 
     own = add(scan, _add_table_options, _add_detector_options)
     own.set_defaults(methods=FOREST.methods)
-    own.add_argument("--null-policy", choices=NULL_POLICIES, default="drop", help="how to treat missing features")
-    own.add_argument("--scale", action="store_true", help="standardise the features first")
-    own.add_argument("--sample-size", type=int, help="fit on this many rows; all rows are scored")
-
     add(train, _add_table_options, _add_model, _add_detector_options)
     add(score, _add_model).add_argument("table", help="as schema.table")
     add(job, _add_data).add_argument("name", choices=FEED_JOBS)
+    add(accuracy, _add_data)
+
+    own = add(publish, _add_data, _add_as_of_year)
+    own.add_argument("--method", type=str.lower, choices=METHODS, default="lof")
+    for field in fields(Destination):
+        own.add_argument(f"--{field.name.replace('_', '-')}", default=field.default, help="default: %(default)s")
 
     own = add(ingest, _add_data)
     own.add_argument("name", choices=DOWNLOAD_JOBS)
     own.add_argument("--loose-files", action="store_true", help="read DATA/feed=*/series_id=*/*.csv")
 
-    own = add(stream, _add_model, _add_as_of_year, _add_detector_options)
+    own = add(stream, _add_model, _add_as_of_year, _add_single_line, _add_detector_options)
     own.add_argument("name", choices=STREAMS)
     own.add_argument("--landing", required=True, help="the folder in which the feed's files land")
     landed = own.add_mutually_exclusive_group()
-    landed.add_argument("--csv", action="store_true", help="the files are CSV with all the feed's columns, not Parquet")
+    landed.add_argument("--csv", action="store_true", help="the files are the publisher's CSV, not Parquet")
     landed.add_argument("--backfill", metavar="DATA", help="first land the archived feed from this folder")
     own.add_argument("--files-per-batch", type=int, help="the most files in one delivery")
-    own.add_argument("--buckets", type=int, default=BUCKETS, help="partitions of a table that is divided by key")
+    own.add_argument("--series-method", choices=METHODS, default="lof", help="the detector of publisher-prices")
 
     own = add(show)
     own.add_argument("table", nargs="?", help="as schema.table")
     own.add_argument("--superseded", action="store_true", help="print the folders of earlier versions instead")
+    own.add_argument("--keep-versions", type=int, default=1, help="how many of the newest do not count as earlier")
 
     add(query, _add_data).add_argument("name", choices=all_queries(), metavar="NAME", help="one of %(choices)s")
     return parser
@@ -260,6 +290,11 @@ def _add_as_of_year(parser: ArgumentParser) -> None:
     parser.add_argument("--as-of-year", type=int, help="the year for judging recent listings (default: this one)")
 
 
+def _add_single_line(parser: ArgumentParser) -> None:
+    meaning = "no CSV field holds a line break, so several tasks can share a large file"
+    parser.add_argument("--single-line", dest="multi_line", action="store_false", help=meaning)
+
+
 def _add_model(parser: ArgumentParser) -> None:
     parser.add_argument("--model", default="default", help="the name of the saved detectors")
 
@@ -269,6 +304,9 @@ def _add_table_options(parser: ArgumentParser) -> None:
     parser.add_argument("--key", nargs="+", help="columns that identify a row (default: number the rows)")
     parser.add_argument("--features", nargs="+", help="default: all numeric columns except identifiers")
     parser.add_argument("--by", nargs="+", default=(), help="fit one model per value of these columns")
+    parser.add_argument("--null-policy", choices=NULL_POLICIES, default="drop", help="how to treat missing features")
+    parser.add_argument("--scale", action="store_true", help="standardise the features first")
+    parser.add_argument("--sample-size", type=int, help="fit on this many rows; all rows are scored")
 
 
 def _add_detector_options(parser: ArgumentParser) -> None:
@@ -280,3 +318,6 @@ def _add_detector_options(parser: ArgumentParser) -> None:
     parser.add_argument("--neighbours", type=int, default=usual.neighbours)
     parser.add_argument("--classic", dest="novelty", action="store_false", help="let no row be its own neighbour")
     parser.add_argument("--recall", type=float, default=usual.recall, help="below 1, search neighbours approximately")
+    parser.add_argument("--svm-solver", choices=SVM_SOLVERS, help="default: landmarks; exact for a feed's own series")
+    parser.add_argument("--svm-tolerance", type=float, help="the share of the kernel that landmarks may miss")
+    parser.add_argument("--clamp", action="store_true", help="clamp features beyond 1e100 instead of refusing them")

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from quotewatch.functions.evaluation import where_computed
 from quotewatch.functions.parsing import is_finite, read_date, read_number
 from quotewatch.functions.periods import is_weekday, period_start, weekdays_between
+from quotewatch.operators.ordering import ARRIVAL_ORDER, latest_per_key
 
 BAR_FEATURES = ("vix_open", "vix_high", "vix_low", "vix_close")
 
@@ -40,6 +41,20 @@ def has_usable_close() -> Column:
     return F.isnotnull("date") & is_finite(F.col("vix_close")).eqNullSafe(True)
 
 
+def repaired_closes(bars: DataFrame) -> DataFrame:
+    """Return one close for every weekday between an index's first and last usable one.
+
+    Of a day's several bars the latest to land counts. A missing day repeats the close before it and ``is_filled``.
+    """
+    day, in_order = ["index_id", "date"], Window.partitionBy("index_id").orderBy("date")
+    usable = where_computed(bars, has_usable_close() & is_weekday(F.col("date")))
+    closes = latest_per_key(usable.select(*day, "vix_close", *ARRIVAL_ORDER), day, ARRIVAL_ORDER)
+    lasting = closes.withColumn("until", F.coalesce(F.date_sub(F.lead("date").over(in_order), 1), "date"))
+    days = lasting.select("index_id", "vix_close", F.posexplode(F.sequence("date", "until")).alias("age", "date"))
+    month, is_filled = period_start(F.col("date"), "month").alias("month"), (F.col("age") > 0).alias("is_filled")
+    return days.where(is_weekday(F.col("date"))).select(*day, month, "vix_close", is_filled)
+
+
 def month_coverage(bars: DataFrame) -> DataFrame:
     """Count doubled and missing weekdays in every month between an index's first and last usable bar.
 

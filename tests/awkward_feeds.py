@@ -8,7 +8,17 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from quotewatch.sources.feeds import DETECTOR_REQUESTS, DOWNLOADS, GAS, GOLD, LISTINGS, VOLATILITY, Feed
+from quotewatch.sources.feeds import (
+    DETECTOR_REQUESTS,
+    DOWNLOADS,
+    GAS,
+    GOLD,
+    INCIDENT_REPORTS,
+    LISTINGS,
+    MARKET_FEEDS,
+    VOLATILITY,
+    Feed,
+)
 
 ODD_DATES = [
     *[None, "", " \t", "n/a", "03/14/2021", "2021-02-30", "2021-13", "20210314", "0000-01-01", "+2021-03-14"],
@@ -61,6 +71,11 @@ def write_feeds(folder: Path, n_rows: int = 900) -> Path:
             [10, "x'; --", "lof"],
         ],
     }
+    findings = ["fault", "shock", "Fault", "dismissed", None]
+    feeds[INCIDENT_REPORTS] = [
+        [n, *(maker.sometimes([None], maker.pick(feeds[feed])[0]) for feed in MARKET_FEEDS), maker.pick(findings)]
+        for n in range(n_rows // 2)
+    ]
     for feed, rows in feeds.items():
         write_feed(folder, feed, rows)
     _write_other_tables(folder, n_rows)
@@ -80,6 +95,7 @@ def write_minimal_feeds(folder: Path, n_copies: int) -> Path:
         write_feed(folder, feed, [record] * n_copies)
     write_feed(folder, DOWNLOADS, [[1, "gas", 1, landed_at, 200, "Date,Price\n2025-03-14,3.5"]][:n_copies])
     write_feed(folder, DETECTOR_REQUESTS, [[1, "etl.vix_monthly_agg", "lof"]][:n_copies])
+    write_feed(folder, INCIDENT_REPORTS, [[1, 1, 1, 1, 1, "fault"]][:n_copies])
     _write_other_tables(folder, min(n_copies, 1))
     return folder
 

@@ -29,7 +29,7 @@ def run(spark, saved, awkward, capsys):
 def test_detection_alone_needs_the_saved_table(run, caplog):
     run("detect volatility", status=1)
     assert "Job volatility_detection failed: Table etl.vix_monthly_agg does not exist" in caplog.text
-    assert "etl.vix_raw_daily" in run("load volatility --data DATA")
+    assert "etl.vix_raw_daily" in run("load volatility --data DATA --single-line")
     assert "ml.vix_anomalies" in run("detect volatility")
     assert "etl.vix_monthly_agg: ocsvm flagged" in caplog.text
 
@@ -47,7 +47,7 @@ def test_scan_uses_the_forest_unless_told_otherwise(run):
 
 
 def test_train_then_score(run):
-    assert "svm_cutoff" in run("train etl.gold_prices_raw --model gold --method ocsvm")
+    assert "svm_cutoff" in run("train etl.gold_prices_raw --model gold --method ocsvm --scale --sample-size 99")
     assert "svm_anomaly" in run("score etl.gold_prices_raw --model gold")
     run("score etl.gold_prices_raw --model absent", status=1)
 
@@ -60,7 +60,8 @@ def test_further_jobs_save_their_tables(run, tmp_path):
     listed = run("show --rows 100")
     assert all(name in listed for name in ("etl.vix_weekly", "quarantine.refused_downloads", "live.listings"))
     assert "market_cap_category" in run("show live.listings")
-    assert "live/listings/table_version=0000000001" in run("show --superseded")
+    run("job volatility-weekly --data DATA")
+    assert "etl/vix_weekly/table_version=0000000001" in run("show --superseded")
 
 
 def test_query_by_name(run):

@@ -4,11 +4,14 @@ from datetime import date, datetime
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
-from quotewatch.queries import all_queries, anomalies, deliveries, detectors, features, inputs_sql
-from quotewatch.sources.feeds import MARKET_FEEDS
+from quotewatch.queries import all_queries, anomalies, deliveries, detectors, features, inputs_sql, jobs
+from quotewatch.sources.feeds import MARKET_FEEDS, VOLATILITY
 from tests import brute_force
+from tests.awkward_feeds import write_feed
 from tests.brute_force import assert_forest, assert_svm
 from tests.support import MINIMAL_DATASETS, aligned, of_queries, ordered
 from tests.test_queries_match_sql import STATEMENTS
@@ -140,6 +143,22 @@ def test_estimated_factors_of_wide_vectors(dataset, result):
     assert_estimated_factors(aligned(result, vectors, "vec_id"), points, error=0.01, overlap=0.7)
 
 
+def test_estimates_hold_where_the_search_really_skips_cells(spark, tmp_path):
+    random, n_rows = np.random.default_rng(0), 5000
+    vectors = random.normal(size=(n_rows, 64)).astype(np.float32)
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    pq.write_table(pa.table({"vec_id": np.arange(n_rows), "embedding": list(vectors)}), tmp_path / "embeddings.parquet")
+    bars = (random.lognormal(3, 0.4, (n_rows, 1)) * random.lognormal(0, 0.05, (n_rows, 4))).round(2)
+    rows = [[n, 1, "2025-01-02", *map(str, bar), datetime(2025, 1, 3)] for n, bar in enumerate(bars)]
+    write_feed(tmp_path, VOLATILITY, rows)
+    cases = [(detectors.lof_wide_features, vectors.astype(float), 0.01, 0.7), (detectors.lof_approx, bars, 0.05, 0.8)]
+    for query, points, error, overlap in cases:
+        result = query(spark, str(tmp_path))
+        scored = ordered(result, result.columns[0])
+        assert_estimated_factors(scored, points, error, overlap)
+        assert not np.allclose(scored.score, brute_force.outlier_factors(points)[0], rtol=1e-9)
+
+
 @of_queries(detectors.model_drift_report)
 def test_drift_compares_flagged_shares_with_the_contamination(dataset, result):
     months = dataset.frame(inputs_sql.USABLE_GAS_MONTHS, *HUB_MONTH)
@@ -154,6 +173,18 @@ def test_drift_compares_flagged_shares_with_the_contamination(dataset, result):
     assert np.array_equal(report.drifted, deviations.abs() > 3)
 
 
+@of_queries(deliveries.stream_refit_alert_log)
+def test_alerts_left_open_are_the_final_anomalies(dataset, result):
+    events, months = ordered(result, "delivery"), dataset.frame(inputs_sql.USABLE_GAS_MONTHS, *HUB_MONTH)
+    by_alert = events.groupby(["method", *HUB_MONTH])
+    assert np.array_equal(events.event == "raised", by_alert.cumcount() % 2 == 0)
+    assert np.array_equal(events.event == "raised", events.score.notna()) and events.delivery.nunique() == 3
+    still_open, points = by_alert.tail(1).query("event == 'raised'"), months[["year", "month", *PRICES]].to_numpy()
+    factors, cutoff = brute_force.outlier_factors(points, points)
+    alerts = still_open[still_open.method == "lof"].sort_values(HUB_MONTH)
+    assert np.array_equal(alerts[HUB_MONTH], months[factors > 1.000000001 * cutoff][HUB_MONTH])
+
+
 @of_queries(features.contamination_cutoff_approx)
 def test_estimated_cutoffs_are_near_the_95th_percentile(dataset, result):
     usable = f"SELECT DISTINCT record_id, hub_id, price FROM ({inputs_sql.TYPED_GAS}) WHERE isfinite(price)"
@@ -186,6 +217,7 @@ ROWS_WITHOUT_A_MODEL = {
     anomalies.detector_request_dispatch: {"single": 1},
     features.contamination_cutoff_approx: {"single": 2},
     features.training_sample: {"single": 4},
+    jobs.catalog_publish_job: {"empty": 53, "single": 53},
 }
 
 

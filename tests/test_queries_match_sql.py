@@ -16,6 +16,8 @@ from quotewatch.queries import (
     feeds,
     feeds_sql,
     inputs_sql,
+    jobs,
+    jobs_sql,
 )
 from tests.support import DATASETS, MINIMAL_DATASETS, assert_same_rows, of_queries, rows_of
 
@@ -68,6 +70,7 @@ STATEMENTS = {
     deliveries.stream_volatility_weekly_dedup: deliveries_sql.DEDUPLICATED_VOLATILITY_WEEKS,
     deliveries.stream_listings_upsert: deliveries_sql.CURRENT_LISTINGS,
     deliveries.stream_score_lof_per_series: deliveries_sql.LATER_BAR_SCORES_PER_INDEX,
+    jobs.volatility_repair_job: jobs_sql.REPAIRED_VOLATILITY_MONTHS,
 }
 
 
