@@ -218,6 +218,7 @@ ROWS_WITHOUT_A_MODEL = {
     features.contamination_cutoff_approx: {"single": 2},
     features.training_sample: {"single": 4},
     jobs.catalog_publish_job: {"empty": 53, "single": 53},
+    jobs.detector_holdout_accuracy: {"empty": 36, "single": 36},
 }
 
 
