@@ -98,7 +98,8 @@ def test_stage_takes_odd_and_empty_input(spark, small, name, stage):
     once = table_of(spark, [*ODD_TEXTS, VERY_LONG_TEXT]).selectExpr("*", "bigint(null) as n_chars")
     docs = with_clashing_columns(once.union(once), "kept", "n_words", "n_replaced", "ids")
     result = stage(spark, docs, small.folder)
-    n_rows = {"quality_rules": (0, 2), "near_dedup": (len(ODD_TEXTS) + 1,)}.get(name, (2 * len(ODD_TEXTS) + 2,))
-    assert len(result.collect()) in n_rows
+    first_of_groups = sorted({root for _, root in brute_force.near_duplicates(ODD_TEXTS, 5, 80)})
+    expected = {"quality_rules": [], "near_dedup": first_of_groups}.get(name, sorted([*range(len(ODD_TEXTS))] * 2))
+    assert sorted(row.doc_id for row in result.collect() if row.doc_id < len(ODD_TEXTS)) == expected
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), small.folder).collect() == []
