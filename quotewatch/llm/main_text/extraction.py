@@ -22,8 +22,8 @@ from quotewatch.llm.main_text.features import describe
 from quotewatch.llm.main_text.layouts import training_pages
 
 # The model is fitted on at most this many labelled pages.
-TRAINING_PAGES = 1_000
-BOOSTING = Boosting(n_trees=60, depth=6, learning_rate=0.3, l2=5.0, min_leaf_weight=2.0, n_bins=32)
+TRAINING_PAGES = 1_200
+BOOSTING = Boosting(n_trees=60, depth=6, learning_rate=0.4, l2=5.0, min_leaf_weight=2.0, n_bins=32)
 
 
 def fit_extractor(labelled: DataFrame, most_pages: int = TRAINING_PAGES, html_column: str = "html") -> BoostedTrees:

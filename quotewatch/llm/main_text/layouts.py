@@ -1,6 +1,6 @@
 """Labelled training pages in the layouts that are common on the web, for users who have labelled none.
 
-Each page sets an article among menus, notices, adverts, forms, teasers and comments. Its sections are told apart
+Most pages set an article among menus, notices, adverts, forms, teasers and comments. The sections are told apart
 by semantic tags, by class names, by both or by nothing, so that a model has to learn from structure too. The
 words are meaningless: no feature depends on an article's language.
 """
@@ -32,6 +32,7 @@ class _Page:
     def __init__(self, random: Random):
         self.random = random
         self.semantic, self.named = random.choice(STYLES)
+        self.has_article = max(self.semantic, self.named) < 1 or self.chance(0.88)
         self.clutter = random.choice([0.25, 0.5, 0.8])
         self.paragraph_words = random.choice([6, 20, 40, 40, 80])
         self.paragraph_form = random.choice(["<p>{}</p>"] * 7 + ["<div>{}</div>", "{}<br><br>"])
@@ -72,7 +73,7 @@ class _Page:
         if tag == "div" and kind != "content" and self.chance(0.3 * self.semantic):
             tag = self.random.choice(["section", "aside"])
         is_plain = tag in ("div", "section")
-        if (obvious and is_plain) or self.chance(self.named * (1 if is_plain else 0.4)):
+        if (is_plain and (obvious or not self.has_article)) or self.chance(self.named * (1 if is_plain else 0.4)):
             name = self.random.choice(HINT_WORDS[kind].split()) + self.random.choice(["", "", "", "-box", "-content"])
         else:
             name = self.random.choice(["", f"c{self.random.randrange(99)}"])
@@ -126,7 +127,7 @@ class _Page:
         return self.box("sidebar", obvious)(self.wrapped(widgets))
 
     def comments(self, obvious: bool = False) -> str:
-        item, is_signed = self.box("comment"), self.chance(0.7)
+        item, is_signed = self.box("comment") if self.chance(0.75) else str, self.chance(0.6)
         template = self.random.choice(["{}", "{}", "<article>{}</article>", '<div class="text">{}</div>'])
 
         def comment() -> str:
@@ -135,10 +136,10 @@ class _Page:
             return item(template.format(author + body + self.some_of(lambda: '<a href="/">reply</a>', rarity=0.5)))
 
         heading = self.some_of(lambda: f"<h3>{self.phrase('comments')}</h3>", rarity=1.5)
-        return self.box("comment", obvious)(heading + self.wrapped(self.several(comment, 1, 6)))
+        return self.box("comment", obvious or item is str)(heading + self.wrapped(self.several(comment, 1, 6)))
 
     def paragraph(self) -> str:
-        text = self.sentence(self.paragraph_words)
+        text = self.link(5) if self.chance(0.05) else self.sentence(self.paragraph_words)
         while self.chance(0.2):
             inline = self.random.choice([self.link(5), self.link(5), f"<b>{self.words(1, 4)}</b>", "comment"])
             text += f" {inline} {self.sentence(self.paragraph_words // 2)}"
@@ -173,6 +174,8 @@ class _Page:
         return self.several(step, 1, most_paragraphs)
 
     def article(self) -> str:
+        if not self.has_article:
+            return self.box("content")("") * self.chance(0.5)
         tag = self.random.choice(["h1"] * 6 + ["h2"])
         title = f'<{tag} {LABEL_ATTRIBUTE}="1">{self.words(1, 12)}{"." * self.chance(0.3)}</{tag}>' * self.chance(0.9)
         title += self.some_of(lambda: self.box("extra", obvious=True)(self.words(2, 6)), rarity=0.4)

@@ -57,7 +57,8 @@ def test_markup_is_read_as_a_browser_shows_it(html, blocks):
 
 def test_odd_pages(spark):
     deep, long = "<div>" * 20_000 + f"<article><p>{ONE}", f"<article><p>{VERY_LONG_TEXT}" + f"<p>{TWO}" * 3000
-    pages = table_of(spark, [None, "", "<", "<p></p>", f"<nav>{LINKS}</nav>", deep, long], "html")
+    no_article = f"<nav>{LINKS}</nav><div class=ad>{NOISE}</div><article></article><footer>{NOISE}</footer>"
+    pages = table_of(spark, [None, "", "<", "<p></p>", no_article, deep, long], "html")
     texts, n_chars = zip(*in_order(extract_main_text(pages, stock_extractor()), "text", "n_chars"))
     assert texts[:2] + texts[3:] == ("", "", "", "", ONE, VERY_LONG_TEXT + f" {TWO}" * 3000)
     assert list(n_chars) == list(map(len, texts))
