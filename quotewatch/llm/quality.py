@@ -72,18 +72,18 @@ def fit_quality_model(
 ) -> BoostedTrees:
     """Fit trees, monotonic as ``FEATURE_DIRECTIONS`` says, on at most ``most_rows`` labelled documents.
 
-    A label is 1 for a good document and 0 for a bad one. Null labels and labels of absent documents are
-    ignored. Without any, the model scores every document 0.5, which leaves the verdict to the fixed rules.
+    A label is 1 for a good document and 0 for a bad one. Null labels, absent documents and those that the
+    fixed rules reject anyway are ignored. Without any others the model scores 0.5 throughout, and keeps all.
     """
     good = labels.select(column(id_column), (column(label_column).cast("double") > 0).alias("good")).dropna()
 
     def features(texts: pa.Array) -> dict:
-        matrix = measure(texts)[1]
-        return {"features": list_column(matrix.ravel(), np.full(len(matrix), matrix.shape[1]))}
+        counts, matrix = measure(texts)
+        return {"features": list_column(matrix.ravel(), np.full(*matrix.shape)), "failed": _fails_rules(counts)}
 
     sample = labelled_sample(docs, good, most_rows, id_column, text_column)
-    measured = with_results(sample, features, "features array<double>", F.col("text"))
-    rows = measured.select("id", "features", "good").toArrow().sort_by("id")
+    measured = with_results(sample, features, "features array<double>, failed boolean", F.col("text"))
+    rows = measured.where("not failed").select("id", "features", "good").toArrow().sort_by("id")
     matrix = flat_values(rows, "features").reshape(-1, len(FEATURE_DIRECTIONS))
     return fit_trees(matrix, rows["good"].to_numpy().astype(float), boosting, list(FEATURE_DIRECTIONS.values()))
 
@@ -100,8 +100,7 @@ def judge_quality(docs: DataFrame, model: BoostedTrees, min_score: float = 0.5,
 
     def verdicts(texts: pa.Array) -> dict:
         counts, features = measure(texts)
-        n_words, score = counts["n_words"], sigmoid(model.log_odds(features))
-        failed = (n_words < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * n_words)
+        failed, score = _fails_rules(counts), sigmoid(model.log_odds(features))
         return counts | {"base_failed": failed, "quality_score": score, "kept": ~failed & (score >= min_score)}
 
     schema = f"{COUNTS}, base_failed boolean, kept boolean, quality_score double"
@@ -150,6 +149,10 @@ def measure(texts: pa.Array) -> tuple[dict[str, np.ndarray], np.ndarray]:
     return counts, np.column_stack([features[name] for name in FEATURE_DIRECTIONS])
 
 
+def _fails_rules(counts: dict[str, np.ndarray]) -> np.ndarray:
+    return (counts["n_words"] < MIN_WORDS) | (100 * counts["n_repeat_words"] > MAX_REPEAT_PERCENT * counts["n_words"])
+
+
 def _count_byte_classes(texts: pa.Array) -> dict[str, np.ndarray]:
     data, bounds = flat_bytes(texts)
     n_classes = len(BYTE_CLASSES) + 1
