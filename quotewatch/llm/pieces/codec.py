@@ -18,24 +18,27 @@ from quotewatch.llm.pieces.backtracking import NOTHING, STRANGER, Splitter
 from quotewatch.llm.pieces.model import SPACE_MARK, Kind, PieceModel
 
 # Larger chunks repeat more of their words.
-ENCODED_CHUNK_BYTES = 4 << 20
+ENCODED_CHUNK_BYTES = 2 << 20
 
 ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
-def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: PieceModel, text_column: str = "text", decode: bool = False) -> DataFrame:
     """Add ``ids``: the pieces of each whole text, without begin or end ids.
 
-    A null or empty text has none. Characters outside the vocabulary become their UTF-8 bytes.
+    A null or empty text has none. Characters outside the vocabulary become their UTF-8 bytes. With ``decode``
+    the same worker also adds what ``decode_pieces`` would, which spares each task a second Python process.
     """
     text = F.replace(F.make_valid_utf8(text_or_empty(text_column)), F.lit(SPACE_MARK), F.lit(" "))
     prefix = F.when(text_or_empty(text_column) != "", " " if model.dummy_prefix else "").otherwise("")
-    encoder = share(docs.sparkSession, Encoder(model))
+    encoder, decoder = share(docs.sparkSession, Encoder(model)), share(docs.sparkSession, Decoder(model))
 
     def encode(texts: pa.Array) -> dict:
-        return {"ids": encoder.value(texts)}
+        ids = encoder.value(texts)
+        return {"ids": ids, "decoded": decoder.value(ids)} if decode else {"ids": ids}
 
-    return with_results(docs, encode, "ids array<int>", F.concat(prefix, text), chunk_size=ENCODED_CHUNK_BYTES)
+    schema = "ids array<int>, decoded string" if decode else "ids array<int>"
+    return with_results(docs, encode, schema, F.concat(prefix, text), chunk_size=ENCODED_CHUNK_BYTES)
 
 
 def decode_pieces(rows: DataFrame, model: PieceModel, ids_column: str = "ids") -> DataFrame:

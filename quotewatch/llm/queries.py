@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from quotewatch.llm.decontamination import find_contamination
 from quotewatch.llm.main_text import extract_main_text, stock_extractor
 from quotewatch.llm.near_duplicates import MinHash, group_near_duplicates
-from quotewatch.llm.pieces import PieceModel, decode_pieces, encode_pieces
+from quotewatch.llm.pieces import PieceModel, encode_pieces
 from quotewatch.llm.pii import replace_personal_data
 from quotewatch.llm.quality import fit_quality_model, judge_quality
 from quotewatch.llm.repeats import find_repeats
@@ -78,8 +78,8 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document into piece ids and decode these again."""
-    model = load_piece_model(tokenizer_dir)
-    return decode_pieces(encode_pieces(read_table(spark, data_dir, "documents"), model), model).select(
+    docs = read_table(spark, data_dir, "documents")
+    return encode_pieces(docs, load_piece_model(tokenizer_dir), decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
