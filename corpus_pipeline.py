@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from quotewatch.llm.decontamination import decontaminate
 from quotewatch.llm.near_duplicates import drop_near_duplicates
-from quotewatch.llm.pieces import decode_pieces, encode_pieces
+from quotewatch.llm.pieces import encode_pieces
 from quotewatch.llm.pii import replace_personal_data
 from quotewatch.llm.quality import fit_quality_model, keep_good_documents
 from quotewatch.llm.queries import load_piece_model, read_table, surrogate_key
@@ -45,9 +45,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its piece ``ids`` and ``n_tokens``; ``round_trip`` tells whether they decode to it."""
-    model = load_piece_model()
     checks = {"n_tokens": F.size("ids").cast("bigint"), "round_trip": F.col("decoded") == F.coalesce("text", F.lit(""))}
-    return decode_pieces(encode_pieces(docs, model), model).withColumns(checks).drop("text", "decoded")
+    return encode_pieces(docs, load_piece_model(), decode=True).withColumns(checks).drop("text", "decoded")
 
 
 STAGES = [
