@@ -65,18 +65,20 @@ def test_few_rows_of_long_text_are_not_broadcast(spark, monkeypatch):
     assert not skew.fits_broadcast(spark.range(1000), 1000)
 
 
-@pytest.mark.parametrize("few_changes", [0, 100])
-def test_upsert_returns_only_the_touched_partitions(spark, monkeypatch, few_changes):
-    monkeypatch.setattr(upsert, "FEW_CHANGES", few_changes)
-    schema = "key int, part int, total bigint"
-    saved = spark.createDataFrame([(1, 1, 10), (2, 1, 20), (3, 2, 30), (None, None, 40)], schema)
-    changes = spark.createDataFrame([(1, 1, 1), (1, 1, 1), (4, 3, 4), (None, None, 5)], schema)
-
-    def add_up(rows):
-        return rows.groupBy("key", "part").agg(F.sum("total").alias("total"))
-
-    merged = upsert.upserted_partitions(saved, changes, ["key"], "part", add_up)
-    assert_same_rows(rows_of(merged), [(1, 1, 12), (2, 1, 20), (4, 3, 4), (None, None, 45)])
+@pytest.mark.parametrize(
+    ("fold", "expected"),
+    [
+        (upsert.aggregated(["key"], n="max(n)", total="sum(total)"), [(1, 2, 12), (2, 1, 20), (None, 2, 45)]),
+        (upsert.latest_row(["key"], ["n", "total"], ["n"]), [(1, 2, 1), (2, 1, 20), (None, 2, 40)]),
+        (upsert.latest_rows(["key"], ["n"]), [(1, 2, 1), (1, 2, 1), (2, 1, 20), (None, 2, 40)]),
+    ],
+)
+def test_folds_give_the_same_rows_in_parts_as_at_once(spark, fold, expected):
+    schema = "key int, n int, total bigint"
+    saved = spark.createDataFrame([(1, 1, 10), (2, 1, 20), (None, 2, 40)], schema)
+    changes = spark.createDataFrame([(1, 2, 1), (1, 2, 1), (None, 1, 5)], schema)
+    for rows in (saved.union(changes), spark.sql(fold, rows=saved).union(spark.sql(fold, rows=changes))):
+        assert_same_rows(rows_of(spark.sql(fold, rows=rows)), expected)
 
 
 def test_previous_value_is_carried_across_chunks(spark, many_partitions):

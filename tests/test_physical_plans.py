@@ -1,12 +1,10 @@
 """What keeps the relational queries fast on large data: no Python, few shuffles and narrow scans."""
 
 import re
-from functools import partial
 
 import pytest
 
-from quotewatch.operators.ordering import latest_per_key
-from quotewatch.operators.upsert import upserted_partitions
+from quotewatch.operators import upsert
 from quotewatch.plans.deliveries import append_unseen, unseen_records
 from quotewatch.plans.loads import GAS_LOAD
 from quotewatch.queries import feeds
@@ -48,9 +46,11 @@ def test_replays_are_looked_for_only_on_their_own_days(spark, warehouse):
     assert "EqualTo(landed_on,2025-03-14)" in plan_of(unseen_records(warehouse, "test.records", records))
 
 
-def test_small_delivery_leaves_the_unchanged_rows_unshuffled(spark, warehouse):
-    saved = warehouse.overwrite("test.current", spark.range(100).selectExpr("id", "1 as n", "id % 2 as part"), ["part"])
-    latest = partial(latest_per_key, key=["id"], order=["n"])
-    merged = upserted_partitions(saved, saved.limit(1), ["id"], "part", latest)
-    assert re.search("BroadcastHashJoin.*LeftAnti", plan_of(merged))
-    assert plan_of(merged).count("Exchange hashpartitioning") == 1
+def test_small_delivery_never_reads_the_saved_rows_and_readers_fold_with_one_shuffle(spark, warehouse, monkeypatch):
+    rows, latest = spark.range(100).selectExpr("id", "1 as n"), upsert.latest_row(["id"], ["n"], order=["n"])
+    with monkeypatch.context() as patch:
+        patch.setattr(warehouse, "_read_folders", lambda *_: pytest.fail("Saved rows were opened."))
+        warehouse.merge("test.current", rows, latest, "bulk")
+        warehouse.merge("test.current", rows.limit(1), latest, "small")
+    plan = plan_of(spark.table("test.current").where("id = 7"))
+    assert "EqualTo(id,7)" in plan and plan.count("Exchange hashpartitioning") == 1
