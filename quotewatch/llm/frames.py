@@ -107,3 +107,11 @@ def share(spark: SparkSession, model: Any) -> Broadcast:
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the session's number of shuffle partitions."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def shuffle_join(rows: DataFrame, lookup: DataFrame, on: str | list[str], how: str = "inner") -> DataFrame:
+    """Join a lookup that grows with the corpus, and so is never broadcast.
+
+    If both sides are checkpointed, adaptive execution shares a frequent key of ``rows`` among several tasks.
+    """
+    return rows.join(lookup.hint("merge"), on, how)

@@ -4,7 +4,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewatch.operators.skew import attach
+from quotewatch.llm.frames import shuffle_join
 from quotewatch.session import checkpoint, checkpoint_measured
 
 
@@ -22,18 +22,17 @@ class Components:
             links = checkpoint(links.where("node != other").select(*ends).distinct())
             both_ends = links.unionByName(links.select(F.col("other").alias("node")), allowMissingColumns=True)
             nodes = both_ends.groupBy("node").agg(F.min("other").alias("parent"), F.count("*").alias("degree"))
-            children, size = checkpoint_measured(nodes.dropna(), busy=F.count_if(F.col("degree") > 1))
-            parents, self.n_links = children.drop("degree"), size["rows"]
+            parents, size = checkpoint_measured(nodes.dropna(), busy=F.count_if(F.col("degree") > 1))
             if not size["busy"]:
                 self.links = links
                 return
-            lifted = attach(links, parents, ["node"], self.n_links)
-            lifted = attach(lifted, parents.toDF("other", "other_parent"), ["other"], self.n_links, "left")
+            lifted = shuffle_join(links, parents.drop("degree"), "node")
+            lifted = shuffle_join(lifted, parents.drop("degree").toDF("other", "other_parent"), "other", "left")
             links = lifted.selectExpr("if(other = parent, node, parent) node", "coalesce(other_parent, other) other")
 
     def label(self, rows: DataFrame, node: str, name: str) -> DataFrame:
         """Add the component of the column ``node`` as ``name``; an unlinked node is its own."""
-        labelled = attach(rows, self.links.toDF(node, name), [node], self.n_links, "left")
+        labelled = shuffle_join(rows, self.links.toDF(node, name), node, "left")
         return labelled.withColumn(name, F.coalesce(name, node))
 
 

@@ -12,11 +12,10 @@ from pyspark.sql import functions as F
 
 from quotewatch.detectors.arrays import flat_values
 from quotewatch.llm.arrays import dense_ids, pair_ids, seen_before
-from quotewatch.llm.frames import shuffle_partitions
+from quotewatch.llm.frames import shuffle_join, shuffle_partitions
 from quotewatch.llm.near_duplicates.components import Components, smallest_reachable
 from quotewatch.llm.near_duplicates.sketches import MinHash
-from quotewatch.operators.skew import attach, attach_measured
-from quotewatch.session import checkpoint_measured
+from quotewatch.session import checkpoint, checkpoint_measured
 
 # A tile is two blocks, each with about this many sets or shingles at most.
 BLOCK_SETS = 1_000
@@ -33,33 +32,32 @@ def contested_links(members: DataFrame, sets: DataFrame, known: Components, sett
         known: The components found so far.
         settings: The similarity that links.
     """
-    members = known.label(members, "node", "component")
-    mixed, size = checkpoint_measured(_mixed(members, "bucket"))
+    members, size = checkpoint_measured(_mixed(checkpoint(known.label(members, "node", "component")), "bucket"))
     if not size["rows"]:
         return None
-    members = attach(members, mixed, ["bucket"], size["rows"])
-    members = attach_measured(members, _sharing_enough(members, sets, settings), ["node"])
-    members = known.label(attach_measured(members, _mixed(members, "bucket"), ["bucket"]), "pivot", "group")
+    members = checkpoint(shuffle_join(members, _sharing_enough(members, sets, settings), "node"))
+    members = known.label(_mixed(members, "bucket"), "pivot", "group")
     members, size = checkpoint_measured(members.select("group", "node", "component", "n_shingles").distinct())
     if not size["rows"]:
         return None
-    tile = ["group", "low", "high"]
-    tiles = _tiles(members).join(sets, "node").repartition(shuffle_partitions(sets.sparkSession), *tile).groupBy(*tile)
+    filled, tile = shuffle_join(_tiles(members), sets, "node"), ["group", "low", "high"]
+    tiles = filled.repartition(shuffle_partitions(sets.sparkSession), *tile).groupBy(*tile)
     links = tiles.applyInArrow(lambda rows: _spanning_links(rows, settings), "node bigint, other bigint")
     links, size = checkpoint_measured(links)
     return links if size["rows"] else None
 
 
 def _mixed(rows: DataFrame, key: str) -> DataFrame:
-    """Return the values of ``key`` that occur in more than one component."""
-    return rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed").select(key)
+    """Keep the rows whose ``key`` occurs in more than one component."""
+    keys = rows.groupBy(key).agg((F.min("component") < F.max("component")).alias("mixed")).where("mixed")
+    return shuffle_join(rows, checkpoint(keys.select(key)), key)
 
 
 def _sharing_enough(members: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
     """Return the nodes that could still link if one foreign set held all that they share with other components."""
     nodes = members.select("node", "component", "n_shingles").distinct()
-    shingles = nodes.join(sets, "node").select(*nodes.columns, F.explode("shingles").alias("shingle"))
-    shared = attach_measured(shingles, _mixed(shingles, "shingle"), ["shingle"]).groupBy("node", "n_shingles").count()
+    shingles = shuffle_join(nodes, sets, "node").select(*nodes.columns, F.explode("shingles").alias("shingle"))
+    shared = _mixed(shingles, "shingle").groupBy("node", "n_shingles").count()
     return shared.where(settings.links(F.col("count"), F.col("count"), F.col("n_shingles"))).select("node")
 
 
@@ -78,7 +76,7 @@ def _tiles(members: DataFrame) -> DataFrame:
     n_outer, n_inner, drawn = F.col("n_outer"), F.col("n_inner"), F.xxhash64("node")
     block = F.when(is_outsider, F.pmod(drawn, n_outer)).otherwise(n_outer + F.pmod(drawn, n_inner)).alias("block")
     partner = F.explode(F.sequence(F.lit(0), F.when(is_outsider, n_outer + n_inner).otherwise(n_outer) - 1))
-    dealt = attach_measured(members, sizes, ["group"]).select("*", block, partner.alias("partner"))
+    dealt = shuffle_join(members, checkpoint(sizes), "group").select("*", block, partner.alias("partner"))
     low, high = F.least("block", "partner").alias("low"), F.greatest("block", "partner").alias("high")
     return dealt.select("group", low, high, "block", "node", "component")
 

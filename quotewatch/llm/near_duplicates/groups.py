@@ -2,7 +2,8 @@
 
 A bucket of n documents is not expanded into its pairs. Each member is compared with the bucket's pivot, which
 connects a family of copies in n steps, and ``contested`` finishes the buckets where that was not enough. Only
-documents that share a bucket ever have their shingles stored or shuffled.
+documents that share a bucket ever have their shingles stored or shuffled, and no sketch, link or component
+leaves the executors.
 """
 
 import numpy as np
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 
 from quotewatch.detectors.arrays import list_column
 from quotewatch.functions.names import column
-from quotewatch.llm.frames import share, spare_name, text_or_empty, with_results
+from quotewatch.llm.frames import share, shuffle_join, spare_name, text_or_empty, with_results
 from quotewatch.llm.near_duplicates.components import Components
 from quotewatch.llm.near_duplicates.contested import contested_links
 from quotewatch.llm.near_duplicates.sketches import SKETCH, MinHash, Sketcher, shingle_sets
@@ -22,6 +23,8 @@ from quotewatch.session import checkpoint
 # No task compares many more sets than this with one pivot.
 PAIRS_PER_TASK = 1_000
 
+SAME_SET = ["n_shingles", "set_sum", "set_check"]
+
 
 def group_near_duplicates(
     docs: DataFrame, settings: MinHash = MinHash(), id_column: str = "doc_id", text_column: str = "text"
@@ -38,16 +41,19 @@ def group_near_duplicates(
         ``kept`` (whether that is its own).
     """
     texts = docs.select(column(id_column).cast("bigint").alias("id"), text_or_empty(text_column).alias("text"))
-    sketches = _sketches(texts, settings)
-    members = _bucket_members(sketches.where("node = id"))
+    sketcher = share(docs.sparkSession, Sketcher(settings))
+    sketches = checkpoint(with_results(texts, lambda chunk: sketcher.value(chunk), SKETCH, F.col("text")).drop("text"))
+    nodes = _distinct_sets(sketches)
+    members = _bucket_members(nodes)
     sets = _full_sets(texts, members.select("node").distinct(), settings)
     followers = _with_pivots(members)
     components = Components(_pivot_links(followers, sets, settings))
     if (further := contested_links(followers, sets, components, settings)) is not None:
         components = Components(components.links.union(further))
-    kept = F.col("id").eqNullSafe(F.col("component_id")).alias("kept")
-    labelled = components.label(sketches, "node", "component_id")
-    return labelled.select(F.col("id").alias(id_column), "n_shingles", "component_id", kept)
+    roots = components.label(nodes.drop("buckets"), "node", "root")
+    component = F.when(F.col("id").isNotNull(), F.coalesce("root", "id"))
+    results = component.alias("component_id"), F.col("id").eqNullSafe(component).alias("kept")
+    return shuffle_join(sketches, roots, SAME_SET, "left").select(F.col("id").alias(id_column), "n_shingles", *results)
 
 
 def drop_near_duplicates(
@@ -64,28 +70,26 @@ def drop_near_duplicates(
     return marked.where(F.col(n_kept).isNull()).union(one_each).drop(key, n_kept)
 
 
-def _sketches(texts: DataFrame, settings: MinHash) -> DataFrame:
-    """Sketch all documents, and name as ``node`` the smallest id among those with an equal set."""
-    sketcher, same_set = share(texts.sparkSession, Sketcher(settings)), ["n_shingles", "set_sum", "set_check"]
-    sketches = checkpoint(with_results(texts, lambda chunk: sketcher.value(chunk), SKETCH, F.col("text")).drop("text"))
-    sets = sketches.where("n_shingles > 0").groupBy(*same_set).agg(F.min("id").alias("node"), F.max("id").alias("last"))
-    copies = attach_measured(sketches, sets.where("node < last").drop("last"), same_set, "left")
-    return copies.withColumn("node", F.when(F.col("id").isNotNull(), F.coalesce("node", "id")))
+def _distinct_sets(sketches: DataFrame) -> DataFrame:
+    """Return one ``node`` for each non-empty set, named after the smallest id that has it."""
+    linkable = sketches.where("n_shingles > 0 and id is not null").groupBy(SAME_SET)
+    return checkpoint(linkable.agg(F.min("id").alias("node"), F.first("buckets").alias("buckets")))
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """Return the members of all buckets with several nodes; ``company`` sums the sizes of a node's buckets."""
     members = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
-    crowded = attach_measured(members, members.groupBy("bucket").count().where("count > 1"), ["bucket"])
+    crowded = shuffle_join(members, checkpoint(members.groupBy("bucket").count().where("count > 1")), "bucket")
     company = F.sum("count").over(Window.partitionBy("node"))
-    return checkpoint(crowded.repartition("node").distinct().withColumn("company", company).drop("count"))
+    return checkpoint(crowded.withColumn("company", company).drop("count"))
 
 
 def _with_pivots(members: DataFrame) -> DataFrame:
     """Give each bucket as pivot its member with the most company, the likeliest original, and return the others."""
     best = F.min(F.struct(-F.col("company"), "node", "n_shingles")).alias("best")
     pivots = members.groupBy("bucket").agg(best).selectExpr("bucket", "best.node pivot", "best.n_shingles pivot_size")
-    return attach_measured(members.drop("company"), pivots, ["bucket"]).where(F.col("node") != F.col("pivot"))
+    led = shuffle_join(members.drop("company"), checkpoint(pivots), "bucket")
+    return checkpoint(led.where(F.col("node") != F.col("pivot")))
 
 
 def _full_sets(texts: DataFrame, nodes: DataFrame, settings: MinHash) -> DataFrame:
@@ -104,6 +108,6 @@ def _pivot_links(followers: DataFrame, sets: DataFrame, settings: MinHash) -> Da
     possible = followers.where(settings.links(F.least(*sizes), *sizes))
     pairs, pivot_sets = possible.drop("bucket").distinct(), sets.toDF("pivot", "pivot_shingles")
     pairs, pivot_sets = salt_hot_keys(pairs, pivot_sets, ["pivot"], PAIRS_PER_TASK, dealt_by=F.col("node"))
-    filled = pairs.join(sets, "node").join(pivot_sets, ["pivot", "salt"])
+    filled = shuffle_join(shuffle_join(pairs, sets, "node"), pivot_sets, ["pivot", "salt"])
     shared = F.size(F.array_intersect("shingles", "pivot_shingles")).cast("bigint")
     return filled.where(settings.links(shared, *sizes)).select("node", F.col("pivot").alias("other"))
