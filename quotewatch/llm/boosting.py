@@ -19,7 +19,7 @@ class Boosting:
     """How trees are grown.
 
     Attributes:
-        n_trees: The number of boosting rounds.
+        n_trees: How many trees are added, one after the other.
         depth: The most splits between a root and a leaf.
         learning_rate: The share of each tree's correction that is applied.
         l2: The penalty on squared leaf values.

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quotewatch.functions.names import column
+from quotewatch.operators.sampling import sample_rows
 from quotewatch.operators.skew import sized
-from quotewatch.session import checkpoint_measured
+from quotewatch.session import checkpoint, checkpoint_measured
 
 # Tasks work on about this much text at a time, which bounds their arrays and keeps these in the CPU's cache.
 CHUNK_BYTES = 1 << 20
@@ -84,7 +85,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, most_rows: int, id_colum
     largest = [F.max(column(name)).alias(name) for name in labels.columns if name != id_column]
     by_id = labels.groupBy(column(id_column).alias("id")).agg(*largest)
     present = by_id.join(docs.select(column(id_column).alias("id")), "id", "left_semi")
-    drawn, size = checkpoint_measured(present.orderBy(F.xxhash64("id"), "id").limit(most_rows))
+    drawn, size = checkpoint_measured(sample_rows(checkpoint(present), ["id"], most_rows))
     texts = docs.select(column(id_column).alias("id"), F.make_valid_utf8(text_or_empty(text_column)).alias("text"))
     return texts.join(sized(drawn, size["rows"]), "id").groupBy("id").agg(F.max("text").alias("text"), *largest)
 

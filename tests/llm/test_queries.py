@@ -11,6 +11,7 @@ import sentencepiece
 
 import corpus_pipeline
 from quotewatch.llm import queries, queries_sql
+from quotewatch.llm.__main__ import main
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, VERY_LONG_TEXT, in_order, table_of, with_clashing_columns
 from tests.support import assert_same_rows, rows_of
@@ -49,6 +50,11 @@ def test_query_matches_sql(spark, corpus, query):
     assert_same_rows(rows_of(result), rows_of(expected))
 
 
+def test_command_line_saves_a_result(spark, small, texts, tmp_path):
+    main(["toxicity_scores", "--data", small.folder, "--output", str(tmp_path / "scores")], spark)
+    assert in_order(spark.read.parquet(str(tmp_path / "scores")), "doc_id") == list(range(len(texts)))
+
+
 def test_quality_counts(spark, small, texts):
     judged = queries.quality_verdicts(spark, small.folder)
     assert in_order(judged, *judged.columns[1:6]) == list(map(brute_force.quality_counts, texts))
