@@ -23,6 +23,7 @@ from quotewatch.detectors.points import (
     FEWEST_ROWS,
     Points,
     feature_rows,
+    key_as_row_id,
     refuse_repeated_keys,
     series_key,
     with_row_ids,
@@ -31,7 +32,7 @@ from quotewatch.detectors.settings import DEFAULT_SETTINGS, PREFIXES, Settings
 from quotewatch.detectors.svm import SvmModel
 from quotewatch.operators.features import Preparation, numeric_features
 from quotewatch.operators.quantiles import order_statistic
-from quotewatch.operators.skew import attach, attach_constants, attach_measured
+from quotewatch.operators.skew import attach, attach_constants
 from quotewatch.session import checkpoint, checkpoint_measured, run_together, task_count
 
 # The local outlier factor comes first: it reads its rows more than once, the others map over them.
@@ -188,18 +189,31 @@ def _labelled(scored: DataFrame, settings: Settings) -> DataFrame:
 
 def _score_each_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], settings: Settings) -> DataFrame:
     """Count the series' rows, and score the short series and the long ones each in their own way."""
-    rows, is_long = checkpoint(rows.select("*", series_key(by))), F.col("count") > settings.short_series_rows
-    measures = {"long": F.count_if(is_long), "short_rows": F.sum(F.when(~is_long, F.col("count")))}
-    count = partial(checkpoint_measured, rows.groupBy("series_key").count(), **measures)
+    rows, row_id, length = checkpoint(rows.select("*", series_key(by))), key_as_row_id(rows, key), F.col("series_rows")
+    is_long, first_row = length > settings.short_series_rows, [] if row_id is None else [F.min(row_id).alias("series")]
+    count = partial(
+        checkpoint_measured,
+        rows.groupBy("series_key").agg(*first_row, F.count("*").alias("series_rows")),
+        long=F.count_if(is_long),
+        long_rows=F.sum(F.when(is_long, length)),
+        short_rows=F.sum(F.when(~is_long, length)),
+        largest=F.max(length),
+    )
     (lengths, size), _ = run_together(rows.sparkSession, [count, partial(refuse_repeated_keys, rows, key)])
     score_short = partial(_score_short_series, key=key, n_rows=size["short_rows"] or 0, settings=settings)
     if not size["long"]:
         return score_short(rows)
-    rows = attach(rows, lengths.where(is_long), ["series_key"], size["long"], "left")
-    short_rows = rows.where("count is null").drop("count")
-    long_rows = rows.where("count is not null").drop("series_key", "count")
-    both = [lambda: checkpoint(score_short(short_rows)), lambda: _score_long_series(long_rows, key, by, settings)]
-    return DataFrame.union(*run_together(rows.sparkSession, both))
+    marked = attach(rows, lengths.where(is_long), ["series_key"], size["long"], "left")
+
+    def score_long() -> DataFrame:
+        long_rows = marked.where(length.isNotNull()).drop("series_key")
+        if row_id is None:
+            return _score_long_series(long_rows.drop("series_rows"), key, by, settings)
+        frame, series = checkpoint(long_rows.withColumn("row_id", row_id)), lengths.where(is_long).drop("series_rows")
+        return _score_points(Points(frame, series, size["long_rows"], size["long"], size["largest"]), settings)
+
+    short_rows = marked.where(length.isNull()).select(rows.columns)
+    return DataFrame.union(*run_together(rows.sparkSession, [lambda: checkpoint(score_short(short_rows)), score_long]))
 
 
 def _score_short_series(rows: DataFrame, key: Sequence[str], n_rows: int, settings: Settings) -> DataFrame:
@@ -222,10 +236,14 @@ def _score_short_series(rows: DataFrame, key: Sequence[str], n_rows: int, settin
 
 def _score_long_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], settings: Settings) -> DataFrame:
     """Fit and score series of any length, or the whole table as one, across tasks."""
-    points = Points.of(rows, key, by)
+    return _score_points(Points.of(rows, key, by), settings)
+
+
+def _score_points(points: Points, settings: Settings) -> DataFrame:
     _, scored = _fit_across_tasks(points, settings, carried=["source"])
     cutoffs = _cutoffs(scored, settings.methods, settings.contamination, points.largest)
-    judged = attach_measured(scored, cutoffs, ["series"]) if by else attach_constants(scored, cutoffs)
+    is_whole = points.series is None
+    judged = attach_constants(scored, cutoffs) if is_whole else attach(scored, cutoffs, ["series"], points.n_series)
     return judged.select("source", *_raw_columns(settings))
 
 

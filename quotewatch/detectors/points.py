@@ -55,13 +55,18 @@ def series_key(by: Sequence[str]) -> Column:
     return F.struct(*[F.col("source")[name].alias(name) for name in by]).alias("series_key")
 
 
+def key_as_row_id(rows: DataFrame, key: Sequence[str]) -> Column | None:
+    """Return the ``row_id`` of ``feature_rows`` whose key is one integer, and so needs no numbering; else None."""
+    if len(key) == 1 and isinstance(rows.schema["source"].dataType[key[0]].dataType, IntegralType):
+        return F.coalesce(F.col("source")[key[0]].cast("bigint"), F.lit(-(2**63)))
+    return None
+
+
 def with_row_ids(rows: DataFrame, key: Sequence[str] = ()) -> tuple[DataFrame, int]:
     """Checkpoint and count ``feature_rows``, adding a unique ``row_id`` that sorts as ``key`` does, nulls first."""
-    parts, row_id = [F.col("source")[name] for name in key], F.monotonically_increasing_id()
-    if len(key) == 1 and isinstance(rows.schema["source"].dataType[key[0]].dataType, IntegralType):
-        row_id = F.coalesce(parts[0].cast("bigint"), F.lit(-(2**63)))
-    elif key:
-        rows = rows.repartitionByRange(*parts).sortWithinPartitions(*parts)
+    if (row_id := key_as_row_id(rows, key)) is None:
+        parts, row_id = [F.col("source")[name] for name in key], F.monotonically_increasing_id()
+        rows = rows.repartitionByRange(*parts).sortWithinPartitions(*parts) if key else rows
     rows = rows.withColumns({"row_id": row_id, "partition": F.spark_partition_id()})
     rows, size = checkpoint_measured(rows, partitions=F.approx_count_distinct("partition"))
     if key:
