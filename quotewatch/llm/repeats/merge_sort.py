@@ -25,10 +25,11 @@ from quotewatch.llm.frames import content_key, share, shuffle_partitions, spare_
 from quotewatch.llm.repeats.anchors import Anchors, anchor_width
 from quotewatch.llm.repeats.runs import SPAN, TAG, Run
 from quotewatch.llm.spans import bytes_outside, merged, no_spans
+from quotewatch.session import checkpoint_measured
 
 MIN_REPEAT_BYTES = 400
 
-PARTS = "slot bigint, run binary, settled binary"
+PARTS = "slot int, run binary, settled binary"
 SPAN_ROWS = "document binary, start bigint, end bigint"
 
 
@@ -40,16 +41,16 @@ class SortLayout:
         block_bytes: How much text is searched for anchors at once; longer texts are read in overlapping blocks.
         run_suffixes: How many suffixes a task sorts at once. A bucket gets about half as many.
         fan_out: The most parts into which a run is cut for one exchange.
-        buckets_per_task: The most buckets that a task merges, one after the other.
+        most_tasks: Each bucket is merged by a task of its own up to this number; beyond it, one after the other.
         probe_spacing: One string in so many is counted to find the common ones.
         common_probes: How often a string must be counted to be common.
-        most_common: The most common strings that are broadcast.
+        most_common: If more strings than this are common, it takes twice the count, and so on.
     """
 
     block_bytes: int = 1 << 16
     run_suffixes: int = 50_000
     fan_out: int = 256
-    buckets_per_task: int = 32
+    most_tasks: int = 500_000
     probe_spacing: int = 512
     common_probes: int = 3
     most_common: int = 500_000
@@ -108,10 +109,10 @@ def _repeated_spans(texts: DataFrame, window: int, layout: SortLayout) -> DataFr
     n_levels = math.ceil(math.log(wanted, layout.fan_out))
     base = math.ceil(wanted ** (1 / n_levels))
     n_buckets = base**n_levels
-    n_tasks = max(shuffle_partitions(spark), n_buckets // layout.buckets_per_task)
+    n_tasks = min(n_buckets, layout.most_tasks)
 
     def exchanged(parts: DataFrame) -> GroupedData:
-        return parts.repartition(n_tasks, "slot").groupBy("slot")
+        return parts.repartitionById(n_tasks, "slot").groupBy("slot")
 
     anchors = share(spark, Anchors(window, _common_strings(texts, width, layout)))
     first_runs = partial(_sort_runs, anchors, layout, n_buckets, n_buckets // base)
@@ -129,8 +130,12 @@ def _common_strings(texts: DataFrame, width: int, layout: SortLayout) -> bytes:
     starts = F.when(F.col("first") <= F.col("last"), F.sequence("first", "last", F.lit(layout.probe_spacing)))
     probes = reach.select("data", F.explode(starts).alias("start"))
     counts = probes.groupBy(F.substring("data", F.col("start"), width).alias("probe")).count()
-    common = counts.where(F.col("count") >= layout.common_probes).orderBy(F.desc("count"), "probe")
-    return b"".join(common.limit(layout.most_common).toArrow()["probe"].to_pylist())
+    least = layout.common_probes
+    while True:
+        counts, size = checkpoint_measured(counts.where(F.col("count") >= least))
+        if size["rows"] <= layout.most_common:
+            return b"".join(counts.toArrow()["probe"].to_pylist())
+        least *= 2
 
 
 def _blocks(batches: Iterable[pa.RecordBatch], window: int, size: int) -> Iterator[list[tuple[bytes, int, bytes]]]:
@@ -190,7 +195,7 @@ def _cut(run: Run, settled: np.ndarray, origin: int, unsettled: int) -> pa.Table
     places = positions_by_label(slots)
     return pa.table(
         {
-            "slot": slots[[part[0] for part in places]],
+            "slot": slots[[part[0] for part in places]].astype(np.int32),
             "run": [run.part(part).encode() for part in places],
             "settled": [spans.tobytes() for spans in np.array_split(settled, len(places))],
         }

@@ -17,6 +17,7 @@ NOWHERE = -1
 SPAN = np.dtype([("document", "V16"), ("start", "<i8"), ("end", "<i8")])
 CODED = np.dtype([("tag", TAG), ("context_bytes", "<i4"), ("tail_bytes", "<i4")])
 HEADER = np.dtype([("n_suffixes", "<i8"), ("n_bytes", "<i8")])
+COMPRESSION_LEVEL = 2
 
 
 @dataclass(frozen=True)
@@ -106,7 +107,8 @@ class Run:
         coded["tag"], coded["context_bytes"] = self.tags, list(map(len, self.contexts))
         coded["tail_bytes"] = list(map(len, tails))
         body = b"".join([coded.tobytes(), *self.contexts, *tails])
-        return np.array((len(self), len(body)), HEADER).tobytes() + pa.compress(body, "zstd", asbytes=True)
+        header = np.array((len(self), len(body)), HEADER).tobytes()
+        return header + pa.Codec("zstd", COMPRESSION_LEVEL).compress(body, asbytes=True)
 
     @classmethod
     def decode(cls, packed: bytes) -> "Run":

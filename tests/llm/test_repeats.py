@@ -15,7 +15,7 @@ from quotewatch.llm.repeats.runs import TAG, Run
 from tests.llm import brute_force
 from tests.llm.support import ODD_TEXTS, VERY_LONG_TEXT, in_order, prose, table_of
 
-MANY_LEVELS = SortLayout(block_bytes=300, run_suffixes=150, fan_out=4, probe_spacing=5)
+MANY_LEVELS = SortLayout(block_bytes=300, run_suffixes=150, fan_out=4, probe_spacing=5, most_common=100)
 
 
 def prefixes_of(texts: list[bytes]) -> list[int]:
