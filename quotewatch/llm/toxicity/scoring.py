@@ -22,6 +22,9 @@ TRAINING_ROWS = 20_000
 VOCABULARY_TERMS = 4_096
 N_FOLDS = 5
 
+# A term is considered only if it multiplies the odds of some category by this much, which no everyday word does.
+LEAST_ODDS_RATIO = 3
+
 # Words that tell which kind of toxicity a toxic document shows, where the labels only say that it is toxic.
 CATEGORY_CUES = {
     "insult": ("clown", "dumb", "fool", "idiot", "imbecile", "moron", "stupid"),
@@ -113,7 +116,8 @@ def _leaning_terms(rows: DataFrame, rates: Mapping[str, float], most_terms: int)
     def surprise(name: str, rate: float) -> Column:
         positive, negative, n = F.col(name), F.col("n") - F.col(name), F.col("n")
         parts = [count * F.log(count / (n * chance)) for count, chance in ((positive, rate), (negative, 1 - rate))]
-        return F.when((positive > 1) & (positive > n * rate), parts[0] + F.coalesce(parts[1], F.lit(0)))
+        leans = (positive > 1) & (positive * (1 - rate) >= LEAST_ODDS_RATIO * negative * rate)
+        return F.when(leans, parts[0] + F.coalesce(parts[1], F.lit(0)))
 
     listed = with_results(rows, lambda texts: {"terms": Terms(texts).distinct()}, "terms array<bigint>", F.col("text"))
     occurrences = listed.select(F.explode("terms").alias("term"), *rates)
