@@ -75,7 +75,8 @@ def test_sql_reader_always_finds_a_whole_partitioned_table(spark, warehouse):
         writing = pool.submit(overwrite, 6)
         while not writing.done():
             assert spark.table(TABLE).count() == 6
-    assert writing.result() is None and len(spark.catalog.listTables("test")) == 3
+    writing.result()
+    assert sum(not table.isTemporary for table in spark.catalog.listTables("test")) == 3
 
 
 def test_small_deliveries_never_rewrite_the_bulk_of_a_merged_table(spark, warehouse, monkeypatch):
