@@ -20,6 +20,10 @@ from quotewatch.session import checkpoint, checkpoint_measured
 # Tasks work on about this much text at a time, which bounds their arrays and keeps these in the CPU's cache.
 CHUNK_BYTES = 1 << 20
 
+# Spark's usual batches of texts are many times this size, and a task holds several copies outside the heap.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 
 def chunks(values: pa.Array, most: int = CHUNK_BYTES) -> list[slice]:
     """Cut texts or lists into consecutive slices of about ``most`` bytes or entries. No value is cut."""
@@ -34,8 +38,11 @@ def with_results(
 ) -> DataFrame:
     """Add the columns of ``schema``, which ``compute`` returns by name for each chunk of the ``inputs``.
 
-    Only the inputs travel to Python, as Arrow arrays; the first of them sets the size of a chunk.
+    Only the inputs travel to Python, as Arrow arrays; the first of them sets the size of a chunk. A session
+    that does not limit the bytes of an Arrow batch is given a limit.
     """
+    if rows.sparkSession.conf.get(BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(BATCH_BYTES_SETTING, str(BATCH_BYTES))
     result = StructType.fromDDL(schema)
     names = result.names
 

@@ -7,7 +7,8 @@ search once failed is never entered again, which keeps the work linear in the te
 """
 
 import sys
-from functools import lru_cache
+import weakref
+from functools import lru_cache, partial
 from itertools import chain
 
 import ahocorasick
@@ -48,7 +49,8 @@ class Splitter:
         for piece in reachable:
             self.matcher.add_word(piece, numbers[piece])
         self.matcher.make_automaton()
-        self.compatible = lru_cache(REMEMBERED_PAIRS)(self._compatible)
+        # Without a cycle through the cache, a worker frees these tables as soon as their job is over.
+        self.compatible = lru_cache(REMEMBERED_PAIRS)(partial(Splitter._compatible, weakref.proxy(self)))
 
     def merge(self, text: str) -> list[str]:
         """Run the merges on a short text, one at a time."""
