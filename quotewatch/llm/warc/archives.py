@@ -1,26 +1,38 @@
 """Reads and writes archive files through Spark's own text source, on any file system that Spark reaches."""
 
+import gzip
+import re
+from collections import deque
 from collections.abc import Iterable, Iterator
+from itertools import groupby
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotewatch.functions.names import column
-from quotewatch.llm.warc.records import RECORD_END, BrokenRecord, parse_record
+from quotewatch.llm.frames import BATCH_BYTES, with_results
+from quotewatch.llm.warc.records import RECORD_END, declared_end
+from quotewatch.sources.files import Files
 
 RECORD_START = b"WARC/1."
+RECORD_HEAD = re.compile(rb"WARC/1\.[0-9]\r?\n[\w-]+:")
 
-# A record that still lacks bytes at this size is taken to declare a wrong length.
+# A record that lacks bytes and declares more than these is not put together from the pieces after it.
 MAX_REJOINED_BYTES = 64 << 20
 
+# A gzip member ends with the highest byte of its content's length, which is zero up to this length.
+MEMBER_BYTES = (1 << 24) - 1
+GZIP_LEVEL = 6
+
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """Return the ``file`` and the raw ``record`` of every record in plain or gzipped archive files.
 
-    Files are streamed and cut where a record seems to start, so none is held whole. A payload that quotes an
-    archive is put together again by its declared length. Large plain files are shared among tasks; a quoting
-    record that lies across two of them, or exceeds 64 MiB, stays in parts and is later reported as cut off.
+    Files are streamed and cut where a record seems to start. A payload that quotes an archive is put together
+    again by its declared length. A record that is cut off or declares a wrong length is a row of its own, and
+    reading goes on with the next. Large plain files are shared among tasks; a quoting record that lies across
+    two of them, or exceeds 64 MiB, stays in parts and is later reported as cut off.
     """
     parts = spark.read.text(path, lineSep=(RECORD_END + RECORD_START).decode())
     located = parts.select("_metadata.file_path", "_metadata.file_block_start", F.col("value").cast("binary"))
@@ -28,44 +40,73 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_archives(rows: DataFrame, path: str, record_column: str = "record", compress: bool = True) -> None:
-    """Write the non-null raw records of a column into a new folder, one archive file for each partition."""
-    record = column(record_column).cast("binary")
-    unended = F.substring(record, 1, F.length(record) - len(RECORD_END)).cast("string")
-    writer = rows.where(record.isNotNull()).select(unended).write
-    writer.text(path, compression="gzip" if compress else "none", lineSep=RECORD_END.decode())
+    """Write a column's raw records, unless null or empty, into a new folder with a file for each partition.
+
+    The files end in ``.warc.gz`` or ``.warc``. Each record is compressed on its own, so that an index can point
+    at it; one of 16 MiB or more takes several gzip members.
+    """
+    records = rows.select(column(record_column).cast("binary").alias("record")).where("length(record) > 0")
+    if compress:
+        records = with_results(records, _gzip_members, "record binary", F.col("record"))
+    # The text sink appends a separator to every value, so it is left to write the bytes in which all of them end.
+    end, extension = (b"\0", ".warc.gz") if compress else (RECORD_END, ".warc")
+    unended = F.substring("record", 1, F.length("record") - len(end)).cast("string")
+    records.select(unended).write.text(path, compression="none", lineSep=end.decode())
+    files = Files(rows.sparkSession, path)
+    for written in files.glob(f"{files.root}/part-*.txt"):
+        files.publish(written, written.removesuffix(".txt") + extension)
+
+
+def _gzip_members(records: pa.Array) -> dict:
+    def compressed(record: bytes) -> bytes:
+        starts = range(0, len(record), MEMBER_BYTES)
+        return b"".join(gzip.compress(record[start : start + MEMBER_BYTES], GZIP_LEVEL, mtime=0) for start in starts)
+
+    return {"record": pa.array(map(compressed, records.to_pylist()), pa.binary())}
 
 
 def _whole_records(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Give the parts their separators back. The last record of a batch waits, since the next may continue it."""
-
-    def as_batch(rows: list[tuple[tuple, bytes]]) -> pa.RecordBatch:
-        return pa.record_batch({"file": [split[0] for split, _ in rows], "record": [_ended(r) for _, r in rows]})
-
-    rows: list[tuple[tuple, bytes]] = []
-    for batch in batches:
-        for file, start, part in zip(*(values.to_pylist() for values in batch.columns)):
-            split = (file, start)
-            if not rows or rows[-1][0] != split:
-                rows.append((split, RECORD_START + part if start else part))
-            elif _is_unfinished(ended := rows.pop()[1] + RECORD_END):
-                rows.append((split, ended + RECORD_START + part))
-            else:
-                rows += (split, ended), (split, RECORD_START + part)
-        if len(rows) > 1:
-            yield as_batch(rows[:-1])
-            rows = rows[-1:]
-    if rows:
-        yield as_batch(rows)
-
-
-def _ended(record: bytes) -> bytes:
-    """Complete the last record of a split, whose end the next split's first separator took."""
-    return record if record.endswith(RECORD_END) or _is_unfinished(record) else record + RECORD_END
-
-
-def _is_unfinished(record: bytes) -> bool:
-    try:
-        parse_record(record)
-    except BrokenRecord as error:
-        return str(error) == "cut_off" and len(record) < MAX_REJOINED_BYTES
-    return False
+    """Turn the consecutive parts of each split into records, in batches of bounded size."""
+    rows = (row for batch in batches for row in zip(*(values.to_pylist() for values in batch.columns)))
+    for (file, start), of_split in groupby(rows, lambda row: row[:2]):
+        records, n_bytes = [], 0
+        for record in _rejoined(_pieces((part for *_, part in of_split), starts_file=not start)):
+            if n_bytes >= BATCH_BYTES:
+                yield pa.record_batch({"file": [file] * len(records), "record": records})
+                records, n_bytes = [], 0
+            records.append(record)
+            n_bytes += len(record)
+        yield pa.record_batch({"file": [file] * len(records), "record": records})
+
+
+def _pieces(parts: Iterator[bytes], starts_file: bool) -> Iterator[bytes]:
+    """Give a split's parts their separators back, and also cut before headers that follow no proper separator."""
+
+    def cut_before_headers(data: bytes) -> list[bytes]:
+        starts = [0, *(head.start() for head in RECORD_HEAD.finditer(data, 1))]
+        return [data[start:end] for start, end in zip(starts, [*starts[1:], None])]
+
+    held = next(parts) if starts_file else RECORD_START + next(parts)
+    for part in parts:
+        yield from cut_before_headers(held + RECORD_END)
+        held = RECORD_START + part
+    yield from cut_before_headers(held)
+
+
+def _rejoined(pieces: Iterator[bytes]) -> Iterator[bytes]:
+    """Join pieces only if the first one's declared length ends where the last does; else pass the first on alone."""
+    returned: deque[bytes] = deque()
+
+    def take() -> bytes | None:
+        return returned.popleft() if returned else next(pieces, None)
+
+    for first in iter(take, None):
+        end, taken, n_bytes = declared_end(first), [first], len(first)
+        while n_bytes < end <= MAX_REJOINED_BYTES and (piece := take()) is not None:
+            taken.append(piece)
+            n_bytes += len(piece)
+        if 0 < end <= n_bytes and not taken[-1][len(taken[-1]) - (n_bytes - end) :].strip():
+            yield b"".join(taken)[:end] + RECORD_END
+        else:
+            returned.extendleft(reversed(taken[1:]))
+            yield first

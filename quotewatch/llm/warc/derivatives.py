@@ -90,7 +90,7 @@ def derive(raw: bytes) -> dict:
 
     page = None
     try:
-        page = _read_page(payload, response.by_name())
+        page = _read_page(payload, response.by_name(), "warc-truncated" in named)
         add("conversion", "text/plain; charset=utf-8", "\n".join(page.lines))
     except BrokenRecord as error:
         row["problem"] = str(error)
@@ -128,11 +128,11 @@ def _checked_response(source: Message, named: dict[str, str]) -> tuple[Message,
     return response, payload
 
 
-def _read_page(payload: bytes, headers: dict[str, str]) -> _Page:
+def _read_page(payload: bytes, headers: dict[str, str], is_truncated: bool) -> _Page:
     content_type = headers.get("content-type", "text/html").lower()
     if "html" not in content_type and not content_type.startswith("text/plain"):
         raise BrokenRecord("not_text")
-    text = as_text(inflated(payload, headers.get("content-encoding", "").lower()), content_type)
+    text = as_text(inflated(payload, headers.get("content-encoding", "").lower(), is_truncated), content_type)
     return _read_html(text) if "html" in content_type else _Page(text.splitlines())
 
 

@@ -5,11 +5,13 @@ import codecs
 import hashlib
 import re
 import zlib
+from contextlib import suppress
 from dataclasses import dataclass
 
 RECORD_END = b"\r\n\r\n"
 BLANK_LINE = re.compile(rb"\n\r?\n")
 FOLD = re.compile(r"\r?\n[ \t]+")
+LENGTH = re.compile("[0-9]{1,18}")
 STATUS_LINE = re.compile(r"(HTTP/[0-9.]+) +([0-9]{3}) *(.*)")
 CHUNK_SIZE = re.compile(rb"\s*([0-9A-Fa-f]{1,8})(?:;[^\n]*)?\r?\n")
 CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
@@ -18,6 +20,20 @@ CHARSET = re.compile(r"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 MAX_INFLATED_BYTES = 256 << 20
 CHARSET_SNIFF_BYTES = 1024
 
+# Pages that declare one of these charsets use its extension, which is also what browsers decode.
+EXTENDED_CHARSETS = {
+    "ascii": "cp1252",
+    "euc_kr": "cp949",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "iso8859-1": "cp1252",
+    "iso8859-9": "cp1254",
+    "shift_jis": "cp932",
+}
+
+# Codecs of Python's that no page is written in.
+NOT_CHARSETS = ("idna", "punycode", "raw-unicode-escape", "unicode-escape", "utf-7")
+
 
 class BrokenRecord(ValueError):
     """A record that cannot be read; the message names the problem."""
@@ -54,13 +70,20 @@ def parse_record(data: bytes) -> Message:
         raise BrokenRecord("not_a_record")
     record = Message.parse(data)
     length = record.by_name().get("content-length", "")
-    if not re.fullmatch("[0-9]{1,18}", length):
+    if not LENGTH.fullmatch(length):
         raise BrokenRecord("no_length")
     if len(record.body) < int(length):
         raise BrokenRecord("cut_off")
     return Message(record.first_line, record.fields, record.body[: int(length)])
 
 
+def declared_end(data: bytes) -> int:
+    """Return the offset at which a record's block ends by its header, or 0 if that states no length."""
+    blank = BLANK_LINE.search(data) if data.startswith(b"WARC/") else None
+    length = Message.parse(data[: blank.end()]).by_name().get("content-length", "") if blank else ""
+    return blank.end() + int(length) if LENGTH.fullmatch(length) else 0
+
+
 def write_record(version: str, fields: list[tuple[str, str | None]], block: bytes) -> bytes:
     """Lay a record out with the digest and length of its block; fields without a value are left out."""
     fields = [*fields, ("WARC-Block-Digest", digest(block)), ("Content-Length", str(len(block)))]
@@ -91,8 +114,8 @@ def without_chunking(body: bytes) -> bytes:
     return b"".join(chunks) if chunks or size else body
 
 
-def inflated(payload: bytes, content_encoding: str) -> bytes:
-    """Undo a content encoding."""
+def inflated(payload: bytes, content_encoding: str, is_truncated: bool = False) -> bytes:
+    """Undo a content encoding. A payload that its crawler truncated is inflated as far as it goes."""
     if content_encoding in ("", "identity"):
         return payload
     if content_encoding in ("gzip", "x-gzip", "deflate"):
@@ -103,7 +126,7 @@ def inflated(payload: bytes, content_encoding: str) -> bytes:
                 content = inflater.decompress(payload, MAX_INFLATED_BYTES)
             except zlib.error:
                 continue
-            if inflater.eof:
+            if inflater.eof or (is_truncated and 0 < len(content) < MAX_INFLATED_BYTES):
                 return content
     raise BrokenRecord("undecodable_payload")
 
@@ -112,10 +135,11 @@ def as_text(content: bytes, content_type: str) -> str:
     """Decode by the byte order mark, the HTTP header or the page's own declaration, and else as UTF-8."""
     if content.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
         return content.decode("utf-16", "replace")
-    declared = CHARSET.search(content_type) or CHARSET.search(content[:CHARSET_SNIFF_BYTES].decode("latin-1"))
-    if declared and not content.startswith(codecs.BOM_UTF8):
-        try:
-            return content.decode(declared[1], "replace")
-        except (LookupError, UnicodeError):
-            pass
+    # A page whose own declaration can be read byte by byte is not in UTF-16 or UTF-32, whatever it says.
+    declarations = (content_type, ()), (content[:CHARSET_SNIFF_BYTES].decode("latin-1"), ("utf-16", "utf-32"))
+    for declaration, impossible in () if content.startswith(codecs.BOM_UTF8) else declarations:
+        if declared := CHARSET.search(declaration):
+            with suppress(LookupError, UnicodeError):
+                if not (charset := codecs.lookup(declared[1]).name).startswith((*NOT_CHARSETS, *impossible)):
+                    return content.decode(EXTENDED_CHARSETS.get(charset, charset), "replace")
     return content.decode("utf-8-sig", "replace")

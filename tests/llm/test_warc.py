@@ -7,10 +7,12 @@ import base64
 import gzip
 import hashlib
 import json
+import zlib
 
 import pytest
 
 from quotewatch.llm.warc import build_derivatives, read_archives, write_archives
+from quotewatch.llm.warc.archives import MEMBER_BYTES
 from quotewatch.llm.warc.derivatives import derive
 from tests.llm.support import VERY_LONG_TEXT, in_order, table_of
 
@@ -69,12 +71,28 @@ def test_both_records_are_linked_and_keep_the_source():
         (b"<meta charset='windows-1252'>\xe9 ok", "Server: x"),
         ("é ok".encode("utf-16"), "Server: x"),
         ("é ok".encode(), "Content-Type: text/html; charset=nonsense"),
+        ("é ok".encode(), "Content-Type: text/html; charset=unicode_escape"),
+        ("<meta charset=utf-16>é ok".encode(), "Server: x"),
+        (b"<meta charset=latin1>\xe9 ok", "Content-Type: text/html; charset=nonsense"),
     ],
 )
 def test_payloads_are_decoded(body, headers):
     assert opened(derive(response(body, headers))["conversion_record"])[1] == "é ok"
 
 
+def test_latin_1_is_read_as_browsers_read_it():
+    row = derive(response(b"\x93a\x94 \x80", "Content-Type: text/html; charset=iso-8859-1"))
+    assert opened(row["conversion_record"])[1] == "“a” €"
+
+
+def test_compressed_payload_is_read_in_part_only_if_its_crawler_truncated_it():
+    unmarked = response(gzip.compress(VERY_LONG_TEXT.encode())[:5000], "Content-Encoding: gzip")
+    assert derive(unmarked)["problem"] == "undecodable_payload"
+    marked = unmarked.replace(b"WARC-Date", b"WARC-Truncated: length\r\nWARC-Date")
+    fields, text = opened(derive(marked)["conversion_record"])
+    assert fields["WARC-Truncated"] == "length" and len(text) > 5000 and VERY_LONG_TEXT.startswith(text[:-1])
+
+
 def test_every_odd_record_gets_a_row(spark):
     # Deliberately corrupted records.
     good = response(b"text")
@@ -113,3 +131,48 @@ def test_crawler_files_are_read_member_by_member_or_in_splits(spark, tmp_path):
     session.conf.set("spark.sql.files.maxPartitionBytes", "20000")
     session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     assert sorted(in_order(read_archives(session, str(tmp_path)), "record")) == sorted(records * 2)
+
+
+def test_damaged_record_costs_no_other_record(spark, tmp_path):
+    # Deliberately corrupted records, each followed by an intact one.
+    victim, length = response(b"y" * 700), b"Content-Length: "
+    damaged = [
+        victim.replace(length, length + b"1"),
+        victim.replace(length, length + b"99"),
+        victim.replace(length, length + b"999999999"),
+        victim.replace(length + b"7", length),
+        victim.replace(length, b"X: "),
+        victim[:-300],
+        victim[:60],
+        b"stray bytes",
+    ]
+    records = [record for n, broken in enumerate(damaged) for record in (broken, response(b"page %d" % n))]
+    (tmp_path / "a.warc").write_bytes(b"".join(records[:-2]))
+    (tmp_path / "b.warc").write_bytes(b"".join(records[-2:]))
+    assert sorted(in_order(read_archives(spark, str(tmp_path)), "record")) == sorted(records)
+
+
+def test_records_with_sloppy_separators_are_told_apart(spark, tmp_path):
+    records, ends = [response(b"page %d" % n) for n in range(5)], [b"\r\n", b"\n\n", b"", b"\r\n" * 3, b""]
+    (tmp_path / "a.warc").write_bytes(b"".join(record[:-4] + end for record, end in zip(records, ends)))
+    assert sorted(in_order(read_archives(spark, str(tmp_path)), "record")) == sorted(records)
+
+
+def test_each_record_is_a_gzip_member_of_its_own(spark, tmp_path):
+    records, members = [response(b"page %d" % n) for n in range(9)], []
+    write_archives(table_of(spark, [*records, b""], "record"), str(tmp_path / "out"))
+    for file in (tmp_path / "out").glob("part-*.warc.gz"):
+        rest = file.read_bytes()
+        while rest:
+            inflater = zlib.decompressobj(zlib.MAX_WBITS | 16)
+            members.append(inflater.decompress(rest))
+            assert inflater.eof
+            rest = inflater.unused_data
+    assert sorted(members) == sorted(records)
+
+
+@pytest.mark.parametrize("body_sizes", [(), (MEMBER_BYTES, 1, 2)])
+def test_no_records_and_huge_ones_survive_files(spark, tmp_path, body_sizes):
+    records = [response(b"z" * size) for size in body_sizes]
+    write_archives(table_of(spark, records, "record").coalesce(1), str(tmp_path / "out"))
+    assert sorted(in_order(read_archives(spark, str(tmp_path / "out")), "record")) == sorted(records)
