@@ -5,7 +5,16 @@ import re
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
-from quotewatch.llm.pii.names import GENDER_ENDINGS, GIVEN_NAMES, TITLES
+from quotewatch.llm.pii.names import (
+    ENGLISH_STREETS,
+    FRENCH_STREETS,
+    GENDER_ENDINGS,
+    GERMAN_STREETS,
+    GIVEN_NAMES,
+    SPANISH_STREETS,
+    STREET_PARTICLES,
+    TITLES,
+)
 
 
 class Mention(NamedTuple):
@@ -60,12 +69,31 @@ def _secret(written: str) -> str | None:
     return written if _digits(written) else None
 
 
+SECRET_CUE = r"""(?i:token|secret|password|passwd|(?:api|access|secret)[_-]?key)["']? ?[=:] ?"""
+PHONE_CUE = r"\b(?i:fax|mobile?|phone|t[eé]l(?:efon|éfono|ephone|éphone)?)\.?:? ?"
+
+HOUSE = "[1-9][0-9]{0,4}[A-Za-z]?"
+STREET_NAME = rf"(?:(?: (?:{'|'.join(STREET_PARTICLES)})){{0,2}} [A-ZÀ-Þ][a-zß-ÿ]{{1,30}}){{1,3}}"
+ADDRESS = "|".join(
+    [
+        rf"{HOUSE}{STREET_NAME} (?:{'|'.join(ENGLISH_STREETS)})",
+        rf"{HOUSE},? (?i:{'|'.join(FRENCH_STREETS)}){STREET_NAME}",
+        rf"(?:{'|'.join(SPANISH_STREETS)}){STREET_NAME},? {HOUSE}",
+        rf"[A-ZÄÖÜ][a-zäöüß]{{2,30}}(?:{'|'.join(GERMAN_STREETS)})(?:(?<=str)\.)? {HOUSE}",
+    ]
+)
+
 # Kind, pattern, and how the pattern's group is normalised or refused. Earlier lines win where matches overlap.
 # Only the group is replaced, so country codes and the prefixes that tell a key's issuer stay.
 PATTERNS: tuple[tuple[str, str, Callable[[str], str | None]], ...] = (
+    ("private_key", r"(?s)-----BEGIN [A-Z ]{0,20}PRIVATE KEY(?: BLOCK)?-----((?:(?!-----).)++)-----END", _secret),
+    ("secret", r"://[^\s/:@\0]{0,64}:([^\W_][^\s/@\0]{0,127})@", str),
+    ("secret", r"(?a)eyJ(?<![\w-]eyJ)([\w-]{8,}+\.[\w-]{8,}+\.[\w-]*)", str),
     ("email", r"(?<!\w)(\w[\w.+%'-]{0,63}+@(?:\w[\w-]{0,62}\.){1,8}[^\W\d_]{2,24})", str.lower),
     ("secret", r"\b(?:AKIA|ASIA|gh[opsu]_|GH[OPSU]_|sk_live_|xox[abps]-)([0-9A-Za-z-]{16,})", str),
-    ("secret", r"""(?i:token|secret|password|passwd|api[_-]?key)["']? ?[=:] ?["']?([0-9A-Za-z_+/-]{8,})""", _secret),
+    ("secret", SECRET_CUE + r"""["']([^\s"'\0]{8,}+)["']""", _secret),
+    ("secret", SECRET_CUE + r"""["']?(?a:((?:(?!&\w+=)[\w+/!#$%&*?@^~-]){7,}[\w+/-]))""", _secret),
+    ("secret", r"(?a)Bearer ([\w+/.~-]{15,}[\w+/-])", _secret),
     ("iban", r"\b([A-Z]{2}[0-9]{2}(?: ?[0-9A-Z]{4}){2,7}(?: ?[0-9]{1,3})?)\b", _iban),
     ("ipv4", r"(?<![0-9A-Za-z])(?<![0-9]\.)((?:[0-9]{1,3}\.){3}[0-9]{1,3})(?!\.?[0-9])", _ipv4),
     ("ipv6", r"(?<![\w:])([0-9A-Fa-f]{1,4}(?:::?[0-9A-Fa-f]{1,4}){2,7})(?![\w:])", _ipv6),
@@ -73,6 +101,9 @@ PATTERNS: tuple[tuple[str, str, Callable[[str], str | None]], ...] = (
     ("phone", r"(?<![\w+])(?:\+?1[ .-]?)?((?:\([0-9]{3}\) ?|[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4})(?![0-9])", _digits),
     ("card", r"(?<![\w+])(?<![0-9]\.)([0-9]{13,19}|[0-9]{4}(?:(?:[ -][0-9]{4}){3}|[ -][0-9]{6}[ -][0-9]{5}))\b", _card),
     ("phone", r"(?<![\w+])\+(?:[0-9]{1,3}(?=[ .(-])|[17]|[0-9]{2})((?:[ .-]?\(?[0-9]\)?){6,13}[0-9])\b", _digits),
+    ("phone", PHONE_CUE + r"(\(?[0-9](?:\)?[ ./-]?[0-9]){6,13})\b", _digits),
+    ("mac", r"(?<![\w:])((?:[0-9A-Fa-f]{2}:){5}[0-9A-Fa-f]{2})(?!:?\w)", str.lower),
+    ("address", rf"(?<![\w.,])({ADDRESS})\b", str.lower),
 )
 DETECTORS = [(kind, re.compile(pattern), normalise) for kind, pattern, normalise in PATTERNS]
 
@@ -87,7 +118,7 @@ FULL_NAME = re.compile(
 STEM = re.compile(rf"(.{{2,}}?)(?:{'|'.join(GENDER_ENDINGS)})?", re.IGNORECASE)
 
 # Patterns for Arrow's linear-time matcher; a text that matches neither holds nothing to find.
-MAY_HOLD_IDENTIFIER = r"[0-9@]|AKIA|ASIA|(?i:gh[opsu]_)|sk_live_|xox[abps]-|[A-Fa-f]::?[A-Fa-f]"
+MAY_HOLD_IDENTIFIER = r"[0-9@]|AKIA|ASIA|(?i:gh[opsu]_)|sk_live_|xox[abps]-|eyJ|[A-Fa-f]::?[A-Fa-f]"
 MAY_HOLD_NAME = rf"(?:{ANY_GIVEN_NAME}|(?:{ANY_TITLE})\.?) {CAPITAL}"
 
 

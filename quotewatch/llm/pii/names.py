@@ -1,4 +1,4 @@
-"""What is known about personal names in the Latin, Cyrillic and Greek scripts."""
+"""What is known about personal names in the Latin, Cyrillic and Greek scripts, and about names of streets."""
 
 import unicodedata
 
@@ -35,6 +35,16 @@ TITLES = (
 # Endings of family names that tell the bearer's gender. They stay in the text, and only the stem is replaced.
 GENDER_ENDINGS = "ев ева ин ина ов ова ская ский άκη άκης ίδης ίδου ος οπούλου όπουλος ου".split()
 
+# Kinds of street: English ones follow the name, French and Spanish ones precede it, German ones end it.
+ENGLISH_STREETS = "Ave Avenue Blvd Boulevard Lane Rd Road Street Terrace".split()
+FRENCH_STREETS = "allée avenue boulevard chemin impasse quai rue".split()
+SPANISH_STREETS = "Avenida Calle Camino Paseo Plaza".split()
+GERMAN_STREETS = "allee gasse platz str strasse straße weg".split()
+STREET_PARTICLES = "de del des du la las le los".split()
+STREET_WORDS = frozenset(
+    map(str.lower, [*ENGLISH_STREETS, *FRENCH_STREETS, *SPANISH_STREETS, *GERMAN_STREETS, *STREET_PARTICLES])
+)
+
 
 def script_of(letter: str) -> str:
     """Return the first word of a letter's Unicode name, which for letters is the script."""

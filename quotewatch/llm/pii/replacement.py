@@ -30,8 +30,9 @@ MENTION = pa.struct({"start": pa.int64(), "end": pa.int64(), "kind": pa.string()
 def find_entities(docs: DataFrame, text_column: str = "text") -> DataFrame:
     """Add ``entities``: the character range, kind and normalised value of each mention; none in a null text.
 
-    The kinds are email, phone, ipv4, ipv6, card, iban, national_id, secret, given_name and family_name.
-    Names are found after a title or a listed given name, and then wherever the same text repeats them.
+    The kinds are email, phone, address (street and house number), ipv4, ipv6, mac, card, iban, national_id,
+    secret, private_key, given_name and family_name. Names are found after a title or a listed given name, and
+    then wherever the same text repeats them.
     """
 
     def detect(texts: pa.Array) -> dict:

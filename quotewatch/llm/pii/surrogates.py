@@ -6,7 +6,7 @@ import string
 from random import Random
 
 from quotewatch.llm.pii.detection import iban_remainder, luhn_sum
-from quotewatch.llm.pii.names import GIVEN_NAMES, SCRIPTS, script_of
+from quotewatch.llm.pii.names import GERMAN_STREETS, GIVEN_NAMES, SCRIPTS, STREET_WORDS, script_of
 
 # After so many collisions an entity's surrogate grows by one character, so that crowded formats cannot run out.
 ATTEMPTS_PER_LENGTH = 4
@@ -34,6 +34,13 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
         case "ipv6":
             grown = re.sub(r"\w+", "0000", value) if growth else value
             return re.sub(r"\w", lambda _: random.choice("123456789abcdef"), grown)
+        case "mac":
+            return random.randbytes(6).hex(":")
+        case "address":
+            return re.sub(r"\w+", lambda word: _address_word(random, word[0], growth), value)
+        case "private_key":
+            # A letter after a backslash is an escaped line break, which stays.
+            return re.sub(r"(?<!\\)\w+", lambda run: _scrambled(random, run[0]), value + "0" * growth)
         case "iban":
             account = _scrambled(random, value[4:] + "0" * growth)
             return f"{value[:2]}{98 - iban_remainder(f'{value[:2]}00{account}'):02}{account}"
@@ -49,7 +56,7 @@ def draw_surrogate(key: bytes, kind: str, value: str, attempt: int = 0) -> str:
 
 def write_like(written: str, kind: str, surrogate: str) -> str:
     """Give a surrogate the grouping and the capitals of the mention that it replaces."""
-    if kind == "secret":
+    if kind in ("private_key", "secret"):
         return surrogate
     if kind in GROUPED_KINDS:
         characters = iter(surrogate)
@@ -82,6 +89,16 @@ def _family_name(random: Random, name: str, growth: int) -> str:
     return re.sub(r"\w+", draw, name + "x" * growth)
 
 
+def _address_word(random: Random, word: str, growth: int) -> str:
+    """Draw another house number or name, and keep the words and endings that tell the kind of street."""
+    if word in STREET_WORDS:
+        return word
+    if word[0].isdigit():
+        return random.choice(string.digits[1:]) + _scrambled(random, "0" * growth + word[1:])
+    ending = next(filter(word.endswith, GERMAN_STREETS), "")
+    return _family_name(random, word.removesuffix(ending), growth) + ending
+
+
 def _scrambled(random: Random, text: str) -> str:
     """Replace each digit by a digit and each letter by one of its script and case, and keep the rest."""
     return "".join(random.choice(_alike(character)) for character in text)

@@ -4,6 +4,7 @@ All names, addresses, numbers and credentials here are made up for the tests.
 """
 
 import re
+import time
 
 import pytest
 
@@ -12,6 +13,8 @@ from quotewatch.llm.pii.detection import find_mentions, iban_remainder, luhn_sum
 from quotewatch.llm.pii.names import GIVEN_NAMES
 from tests.llm.support import ODD_TEXTS, VERY_LONG_TEXT, in_order, table_of
 
+KEY_BLOCK = "-----BEGIN TEST PRIVATE KEY-----{}-----END TEST PRIVATE KEY-----"
+
 # A mention, its kind, and the form that its surrogate must have.
 MENTIONS = [
     ("Jo.Doe7@mail.example.com", "email", r"[A-Z][a-z]\.[A-Z][a-z]{2}\d@[a-z]{4}\.[a-z]{7}\.com"),
@@ -25,6 +28,20 @@ MENTIONS = [
     ("000-12-3456", "national_id", r"\d{3}-\d\d-\d{4}"),
     ('token = "0123456789abcdef"', "secret", r'token = "[0-9a-f]{16}"'),
     ("AKIA" + "TEST" * 4, "secret", r"AKIA[A-Z]{16}"),
+    ("eyJtYWRlIHVw.eyJ0ZXN0Ijox.bm90IHJlYWw", "secret", r"eyJ\w{9}\.(?!eyJ0ZXN0)\w{12}\.(?!bm90IH)\w{11}"),
+    ("postgres://app:made!up@localhost/db", "secret", r"postgres://app:[a-z]{4}![a-z]{2}@localhost/db"),
+    ("password: Made4Test&7xyz", "secret", r"password: \w{9}&\d(?!xyz)[a-z]{3}"),
+    ("/a?token=made1up23&page=2", "secret", r"/a\?token=\w{9}&page=2"),
+    ("secret_key = 'm.a(d)e,u;p1'", "secret", r"secret_key = '\w\.\w\(\w\)\w,\w;\w\d'"),
+    ("Bearer made.up.0123456789", "secret", r"Bearer [a-z]{4}\.[a-z]{2}\.\d{10}"),
+    (KEY_BLOCK.format("\nMade+Up/1\n"), "private_key", KEY_BLOCK.format(r"\n\w{4}\+\w\w/\d\n")),
+    (KEY_BLOCK.format(r"\nMade+Up/2\n"), "private_key", KEY_BLOCK.format(r"\\n\w{4}\+\w\w/\d\\n")),
+    ("Tel.: 030 5550 1234", "phone", r"Tel\.: \d{3} \d{4} \d{4}"),
+    ("00:00:5E:00:53:AF", "mac", r"([0-9A-F]{2}:){5}[0-9A-F]{2}"),
+    ("12B Old Quill Road", "address", r"[1-9]\d[A-Z] [A-Z][a-z]{2} [A-Z][a-z]{4} Road"),
+    ("7, rue de la Plume", "address", r"[1-9], rue de la [A-Z][a-z]{4}"),
+    ("Calle del Tintero 45", "address", r"Calle del [A-Z][a-z]{6} [1-9]\d"),
+    ("Federstraße 3a", "address", r"[A-Z][a-z]{4}straße [1-9][a-z]"),
     ("Dr. O'Quill-Vane", "family_name", r"Dr\. [A-Z]'[A-Z][a-z]{4}-[A-Z][a-z]{3}"),
 ]
 HARMLESS = "Version 4.0.1 of 2021-03-14, 12:30:45, 999.1.1.1, pi 3.1415926535897932, a@b, Anna sang, password: unknown"
@@ -50,6 +67,21 @@ def test_texts_without_entities_stay_as_they_are(spark):
     assert long.startswith(VERY_LONG_TEXT) and "example" not in long
 
 
+@pytest.mark.parametrize(
+    "text",
+    ["http://example.com:80/a@b", "token = hashlib.sha256(x)", "Bearer of 2 letters", "3 cars on Quill Road", "hotel 12"],
+)
+def test_lookalikes_are_no_mentions(text):
+    assert find_mentions(text) == []
+
+
+@pytest.mark.parametrize("unit", ["eyJ-", "://a:", "token=", "token='a", "-----BEGIN PRIVATE KEY-----a", "1 Aa ", "&a"])
+def test_endless_near_misses_take_linear_time(unit):
+    start = time.process_time()
+    find_mentions("token=" + unit * (500_000 // len(unit)))
+    assert time.process_time() - start < 10
+
+
 def test_names_keep_gender_script_and_coreference(spark):
     texts = ["Anna Quill met John Quill", "Ms. Quill, or Anna Vane, or just ANNA", "Иван Тестов и Ольга Тестова"]
     first, second, third = (re.findall(r"\w+", text) for text in replaced(spark, texts))
