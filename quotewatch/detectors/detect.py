@@ -210,7 +210,8 @@ def _score_each_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], s
         if row_id is None:
             return _score_long_series(long_rows.drop("series_rows"), key, by, settings)
         frame, series = checkpoint(long_rows.withColumn("row_id", row_id)), lengths.where(is_long).drop("series_rows")
-        return _score_points(Points(frame, series, size["long_rows"], size["long"], size["largest"]), settings)
+        counts = size["long_rows"], size["long"], size["largest"], settings.short_series_rows + 1
+        return _score_points(Points(frame, series, *counts), settings)
 
     short_rows = marked.where(length.isNull()).select(rows.columns)
     return DataFrame.union(*run_together(rows.sparkSession, [lambda: checkpoint(score_short(short_rows)), score_long]))

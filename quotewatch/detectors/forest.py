@@ -140,8 +140,8 @@ class ForestModel(Model):
 
     cutoff_basis = "forest_score"
 
-    def __init__(self, forests: DataFrame):
-        self._forests = ModelTable(forests, "series")
+    def __init__(self, forests: DataFrame, is_single: bool = False):
+        self._forests = ModelTable(forests, "series", is_single)
 
     @staticmethod
     def score_short_series(features: np.ndarray, draws: np.ndarray, settings: Settings) -> dict[str, np.ndarray]:
@@ -156,7 +156,7 @@ class ForestModel(Model):
             return as_row(series=pool["series"][0].as_py(), **nodes._asdict())
 
         pools = points.lowest_draws(settings.trees * settings.tree_rows)
-        return cls(map_groups(pools, "series", grow, FOREST_SCHEMA, points.series_tasks))
+        return cls(map_groups(pools, "series", grow, FOREST_SCHEMA, points.series_tasks), points.is_single)
 
     def score_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
         return self._forests.extend(rows, _add_scores, "forest_score double")

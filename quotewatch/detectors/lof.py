@@ -1,26 +1,34 @@
 """Local outlier factor (Breunig et al. 2000): strange rows lie in thinner regions than their neighbours do.
 
-The work is a neighbour search, followed by the two joins in ``densities``.
+The work is a neighbour search, followed by the two joins in ``densities``. Short series need neither
+join: one grouped pass fits each of them within a task.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from functools import reduce
 from typing import Self
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
+from quotewatch.detectors.arrays import feature_matrix
 from quotewatch.detectors.base import Model
-from quotewatch.detectors.densities import Lists, join_lists
+from quotewatch.detectors.densities import DENSITY_SCHEMA, Lists, join_lists
+from quotewatch.detectors.groups import map_groups
 from quotewatch.detectors.neighbours.cells import Cells
 from quotewatch.detectors.neighbours.search import Search
 from quotewatch.detectors.neighbours.within_cell import nearest
 from quotewatch.detectors.points import Points
 from quotewatch.detectors.settings import Settings
 from quotewatch.operators.skew import sized
+from quotewatch.session import checkpoint
 
 # A score must exceed this multiple of the cutoff, so that rounding noise cannot split equal scores.
 CUTOFF_MARGIN = 1.000000001
 
+FITTED_SCHEMA = f"{DENSITY_SCHEMA}, lof_score double, lof_factor double, lof_radius double"
+
 
 @dataclass(frozen=True)
 class LofModel(Model):
@@ -35,22 +43,23 @@ class LofModel(Model):
 
     @staticmethod
     def score_short_series(features: np.ndarray, draws: np.ndarray, settings: Settings) -> dict[str, np.ndarray]:
-        lists = Lists(np.arange(len(features)), *nearest(features, features, settings.neighbours + 1))
-        their_radii = lists.radii()[lists.neighbours]
-        theirs = their_radii, lists.densities(their_radii)[lists.neighbours]
-        factors = lists.scores(*theirs)
-        return {
-            "lof_score": lists.scores(*theirs, as_new=True) if settings.novelty else factors,
-            "lof_cutoff": np.quantile(factors, 1 - settings.contamination),
-            "lof_radius": lists.radii(settings.novelty),
-        }
+        fitted = _fit_series(features, settings)
+        cutoff = np.quantile(fitted["lof_factor"], 1 - settings.contamination)
+        return {"lof_score": fitted["lof_score"], "lof_cutoff": cutoff, "lof_radius": fitted["lof_radius"]}
 
     @classmethod
     def fit(cls, points: Points, settings: Settings) -> Self:
-        search = Search.among(points, settings.neighbours + 1, settings.recall)
-        joined = join_lists(search.for_fitted(points), points.n_rows, points.n_rows)
-        densities = joined.densities()
-        return cls(search, densities, joined.scores(densities, as_new=settings.novelty))
+        (short, long), densities, scores = points.by_length(settings.short_series_rows), [], []
+        search = Search.among(long, settings.neighbours + 1, settings.recall)
+        if long.n_rows:
+            joined = join_lists(search.for_fitted(long), long.n_rows, long.n_rows)
+            densities.append(joined.densities())
+            scores.append(joined.scores(densities[0], as_new=settings.novelty))
+        if short.n_rows:
+            search, fitted = replace(search, cells=search.cells.with_uncut(short)), _fit_each_series(short, settings)
+            densities.append(fitted.select("row_id", "radius", "density"))
+            scores.append(fitted.drop("radius", "density"))
+        return cls(search, reduce(DataFrame.unionByName, densities), reduce(DataFrame.unionByName, scores))
 
     def score_fitted(self, rows: DataFrame, n_rows: int) -> DataFrame:
         return rows.join(sized(self.fitted_scores, n_rows), "row_id")
@@ -71,3 +80,28 @@ class LofModel(Model):
     @staticmethod
     def verdict(score: Column, cutoff: Column) -> tuple[Column, Column, Column]:
         return score, cutoff, score > CUTOFF_MARGIN * cutoff
+
+
+def _fit_series(features: np.ndarray, settings: Settings) -> dict[str, np.ndarray]:
+    """Return the values of ``FITTED_SCHEMA`` for one series, given in key order."""
+    lists = Lists(np.arange(len(features)), *nearest(features, features, settings.neighbours + 1))
+    their_radii = lists.radii()[lists.neighbours]
+    densities = lists.densities(their_radii)
+    theirs = their_radii, densities[lists.neighbours]
+    factors = lists.scores(*theirs)
+    return {
+        "radius": lists.radii(),
+        "density": densities,
+        "lof_score": lists.scores(*theirs, as_new=True) if settings.novelty else factors,
+        "lof_factor": factors,
+        "lof_radius": lists.radii(settings.novelty),
+    }
+
+
+def _fit_each_series(short: Points, settings: Settings) -> DataFrame:
+    def fit_one(series: pa.Table) -> pa.Table:
+        series = series.sort_by("row_id")
+        return pa.table({"row_id": series["row_id"], **_fit_series(feature_matrix(series), settings)})
+
+    rows = short.frame.select("series", "row_id", "features")
+    return checkpoint(map_groups(rows, "series", fit_one, FITTED_SCHEMA, short.series_tasks))

@@ -1,11 +1,12 @@
 """Bringing each row together with the model of its series or cell."""
 
 from collections.abc import Callable, Iterator
+from functools import cached_property
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
@@ -24,23 +25,33 @@ ModelFunction = Callable[[dict[str, Any] | None, pa.Table], pa.Table]
 
 
 class ModelTable:
-    """A checkpointed table with one row per ``key``, each holding a model of bounded size in its arrays.
+    """A table, computed once, with one row per ``key``, each holding a model of bounded size in its arrays.
 
     The number of models grows with the data, so their total size is measured. While it is small they are
     broadcast and rows stay where they are; beyond that, rows are shuffled to their models in slices.
+    A table that ``is_single``, with one model at most, is fetched as it is computed and needs no checkpoint.
     """
 
-    def __init__(self, frame: DataFrame, key: str, **measures: Column):
+    def __init__(self, frame: DataFrame, key: str, is_single: bool = False, **measures: Column):
         arrays = [field.name for field in frame.schema if isinstance(field.dataType, ArrayType)]
-        self.frame, measured = checkpoint_measured(frame, **measures, **{name: F.sum(F.size(name)) for name in arrays})
-        self.key, self.measured = key, measured
+        measures |= {name: F.sum(F.size(name)) for name in arrays}
+        if is_single:
+            self._fetched, measured = _fetch_measured(frame, rows=F.count("*"), **measures)
+        else:
+            self.frame, measured = checkpoint_measured(frame, **measures)
+        self.key, self.measured, self._spark, self._schema = key, measured, frame.sparkSession, frame.schema
         self.lengths: dict[str, int] = {name: measured[name] or 0 for name in arrays}
         self._n_models, self._broadcast = measured["rows"], None
         if self._n_models <= BROADCAST_MODELS and 8 * sum(self.lengths.values()) <= BROADCAST_MODEL_BYTES:
-            models = self.frame.toArrow()
+            models = self._fetched if is_single else self.frame.toArrow()
             unpacked = [row_fields(models, row) for row in range(models.num_rows)]
             self._broadcast = frame.sparkSession.sparkContext.broadcast((models[key].combine_chunks(), unpacked))
 
+    @cached_property
+    def frame(self) -> DataFrame:
+        """The models, without the lineage that fitted them."""
+        return self._spark.createDataFrame(self._fetched, self._schema)
+
     def apply(self, rows: DataFrame, function: ModelFunction, schema: str, chunk_bytes: int = 0) -> DataFrame:
         """Call ``function(model, some_rows)`` on non-empty batches that share a model; None if they have none.
 
@@ -72,3 +83,9 @@ class ModelTable:
     def extend(self, rows: DataFrame, function: ModelFunction, *added: str) -> DataFrame:
         """Like ``apply``, for a function that returns its rows with the columns ``added`` at the end."""
         return self.apply(rows, function, ", ".join([columns_of(rows), *added]))
+
+
+def _fetch_measured(frame: DataFrame, **measures: Column) -> tuple[pa.Table, dict[str, Any]]:
+    observation = Observation()
+    fetched = frame.observe(observation, *[measure.alias(name) for name, measure in measures.items()]).toArrow()
+    return fetched, observation.get

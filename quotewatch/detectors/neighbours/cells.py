@@ -5,7 +5,7 @@ ones, and this repeats while any cell is crowded, so the number of levels grows
 data. A cell is numbered by the ``row_id`` of one of its rows, which makes numbers unique.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Any, Self
 
 import numpy as np
@@ -75,7 +75,8 @@ class Cells:
             if fruitless == FRUITLESS_LEVELS:
                 raise ArithmeticError(f"A cell of {largest} rows cannot be cut into cells that fit a task.")
             tasks = task_count(rows.sparkSession, points.n_rows // SAMPLE_PER_CUT) if levels else points.series_tasks
-            levels.append(_cut(rows.where(f"cell_rows > {limit}"), len(levels), target, k, tasks))
+            cuts = _cut(rows.where(f"cell_rows > {limit}"), len(levels), target, k, tasks)
+            levels.append(ModelTable(cuts, "cell", is_single=points.is_single and not levels))
             rows = checkpoint(levels[-1].extend(rows.drop("cell_rows"), _descend))
             before, limit = largest, max(limit, CROWDED_CELL_ROWS)
             if largest > limit:
@@ -102,6 +103,11 @@ class Cells:
         """About how many other cells a row near a border has to visit: a few boxes, or most cells around centres."""
         return self.n_cells if self.is_wide else min(self.n_cells, ADJACENT_BOXES)
 
+    def with_uncut(self, points: Points) -> Self:
+        """Add further series, each short enough to be one cell."""
+        members = self.members.unionByName(_in_root_cells(points.frame))
+        return replace(self, members=members, n_rows=self.n_rows + points.n_rows)
+
     def place(self, rows: DataFrame) -> DataFrame:
         """Put any rows of fitted series in their cells, in the form of ``members``."""
         rows = _in_root_cells(rows)
@@ -134,7 +140,7 @@ def _in_root_cells(rows: DataFrame, *extra: str) -> DataFrame:
     return rows.selectExpr("series", "series as cell", "row_id", "features", "double('Infinity') as clearance", *extra)
 
 
-def _cut(crowded: DataFrame, level: int, target: int, k: int, tasks: int) -> ModelTable:
+def _cut(crowded: DataFrame, level: int, target: int, k: int, tasks: int) -> DataFrame:
     """Return each crowded cell's cuts, found on a sample of bounded size."""
     per_leaf = max(SAMPLE_PER_CUT, 4 * k)
     rate = per_leaf * F.least(F.lit(1 / target), CUTS_PER_CELL / F.col("cell_rows"))
@@ -149,7 +155,7 @@ def _cut(crowded: DataFrame, level: int, target: int, k: int, tasks: int) -> Mod
         return as_row(cell=sample["cell"][0].as_py(), **fields, cells=cells)
 
     samples = crowded.where(draw_fraction(draw(["row_id"], seed=level)) <= rate).select("cell", "row_id", "features")
-    return ModelTable(map_groups(samples, "cell", find_cuts, CUTS_SCHEMA, tasks), "cell")
+    return map_groups(samples, "cell", find_cuts, CUTS_SCHEMA, tasks)
 
 
 def _with_cell_rows(rows: DataFrame, limit: int) -> tuple[DataFrame, int]:

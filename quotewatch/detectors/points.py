@@ -1,7 +1,7 @@
 """A table's usable rows in the one form that all detectors work on."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame
@@ -87,6 +87,7 @@ class Points:
         n_rows: The number of rows.
         n_series: The number of series.
         largest: The length of the longest series.
+        smallest: No series is shorter than this.
     """
 
     frame: DataFrame
@@ -94,6 +95,7 @@ class Points:
     n_rows: int
     n_series: int
     largest: int
+    smallest: int = FEWEST_ROWS
 
     @classmethod
     def of(cls, rows: DataFrame, key: Sequence[str], by: Sequence[str] = ()) -> Self:
@@ -104,11 +106,30 @@ class Points:
             return cls(frame, None, n_rows, 1, n_rows) if n_rows >= FEWEST_ROWS else cls(frame.limit(0), None, 0, 0, 0)
         rows = rows.select("*", series_key(by))
         lengths = rows.groupBy("series_key").agg(F.min("row_id").alias("series"), F.count("*").alias("series_rows"))
+        length = F.col("series_rows")
         lengths, size = checkpoint_measured(
-            lengths.where(F.col("series_rows") >= FEWEST_ROWS), total=F.sum("series_rows"), largest=F.max("series_rows")
+            lengths.where(length >= FEWEST_ROWS), total=F.sum(length), largest=F.max(length), smallest=F.min(length)
         )
         frame = checkpoint(attach(rows, lengths, ["series_key"], size["rows"]).drop("series_key"))
-        return cls(frame, lengths.drop("series_rows"), size["total"] or 0, size["rows"], size["largest"] or 0)
+        counts = [size[name] or 0 for name in ("total", "rows", "largest", "smallest")]
+        return cls(frame, lengths.drop("series_rows"), *counts)
+
+    def by_length(self, most_rows: int) -> tuple[Self, Self]:
+        """Return the series of up to ``most_rows`` rows and the longer ones. A whole table counts as long."""
+        none = replace(self, frame=self.frame.limit(0), n_rows=0, n_series=0, largest=0)
+        if self.series is None or self.smallest > most_rows:
+            return none, self
+        if self.largest <= most_rows:
+            return self, none
+        short, long = (self.frame.where(f"series_rows {side} {most_rows}") for side in ("<=", ">"))
+        n_rows, n_series = long.agg(F.count("*"), F.count_if(F.col("row_id") == F.col("series"))).first()
+        rest = {"n_rows": self.n_rows - n_rows, "n_series": self.n_series - n_series, "largest": most_rows}
+        return replace(self, frame=short, **rest), replace(self, frame=long, n_rows=n_rows, n_series=n_series)
+
+    @property
+    def is_single(self) -> bool:
+        """Whether there is just one series, and so one model per method."""
+        return self.n_series == 1
 
     @property
     def series_tasks(self) -> int:

@@ -191,7 +191,7 @@ def _landmark_machines(points: Points, nu: float, pool_rows: int, most_landmarks
         return as_row(series=pilot["series"], **_solved_over_buckets(pilot, totals, nu))
 
     pilots = _per_series(points, pool_rows, lambda pool, gamma: _pilot(pool, _steady(gamma), nu, most_landmarks))
-    pilots, rows = ModelTable(pilots, "series"), points.frame.select("series", "row_id", "features")
+    pilots, rows = ModelTable(pilots, "series", points.is_single), points.frame.select("series", "row_id", "features")
     buckets = (
         pilots.apply(rows, sum_buckets, BUCKET_SCHEMA, SUMMARY_CHUNK_BYTES)
         .groupBy("series", "bucket")
@@ -215,8 +215,8 @@ class SvmModel(Model):
     cutoff_basis = "svm_score"
     details = ("svm_gamma", "svm_weight")
 
-    def __init__(self, machines: DataFrame, **measures: Column):
-        self._machines = ModelTable(machines, "series", **measures)
+    def __init__(self, machines: DataFrame, is_single: bool = False, **measures: Column):
+        self._machines = ModelTable(machines, "series", is_single, **measures)
 
     @staticmethod
     def score_short_series(features: np.ndarray, draws: np.ndarray, settings: Settings) -> dict[str, np.ndarray]:
@@ -232,14 +232,14 @@ class SvmModel(Model):
     @classmethod
     def fit(cls, points: Points, settings: Settings) -> Self:
         if settings.svm_solver == "exact":
-            return cls(_exact_machines(points, settings.contamination))
+            return cls(_exact_machines(points, settings.contamination), points.is_single)
         accepted, is_accurate = [], F.col("unexplained") <= settings.svm_tolerance
         for attempt in ATTEMPTS:
             machines = _landmark_machines(points, settings.contamination, *attempt)
-            model = cls(reduce(DataFrame.union, accepted, machines), worst=F.max("unexplained"))
-            fitted, worst = model._machines.frame, model._machines.measured["worst"]
-            if worst <= settings.svm_tolerance:
+            model = cls(reduce(DataFrame.union, accepted, machines), points.is_single, worst=F.max("unexplained"))
+            if (worst := model._machines.measured["worst"]) <= settings.svm_tolerance:
                 return model
+            fitted = model._machines.frame
             accepted, coarse = [fitted.where(is_accurate)], fitted.where(~is_accurate).select("series")
             points = replace(points, frame=attach(points.frame, coarse, ["series"], points.n_series))
         raise _too_coarse(worst, settings)

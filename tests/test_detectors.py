@@ -114,11 +114,13 @@ def test_saved_detector_prepares_later_rows_as_it_did_its_sample(spark, warehous
         saved.load().score(spark.range(1))
 
 
-def test_saved_detector_scores_as_the_fitted_one_and_keeps_unknown_series(warehouse, lopsided, small_cells):
-    saved = SavedDetector(warehouse, "lopsided")
+@pytest.mark.parametrize("short", [100, 20_000])
+def test_saved_detector_scores_as_the_fitted_one_and_keeps_unknown_series(warehouse, lopsided, small_cells, short):
+    saved, settings = SavedDetector(warehouse, "lopsided"), Settings(short_series_rows=short)
     with pytest.raises(MissingModelError):
         saved.load()
-    detector, later = fit(lopsided.where("id % 4 > 0"), ["id"], by=["name"]), lopsided.where("id % 4 = 0")
+    detector = fit(lopsided.where("id % 4 > 0"), ["id"], by=["name"], settings=settings)
+    later = lopsided.where("id % 4 = 0")
     saved.save(detector)
     scored = ordered(saved.load().score(later), "id")
     pd.testing.assert_frame_equal(scored, ordered(detector.score(later), "id"))
@@ -128,6 +130,24 @@ def test_saved_detector_scores_as_the_fitted_one_and_keeps_unknown_series(wareho
     assert_lof(hot.lof_score, hot.lof_anomaly, points[np.arange(900) % 4 > 0], points[::4])
 
 
+def test_series_fitted_within_a_task_score_as_those_fitted_across_tasks(lopsided, small_cells):
+    def scored(short_rows: int) -> pd.DataFrame:
+        detector = fit(lopsided, ["id"], by=["name"], settings=replace(CLASSIC_LOF, short_series_rows=short_rows))
+        return ordered(detector.score(lopsided.withColumn("x0", lopsided.x0 + 0.01)), "id")
+
+    across_tasks = scored(1)
+    for short_rows in (100, 1000):
+        pd.testing.assert_frame_equal(scored(short_rows), across_tasks, rtol=1e-12)
+
+
+def test_only_the_rows_and_scores_of_a_whole_table_are_checkpointed(spark, monkeypatch):
+    table, saved = points_table(spark, CLOUDS["heap"]), []
+    write = type(table).checkpoint
+    monkeypatch.setattr(type(table), "checkpoint", lambda frame: saved.append(frame.columns) or write(frame))
+    detect(table, ["id"], settings=Settings(methods=("isolation_forest", "ocsvm")))
+    assert ["source" in columns for columns in saved] == [True, True]
+
+
 def test_many_rows_are_scored_in_slices_against_a_small_model(spark):
     fitted, later = CLOUDS["lattice"][:300], np.tile(CLOUDS["far outliers"], (3, 1))
     detector = fit(points_table(spark, fitted), ["id"], settings=CLASSIC_LOF)
