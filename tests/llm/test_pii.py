@@ -69,7 +69,7 @@ def test_texts_without_entities_stay_as_they_are(spark):
 
 @pytest.mark.parametrize(
     "text",
-    ["http://example.com:80/a@b", "token = hashlib.sha256(x)", "Bearer of 2 letters", "3 cars on Quill Road", "hotel 12"],
+    ["http://example.com:80/a@b", "token = hashlib.sha256(x)", "Bearer of 2 notes", "3 cars on Quill Road", "hotel 12"],
 )
 def test_lookalikes_are_no_mentions(text):
     assert find_mentions(text) == []
