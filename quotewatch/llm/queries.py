@@ -5,6 +5,7 @@ The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels``
 cleaned texts, are reported by their SHA-256 digests; call the operators themselves to keep them.
 """
 
+import logging
 import os
 from pathlib import Path
 
@@ -20,6 +21,9 @@ from quotewatch.llm.quality import fit_quality_model, judge_quality
 from quotewatch.llm.repeats import find_repeats
 from quotewatch.llm.toxicity import fit_toxicity_model, score_toxicity
 from quotewatch.llm.urls import judge_urls
+from quotewatch.session import spread
+
+log = logging.getLogger(__name__)
 
 PIECE_MODEL_FILE = "piece_bpe_32k.model"
 
@@ -54,7 +58,9 @@ def load_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
 
 def surrogate_key(spark: SparkSession) -> str:
     """Return the session's key for surrogates. Set it for any corpus that is to be passed on."""
-    return spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)
+    if (key := spark.conf.get(SURROGATE_KEY_SETTING, TRIAL_KEY)) == TRIAL_KEY:
+        log.warning("Surrogates are drawn with the public trial key; set %s to protect them.", SURROGATE_KEY_SETTING)
+    return key
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +84,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document into piece ids and decode these again."""
-    docs = read_table(spark, data_dir, "documents")
+    docs = spread(read_table(spark, data_dir, "documents").select("doc_id", "text"), "doc_id")
     return encode_pieces(docs, load_piece_model(tokenizer_dir), decode=True).select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),

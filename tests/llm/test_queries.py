@@ -109,3 +109,10 @@ def test_stage_takes_odd_and_empty_input(spark, small, name, stage):
     assert sorted(row.doc_id for row in result.collect() if row.doc_id < len(ODD_TEXTS)) == expected
     assert name == "sentencepiece" or result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), small.folder).collect() == []
+
+
+def test_only_the_public_key_for_surrogates_is_warned_of(spark, caplog):
+    session = spark.newSession()
+    session.conf.set(queries.SURROGATE_KEY_SETTING, "made up")
+    assert queries.surrogate_key(session) == "made up" and "trial key" not in caplog.text
+    assert queries.surrogate_key(spark) == queries.TRIAL_KEY and "trial key" in caplog.text
