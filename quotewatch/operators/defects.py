@@ -12,7 +12,7 @@ from quotewatch.operators.prices import dated_finite_prices
 from quotewatch.operators.quantiles import exact_quantile
 from quotewatch.operators.skew import attach_measured
 from quotewatch.operators.volatility import BAR_FEATURES
-from quotewatch.session import checkpoint
+from quotewatch.session import checkpoint, dealt_by
 
 SHORTEST_STUCK_RUN = 5
 
@@ -27,12 +27,16 @@ def stuck_runs(prices: DataFrame, source: Sequence[str], shortest: int = SHORTES
     """Return the stretches of at least ``shortest`` quoted days on which a source repeated one price.
 
     Of a day's finite prices the latest counts. That leaves one row per source and day, so the calendar
-    bounds what the windows see, however many records a source sends.
+    bounds what the windows see, however many records a source sends. The latest is first found among the
+    records of each input split, so that a heap of records of one day never meets in one task.
     """
     quotes = dated_finite_prices(prices.select(*source, "quote_date", "price", *ARRIVAL_ORDER))
+    day, n_rows = [*source, "quote_date"], prices.count()
+    quotes = dealt_by(quotes.withColumn("split", F.spark_partition_id()), n_rows, *day, "split")
+    candidates = latest_per_key(quotes, [*day, "split"], ARRIVAL_ORDER).drop("split")
     in_time = Window.partitionBy(*source).orderBy("quote_date")
     return (
-        latest_per_key(quotes, [*source, "quote_date"], ARRIVAL_ORDER)
+        latest_per_key(dealt_by(candidates, n_rows, *source), day, ARRIVAL_ORDER)
         .withColumn("moved", F.col("price") != F.lag("price").over(in_time))
         .withColumn("run", F.count_if("moved").over(in_time.rowsBetween(Window.unboundedPreceding, 0)))
         .groupBy(*source, "run", "price")

@@ -36,6 +36,9 @@ MAX_TASK_ROWS = 250_000
 WAVE_TASK_ROWS = 12_000
 MAX_WAVES = 3
 
+# Rows per task in stages that sort or hash all of their narrow rows; so many take a few hundred megabytes.
+HELD_TASK_ROWS = 500_000
+
 
 def build_session(
     app_name: str = "quotewatch", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -97,6 +100,16 @@ def task_count(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(cores, n_rows // MIN_TASK_ROWS), waves * cores, math.ceil(n_rows / MAX_TASK_ROWS))
 
 
+def dealt_by(rows: DataFrame, n_rows: int, *key: str) -> DataFrame:
+    """Shuffle about ``n_rows`` rows by ``key`` to so many tasks that each can hold its share in memory.
+
+    Spark sizes tasks by compressed bytes, and a feed's rows take many times those once they are sorted or hashed.
+    A grouping or window by ``key`` that follows needs no shuffle of its own.
+    """
+    busy = min(rows.sparkSession.sparkContext.defaultParallelism, n_rows // MIN_TASK_ROWS)
+    return rows.repartition(max(2, busy, math.ceil(n_rows / HELD_TASK_ROWS)), *key)
+
+
 def spread(scan: DataFrame, *key: str) -> DataFrame:
     """Deal a few small files out to all cores, by a ``key`` of many different values; larger scans stay put.
 
