@@ -13,16 +13,20 @@ from pyspark.sql import functions as F
 
 from quotewatch.detectors.arrays import as_row, feature_matrix, with_columns
 from quotewatch.detectors.base import Model
-from quotewatch.detectors.groups import map_groups
+from quotewatch.detectors.groups import cogroup_in_slices, columns_of, map_groups
 from quotewatch.detectors.model_table import ModelTable
 from quotewatch.detectors.points import Points
 from quotewatch.detectors.settings import Settings
+from quotewatch.session import checkpoint
 
 EULER_CONSTANT = 0.5772156649
 
 # Rows are walked down all trees in blocks of about this many (row, tree) pairs, which fit the processor's cache.
 BLOCK_PAIRS = 1 << 14
 
+# A series of up to about this many rows takes fewer bytes than its forest.
+REGROWN_ROWS = 2_000
+
 NODE_SCHEMA = "tree int, node int, feature string, split_value double, n_rows int"
 FOREST_SCHEMA = (
     "series bigint, tree array<bigint>, node array<bigint>, feature array<bigint>, split_value array<double>,"
@@ -135,6 +139,30 @@ def _add_scores(forest: dict[str, Any], rows: pa.Table) -> pa.Table:
     return with_columns(rows, forest_score=forest_scores(nodes, feature_matrix(rows)))
 
 
+def _grown_on(pool: pa.Table, settings: Settings) -> dict[str, np.ndarray]:
+    pool = pool.sort_by("row_id")
+    return grow_forest(feature_matrix(pool), pool["draw"].to_numpy(), settings)._asdict()
+
+
+def _forest_of_each(pools: DataFrame, settings: Settings, tasks: int) -> DataFrame:
+    def grow(pool: pa.Table) -> pa.Table:
+        return as_row(series=pool["series"][0].as_py(), **_grown_on(pool, settings))
+
+    return map_groups(pools, "series", grow, FOREST_SCHEMA, tasks)
+
+
+def _node_rows(forests: DataFrame, features: list[str]) -> DataFrame:
+    inner = F.col("feature") >= 0
+    return forests.select("series", F.inline(F.arrays_zip(*Nodes._fields))).select(
+        "series",
+        F.col("tree").cast("int"),
+        F.col("node").cast("int"),
+        F.get(F.lit(features), F.col("feature").cast("int")).alias("feature"),
+        F.when(inner, F.col("split_value")).alias("split_value"),
+        F.col("n_rows").cast("int"),
+    )
+
+
 class ForestModel(Model):
     """One isolation forest per series."""
 
@@ -150,28 +178,16 @@ class ForestModel(Model):
 
     @classmethod
     def fit(cls, points: Points, settings: Settings) -> Self:
-        def grow(pool: pa.Table) -> pa.Table:
-            pool = pool.sort_by("row_id")
-            nodes = grow_forest(feature_matrix(pool), pool["draw"].to_numpy(), settings)
-            return as_row(series=pool["series"][0].as_py(), **nodes._asdict())
-
         pools = points.lowest_draws(settings.trees * settings.tree_rows)
-        return cls(map_groups(pools, "series", grow, FOREST_SCHEMA, points.series_tasks), points.is_single)
+        if not points.is_single and points.n_rows <= points.n_series * REGROWN_ROWS:
+            return _RegrownForests(points, pools, settings)
+        return cls(_forest_of_each(pools, settings, points.series_tasks), points.is_single)
 
     def score_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
         return self._forests.extend(rows, _add_scores, "forest_score double")
 
     def to_tables(self, features: list[str]) -> dict[str, DataFrame]:
-        inner = F.col("feature") >= 0
-        nodes = self._forests.frame.select("series", F.inline(F.arrays_zip(*Nodes._fields))).select(
-            "series",
-            F.col("tree").cast("int"),
-            F.col("node").cast("int"),
-            F.get(F.lit(features), F.col("feature").cast("int")).alias("feature"),
-            F.when(inner, F.col("split_value")).alias("split_value"),
-            F.col("n_rows").cast("int"),
-        )
-        return {"nodes": nodes}
+        return {"nodes": _node_rows(self._forests.frame, features)}
 
     @classmethod
     def from_tables(cls, tables: dict[str, DataFrame], features: list[str], settings: Settings) -> Self:
@@ -183,3 +199,21 @@ class ForestModel(Model):
         # A forest has fewer than 2 * trees * tree_rows nodes, however long its series is.
         forests = tables["nodes"].groupBy("series").agg(F.collect_list(node).alias("nodes"))
         return cls(forests.select("series", *[F.col("nodes")[name].alias(name) for name in Nodes._fields]))
+
+
+class _RegrownForests(ForestModel):
+    """The forests of short series, kept as their rows. The same forest grows again wherever rows are scored."""
+
+    def __init__(self, points: Points, pools: DataFrame, settings: Settings):
+        self._points, self._pools, self._settings = points, pools, settings
+
+    def score_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
+        settings, schema = self._settings, f"{columns_of(rows)}, forest_score double"
+
+        def score(some_rows: pa.Table, pool: pa.Table) -> pa.Table:
+            return _add_scores(_grown_on(pool, settings), some_rows)
+
+        return cogroup_in_slices(checkpoint(rows), self._pools, "series", score, schema, n_rows, self._points.n_rows)
+
+    def to_tables(self, features: list[str]) -> dict[str, DataFrame]:
+        return {"nodes": _node_rows(_forest_of_each(self._pools, self._settings, self._points.series_tasks), features)}
