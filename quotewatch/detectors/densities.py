@@ -10,7 +10,8 @@ n <= k rows has lists of n, which makes k = n - 1 without further ado.
 
 Radii and then densities have to reach every list that names their row. While they are few enough they
 are broadcast. Beyond that, joining every list entry would shuffle k times the table; but nearby rows
-share most of their neighbours, so each value is joined only once per block of lists.
+share most of their neighbours, so each value is joined only once per block of lists. The lists
+travel to those values in ``parcels``.
 """
 
 from collections.abc import Callable
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from quotewatch.detectors.arrays import feature_matrix
 from quotewatch.detectors.groups import cogroup
 from quotewatch.detectors.neighbours.search import radius
+from quotewatch.detectors.parcels import in_parcels, unpack
 from quotewatch.operators.skew import fits_broadcast, sized
 from quotewatch.session import checkpoint, checkpoint_measured, no_rows, task_count
 
@@ -34,6 +36,9 @@ SMALLEST_REACH = 1e-10
 DENSITY_SCHEMA = "row_id bigint, radius double, density double"
 SCORE_SCHEMA = "row_id bigint, lof_score double, lof_factor double, lof_radius double"
 
+# Gives a named value for every entry of a block's lists, given that value for the block's own rows.
+Lookup = Callable[[str, np.ndarray], np.ndarray]
+
 
 class ListJoin(Protocol):
     """A search's lists, ready to be joined with values of the rows that they name."""
@@ -45,12 +50,12 @@ class ListJoin(Protocol):
         """Return every row's ``lof_score``, its classic ``lof_factor`` and the ``lof_radius`` that it was judged in."""
 
 
-def join_lists(lists: DataFrame, n_lists: int, n_fitted: int) -> ListJoin:
-    """Choose the join for ``n_lists`` lists of a search among ``n_fitted`` rows."""
+def join_lists(lists: DataFrame, n_lists: int, n_fitted: int, are_new: bool = False) -> ListJoin:
+    """Choose the join for ``n_lists`` lists of a search among ``n_fitted`` rows, made for those or for new ones."""
     # The densities are yet to be computed, but their number and their fixed width are known.
     if fits_broadcast(no_rows(lists.sparkSession, DENSITY_SCHEMA), n_fitted):
         return _BroadcastJoin(lists)
-    return _BlockJoin(lists, n_lists)
+    return _BlockJoin(lists, n_lists, are_new)
 
 
 def classic_factors(lists: DataFrame, n_rows: int) -> DataFrame:
@@ -134,33 +139,49 @@ class _BroadcastJoin:
 
 
 class _BlockJoin:
-    """Joins values to the distinct rows that each block names, and looks up the entries within the block's task."""
-
-    def __init__(self, lists: DataFrame, n_lists: int):
-        named, size = checkpoint_measured(lists.selectExpr("block", "explode(neighbours) as row_id").distinct())
-        self._lists, self._named = lists, sized(named, size["rows"])
+    """Joins values to the distinct rows that each block names, and looks up the entries within the block's task.
+
+    A block of fitted rows works out its own rows' values, so only those of other blocks are joined to it.
+    """
+
+    def __init__(self, lists: DataFrame, n_lists: int, are_new: bool):
+        parcels = checkpoint(in_parcels(lists))
+        ids = parcels.withColumn("owners", F.expr("array()::array<bigint>")) if are_new else parcels
+        named, owners = (F.flatten(F.collect_list(each)) for each in (F.array_except("named", "owners"), "owners"))
+        foreign = ids.groupBy("block").agg(F.array_except(named, owners).alias("named"))
+        foreign, size = checkpoint_measured(foreign.selectExpr("block", "explode(named) as row_id"))
+        self._parcels, self._foreign = parcels.select("block", "parcel"), sized(foreign, size["rows"])
+        self._radii = lists.select("row_id", radius().alias("radius"))
         self._tasks = task_count(lists.sparkSession, n_lists)
 
     def densities(self) -> DataFrame:
-        def compute(lists: Lists, their_radii: np.ndarray) -> dict[str, np.ndarray]:
-            return {"radius": lists.radii(), "density": lists.densities(their_radii)}
+        def compute(lists: Lists, theirs: Lookup) -> dict[str, np.ndarray]:
+            return {"radius": lists.radii(), "density": lists.densities(theirs("radius", lists.radii()))}
 
-        return checkpoint(self._apply(self._lists.select("row_id", radius().alias("radius")), compute, DENSITY_SCHEMA))
+        return checkpoint(self._apply(self._radii, compute, DENSITY_SCHEMA))
 
     def scores(self, densities: DataFrame, as_new: bool) -> DataFrame:
-        def compute(lists: Lists, *theirs: np.ndarray) -> dict[str, np.ndarray]:
-            score, factor = lists.scores(*theirs, as_new), lists.scores(*theirs)
+        def compute(lists: Lists, theirs: Lookup) -> dict[str, np.ndarray]:
+            their_radii = theirs("radius", lists.radii())
+            values = their_radii, theirs("density", lists.densities(their_radii))
+            score, factor = lists.scores(*values, as_new), lists.scores(*values)
             return {"lof_score": score, "lof_factor": factor, "lof_radius": lists.radii(as_new)}
 
         return self._apply(densities, compute, SCORE_SCHEMA)
 
     def _apply(self, values: DataFrame, compute: Callable[..., dict[str, np.ndarray]], schema: str) -> DataFrame:
-        """Call ``compute(lists, *theirs)`` per block, with each further column of ``values`` for every entry."""
+        """Call ``compute(lists, theirs)`` per block, with a ``Lookup`` in the columns of ``values``."""
+
+        def on_block(parcels: pa.Table, known: pa.Table) -> pa.Table:
+            parts = map(unpack, parcels["parcel"].to_pylist())
+            lists = Lists.of(pa.concat_tables(parts, promote_options="permissive"))
+            # The first match counts, so a new row is never taken for the fitted row that has the same number.
+            ids = pa.array(np.r_[known["row_id"].to_numpy(), lists.row_ids])
+            places = pc.index_in(lists.neighbours.ravel(), ids).to_numpy().reshape(lists.neighbours.shape)
+
+            def theirs(name: str, own: np.ndarray) -> np.ndarray:
+                return np.r_[known[name].to_numpy(), own][places]
 
-        def on_block(block: pa.Table, known: pa.Table) -> pa.Table:
-            lists = Lists.of(block)
-            places = pc.index_in(lists.neighbours.ravel(), known["row_id"]).to_numpy().reshape(lists.neighbours.shape)
-            theirs = [column.to_numpy()[places] for column in known.drop_columns(["block", "row_id"]).columns]
-            return pa.table({"row_id": lists.row_ids, **compute(lists, *theirs)})
+            return pa.table({"row_id": lists.row_ids, **compute(lists, theirs)})
 
-        return cogroup(self._lists, values.join(self._named, "row_id"), ["block"], on_block, schema, self._tasks)
+        return cogroup(self._parcels, values.join(self._foreign, "row_id"), ["block"], on_block, schema, self._tasks)

@@ -65,7 +65,7 @@ class LofModel(Model):
         return rows.join(sized(self.fitted_scores, n_rows), "row_id")
 
     def score_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        joined = join_lists(self.search.for_new(rows, n_rows), n_rows, self.search.cells.n_rows)
+        joined = join_lists(self.search.for_new(rows, n_rows), n_rows, self.search.cells.n_rows, are_new=True)
         scores = joined.scores(self.densities, as_new=True)
         return rows.join(sized(scores.drop("lof_factor"), n_rows), "row_id")
 
