@@ -3,17 +3,19 @@
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from hypothesis.extra.numpy import arrays
 from pyspark.sql import functions as F
 
-from quotewatch.detectors.neighbours import cells
+from quotewatch.detectors.neighbours import cells, search
 from quotewatch.detectors.neighbours.centres import gather_around_centres
 from quotewatch.detectors.neighbours.kdtree import cut_into_leaves
 from quotewatch.detectors.neighbours.peers import neighbour_lists
 from quotewatch.detectors.neighbours.within_cell import nearest
+from quotewatch.detectors.parcels import pack
 from quotewatch.detectors.points import Points, feature_rows
 from quotewatch.detectors.settings import CLASSIC_LOF
 from tests import brute_force
@@ -91,3 +93,15 @@ def test_cell_that_cannot_be_cut_is_an_error(spark, small_cells, monkeypatch):
     monkeypatch.setattr(cells, "_without_spare_copies", lambda rows, k, most_copies: (rows, True))
     with pytest.raises(ArithmeticError, match="cannot be cut"):
         found_lists(spark, np.zeros((400, 1)))
+
+
+def test_answers_travel_in_parcels_and_are_merged_a_few_at_a_time(spark, small_cells, monkeypatch):
+    points, map_chunks, shuffled = CLOUDS["far outliers"][:600], search.map_chunks, set()
+    monkeypatch.setattr(search, "SLICE_ROWS", 10)
+    monkeypatch.setattr(search, "map_chunks", lambda *given: shuffled.update(given[0].columns) or map_chunks(*given))
+    assert np.array_equal(found_lists(spark, points), brute_force.neighbours(points)[0])
+    assert shuffled == {"block", "parcel", "is_answer"}
+
+    answers = [pack(pa.table({"row_id": [7], "neighbours": [[n]], "distances": [[30.0 - n]]})) for n in range(30)]
+    [merged] = search._merge_sorted([pa.table({"block": [0] * 30, "parcel": answers})], k=2)
+    assert merged.to_pylist() == [{"row_id": 7, "neighbours": [29, 28], "distances": [1.0, 2.0]}]
