@@ -4,6 +4,7 @@ By its definition a forest sees at most ``trees * tree_rows`` rows of a series.
 lottery numbers picks them, one task grows the forest, and scoring is a map over all rows.
 """
 
+from collections.abc import Iterator
 from typing import Any, NamedTuple, Self
 
 import numpy as np
@@ -11,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotewatch.detectors.arrays import as_row, feature_matrix, with_columns
+from quotewatch.detectors.arrays import as_row, feature_matrix, row_blocks, with_columns
 from quotewatch.detectors.base import Model
 from quotewatch.detectors.groups import cogroup_in_slices, columns_of, map_groups
 from quotewatch.detectors.model_table import ModelTable
@@ -24,6 +25,11 @@ EULER_CONSTANT = 0.5772156649
 # Rows are walked down all trees in blocks of about this many (row, tree) pairs, which fit the processor's cache.
 BLOCK_PAIRS = 1 << 14
 
+# For so many rows, trying every split on whole columns is faster than looking up each row's next split.
+FEWEST_SWEPT_ROWS = 5_000
+MOST_SWEPT_ROWS = 100_000
+SCORED_CHUNK_BYTES = 6 << 20
+
 # A series of up to about this many rows takes fewer bytes than its forest.
 REGROWN_ROWS = 2_000
 
@@ -122,7 +128,15 @@ def forest_scores(nodes: Nodes, features: np.ndarray) -> np.ndarray:
     feature[place[inner]], split[place[inner]] = nodes.feature[inner], nodes.split_value[inner]
     path_length[(place << (depth - level))[~inner]] = level[~inner] + average_path_length(nodes.n_rows[~inner])
 
-    mean_paths = []
+    find_ends = _swept_ends if len(features) >= FEWEST_SWEPT_ROWS else _walked_ends
+    mean_paths = [path_length.take(ends).mean(axis=1) for ends in find_ends(features, feature, split, n_trees, depth)]
+    return 2 ** -(np.concatenate(mean_paths) / average_path_length(nodes.n_rows.max()))
+
+
+def _walked_ends(
+    features: np.ndarray, feature: np.ndarray, split: np.ndarray, n_trees: int, depth: int
+) -> Iterator[np.ndarray]:
+    """Yield, block by block, each row's node on the last level of every tree."""
     for block in np.array_split(features, 1 + len(features) * n_trees // BLOCK_PAIRS):
         at = np.tile(np.arange(n_trees, 2 * n_trees), len(block))
         row_start = np.repeat(np.arange(0, block.size, block.shape[1]), n_trees)
@@ -130,8 +144,30 @@ def forest_scores(nodes: Nodes, features: np.ndarray) -> np.ndarray:
             goes_right = block.take(feature.take(at) + row_start) > split.take(at)
             at += at
             at += goes_right
-        mean_paths.append(path_length.take(at).reshape(-1, n_trees).mean(axis=1))
-    return 2 ** -(np.concatenate(mean_paths) / average_path_length(nodes.n_rows.max()))
+        yield at.reshape(-1, n_trees)
+
+
+def _swept_ends(
+    features: np.ndarray, feature: np.ndarray, split: np.ndarray, n_trees: int, depth: int
+) -> Iterator[np.ndarray]:
+    """Like ``_walked_ends``, trying each split on all rows at once. Values are replaced by their rank among splits."""
+    cuts, width = np.unique(split), 1 << int(depth)
+    tested, split_rank, is_inner = feature.tolist(), np.searchsorted(cuts, split).tolist(), np.isfinite(split).tolist()
+    narrow, roots = np.min_scalar_type(width - 1).type, np.arange(n_trees, 2 * n_trees)
+
+    def places_below(node: int, height: int, ranks: list[np.ndarray]) -> np.ndarray:
+        if not is_inner[node]:
+            return narrow((node << height) % width)
+        left, right = places_below(2 * node, height - 1, ranks), places_below(2 * node + 1, height - 1, ranks)
+        return left + (ranks[tested[node]] > split_rank[node]).view(np.uint8) * (right - left)
+
+    for block in np.array_split(features, 1 + len(features) // MOST_SWEPT_ROWS):
+        ranks = [np.searchsorted(cuts, values).astype(np.min_scalar_type(len(cuts))) for values in block.T]
+        places = np.empty((n_trees, len(block)), narrow)
+        for tree, root in enumerate(roots.tolist()):
+            places[tree] = places_below(root, int(depth), ranks)
+        for rows in row_blocks(len(block), 1 + BLOCK_PAIRS // n_trees):
+            yield np.ascontiguousarray(places[:, rows].T) + roots * width
 
 
 def _add_scores(forest: dict[str, Any], rows: pa.Table) -> pa.Table:
@@ -184,7 +220,7 @@ class ForestModel(Model):
         return cls(_forest_of_each(pools, settings, points.series_tasks), points.is_single)
 
     def score_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
-        return self._forests.extend(rows, _add_scores, "forest_score double")
+        return self._forests.apply(rows, _add_scores, f"{columns_of(rows)}, forest_score double", SCORED_CHUNK_BYTES)
 
     def to_tables(self, features: list[str]) -> dict[str, DataFrame]:
         return {"nodes": _node_rows(self._forests.frame, features)}

@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotewatch.functions.evaluation import where_computed
+from quotewatch.functions.parsing import is_finite
 from quotewatch.operators.ordering import ARRIVAL_ORDER, latest_per_key
-from quotewatch.operators.prices import QUOTE_KEY, dated_finite_prices
+from quotewatch.operators.prices import QUOTE_KEY
 from quotewatch.operators.quantiles import exact_quantile
 from quotewatch.operators.skew import attach_measured
-from quotewatch.session import checkpoint
+from quotewatch.session import checkpoint, dealt_by
 
 HISTORY_DAYS = 20
 DECIMALS = 6
@@ -17,10 +19,22 @@ MOVE_FEATURES = ("move", "from_recent", "from_market")
 
 
 def daily_prices(prices: DataFrame) -> DataFrame:
-    """Return each hub's price per day: the exact median of its reporters' current, finite quotes."""
-    current = latest_per_key(prices.select(*QUOTE_KEY, "price", *ARRIVAL_ORDER), QUOTE_KEY, ARRIVAL_ORDER)
-    quotes = checkpoint(dated_finite_prices(current).select(*HUB_DAY, "price"))
-    return exact_quantile(quotes, "price", 0.5, HUB_DAY).drop("n_values")
+    """Return each hub's price per day: the exact median of its reporters' current, finite quotes.
+
+    One shuffle by hub and day serves both steps. The median is read off a sort, so no day's quotes are gathered.
+    """
+    dated = where_computed(prices.select(*QUOTE_KEY, "price", *ARRIVAL_ORDER), F.isnotnull("quote_date"))
+    current = latest_per_key(dealt_by(dated, prices.count(), *HUB_DAY), [*HUB_DAY, "reporter_id"], ARRIVAL_ORDER)
+    rising, price = Window.partitionBy(*HUB_DAY).orderBy("price"), F.col("price")
+    n_quotes = F.count("*").over(rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    ranked = current.where(is_finite(price)).select(
+        *HUB_DAY,
+        price,
+        F.lead(price).over(rising).alias("next"),
+        ((n_quotes + 1) / 2 - F.row_number().over(rising)).alias("to_middle"),
+    )
+    median = F.when(F.col("to_middle") == 0, price).otherwise(price + 0.5 * (F.col("next") - price))
+    return ranked.where(F.col("to_middle").between(0, 0.5)).select(*HUB_DAY, median.alias("price"))
 
 
 def price_moves(days: DataFrame, history_days: int = HISTORY_DAYS) -> DataFrame:
