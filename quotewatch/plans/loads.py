@@ -61,7 +61,7 @@ class Load:
 
         The derived table is computed from the saved raw one, so the text is typed only once. CSV files
         without a required column or a well-formed line fail the job before either table changes. If no
-        field of theirs holds a line break, turn ``multi_line`` off to let several tasks share a large file.
+        field of theirs holds a line break, turn ``multi_line`` off to save a pass over large files.
         """
         with job_run(warehouse, f"{self.feed.name}_load"):
             delivered = self._read(warehouse, source, multi_line) if isinstance(source, str) else source
@@ -75,7 +75,7 @@ class Load:
         delivery = self.feed.read_csv(warehouse.spark, path, multi_line)
         if n_broken := warehouse.overwrite(self.broken_lines_table, delivery.broken_lines).count():
             log.warning("%d broken lines of %s are set aside in %s", n_broken, path, self.broken_lines_table)
-        if delivery.rows.isEmpty():
+        if not delivery.rows.select().take(1):
             raise UnusableDeliveryError(f"{path} holds no well-formed line.")
         return delivery.rows
 

@@ -11,6 +11,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from quotewatch.functions.names import column, normalised_name
 from quotewatch.sources.files import Files
+from quotewatch.sources.large_csv import large_files, read_records
 
 BROKEN_LINE = "_broken_line"
 
@@ -74,7 +75,7 @@ class Feed:
 
     def read_csv(self, spark: SparkSession, path: str, multi_line: bool = True) -> CsvDelivery:
         """Read CSV files with one common header; see ``from_lines`` and ``read_headed_csv``."""
-        return self.from_lines(csv_lines(spark.read, path, self.csv_header(spark, path, multi_line), multi_line))
+        return self.from_lines(_lines_in_splits(spark, path, self.csv_header(spark, path, multi_line), multi_line))
 
     def csv_header(self, spark: SparkSession, path: str, multi_line: bool = True) -> list[str]:
         """Return the header of the CSV files below ``path``, refusing one without the required columns."""
@@ -122,11 +123,32 @@ def csv_lines(
 
     The header's fields, as text, are followed by the text of a broken line, its file and that file's time.
     """
-    schema = StructType([StructField(name, StringType()) for name in (*header, BROKEN_LINE)])
+    schema = _line_schema(header)
     lines = reader.schema(schema).options(**CSV_OPTIONS, multiLine=multi_line, recursiveFileLookup=True).csv(path)
     return lines.selectExpr("*", "_metadata.file_path as _file", "_metadata.file_modification_time as _modified")
 
 
+def _line_schema(header: Sequence[str]) -> StructType:
+    return StructType([StructField(name, StringType()) for name in (*header, BROKEN_LINE)])
+
+
+def _lines_in_splits(spark: SparkSession, path: str, header: Sequence[str], multi_line: bool) -> DataFrame:
+    """Return ``csv_lines``, with each large file shared between tasks even if its fields may hold line breaks."""
+    lines = csv_lines(spark.read, path, header, multi_line)
+    if not multi_line or not (large := large_files(spark, path)):
+        return lines
+    for file in large:
+        if list(map(normalised_name, file.header)) != list(map(normalised_name, header)):
+            raise UnusableDeliveryError(f"The header {file.header} of {file.uri} differs from {header}.")
+    options = {name: CSV_OPTIONS[name] for name in ("escape", "columnNameOfCorruptRecord")}
+    fields = F.from_csv("record", _line_schema(header).toDDL(), options)
+    # Behind a generator each record is parsed once, however many filters ask for its fields.
+    records = read_records(spark, path, large).select("*", F.explode(F.array(fields)).alias("fields"))
+    as_delivered = F.replace(F.col("fields")[BROKEN_LINE], F.lit("\n"), "line_end")
+    shared = records.select(*[F.col("fields")[name] for name in header], as_delivered, "_file", "_modified")
+    return lines.where(~F.col("_file").isin([file.uri for file in large])).union(shared)
+
+
 def read_headed_csv(spark: SparkSession, path: str, infer_types: bool = False, multi_line: bool = True) -> DataFrame:
     """Read any CSV files under normalised column names, failing on a broken line or a differing header.
 

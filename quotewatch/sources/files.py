@@ -52,6 +52,14 @@ class Files:
         finally:
             stream.close()
 
+    def read_start(self, path: str, n_bytes: int) -> bytes:
+        """Return the first bytes of a file of any size."""
+        stream = self._fs.open(self._path(path))
+        try:
+            return bytes(stream.readNBytes(n_bytes))
+        finally:
+            stream.close()
+
     def write_text(self, path: str, text: str) -> None:
         """Create or replace a small file, and any missing folders above it."""
         stream = self._fs.create(self._path(path))
