@@ -4,7 +4,7 @@ The lists of one block name the same few rows again and again, at slowly rising
 hardly compresses. A parcel holds some lists of one block column by column, as Parquet, and loses nothing.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +26,18 @@ PARCEL_SCHEMA = "block bigint, parcel binary, owners array<bigint>, named array<
 
 def in_parcels(lists: DataFrame) -> DataFrame:
     """Pack lists where they lie. Beside each ``parcel`` stand its lists' ``owners`` and the rows ``named`` in it."""
+    return map_blocks(lists, labelled_parcel, PARCEL_SCHEMA)
+
+
+def map_blocks(lists: DataFrame, function: Callable[[pa.Table], pa.Table], schema: str) -> DataFrame:
+    """Call ``function`` with those lists of one block that lie together, without a shuffle."""
 
     def on_partition(chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
-        for chunk in chunks:
+        for chunk in _cut_between_blocks(chunks):
             blocks = map(chunk.combine_chunks().take, positions_by_label(chunk["block"].to_numpy()))
-            yield pa.concat_tables(map(_labelled_parcel, blocks)).combine_chunks()
+            yield pa.concat_tables(map(function, blocks)).combine_chunks()
 
-    return map_chunks(lists, on_partition, PARCEL_SCHEMA, CHUNK_BYTES)
+    return map_chunks(lists, on_partition, schema, CHUNK_BYTES)
 
 
 def pack(lists: pa.Table) -> bytes:
@@ -56,9 +61,24 @@ def unpack(parcel: bytes) -> pa.Table:
     return _with_distances(lists, np.cumsum(flat_values(lists, "distances")) / STEPS_PER_UNIT)
 
 
-def _labelled_parcel(lists: pa.Table) -> pa.Table:
+def labelled_parcel(lists: pa.Table, wanted: np.ndarray | None = None) -> pa.Table:
+    """Return one block's lists, or the ``wanted`` ones of them, as a row of ``PARCEL_SCHEMA``."""
+    block, lists = lists["block"][0].as_py(), lists if wanted is None else lists.filter(wanted)
     named = pc.unique(flat_values(lists, "neighbours")).to_numpy()
-    return as_row(block=lists["block"][0].as_py(), parcel=pack(lists), owners=lists["row_id"].to_numpy(), named=named)
+    return as_row(block=block, parcel=pack(lists), owners=lists["row_id"].to_numpy(), named=named)
+
+
+def _cut_between_blocks(chunks: Iterator[pa.Table]) -> Iterator[pa.Table]:
+    """Move the last block of each chunk to the next one, which may continue it, unless it fills its chunk."""
+    held = []
+    for chunk in chunks:
+        chunk = pa.concat_tables([*held, chunk])
+        blocks = chunk["block"].to_numpy()
+        others = np.flatnonzero(blocks != blocks[-1])
+        end = others[-1] + 1 if len(others) else len(blocks)
+        held = [chunk.slice(end)] if len(others) else []
+        yield chunk.slice(0, end)
+    yield from held
 
 
 def _with_distances(lists: pa.Table, values: np.ndarray) -> pa.Table:
