@@ -4,6 +4,7 @@ Each row is first searched in its own cell, which bounds how far its true neighb
 are then done, because that bound does not reach the cell's border. The others visit just the cells
 within the bound, and the answers are merged. The result is exact. An approximate search visits only
 the cells within a fraction of the bound, which is measured on probe rows to give the wanted recall.
+Visitors come from outside a cell, so members that lie deeper inside than any of them reaches are not sent.
 
 Distances are Euclidean and rounded to six decimals; ties go to the smaller key. A search returns lists:
 per ``row_id`` the ``neighbours`` and their ``distances``, nearest first, and the ``block`` of nearby rows,
@@ -80,14 +81,28 @@ class Search:
     def for_new(self, rows: DataFrame, n_rows: int) -> DataFrame:
         """Return the lists of at most ``n_rows`` rows with a ``row_id``, ``features`` and a fitted ``series``."""
         placed = checkpoint(self.cells.place(rows)) if n_rows > SLICE_ROWS else self.cells.place(rows)
-        return self._completed(self._ask_cells(placed, n_rows, _search_home, HOME_SCHEMA))
-
-    def _ask_cells(self, queries: DataFrame, n_queries: int, answer: Callable, schema: str) -> DataFrame:
+        members = self._members_asked(placed, n_rows)
+        return self._completed(self._ask_cells(placed, members, n_rows, _search_home, HOME_SCHEMA))
+
+    def _members_asked(self, queries: DataFrame, n_queries: int) -> DataFrame:
+        """Return at least the members of each ``cell`` of the queries."""
+        if n_queries * MEMBERS_PER_RARE_QUERY >= self.cells.n_rows:
+            return self.cells.members
+        asked, size = checkpoint_measured(queries.select("cell").distinct())
+        return self.cells.members.join(sized(asked, size["rows"]), "cell", "left_semi")
+
+    def _members_reached(self, visits: DataFrame, n_visits: int) -> DataFrame:
+        """Return at least the members within some visitor's ``reach``. With many features that is nearly all."""
+        if self.cells.is_wide or self.cells.n_rows <= SLICE_ROWS:
+            return self._members_asked(visits, n_visits)
+        depths, size = checkpoint_measured(visits.groupBy("cell").agg(widened(F.max("reach")).alias("depth")))
+        return self.cells.members.join(sized(depths, size["rows"]), "cell").where("clearance <= depth")
+
+    def _ask_cells(
+        self, queries: DataFrame, members: DataFrame, n_queries: int, answer: Callable, schema: str
+    ) -> DataFrame:
         """Call ``answer(queries, members, k)`` for each ``cell`` of the queries."""
-        members, n_members = self.cells.members.select("cell", "row_id", "features"), self.cells.n_rows
-        if n_queries * MEMBERS_PER_RARE_QUERY < n_members:
-            asked, size = checkpoint_measured(queries.select("cell").distinct())
-            members = members.join(sized(asked, size["rows"]), "cell", "left_semi")
+        members, n_members = members.select("cell", "row_id", "features"), self.cells.n_rows
         return cogroup_in_slices(queries, members, "cell", partial(answer, k=self.k), schema, n_queries, n_members)
 
     def _completed(self, at_home: DataFrame) -> DataFrame:
@@ -128,7 +143,8 @@ class Search:
         if n_pending > SLICE_ROWS or n_pending * self.cells.usual_visits > CHEAP_VISITS:
             visits, size = (visits, {"rows": visits.count()}) if self.cells.is_wide else checkpoint_measured(visits)
             n_visits = size["rows"]
-        return self._ask_cells(visits, n_visits, _answer_visitors, ANSWER_SCHEMA), n_visits
+        members = self._members_reached(visits, n_visits)
+        return self._ask_cells(visits, members, n_visits, _answer_visitors, ANSWER_SCHEMA), n_visits
 
     def _merged(self, pending: DataFrame, answers: DataFrame, n_lists: int) -> DataFrame:
         """Fold the answers into the pending rows' lists. Spark sorts each block's answers behind its rows."""
@@ -168,7 +184,9 @@ def _search_home(queries: pa.Table, members: pa.Table, k: int) -> pa.Table:
     return with_columns(queries, block=np.full(len(radii), block), step=np.full(len(radii), step), **lists)
 
 
-def _answer_visitors(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table:
+def _answer_visitors(visitors: pa.Table, members: pa.Table, k: int) -> pa.Table | None:
+    if not members.num_rows:
+        return None
     lists, radii = _nearest_members(visitors, members, k, visitors["reach"].to_numpy())
     return with_columns(visitors.select(["block", "row_id", "share"]), **lists).filter(radii >= 0)
 
