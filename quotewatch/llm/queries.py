@@ -2,7 +2,7 @@
 
 The folder holds ``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
 ``benchmark`` (item_id, text) and ``pages`` (page_id, url, html) as Parquet. Long results, such as ids or
-cleaned texts, are reported by their SHA-256 digests; call the operators themselves to keep them.
+decoded texts, are reported by their SHA-256 digests; call the operators themselves to keep them.
 """
 
 import logging
@@ -18,7 +18,7 @@ from quotewatch.llm.near_duplicates import MinHash, group_near_duplicates
 from quotewatch.llm.pieces import PieceModel, encode_pieces
 from quotewatch.llm.pii import replace_personal_data
 from quotewatch.llm.quality import fit_quality_model, judge_quality
-from quotewatch.llm.repeats import find_repeats
+from quotewatch.llm.repeats import find_repeats, kept_text
 from quotewatch.llm.toxicity import fit_toxicity_model, score_toxicity
 from quotewatch.llm.urls import judge_urls
 from quotewatch.session import spread
@@ -102,13 +102,15 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from all documents every string of 400 bytes that occurs more than once."""
+    """Remove from all documents every string of 400 bytes that occurs more than once, and return what is left."""
     return find_repeats(read_table(spark, data_dir, "documents")).select(
         "doc_id",
         "n_bytes",
         "n_removed",
         F.size("repeated_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.col("n_removed") > 0).alias("has_repeats"),
+        kept_text().alias("text"),
     )
 
 

@@ -1,5 +1,5 @@
 """Exact removal of repeated passages by a distributed, common-prefix-aware merge sort of suffixes."""
 
-from quotewatch.llm.repeats.merge_sort import SortLayout, find_repeats, remove_repeats
+from quotewatch.llm.repeats.merge_sort import SortLayout, find_repeats, kept_text, remove_repeats
 
-__all__ = ["SortLayout", "find_repeats", "remove_repeats"]
+__all__ = ["SortLayout", "find_repeats", "kept_text", "remove_repeats"]

@@ -15,7 +15,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from quotewatch.detectors.arrays import positions_by_label
@@ -96,11 +96,15 @@ def remove_repeats(
     What remains of a character that was cut in two becomes U+FFFD. A null text stays null.
     """
     packed = docs.select(F.struct("*").alias("row"), column(id_column).alias("id"), column(text_column).alias("text"))
-    kept = F.when(F.col("text").isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
-    row = F.col("row").withField(quoted(text_column), kept)
+    row = F.col("row").withField(quoted(text_column), kept_text())
     return find_repeats(packed, min_bytes, "id").select(row.alias("row")).select("row.*")
 
 
+def kept_text(text_column: str = "text") -> Column:
+    """Return the ``kept_bytes`` of ``find_repeats`` as valid text; null where the document had none."""
+    return F.when(column(text_column).isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
+
+
 def _repeated_spans(texts: DataFrame, window: int, layout: SortLayout) -> DataFrame:
     """Sort the suffixes of ``texts`` and return spans, which may overlap, that cover all repeated windows."""
     spark, width = texts.sparkSession, anchor_width(window)

@@ -72,6 +72,14 @@ def test_repeat_digests(spark, small, texts):
     assert found == [(len(spans), sha256(kept)) for spans, kept in brute_force.repeats(texts, 400)]
 
 
+def test_repeated_passages_say_which_documents_were_cut_and_what_is_left(spark, tmp_path):
+    passage, short = " ".join(f"word{n:03d}" for n in range(60)), " ".join(f"w{n}" for n in range(60))
+    given = [f"A{passage}B", f"C{passage}D", short, short, None]
+    spark.createDataFrame(list(enumerate(given)), ["doc_id", "text"]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = in_order(queries.repeated_passages(spark, str(tmp_path)), "has_repeats", "text")
+    assert found == [(True, "AB"), (True, "CD"), (False, short), (False, short), (False, None)]
+
+
 def test_exactly_the_texts_with_personal_data_change(spark, small, texts):
     for before, after in zip(texts, in_order(queries.surrogate_texts(spark, small.folder), "text"), strict=True):
         private = PRIVATE.findall(before)
