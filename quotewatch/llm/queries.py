@@ -102,8 +102,11 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Remove from all documents every string of 400 bytes that occurs more than once, and return what is left."""
-    return find_repeats(read_table(spark, data_dir, "documents")).select(
+    """Remove from all documents every string of 400 bytes that occurs more than once, and return what is left.
+
+    Passages of over 50 words that another document holds too are also reported, even those too short to be removed.
+    """
+    return find_repeats(read_table(spark, data_dir, "documents"), shared_words=51).select(
         "doc_id",
         "n_bytes",
         "n_removed",
@@ -111,6 +114,8 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
         (F.col("n_removed") > 0).alias("has_repeats"),
         kept_text().alias("text"),
+        (F.col("n_shared_bytes") > 0).alias("shares_passage"),
+        "n_shared_bytes",
     )
 
 

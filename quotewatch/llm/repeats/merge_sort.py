@@ -21,14 +21,18 @@ from pyspark.sql import functions as F
 from quotewatch.detectors.arrays import positions_by_label
 from quotewatch.functions.names import column, quoted
 from quotewatch.llm.arrays import binary_array, bounds_of
-from quotewatch.llm.frames import content_key, share, shuffle_partitions, spare_name, text_or_empty
+from quotewatch.llm.frames import content_key, share, shuffle_join, shuffle_partitions, spare_name, text_or_empty
 from quotewatch.llm.repeats.anchors import Anchors, anchor_width
+from quotewatch.llm.repeats.passages import shared_spans
 from quotewatch.llm.repeats.runs import SPAN, TAG, Run
 from quotewatch.llm.spans import bytes_outside, merged, no_spans
-from quotewatch.session import checkpoint_measured
+from quotewatch.session import checkpoint, checkpoint_measured, settings_applied
 
 MIN_REPEAT_BYTES = 400
 
+# Each search ends in a checkpoint, so Spark can free its shuffle files before the next step writes its own.
+FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 PARTS = "slot int, run binary, settled binary"
 SPAN_ROWS = "document binary, start bigint, end bigint"
 
@@ -62,6 +66,7 @@ def find_repeats(
     id_column: str = "doc_id",
     text_column: str = "text",
     layout: SortLayout = SortLayout(),
+    shared_words: int | None = None,
 ) -> DataFrame:
     """Find every byte that lies in a string of ``min_bytes`` which also starts anywhere else in the corpus.
 
@@ -69,23 +74,35 @@ def find_repeats(
     its occurrences are marked. Every row is a document of its own, whatever its id, so repeated rows of that
     length are marked whole. ``docs`` is read more than once and must be the same each time.
 
+    A passage of many short words can stay below ``min_bytes``. With ``shared_words``, all runs of so many words
+    that another document holds too are reported as well, but not removed. Words are split at ASCII white space,
+    keep their case, and are compared by 64-bit hashes.
+
     Returns:
         ``docs`` with ``n_bytes``, ``repeated_spans`` (the maximal marked byte ranges), ``n_removed`` and
-        ``kept_bytes``, which is all the rest and may hold parts of characters.
+        ``kept_bytes``, which is all the rest and may hold parts of characters. With ``shared_words`` also
+        ``shared_spans`` (the maximal byte ranges of those passages) and ``n_shared_bytes``.
     """
     if min_bytes < 1:
         raise ValueError("A repeat must have at least one byte.")
+    if shared_words is not None and shared_words < 1:
+        raise ValueError("A shared passage must have at least one word.")
     text = text_or_empty(text_column)
     key, found, document = spare_name(docs, "key"), spare_name(docs, "found"), content_key(column(id_column), text)
-    long_enough = docs.where(F.octet_length(text) >= min_bytes)
-    texts = long_enough.select(document.alias("document"), text.cast("binary").alias("data"))
-    spans = _repeated_spans(texts, min_bytes, layout)
-    lists = spans.groupBy(F.col("document").alias(key)).agg(F.collect_set(F.struct("start", "end")).alias(found))
-    joined = docs.withColumn(key, document).join(lists, key, "left")
-    marked = joined.withColumn("repeated_spans", merged(F.coalesce(found, no_spans()))).drop(key, found)
-    removed = F.aggregate("repeated_spans", F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+    keyed_text = document.alias("document"), text.cast("binary").alias("data")
+    texts = docs.where(F.octet_length(text) >= min_bytes).select(*keyed_text)
     n_bytes, kept = F.octet_length(text).cast("bigint"), bytes_outside(text, F.col("repeated_spans"))
-    return marked.withColumns({"n_bytes": n_bytes, "n_removed": removed, "kept_bytes": kept})
+    results = {"n_bytes": n_bytes, "n_removed": _bytes_inside("repeated_spans"), "kept_bytes": kept}
+    with settings_applied(docs.sparkSession, FREE_SHUFFLES):
+        lists = {"repeated_spans": _saved_lists(_repeated_spans(texts, min_bytes, layout))}
+        if shared_words is not None:
+            lists["shared_spans"] = _saved_lists(shared_spans(docs.select(*keyed_text), shared_words))
+            results["n_shared_bytes"] = _bytes_inside("shared_spans")
+    marked = docs.withColumn(key, document)
+    for name, spans in lists.items():
+        joined = shuffle_join(marked, spans.toDF(key, found), key, "left")
+        marked = joined.withColumn(name, F.coalesce(found, no_spans())).drop(found)
+    return marked.drop(key).withColumns(results)
 
 
 def remove_repeats(
@@ -105,6 +122,16 @@ def kept_text(text_column: str = "text") -> Column:
     return F.when(column(text_column).isNotNull(), F.make_valid_utf8(F.col("kept_bytes").cast("string")))
 
 
+def _saved_lists(spans: DataFrame) -> DataFrame:
+    """Checkpoint each document that has spans with the maximal runs that they cover."""
+    lists = spans.groupBy("document").agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+    return checkpoint(lists.withColumn("spans", merged(F.col("spans"))))
+
+
+def _bytes_inside(spans: str) -> Column:
+    return F.aggregate(spans, F.lit(0).cast("bigint"), lambda n, span: n + span["end"] - span["start"])
+
+
 def _repeated_spans(texts: DataFrame, window: int, layout: SortLayout) -> DataFrame:
     """Sort the suffixes of ``texts`` and return spans, which may overlap, that cover all repeated windows."""
     spark, width = texts.sparkSession, anchor_width(window)

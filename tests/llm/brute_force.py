@@ -61,6 +61,22 @@ def repeats(texts: list, min_bytes: int) -> list[tuple[list[tuple[int, int]], by
     return results
 
 
+def shared_passages(texts: list, width: int) -> list[list[tuple[int, int]]]:
+    """Return each text's byte spans in which ``width`` consecutive words also occur in another text."""
+    words = [list(re.finditer(SPACED_WORD.pattern.encode(), (text or "").encode())) for text in texts]
+    passages = [windows([word[0] for word in own], width) for own in words]
+    holders = Counter(passage for own in passages for passage in set(own))
+    results = []
+    for text, own_words, own_passages in zip(texts, words, passages):
+        marks = bytearray(len((text or "").encode()))
+        for place, passage in enumerate(own_passages):
+            if holders[passage] > 1:
+                start, end = own_words[place].start(), own_words[place + width - 1].end()
+                marks[start:end] = b"\1" * (end - start)
+        results.append([match.span() for match in re.finditer(b"\1+", marks)])
+    return results
+
+
 def near_duplicates(texts: list, width: int, percent: int) -> list[tuple[int, int]]:
     """Return each text's number of shingles and the first text that it can reach."""
     words = [SPACED_WORD.findall(lowered(text)) for text in texts]

@@ -80,6 +80,14 @@ def test_repeated_passages_say_which_documents_were_cut_and_what_is_left(spark,
     assert found == [(True, "AB"), (True, "CD"), (False, short), (False, short), (False, None)]
 
 
+def test_passages_of_over_fifty_words_are_reported_even_if_too_short_to_remove(spark, tmp_path):
+    over, fifty = " ".join(f"w{n}" for n in range(51)), " ".join(f"v{n}" for n in range(50))
+    given = [f"A {over} B", f"C {over} D", f"E {fifty} F", f"G {fifty} H", None]
+    spark.createDataFrame(list(enumerate(given)), ["doc_id", "text"]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = in_order(queries.repeated_passages(spark, str(tmp_path)), "shares_passage", "n_shared_bytes", "n_removed")
+    assert found == [(True, len(over), 0)] * 2 + [(False, 0, 0)] * 3
+
+
 def test_exactly_the_texts_with_personal_data_change(spark, small, texts):
     for before, after in zip(texts, in_order(queries.surrogate_texts(spark, small.folder), "text"), strict=True):
         private = PRIVATE.findall(before)

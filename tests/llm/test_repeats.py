@@ -13,7 +13,7 @@ from quotewatch.llm.repeats import SortLayout, find_repeats, loser_tree, remove_
 from quotewatch.llm.repeats.anchors import Anchors
 from quotewatch.llm.repeats.runs import TAG, Run
 from tests.llm import brute_force
-from tests.llm.support import ODD_TEXTS, VERY_LONG_TEXT, in_order, prose, table_of
+from tests.llm.support import ODD_TEXTS, VERY_LONG_TEXT, in_order, prose, table_of, with_clashing_columns
 
 MANY_LEVELS = SortLayout(block_bytes=300, run_suffixes=150, fan_out=4, probe_spacing=5, most_common=100)
 
@@ -60,6 +60,37 @@ def test_rows_are_documents_whatever_their_ids(spark):
     assert sorted(row.kept_bytes.decode() for row in found) == sorted(["", "", prose(99, 2), prose(99, 3)])
 
 
+def assert_shared(spark, texts: list, width: int) -> None:
+    rows = in_order(find_repeats(table_of(spark, texts), shared_words=width), "shared_spans", "n_shared_bytes")
+    expected = brute_force.shared_passages(texts, width)
+    assert [[tuple(span.values()) for span in spans] for spans, _ in rows] == expected
+    assert [n_bytes for _, n_bytes in rows] == [sum(end - start for start, end in spans) for spans in expected]
+
+
+def test_shared_passages_around_the_least_number_of_words(spark):
+    texts = [f"{prose(n * 9, p)} <{n} {prose(p, -p)} {n}> {prose(30, (n, p))}" for p in (50, 51, 52) for n in (0, 1)]
+    words = prose(140, "common").split()
+    texts += [f"{prose(n % 40, n)} {' '.join(words[n % 7 : 50 + n])} {prose(20, (n, n))}" for n in range(90)]
+    texts += [prose(60, "spaced"), prose(60, "spaced").replace(" ", "\r\n"), f"{prose(70, 'own')} " * 2]
+    texts += [" ".join(words[:30]), " ".join(words[30:60]), "b " * 51, "b " * 300, *[prose(80, "copied")] * 3]
+    assert_shared(spark, [*ODD_TEXTS, *texts], 51)
+
+
+@pytest.mark.parametrize("width", [1, 12])
+def test_shared_passages_among_texts_of_two_words(spark, width):
+    random = Random(width)
+    texts = [" ".join(random.choices("ab", k=random.randint(0, 90))) for _ in range(60)]
+    assert_shared(spark, [*texts, "z z", "a é b"], width)
+
+
+def test_repeated_rows_share_their_passages(spark):
+    rows = [(1, prose(9, 1)), (1, prose(9, 1)), (1, prose(9, 2)), (None, prose(9, 3)), (None, None)]
+    docs = with_clashing_columns(spark.createDataFrame(rows, "doc_id int, text string"), "shared_spans")
+    found = find_repeats(docs, shared_words=5).collect()
+    assert len(found) == len(rows) and [row.text for row in found if row.shared_spans] == [prose(9, 1)] * 2
+    assert find_repeats(table_of(spark, []), shared_words=5).collect() == []
+
+
 @given(st.lists(st.lists(st.text("ab", max_size=40).map(str.encode)).map(sorted), max_size=9))
 @settings(deadline=None, database=None, derandomize=True)
 def test_loser_tree_sorts_and_matches_no_byte_twice(runs):
