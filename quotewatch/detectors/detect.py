Shuffle short series with only their own columns

Symptom: lof_per_series shuffled 402 MB to score 0.04 GB of gas quotes.
Evidence: 245 MB of that sent short series to their tasks; beside its own columns, each row carried copies of its features and series key and a random draw that does not compress.
Fix: Shuffle and sort only the table's own columns, and compute the features and the draw afterwards.
Effect: at 1 GB of input CPU 2186 -> 2156 s, shuffle 4.61 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 0.31 -> 0.31 GB, longest task 22 -> 22 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 10935 -> 10605 s, shuffle 27.97 -> 18.50 GB, spill 2.39 -> 2.39 GB, read 1.86 -> 1.86 GB, longest task 21 -> 28 s, peak JVM execution memory of a task 973 -> 973 MB; with hot keys, at 1 GB of input CPU 1928 -> 2489 s, shuffle 4.98 -> 3.65 GB, spill 0.00 -> 0.00 GB, read 0.33 -> 0.33 GB, longest task 14 -> 21 s, peak JVM execution memory of a task 570 -> 570 MB.

@@ -22,6 +22,7 @@ from quotewatch.detectors.lof import LofModel
 from quotewatch.detectors.points import (
     FEWEST_ROWS,
     Points,
+    feature_columns,
     feature_rows,
     key_as_row_id,
     refuse_repeated_keys,
@@ -30,6 +31,7 @@ from quotewatch.detectors.points import (
 )
 from quotewatch.detectors.settings import DEFAULT_SETTINGS, PREFIXES, Settings
 from quotewatch.detectors.svm import SvmModel
+from quotewatch.functions.names import quoted
 from quotewatch.operators.features import Preparation, numeric_features
 from quotewatch.operators.quantiles import order_statistic
 from quotewatch.operators.skew import attach, attach_constants
@@ -162,9 +164,11 @@ def detect(
         by: Fit one model per value of these columns instead of one for the whole table.
         settings: The methods and their parameters.
     """
-    rows = feature_rows(table, key, list(features or numeric_features(table, exclude=by)), settings)
-    score = _score_each_series if by else _score_long_series
-    return _labelled(score(rows, key, by, settings), settings)
+    features = list(features or numeric_features(table, exclude=by))
+    rows = feature_rows(table, key, features, settings)
+    if by:
+        return _labelled(_score_each_series(rows, key, features, by, settings), settings)
+    return _labelled(_score_long_series(rows, key, by, settings), settings)
 
 
 def _raw_columns(settings: Settings) -> list[str]:
@@ -187,7 +191,9 @@ def _labelled(scored: DataFrame, settings: Settings) -> DataFrame:
     return scored.select("source.*", *results)
 
 
-def _score_each_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], settings: Settings) -> DataFrame:
+def _score_each_series(
+    rows: DataFrame, key: Sequence[str], features: Sequence[str], by: Sequence[str], settings: Settings
+) -> DataFrame:
     """Count the series' rows, and score the short series and the long ones each in their own way."""
     rows, row_id, length = checkpoint(rows.select("*", series_key(by))), key_as_row_id(rows, key), F.col("series_rows")
     is_long, first_row = length > settings.short_series_rows, [] if row_id is None else [F.min(row_id).alias("series")]
@@ -200,7 +206,8 @@ def _score_each_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], s
         largest=F.max(length),
     )
     (lengths, size), _ = run_together(rows.sparkSession, [count, partial(refuse_repeated_keys, rows, key)])
-    score_short = partial(_score_short_series, key=key, n_rows=size["short_rows"] or 0, settings=settings)
+    n_short = size["short_rows"] or 0
+    score_short = partial(_score_short_series, key=key, features=features, by=by, n_rows=n_short, settings=settings)
     if not size["long"]:
         return score_short(rows)
     marked = attach(rows, lengths.where(is_long), ["series_key"], size["long"], "left")
@@ -217,8 +224,13 @@ def _score_each_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], s
     return DataFrame.union(*run_together(rows.sparkSession, [lambda: checkpoint(score_short(short_rows)), score_long]))
 
 
-def _score_short_series(rows: DataFrame, key: Sequence[str], n_rows: int, settings: Settings) -> DataFrame:
-    """Fit and score series of checked length with a single shuffle, one series at a time in each task."""
+def _score_short_series(
+    rows: DataFrame, key: Sequence[str], features: Sequence[str], by: Sequence[str], n_rows: int, settings: Settings
+) -> DataFrame:
+    """Fit and score series of checked length with a single shuffle, one series at a time in each task.
+
+    Only the table's own columns are shuffled: the features repeat them, and lottery numbers do not compress.
+    """
     scorers, names = [MODELS[method].score_short_series for method in settings.methods], _raw_columns(settings)
     schema = ", ".join([columns_of(rows.select("source")), *[f"{name} double" for name in names]])
     key_order = [(pc.field("source", name), "ascending") for name in key]
@@ -227,12 +239,13 @@ def _score_short_series(rows: DataFrame, key: Sequence[str], n_rows: int, settin
         if series.num_rows < FEWEST_ROWS:
             return None
         series = series.sort_by(key_order, null_placement="at_start")
-        features, draws, results = feature_matrix(series), series["draw"].to_numpy(), {}
+        points, draws, results = feature_matrix(series), series["draw"].to_numpy(), {}
         for scorer in scorers:
-            results.update(scorer(features, draws, settings))
+            results.update(scorer(points, draws, settings))
         return pa.table({"source": series["source"], **{name: np.full(len(draws), results[name]) for name in names}})
 
-    return map_groups(rows, "series_key", score_series, schema, task_count(rows.sparkSession, n_rows))
+    tasks, derived = task_count(rows.sparkSession, n_rows), feature_columns(key, features, settings)
+    return map_groups(rows.select("source.*"), list(map(quoted, by)), score_series, schema, tasks, derived)
 
 
 def _score_long_series(rows: DataFrame, key: Sequence[str], by: Sequence[str], settings: Settings) -> DataFrame:

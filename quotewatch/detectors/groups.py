@@ -3,7 +3,7 @@
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -37,10 +37,26 @@ def map_chunks(
     return rows.mapInArrow(on_partition, spark_schema)
 
 
-def map_groups(rows: DataFrame, key: str, function: GroupFunction, schema: str, tasks: int) -> DataFrame:
-    """Call ``function`` with the rows of each key, for keys that are known to have few."""
+def map_groups(
+    rows: DataFrame,
+    key: str | Sequence[str],
+    function: GroupFunction,
+    schema: str,
+    tasks: int,
+    derived: Sequence[Column] = (),
+) -> DataFrame:
+    """Call ``function`` with the rows of each key, for keys that are known to have few.
+
+    With ``derived`` columns it gets those instead of the rows' own. They are computed after the shuffle and the sort.
+    """
     spark_schema, conform = _result_type(schema)
-    return rows.repartition(tasks, key).groupBy(key).applyInArrow(lambda group: conform(function(group)), spark_schema)
+    keys = [key] if isinstance(key, str) else key
+    rows = rows.repartition(tasks, *keys)
+    if derived:
+        renamed = [F.col(name).alias(f"key_{place}") for place, name in enumerate(keys)]
+        rows = rows.sortWithinPartitions(*keys).select(*renamed, *derived)
+        keys = rows.columns[: len(keys)]
+    return rows.groupBy(*keys).applyInArrow(lambda group: conform(function(group)), spark_schema)
 
 
 def cogroup(

@@ -30,17 +30,22 @@ def feature_rows(table: DataFrame, key: Sequence[str], features: Sequence[str],
 
     A feature beyond ``LARGEST_FEATURE`` fails the job that reads it, unless the settings ask to clamp it.
     """
+    return usable_rows(table, features).select(*feature_columns(key, features, settings))
+
+
+def feature_columns(key: Sequence[str], features: Sequence[str], settings: Settings) -> list[Column]:
+    """Return the columns of ``feature_rows``, as expressions of the table's own."""
 
     def bounded(value: str) -> str:
         refusal = f"raise_error('A feature exceeds {LARGEST_FEATURE}; rescale it, or set clamp.')"
         beyond = f"signum({value}) * {LARGEST_FEATURE}" if settings.clamp else refusal
         return f"if(abs({value}) > {LARGEST_FEATURE}, {beyond}, {value})"
 
-    return usable_rows(table, features).select(
+    return [
         F.struct("*").alias("source"),
         draw(key, settings.seed).alias("draw"),
         F.expr(f"array({', '.join(bounded(f'double({quoted(name)})') for name in features)})").alias("features"),
-    )
+    ]
 
 
 def refuse_repeated_keys(rows: DataFrame, key: Sequence[str]) -> None:
