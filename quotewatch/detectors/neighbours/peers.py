Move less data to put keys on nearest neighbours

Symptom: nearest_neighbours_exact wrote 48.9 MB of shuffle and read 57.2 MB for 0.04 GB of input.
Evidence: Numbering rows by key was the largest shuffle, 11.7 MB, and carried unused columns and a random draw. Once keys are too many to broadcast, putting them back also shuffled all 20 pairs of every row.
Fix: Number rows with only their keys and features. Beyond the broadcast limit, join keys to blocks of lists and cut these into pairs after the last shuffle.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 709 -> 602 s, shuffle 3.14 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 340 -> 84 MB; at 6 GB of input CPU 2580 -> 1807 s, shuffle 19.89 -> 4.99 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 839 -> 302 MB; with hot keys, at 1 GB of input CPU 661 -> 582 s, shuffle 3.14 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 340 -> 84 MB.

@@ -1,23 +1,37 @@
-"""Each row's most similar other rows, named by the table's own keys."""
+"""Each row's most similar other rows, named by the table's own keys.
+
+The search knows rows by number. While their keys are few enough they are broadcast. Beyond that, joining every
+pair would shuffle k times the table, so each key is joined only to the blocks of lists that name its row.
+"""
 
 from collections.abc import Sequence
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotewatch.detectors.arrays import flat_values, list_column, with_columns
+from quotewatch.detectors.groups import cogroup, columns_of
 from quotewatch.detectors.neighbours.search import Search, radius
+from quotewatch.detectors.parcels import in_parcels, unpack
 from quotewatch.detectors.points import Points, feature_rows
 from quotewatch.detectors.settings import DEFAULT_SETTINGS, Settings
-from quotewatch.operators.skew import attach, sized
+from quotewatch.operators.skew import attach, fits_broadcast, sized
+from quotewatch.session import checkpoint, task_count
 
 
 def nearest_neighbours(
     table: DataFrame, key: Sequence[str], features: Sequence[str], settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Return one row per usable row and ``rank``: both rows' keys (``neighbour_<name>``) and their ``distance``."""
-    points = Points.of(feature_rows(table, key, features, settings), key)
-    keys = points.frame.select("row_id", *[F.col("source")[name].alias(name) for name in key])
-    lists = _lists_of_others(points, settings).join(sized(keys, points.n_rows), "row_id")
+    # Numbering may shuffle the rows, so they keep nothing but their keys and features.
+    source = F.struct(*[F.col("source")[name].alias(name) for name in key]).alias("source")
+    points = Points.of(feature_rows(table, key, features, settings).select(source, "features"), key)
+    lists, keys = _lists_of_others(points, settings), points.frame.select("row_id", "source.*")
+    if not fits_broadcast(keys, points.n_rows):
+        return _pairs_by_block(lists, points, key)
+    lists = lists.drop("block").join(sized(keys, points.n_rows), "row_id")
     pairs = lists.select(*key, "distances", F.posexplode("neighbours").alias("place", "row_id")).select(
         *key, (F.col("place") + 1).alias("rank"), "row_id", F.get("distances", "place").alias("distance")
     )
@@ -38,11 +52,12 @@ def neighbour_lists(
     return lists.select("row_id", "neighbours", radius()).toDF(key, "neighbour_ids", "radius")
 
 
-def without_own_entry(lists: DataFrame) -> DataFrame:
+def without_own_entry(lists: DataFrame, *kept: str) -> DataFrame:
     """Shorten fitted rows' lists by the row itself, or by the last entry if equal rows pushed it off the list."""
     others = F.size("neighbours") - 1
     # Every distance up to the row's own place is 0, so skipping the first distance comes to the same.
     return lists.select(
+        *kept,
         "row_id",
         F.slice(F.array_remove("neighbours", F.col("row_id")), 1, others).alias("neighbours"),
         F.slice("distances", 2, others).alias("distances"),
@@ -50,4 +65,31 @@ def without_own_entry(lists: DataFrame) -> DataFrame:
 
 
 def _lists_of_others(points: Points, settings: Settings) -> DataFrame:
-    return without_own_entry(Search.among(points, settings.neighbours + 1, settings.recall).for_fitted(points))
+    return without_own_entry(Search.among(points, settings.neighbours + 1, settings.recall).for_fitted(points), "block")
+
+
+def _pairs_by_block(lists: DataFrame, points: Points, key: Sequence[str]) -> DataFrame:
+    """Bring each block's lists together with the keys that they name, and only then cut them into pairs."""
+    parcels = checkpoint(in_parcels(lists))
+    named = parcels.select("block", F.explode(F.array_union("owners", "named")).alias("row_id"))
+    keys = attach(named, points.frame.select("row_id", "source"), ["row_id"], points.n_rows)
+    schema = columns_of(keys.selectExpr("source", "array(source) as neighbours")) + ", distances array<double>"
+    tasks = task_count(lists.sparkSession, points.n_rows)
+    keyed = cogroup(parcels.select("block", "parcel"), keys, ["block"], _with_keys, schema, tasks)
+    return keyed.select("source", "distances", F.posexplode("neighbours").alias("place", "neighbour")).select(
+        "source.*",
+        (F.col("place") + 1).alias("rank"),
+        *[F.col("neighbour")[name].alias(f"neighbour_{name}") for name in key],
+        F.get("distances", "place").alias("distance"),
+    )
+
+
+def _with_keys(parcels: pa.Table, keys: pa.Table) -> pa.Table:
+    """Return one block's lists with each row's key as ``source``, and keys instead of numbers as ``neighbours``."""
+    lists = pa.concat_tables(map(unpack, parcels["parcel"].to_pylist()), promote_options="permissive")
+    own, theirs = (
+        keys["source"].take(pc.index_in(row_ids, keys["row_id"])).combine_chunks()
+        for row_ids in (lists["row_id"], flat_values(lists, "neighbours"))
+    )
+    lengths = pc.list_value_length(lists["neighbours"]).to_numpy()
+    return with_columns(lists, source=own, neighbours=list_column(theirs, lengths))
